@@ -84,7 +84,8 @@ class Json:
 
     def depth_bound(self) -> str:
         """A number that the nesting of objects below this place cannot exceed."""
-        return f"least(regexp_count(to_json({self.variant()}), '[{{]'), {_MAX_NESTING})"
+        braces = let(self.text(), lambda written: f"octet_length({written}) - octet_length(replace({written}, '{{', ''))")
+        return f"least(coalesce({braces}, 0), {_MAX_NESTING})"
 
     def cast(self, sql_type: str) -> str:
         """Spark's own cast of the value, null where it fails."""
@@ -101,6 +102,10 @@ class Json:
         """A list's elements, where a lone value is a list of one."""
         return f"coalesce({self.elements()}, CASE WHEN {self.text()} IS NOT NULL THEN array({self.variant()}) END)"
 
+    def texts(self) -> str:
+        """The elements of :meth:`as_list` as text."""
+        return f"coalesce({self.cast('array<string>')}, CASE WHEN {self.text()} IS NOT NULL THEN array({self.text()}) END)"
+
     def entries(self) -> str:
         """An object as a map of variants; null for any other value."""
         return self.cast("map<string, variant>")
@@ -162,8 +167,8 @@ class Json:
         seconds = self.cast("double")
         in_range = f"{seconds} >= {text.MIN_EPOCH_SECONDS} AND {seconds} <= {text.MAX_EPOCH_SECONDS}"
         return (
-            f"coalesce({text.to_timestamp(self.string())},"
-            f" CASE WHEN {self.string()} IS NULL AND {in_range} THEN {self.cast('timestamp')} END)"
+            f"CASE WHEN coalesce({text.is_full_timestamp(self.string())}, {in_range}) THEN {self.cast('timestamp')}"
+            f" ELSE {text.to_timestamp(self.string())} END"
         )
 
     def binary(self) -> str:

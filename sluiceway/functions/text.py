@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from sluiceway.functions.sql import floor_div, function, let, literal
 
 # Words for false and true, compared in lower case.
@@ -72,6 +74,11 @@ def to_plain_number(text: str, sql_type: str) -> str:
     return f"CASE WHEN {plain} THEN try_cast({text} AS {sql_type}) END"
 
 
+def is_full_timestamp(text: str) -> str:
+    """Whether text is ISO 8601 down to the seconds: the usual form, which a plain cast reads correctly."""
+    return matches(text, r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?")
+
+
 def to_timestamp(text: str) -> str:
     """ISO 8601 or ``Y/m/d H:M:S`` text as an instant; UTC unless it names a zone."""
     checked = captured(text, f"(?!0000)({_ISO_TIMESTAMP}|{_SLASHED_TIMESTAMP})")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +95,9 @@ def ingest_events_append(spark: SparkSession, data_dir: str, out: str | None = N
 def custom_source_batch_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all dispatched orders through a registered connector, in parallel, and type them."""
     path = Landing(spark, data_dir).path("feed_records")
-    offered = ",".join(table.name for table in (USERS, ORDERS, METRICS, EVENTS))
+    offered = json.dumps({table.name: table.columns for table in (USERS, ORDERS, METRICS, EVENTS)})
     connection = Connection(spark, "landed_feed", FeedConnector, location=path, tables=offered)
-    dispatched = connection.read("orders", **{"where.status": "dispatched"})
-    orders = conform(dispatched, "payload", ORDERS.schema, keep=["record_id"]).where(f"size({BAD_FIELDS}) = 0")
+    orders = connection.read("orders", where=json.dumps({"status": "dispatched"})).where(f"size({BAD_FIELDS}) = 0")
     return orders.select("record_id", "order_id", "user_id", "amount", "updated_at")
 
 

@@ -233,7 +233,9 @@ def imaging_files_download(spark: SparkSession, data_dir: str, out: str | None =
     )
     described = (f"CASE WHEN saved THEN {name} END AS {name}" for name in ("file_path", "byte_count", "sha256"))
     manifest = Table(spark, f"{root}/manifest")
-    manifest.replace(save_files(fetched, f"{root}/files").selectExpr("instance_path", *described))
+    # Writing costs per file rather than per byte, so even few bytes are spread over all cores.
+    saved = save_files(fetched.repartition(spark.sparkContext.defaultParallelism, "instance_path"), f"{root}/files")
+    manifest.replace(saved.selectExpr("instance_path", *described))
     return manifest.read()
 
 

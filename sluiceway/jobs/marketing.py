@@ -11,9 +11,8 @@ from sluiceway.functions.text import to_plain_number
 from sluiceway.jobs.support import side_by_side
 from sluiceway.operators.reshape import aggregate, consolidate, union_all
 from sluiceway.packs import attribution, product, retail_ads, social_ads, web_report
-from sluiceway.session import run_together, work_folder
+from sluiceway.session import cached, run_together, work_folder
 from sluiceway.sources.landing import Landing
-from sluiceway.streaming.runner import cached
 from sluiceway.tables import Table
 
 # Per retail endpoint: its table, and the columns that hold its id, name and amount.

@@ -141,7 +141,7 @@ def _changes(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
 
 def _stream_into(table: KeyedTable, data_dir: str) -> DataFrame:
     columns = ["order_id", *_VALUES, "updated_at", "is_delete"]
-    stream = Landing(table.spark, data_dir).replay("order_changes", REPLAY_BATCHES, columns)
+    stream = Landing(table.spark, data_dir).replay("order_changes", REPLAY_BATCHES, f"{table.path}/pieces", columns)
     stream_changes(stream.withColumnRenamed("is_delete", IS_DELETE), table, required=["order_id", "updated_at"])
     return table.read()
 

@@ -17,7 +17,7 @@ from sluiceway.sources import paging
 from sluiceway.sources.landing import Landing
 from sluiceway.sources.pages import count_records, page_attempts, parse_pages
 from sluiceway.sources.records import RECORD
-from sluiceway.sources.replay import RecordedFetch
+from sluiceway.sources.replay import recorded_fetch
 from sluiceway.tables import KeyedTable, Table
 
 # Per source and entity, the table whose tombstones signal its deletes.
@@ -40,9 +40,10 @@ def landed_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_chain_drain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Follow every landed request's tokens again, land the pages reached, and report how each request ended."""
     pages, root = Landing(spark, data_dir).read("api_pages"), out or work_folder(spark, "drained")
-    requests = pages.select("request_id").distinct().orderBy("request_id")
+    requests = pages.select("request_id").distinct()
+    requests = requests.repartitionByRange(spark.sparkContext.defaultParallelism, "request_id").sortWithinPartitions("request_id")
     steps = Table(spark, f"{root}/steps")
-    steps.replace(paging.drain_requests(requests, RecordedFetch(pages)))
+    steps.replace(paging.drain_requests(requests, recorded_fetch(pages)))
     reached = paging.reached_pages(steps.read()).drop("body")
     Table(spark, f"{root}/pages").replace(reached.join(pages.select("page_id", "body"), "page_id"))
     return paging.outcomes(steps.read()).select("request_id", "outcome", "page_count", "last_page_id", "resume_token")

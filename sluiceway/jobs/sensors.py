@@ -72,14 +72,14 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_stream_hourly_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep hourly time-weighted totals current from a stream with late and corrected readings."""
     hourly = TimeWeightedSummary(spark, out or work_folder(spark, "hourly-totals"))
-    hourly.follow(Landing(spark, data_dir).replay("sensor_readings", REPLAY_BATCHES, READING_COLUMNS))
+    hourly.follow(_replayed(spark, data_dir, hourly.root))
     return hourly.read()
 
 
 def sensor_stream_hourly_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep hourly event-weighted statistics current from a stream with late and corrected readings."""
     hourly = EventWeightedSummary(spark, out or work_folder(spark, "hourly-stats"))
-    hourly.follow(Landing(spark, data_dir).replay("sensor_readings", REPLAY_BATCHES, READING_COLUMNS))
+    hourly.follow(_replayed(spark, data_dir, hourly.root))
     return hourly.read()
 
 
@@ -97,3 +97,7 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.usable(_readings(spark, data_dir))
+
+
+def _replayed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    return Landing(spark, data_dir).replay("sensor_readings", REPLAY_BATCHES, f"{root}/pieces", READING_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.functions.json import Json
 from sluiceway.operators import polls
 from sluiceway.operators.changes import apply_changes
+from sluiceway.operators.relations import KeySet
 from sluiceway.operators.reshape import aggregate
 from sluiceway.packs import poll, survey
 from sluiceway.session import work_folder
@@ -66,7 +67,7 @@ def poll_responses_sync(spark: SparkSession, data_dir: str, out: str | None = No
     answers = KeyedTable(spark, f"{root}/answers", ["response_id", "page_no", "question_no", "answer_no"])
 
     def replace_answers(batch: DataFrame, label: str) -> None:
-        edited = batch.select("response_id") if answers.exists() else None
+        edited = KeySet(batch, ["response_id"]) if answers.exists() else None
         answers.restate(polls.flat_answers(responses.read(edited)), label, scope=edited)
 
     stream_changes(Landing(spark, data_dir).stream("poll_responses"), responses, ["date_modified"], replace_answers)

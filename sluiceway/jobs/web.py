@@ -10,11 +10,11 @@ from sluiceway.functions.sql import literal
 from sluiceway.jobs.support import REPLAY_BATCHES, utc
 from sluiceway.operators.reports import Report, preset, rolling_active_users
 from sluiceway.operators.reshape import consolidate
-from sluiceway.operators.sessions import distinct_hits, sessionize
+from sluiceway.operators.sessions import SESSION_INPUTS, distinct_hits, sessionize
 from sluiceway.plans.backfill import StoredReport
-from sluiceway.session import run_together, work_folder
+from sluiceway.session import cached, run_together, work_folder
 from sluiceway.sources.landing import Landing
-from sluiceway.streaming.runner import cached, drain
+from sluiceway.streaming.runner import drain
 from sluiceway.streaming.sessions import HIT_COLUMNS, SessionTable
 from sluiceway.tables import AppendOnceTable, Table
 
@@ -84,7 +84,8 @@ def web_visitor_breakdowns(spark: SparkSession, data_dir: str, out: str | None =
     reports = {name: preset(name, metrics=_VISITOR_METRICS) for name in _BREAKDOWNS}
     dimensions = {name: report.dimensions[1:] for name, report in reports.items()}
     used = dict.fromkeys(dimension for own in dimensions.values() for dimension in own)
-    hits = _sessionized(spark, data_dir).select("property_id", "user_id", "ts", "session_no", "engaged", *used)
+    hits = _sessionized(spark, data_dir, *(name for name in used if name != "visitor_type"))
+    hits = hits.select("property_id", "user_id", "ts", "session_no", "engaged", *used)
     root = out or work_folder(spark, "web-reports")
 
     def publish(name: str) -> DataFrame:
@@ -111,20 +112,20 @@ def web_report_restate(spark: SparkSession, data_dir: str, out: str | None = Non
 def web_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every hit its session, landing page and new-or-returning mark."""
     placed = ("session_no", "hit_no", "session_start", "landing_page", "visitor_type")
-    return _sessionized(spark, data_dir).select("hit_id", "property_id", "user_id", *placed)
+    return _sessionized(spark, data_dir, "page_path").select("hit_id", "property_id", "user_id", *placed)
 
 
 def web_sessions_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep a session table current from a hit stream, where late hits extend or join sessions."""
     sessions = SessionTable(spark, out or work_folder(spark, "web-sessions"))
-    sessions.follow(Landing(spark, data_dir).replay("web_hits", REPLAY_BATCHES, HIT_COLUMNS))
+    sessions.follow(Landing(spark, data_dir).replay("web_hits", REPLAY_BATCHES, f"{sessions.root}/pieces", HIT_COLUMNS))
     return sessions.read()
 
 
 def stream_append_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append a hit stream whose overlapping reads deliver rows again, storing each hit once however late."""
-    hits = Landing(spark, data_dir).replay("web_hits", REPLAY_BATCHES)
     table = AppendOnceTable(spark, out or work_folder(spark, "web-hits"), ["hit_id"])
+    hits = Landing(spark, data_dir).replay("web_hits", REPLAY_BATCHES, f"{table.path}/pieces")
     drain(hits, table.append, f"{table.path}/_checkpoint")
     return table.read().select("hit_id", "property_id", "user_id", "ts", "event_name", "page_path", "revenue")
 
@@ -134,8 +135,8 @@ def web_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_active_users(Landing(spark, data_dir).read("web_hits"))
 
 
-def _sessionized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sessionize(distinct_hits(Landing(spark, data_dir).read("web_hits")))
+def _sessionized(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return sessionize(distinct_hits(Landing(spark, data_dir).read("web_hits"), [*SESSION_INPUTS, *columns]))
 
 
 def _publish(spark: SparkSession, data_dir: str, out: str | None, report: Report) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions.fields import Field, fields_below
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import aliased, function, literal, quote, struct
+from sluiceway.functions.sql import aliased, function, literal, quote, quote_path, struct
 from sluiceway.operators.compare import comparable
 from sluiceway.operators.relations import pair_by_key
 from sluiceway.operators.reshape import aggregate, consolidate, evaluate_once
@@ -19,6 +19,12 @@ _PROBLEMS = "array<struct<problem string, field_path string>>"
 NO_PROBLEMS = f"CAST(array() AS {_PROBLEMS})"
 
 
+def first_missing(paths: Sequence[str]) -> str:
+    """The reason to reject a typed row, naming the first of the required ``paths`` that is null; else null."""
+    reasons = [f"CASE WHEN {quote_path(path)} IS NULL THEN {literal(f'missing: {path}')} END" for path in paths]
+    return f"coalesce({', '.join([*reasons, 'string(NULL)'])})"
+
+
 def record_problems(record: Json, is_delete: str, fields: Sequence[Field], keys: Sequence[str]) -> str:
     """A raw record's problems as an array of ``problem`` and ``field_path``. Values are not converted.
 
@@ -51,15 +57,22 @@ def schema_drift(records: DataFrame, table: str, record: Json, declared: Mapping
     comes with the number of records that have it, and of those where it is null.
     """
 
-    def sightings(nodes: str, seen: int, null: int) -> str:
-        sighting = function(lambda path: struct({"field_path": path, "seen": str(seen), "is_null": str(null)}))
+    def sightings(nodes: str, seen: str, null: str) -> str:
+        sighting = function(lambda path: struct({"field_path": path, "seen": seen, "is_null": null}))
         return f"transform(array_distinct({nodes}.path), {sighting})"
 
-    walked = evaluate_once(records, {"nodes": record.descendants()}, keep=[f"{table} AS table_name"])
+    # Records of one shape have the same paths and nulls, so one of them is walked for all.
+    shapes = aggregate(
+        records,
+        [f"{table} AS table_name", f"schema_of_variant({record.variant()}) AS shape"],
+        {"records": "count(*)", "example": f"first({record.variant()})"},
+    )
+    walked = evaluate_once(shapes, {"nodes": Json("example").descendants()}, keep=["table_name", "records"])
     nulls = f"filter(nodes, {function(lambda node: f'is_variant_null({node}.value)')})"
     # A row without a path stands for its table, and is replaced by the table's declared fields below.
-    marker = "array(named_struct('field_path', string(NULL), 'seen', 0, 'is_null', 0))"
-    found = walked.selectExpr("table_name", f"inline(concat({marker}, {sightings('nodes', 1, 0)}, {sightings(nulls, 0, 1)}))")
+    marker = "array(named_struct('field_path', string(NULL), 'seen', 0L, 'is_null', 0L))"
+    every = f"concat({marker}, {sightings('nodes', 'records', '0L')}, {sightings(nulls, '0L', 'records')})"
+    found = walked.selectExpr("table_name", f"inline({every})")
     counted = aggregate(found, ["table_name", "field_path"], {"seen": "sum(seen)", "is_null": "sum(is_null)"})
 
     def per_table(wanted_types: Sequence[str] | None = None) -> str:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
+from operator import getitem
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.json import Json, parse
-from sluiceway.functions.sql import aliased, function, literal, quote, struct
+from sluiceway.functions.sql import aliased, function, let, literal, quote, struct
 from sluiceway.operators.reshape import evaluate_once
 
 BAD_FIELDS = "_bad_fields"
@@ -62,18 +64,10 @@ class Rules:
         """These rules with further, or other, field sources."""
         return replace(self, sources={**self.sources, **sources})
 
-    def columns(self, record: Json, schema: T.StructType, trail: str = "") -> dict[str, str]:
-        """One expression per field of ``schema``. Values that cannot be converted are null."""
-        columns = {}
-        for member in schema:
-            path = f"{trail}.{member.name}"
-            source = self._source(record, member.name, path)
-
-            def convert(value: Json, data_type: T.DataType = member.dataType, path: str = path) -> str:
-                return self.convert(value, data_type, path)
-
-            columns[member.name] = convert(source) if isinstance(source, Json) else source(record, convert)
-        return columns
+    def apply(self, rows: DataFrame, record: Json, schema: T.StructType, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` expressions and one column per field. Values that cannot be converted are null."""
+        opened = evaluate_once(rows, {"_members": self._members(record, schema, "")})
+        return evaluate_once(opened, self._fields(record, "_members", schema, ""), keep)
 
     def convert(self, value: Json, data_type: T.DataType, trail: str = "") -> str:
         """One JSON value as ``data_type``."""
@@ -93,18 +87,57 @@ class Rules:
         failures = {}
         for member in schema:
             path, column = f"{trail}.{member.name}", typed + quote(member.name)
-            source = self._source(record, member.name, path)
+            route = self._route(member.name, path)
             checks = [] if member.nullable else [f"{column} IS NULL"]
-            if isinstance(source, Json) and not isinstance(member.dataType, T.StringType):
-                checks.append(self._lost(source, column, member.dataType, path))
+            if isinstance(route, list) and not isinstance(member.dataType, T.StringType):
+                checks.append(self._lost(reduce(getitem, route, record), column, member.dataType, path))
             failures[member.name] = f"({' OR '.join(checks) or 'false'})"
         return failures
 
-    def _source(self, record: Json, name: str, path: str) -> Json | Reader:
+    def _route(self, name: str, path: str) -> list[str] | Reader:
+        """The keys that lead to a field, or its reader."""
         source = self.sources.get(path, self.sources.get(name))
         if source is None:
-            return record[self.naming(name)]
-        return record.at(source) if isinstance(source, str) else source
+            return [self.naming(name)]
+        return source.split(".") if isinstance(source, str) else source
+
+    def _is_plain_text(self, data_type: T.DataType) -> bool:
+        return isinstance(data_type, T.StringType) and not (self.empty_text_is_null or self.empty_object_is_null)
+
+    def _member_types(self, schema: T.StructType, trail: str) -> dict[str, str]:
+        """The keys of an object that its fields start from, each to be read as text or as a variant."""
+        types: dict[str, str] = {}
+        for member in schema:
+            route = self._route(member.name, f"{trail}.{member.name}")
+            if isinstance(route, list):
+                is_text = len(route) == 1 and self._is_plain_text(member.dataType) and route[0] not in types
+                types[route[0]] = "string" if is_text else "variant"
+        # Keys that Spark cannot address as struct fields are looked up one by one.
+        spellings = Counter(key.lower() for key in types)
+        return {key: kind for key, kind in types.items() if spellings[key.lower()] == 1 and "`" not in key}
+
+    def _members(self, value: Json, schema: T.StructType, trail: str) -> str:
+        """An object's wanted members as a struct.
+
+        That takes one pass over the keys it has, whereas every lookup of a missing key is slow in Spark, and
+        most keys of a wide schema are missing.
+        """
+        members = ", ".join(f"{quote(key)} {kind}" for key, kind in self._member_types(schema, trail).items())
+        return value.cast(f"struct<{members}>")
+
+    def _fields(self, record: Json, members: str, schema: T.StructType, trail: str) -> dict[str, str]:
+        types, fields = self._member_types(schema, trail), {}
+        for member in schema:
+            path = f"{trail}.{member.name}"
+            route, convert = self._route(member.name, path), partial(self.convert, data_type=member.dataType, trail=path)
+            if not isinstance(route, list):
+                fields[member.name] = route(record, convert)
+            elif types.get(route[0]) == "string":
+                fields[member.name] = f"{members}.{quote(route[0])}"
+            else:
+                start = Json(f"{members}.{quote(route[0])}") if route[0] in types else record[route[0]]
+                fields[member.name] = convert(reduce(getitem, route[1:], start))
+        return fields
 
     def _blanks(self, value: Json) -> str:
         tests = [f"{value.string()} <=> ''"] if self.empty_text_is_null else []
@@ -120,14 +153,24 @@ class Rules:
         if isinstance(data_type, T.DecimalType):
             return value.decimal(data_type.precision, data_type.scale)
         if isinstance(data_type, T.StructType):
-            return f"CASE WHEN {value.key_count()} > 0 THEN {struct(self.columns(value, data_type, trail))} END"
+            return f"CASE WHEN {value.key_count()} > 0 THEN {self._convert_object(value, data_type, trail)} END"
+        if isinstance(data_type, T.ArrayType) and self._is_plain_text(data_type.elementType):
+            return value.texts()
         if isinstance(data_type, T.ArrayType):
             return value.each(lambda element: self.convert(element, data_type.elementType, trail))
         if isinstance(data_type, T.MapType):
             return self._convert_map(value, data_type, trail)
         raise TypeError(f"no conversion from JSON to {data_type.simpleString()}; supply a converter")
 
+    def _convert_object(self, value: Json, schema: T.StructType, trail: str) -> str:
+        members = self._members(value, schema, trail)
+        if list(self._member_types(schema, trail).items()) == [(name, "string") for name in schema.names]:
+            return members
+        return let(members, lambda opened: struct(self._fields(value, opened, schema, trail)))
+
     def _convert_map(self, value: Json, data_type: T.MapType, trail: str) -> str:
+        if isinstance(data_type.keyType, T.StringType) and self._is_plain_text(data_type.valueType):
+            return value.cast("map<string, string>")
         convert_value = function(lambda _, entry: self.convert(Json(entry), data_type.valueType, trail), 2)
         converted = f"transform_values({value.entries()}, {convert_value})"
         if isinstance(data_type.keyType, T.StringType):
@@ -213,7 +256,7 @@ def conform(
     objects = parsed.where(f"IF({record.is_object()}, true, {refuse})")
 
     built_in = T.StructType([member for member in schema if member.name not in converters])
-    typed = evaluate_once(objects, rules.columns(record, built_in))
+    typed = rules.apply(objects, record, built_in, [*kept, "_record"])
     for name, convert in converters.items():
         given = record[rules.naming(name)]
         converted = convert(F.expr(given.variant())).cast(schema[name].dataType)

@@ -1,4 +1,4 @@
-"""Joins between synced tables. None forces a broadcast; Spark chooses one from measured sizes."""
+"""Joins between synced tables. Nothing is broadcast unless its size has been measured."""
 
 from __future__ import annotations
 
@@ -6,10 +6,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sluiceway.functions.sql import aliased, quote, quote_path, struct
+from sluiceway.functions.sql import aliased, literal, quote, quote_path, struct
 from sluiceway.operators.reshape import with_columns
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Null key parts compare equal."""
@@ -21,6 +24,39 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(_keys_of(others, keys), F.expr(_same_key(keys)), "left_anti")
 
 
+class KeySet:
+    """The distinct keys of a batch, for picking their rows out of a far larger table. Null parts compare equal.
+
+    The keys are measured once. Their range becomes a filter that skips the table's files, and if they are
+    known to be few they are broadcast, so that the table is not shuffled.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self._rows = rows
+        self._values = _keys_of(rows, keys).distinct()
+        columns = self._values.schema
+        row_bytes = " + ".join(f"coalesce(octet_length(string({name})), 0) + 16L" for name in columns.names)
+        ranges = (f"struct(string(min({name})), string(max({name})), count_if({name} IS NULL))" for name in columns.names)
+        size, *bounds = self._values.selectExpr(f"coalesce(sum({row_bytes}), 0)", *ranges).first()
+        if size <= MAX_BROADCAST_BYTES:
+            self._values = F.broadcast(self._values)
+        limits = (_within(key, column.dataType, *bound) for key, column, bound in zip(keys, columns, bounds))
+        self._range = " AND ".join(limits) if size else "false"
+
+    def part(self, keys: Sequence[str]) -> KeySet:
+        """The set of some of the key columns."""
+        return KeySet(self._rows, keys)
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return rows.where(self._range).join(self._values, F.expr(_same_key(self.keys)), "left_semi")
+
+    def skip(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return rows.join(self._values, F.expr(_same_key(self.keys)), "left_anti")
+
+
 def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two tables that are unique by key, side by side as ``_key``, ``_left`` and ``_right`` structs."""
     key = struct({name: quote_path(name) for name in keys})
@@ -53,5 +89,12 @@ def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*(f"{quote_path(key)} AS _other{index}" for index, key in enumerate(keys)))
 
 
+def _within(key: str, data_type: T.DataType, lowest: str | None, highest: str | None, nulls: int) -> str:
+    if not isinstance(data_type, (T.IntegralType, T.StringType, T.DateType, T.TimestampType)):
+        return "true"
+    column, (low, high) = quote_path(key), (f"CAST({literal(end)} AS {data_type.simpleString()})" for end in (lowest, highest))
+    return f"({column} >= {low} AND {column} <= {high}{f' OR {column} IS NULL' if nulls else ''})"
+
+
 def _same_key(keys: Sequence[str]) -> str:
     return " AND ".join(f"{quote_path(key)} <=> _other{index}" for index, key in enumerate(keys))

@@ -6,6 +6,7 @@ then per user, then per report row, so each step is a plain aggregation that com
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from sluiceway.functions.sql import aliased, literal, one_of, quote
 from sluiceway.operators.reshape import aggregate, explode_range
-from sluiceway.operators.sessions import FIRST_TOUCH, distinct_hits, sessionize
+from sluiceway.operators.sessions import FIRST_TOUCH, SESSION_INPUTS, distinct_hits, sessionize
 
 Grain = Literal["item", "hit", "session", "user"]
 
@@ -118,7 +119,7 @@ class Report:
 
     def run(self, hits: DataFrame) -> DataFrame:
         """The report over raw hits."""
-        hits = distinct_hits(hits)
+        hits = distinct_hits(hits, self._columns_used(hits.columns))
         return self.summarize(sessionize(hits) if self.needs_sessions() else hits)
 
     def summarize(self, hits: DataFrame) -> DataFrame:
@@ -142,6 +143,18 @@ class Report:
         report = aggregate(figures, row, totals).selectExpr(*row, *aliased({name: self._formula(name) for name in self.metrics}))
         return report if self.metric_filter is None else report.where(self.metric_filter)
 
+    def _columns_used(self, columns: Sequence[str]) -> Sequence[str]:
+        """The columns that the report's expressions name; all of them if a filter cannot be looked into."""
+        if isinstance(self.dimension_filter, Column):
+            return columns
+        dimensions = {**DIMENSIONS, **FIRST_TOUCH, "audience": "audiences", **self.custom_dimensions}
+        expressions = [self.dimension_filter or "", *(dimensions[name] for name in self.dimensions)]
+        expressions += [f"{metric.value} {'user_id' if metric.grain == 'user' else ''}" for metric in self._sums().values()]
+        words = {"property_id", "ts", *re.findall(r"\w+", " ".join(expressions).lower())}
+        words |= {column for name, column in FIRST_TOUCH.items() if name in words}
+        words |= {*(SESSION_INPUTS if self.needs_sessions() else ()), *(["item_list"] if self._needs_items() else ())}
+        return [name for name in columns if name.lower() in words]
+
     def _facts(self, hits: DataFrame) -> DataFrame:
         if self.since:
             hits = hits.where(f"to_date(ts) >= {literal(self.since)}")

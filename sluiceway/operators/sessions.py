@@ -7,19 +7,23 @@ most one span per gap of time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
 from sluiceway.functions.grid import Grid, seconds_between
 from sluiceway.functions.sql import aliased, micros
+from sluiceway.operators.compare import distinct_rows
 from sluiceway.operators.ordered import BEFORE, SO_FAR, over
 from sluiceway.operators.reshape import aggregate
 
 SESSION_GAP = timedelta(minutes=30)
 VISITOR = ("property_id", "user_id")
 
+# The columns of a hit that sessions are made from.
+SESSION_INPUTS = ("hit_id", *VISITOR, "ts", "event_name", "is_key_event")
+
 # What a session takes from its first hit.
 FIRST_TOUCH = {"landing_page": "page_path", "session_source": "traffic_source", "session_medium": "medium"}
 
@@ -29,9 +33,9 @@ IS_ENGAGED = f"({SESSION_SECONDS} >= 10 OR page_views >= 2 OR key_events > 0)"
 _COUNTS = {"hit_count": "count(*)", "page_views": "count_if(event_name = 'page_view')", "key_events": "count_if(is_key_event)"}
 
 
-def distinct_hits(hits: DataFrame) -> DataFrame:
-    """Each hit once; rows that share a ``hit_id`` are copies."""
-    return hits.dropDuplicates(["hit_id"])
+def distinct_hits(hits: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Some columns of each hit, once. Rows that share a ``hit_id`` are copies, so this needs no sorting."""
+    return distinct_rows(hits.select(*dict.fromkeys(["hit_id", *columns])))
 
 
 def spans(hits: DataFrame, gap: timedelta = SESSION_GAP, first_touch: Mapping[str, str] = FIRST_TOUCH) -> DataFrame:

@@ -13,7 +13,7 @@ from sluiceway.functions.sql import first_filled
 from sluiceway.functions.text import path_piece
 from sluiceway.operators.changes import IS_DELETE
 from sluiceway.operators.conform import Convert, Reader, Rules
-from sluiceway.operators.relations import enrich, inherit
+from sluiceway.operators.relations import KeySet, enrich, inherit
 from sluiceway.plans.readers import computed
 from sluiceway.plans.service import Service
 from sluiceway.plans.sync import Sync
@@ -164,7 +164,7 @@ def sync_instances(landing: Landing, root: str | None) -> Sync:
 
     def attach_late_metadata(_records: DataFrame, label: str) -> None:
         if len(instances.commits()) > 1:
-            described = metadata.written_by(label).select("sop_instance_uid")
+            described = KeySet(metadata.written_by(label), ["sop_instance_uid"])
             stored = instances.state(described)
             refreshed = _attach_metadata(stored, metadata.read(described)).select(*stored.columns)
             instances.append(refreshed.drop(IS_DELETE), f"{label}.metadata")

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from sluiceway.operators.conform import Rules
-from sluiceway.operators.relations import matching
+from sluiceway.operators.relations import KeySet
 from sluiceway.operators.reshape import aggregate
 from sluiceway.plans.readers import computed, from_scope
 from sluiceway.plans.service import Service
@@ -76,10 +76,10 @@ def sync_threads(landing: Landing, root: str | None) -> KeyedTable:
             table.append(threads(messages.read()), label)
             return
         # Earlier versions count too: they name the threads that deleted or moved messages have left.
-        versions = matching(messages.stored(), messages.written_by(label), ["id"])
-        touched = versions.where("threadId IS NOT NULL").select("threadId")
-        rebuilt = threads(matching(messages.read(), touched, ["threadId"]))
-        table.restate(rebuilt, label, scope=touched.toDF("thread_id"))
+        versions = messages.stored().selectExpr("id", "threadId AS thread_id")
+        touched = KeySet(KeySet(messages.written_by(label), ["id"]).pick(versions), ["thread_id"])
+        members = messages.read(KeySet(touched.pick(versions), ["id"]))
+        table.restate(touched.pick(threads(members)), label, scope=touched)
 
     SERVICE.update(landing, sync, refresh_threads)
     return table

@@ -51,7 +51,7 @@ class Service:
     def changes(self, pages: DataFrame, table: str | SourceTable) -> DataFrame:
         """Every accepted record of a table, typed, with all versions and repeats."""
         table = self.table(table)
-        return table.changes(table.checked(self.records(pages, *table.endpoints)))
+        return table.changes(self.records(pages, *table.endpoints))
 
     def read(self, pages: DataFrame, table: str | SourceTable, *columns: str) -> DataFrame:
         """A table as a sync would leave it, computed straight from the pages; optionally a few columns only."""

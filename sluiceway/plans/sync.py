@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.sql import literal
 from sluiceway.operators.changes import IS_DELETE
+from sluiceway.operators.relations import KeySet, not_matching
 from sluiceway.operators.reshape import union_all
 from sluiceway.plans.table import Mode, SourceTable
-from sluiceway.session import collect_bounded, configure, run_together, work_folder
+from sluiceway.session import cached, collect_bounded, configure, run_together, work_folder
 from sluiceway.sources.records import LANDING_ORDER
-from sluiceway.streaming.runner import BatchHandler, cached, drain
+from sluiceway.streaming.runner import BatchHandler, drain
 from sluiceway.tables import (
     AppendOnceTable,
     CurrentTable,
@@ -25,7 +26,6 @@ from sluiceway.tables import (
     SplitTable,
     Table,
 )
-from sluiceway.tables.snapshot import extract_label
 
 _MAX_RUNS_PER_BATCH = 100_000
 _MAX_FOLDER_NAME = 200
@@ -77,9 +77,14 @@ class Sync:
             for (run,) in sorted(runs) or [(None,)]:
                 apply_batch(batch.where(f"_run <=> {literal(run)}"), f"{label}.{run}")
 
+        def handle(batch: DataFrame, label: str) -> None:
+            # The records are parsed once, however many tables read them.
+            with cached(batch):
+                (apply_runs if run_by_run else apply_batch)(batch, label)
+
         # Each choice of tables has its own position, so that a newly chosen table is read from the start.
         checkpoint = f"{self.root}/_checkpoints/{_digest(table.name for table in self._streamed())}"
-        drain(records, apply_runs if run_by_run else apply_batch, checkpoint)
+        drain(records, handle, checkpoint)
 
     def load_listings(self, records: DataFrame, runs: Mapping[str, int]) -> None:
         """Replace the snapshot tables with full listings; ``runs`` has each endpoint's listing's sync run.
@@ -89,19 +94,23 @@ class Sync:
 
         def replace(table: SourceTable, changes: DataFrame) -> None:
             target, run = self.targets[table.name], runs.get(table.endpoint, 0)
-            if target.has(extract_label(run)):
-                return
-            if target.exists() and changes.isEmpty():
+            if target.exists() and changes.isEmpty() and not target.read().isEmpty():
                 raise EmptyExtract(f"run {run} lists nothing for {table.name}; its rows are kept")
             if table.history:
                 target.apply(table.reduce(changes), run, allow_empty=True)
             else:
-                target.replace(table.reduce(changes), extract_label(run))
+                target.replace(table.reduce(changes))
+
+        def quarantine(rejects: DataFrame) -> None:
+            # A listing is read again on every call, but its rejects are kept once.
+            if self.quarantine.exists():
+                identity = ["table_name", "landing_id", "position"]
+                rejects = not_matching(rejects, KeySet(rejects, identity[:2]).pick(self.quarantine.read()), identity)
+            self.quarantine.append(rejects)
 
         tables = [table for table in self.tables.values() if table.mode is Mode.SNAPSHOT]
-        label = _digest(f"{table.name}@{runs.get(table.endpoint)}" for table in tables)
         with cached(records):
-            self._apply(records, tables, replace, label)
+            self._apply(records, tables, replace, quarantine)
 
     def apply(self, records: DataFrame, label: str) -> None:
         """Apply one batch of records to all tables that are no snapshots, unless ``label`` is done."""
@@ -112,7 +121,7 @@ class Sync:
             else:
                 self.targets[table.name].merge(changes, label)
 
-        self._apply(records, self._streamed(), write, label)
+        self._apply(records, self._streamed(), write, partial(self.quarantine.append, label=label))
 
     def _streamed(self) -> list[SourceTable]:
         return [table for table in self.tables.values() if table.mode is not Mode.SNAPSHOT]
@@ -122,24 +131,25 @@ class Sync:
         records: DataFrame,
         tables: Sequence[SourceTable],
         write: Callable[[SourceTable, DataFrame], None],
-        label: str,
+        quarantine: Callable[[DataFrame], None],
     ) -> None:
         """Write tables and quarantine side by side, except that parents go before their children."""
 
-        def check(table: SourceTable) -> DataFrame:
-            return table.checked(records, {name: self.read(name) for name in table.parents})
-
-        rejects = []
-        while tables:
-            unwritten = {table.name for table in tables}
-            ready = [table for table in tables if unwritten.isdisjoint(table.parents)]
-            tables = [table for table in tables if not unwritten.isdisjoint(table.parents)]
-            checked = list(zip(ready, run_together(self.spark, (partial(check, table) for table in ready))))
-            rejects += [table.rejects(rows) for table, rows in checked]
-            writes = [partial(write, table, table.changes(rows)) for table, rows in checked]
-            if not tables:
-                writes.append(lambda: self.quarantine.append(union_all(rejects), label))
-            run_together(self.spark, writes)
+        def parents(table: SourceTable) -> dict[str, DataFrame]:
+            return {name: self.read(name) for name in table.parents}
+
+        def write_table(table: SourceTable) -> None:
+            write(table, table.changes(records, parents(table)))
+
+        def write_quarantine() -> None:
+            quarantine(union_all(table.rejects(records, parents(table)) for table in tables))
+
+        waiting = tables
+        while waiting:
+            unwritten = {table.name for table in waiting}
+            writes = [partial(write_table, table) for table in waiting if unwritten.isdisjoint(table.parents)]
+            waiting = [table for table in waiting if not unwritten.isdisjoint(table.parents)]
+            run_together(self.spark, writes if waiting else [*writes, write_quarantine])
 
     def _target(self, table: SourceTable) -> Table:
         spark, path = self.spark, self.path(table.name)

@@ -9,10 +9,11 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from sluiceway.functions.sql import aliased, literal, quote, quote_path
+from sluiceway.functions.sql import literal, quote
+from sluiceway.operators.audit import first_missing
 from sluiceway.operators.changes import apply_changes, keep_first, keep_last
 from sluiceway.operators.conform import Reader, Rules, as_schema, bad_fields
-from sluiceway.operators.reshape import evaluate_once, union_all, with_columns
+from sluiceway.operators.reshape import union_all, with_columns
 from sluiceway.sources.records import LANDING_ORDER, ORIGIN, RECORD
 
 
@@ -95,22 +96,24 @@ class SourceTable:
         """The table's records with their typed columns, and a ``_problem`` where they must be skipped."""
         own = records if self.endpoint == "*" else records.where(f"_endpoint = {literal(self.endpoint)}")
         own = self.unnest(own) if self.unnest else own
-        columns = self.rules.columns(RECORD, self.schema)
         kept = [*(name for name in ORIGIN if name != "_is_delete"), "_position", "_record", "_raw", "_problem"]
         kept.append(f"{self.delete_when} AS _is_delete")
-        typed = evaluate_once(own, columns, kept) if self.strict else own.selectExpr(*kept, *aliased(columns))
+        typed = self.rules.apply(own, RECORD, self.schema, kept)
         for name, join in self.parents.items():
             typed = join(typed, (parents or {})[name])
         judged = with_columns(typed, {"_problem": self._problem()})
         return union_all([judged, self.deletes.checked(records)]) if self.deletes else judged
 
-    def changes(self, checked: DataFrame) -> DataFrame:
+    def changes(self, records: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The accepted rows of :meth:`checked`, with their place in the landing and their delete flag."""
-        return checked.where("_problem IS NULL").selectExpr(*map(quote, self.schema.names), *LANDING_ORDER, "_is_delete")
+        accepted = self.checked(records, parents).where("_problem IS NULL")
+        return accepted.selectExpr(*map(quote, self.schema.names), *LANDING_ORDER, "_is_delete")
 
-    def rejects(self, checked: DataFrame) -> DataFrame:
+    def rejects(self, records: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The other rows of :meth:`checked`, as the quarantine keeps them."""
-        return checked.where("_problem IS NOT NULL").selectExpr(
+        # Only the columns that can get a record rejected need converting.
+        deciding = self if self.strict else self.narrowed()
+        return deciding.checked(records, parents).where("_problem IS NOT NULL").selectExpr(
             f"{literal(self.name)} AS table_name",
             "_endpoint AS endpoint",
             "_scope AS parent_path",
@@ -136,7 +139,7 @@ class SourceTable:
 
     def evaluate(self, records: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The table that the records describe. For a snapshot they must be those of one listing."""
-        return self.reduce(self.changes(self.checked(records, parents)))
+        return self.reduce(self.changes(records, parents))
 
     def _required(self) -> tuple[str, ...]:
         return (*self.keys, *filter(None, [self.cursor])) if self.required is None else self.required
@@ -146,9 +149,7 @@ class SourceTable:
         if self.strict:
             failed = f"nullif(array_join({bad_fields(RECORD, self.schema, self.rules)}, ', '), '')"
             problems.append(f"concat('bad_value: ', {failed})")
-        for path in self._required():
-            problems.append(f"CASE WHEN {quote_path(path)} IS NULL THEN {literal(f'missing: {path}')} END")
-        return f"coalesce({', '.join(problems)})"
+        return f"coalesce({', '.join(problems)}, {first_missing(self._required())})"
 
 
 def delete_feed(endpoint: str, columns: str, sources: Mapping[str, str | Reader], **options) -> SourceTable:

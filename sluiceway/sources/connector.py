@@ -8,23 +8,39 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, Filter, InputPartition
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sluiceway.operators.conform import conform
 from sluiceway.session import configure
 
 Offset = dict[str, Any]
 
 
+class TableInfo(NamedTuple):
+    """What a source says about one of its tables.
+
+    :param mode: ``snapshot``, ``append``, ``cdc`` or ``cdc_with_deletes``; by default ``cdc`` given a cursor,
+        else ``snapshot``. Tombstones are read as the same table with the option ``deletes`` set to ``true``.
+    :param payload_schema: for a table that is read as raw JSON in a ``payload`` column, the DDL to type it by.
+    """
+
+    keys: Sequence[str] = ()
+    cursor: str | None = None
+    mode: str | None = None
+    payload_schema: str | None = None
+
+
 class Connector(ABC):
     """A connection that offers named tables. It is built from a read's options and must be picklable."""
 
     def __init__(self, options: Mapping[str, str]):
-        self.options = dict(options)
+        self.options = {name.lower(): value for name, value in options.items()}
 
     @abstractmethod
     def tables(self) -> Sequence[str]:
@@ -42,6 +58,10 @@ class Connector(ABC):
     def read(self, table: str, part: Any) -> Iterable[pa.RecordBatch | tuple]:
         """All rows of one slice, best as Arrow batches."""
 
+    def describe(self, table: str) -> TableInfo:
+        """A table's keys, cursor and mode."""
+        return TableInfo()
+
     def latest_offset(self, table: str) -> Offset:
         """How far a stream can read now. Streams begin at ``{}``."""
         raise NotImplementedError(f"{type(self).__name__} cannot be read as a stream")
@@ -51,21 +71,36 @@ class Connector(ABC):
 
 
 class Connection:
-    """A connector class, registered with a session as the data source ``name``."""
+    """A connector class, registered with a session as the data source ``name``.
+
+    A read's ``options`` reach the connector beside the connection's, with their names in lower case. Tables
+    with a payload schema come back typed, with the ``_bad_fields`` of each record.
+    """
 
     def __init__(self, spark: SparkSession, name: str, connector: type[Connector], **options: str):
         self.spark = configure(spark)
         self.name = name
+        self.connector = connector
         self.options = options
         spark.dataSource.register(_data_source(name, connector))
 
+    def describe(self, table: str, **options: str) -> TableInfo:
+        """What the source says about a table. An unknown name is refused."""
+        connector = self.connector(self.options | options)
+        return connector.describe(_offered(connector, table))
+
     def read(self, table: str, **options: str) -> DataFrame:
-        """A whole table. ``options`` reach the connector beside the connection's, with lower-case names."""
-        return self.spark.read.format(self.name).options(**self.options | options, table=table).load()
+        """A whole table."""
+        return self._load(self.spark.read, table, options)
 
     def stream(self, table: str, **options: str) -> DataFrame:
         """A table as a stream that resumes from the offset in its query's checkpoint."""
-        return self.spark.readStream.format(self.name).options(**self.options | options, table=table).load()
+        return self._load(self.spark.readStream, table, options)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str, options: dict[str, str]) -> DataFrame:
+        schema = self.describe(table, **options).payload_schema
+        rows = reader.format(self.name).options(**self.options | options, table=table).load()
+        return conform(rows, "payload", schema, keep=rows.drop("payload").columns) if schema else rows
 
 
 class _SliceReader:
@@ -98,14 +133,18 @@ class _StreamReader(_SliceReader, DataSourceStreamReader):
         return [] if start == end else [InputPartition(part) for part in self.connector.slices(self.table, start, end)]
 
 
+def _offered(connector: Connector, table: str | None) -> str:
+    if table not in (tables := connector.tables()):
+        raise ValueError(f"{type(connector).__name__} has no table {table!r}; it has {sorted(tables)}")
+    return table
+
+
 def _data_source(source_name: str, connector_class: type[Connector]) -> type[DataSource]:
     class ConnectorSource(DataSource):
         def __init__(self, options: dict[str, str]):
             super().__init__(options)
             self.connector = connector_class(options)
-            self.table = options.get("table")
-            if self.table not in (tables := self.connector.tables()):
-                raise ValueError(f"{source_name} has no table {self.table!r}; it has {sorted(tables)}")
+            self.table = _offered(self.connector, options.get("table"))
 
         @classmethod
         def name(cls) -> str:

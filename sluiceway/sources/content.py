@@ -7,12 +7,12 @@ import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from sluiceway.operators.changes import keep_last
 from sluiceway.sources.exports import IS_GOOD_FILE
+from sluiceway.storage import task_file_system
 
 
 def best_downloads(files: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +42,7 @@ def save_files(rows: DataFrame, folder: str) -> DataFrame:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = task_file_system(folder)
 
         def save(path: str, content: bytes) -> bool:
             target = posixpath.join(root, path)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sluiceway.session import configure, work_folder
+from sluiceway.session import configure
 from sluiceway.storage import Storage
 
 MAX_BATCH_BYTES = 256 * 2**30
 
+# Small row groups let several tasks share one piece of a replayed file.
+_PIECE_ROW_GROUP_BYTES = 4 * 2**20
+
 SCHEMAS = {
     "api_pages": """page_id bigint, request_id bigint, source_name string, endpoint string, parent_path string,
         sync_run bigint, page_token string, next_token string, fetched_at timestamp, http_status int, body string""",
@@ -67,21 +71,23 @@ class Landing:
         """A table as a stream of its files. With a checkpoint, each run reads only the files that are new."""
         return self._file_stream(self.path(table), SCHEMAS[table], maxBytesPerTrigger=max_batch_bytes)
 
-    def replay(self, table: str, batches: int, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """A table as a stream that takes at least about ``batches`` batches to deliver what has landed.
+    def replay(self, table: str, batches: int, pieces: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """A table as a stream that takes about ``batches`` batches, or more, to deliver what has landed.
 
-        Spark never divides a file between batches, so a table that is one file is first cut into several.
-        A folder of files is streamed in place.
+        Spark never divides a file between batches, so a table of fewer files than that is first cut up, once,
+        in the folder ``pieces``. Any larger table is streamed in place.
         """
-        path = self.path(table)
-        storage = Storage(self.spark, path)
-        if not storage.is_file(path):
-            share = math.ceil(storage.size(path) / batches)
-            return self.stream(table, max(1, min(share, MAX_BATCH_BYTES))).select(*columns)
-        rows, pieces = self.read(table).select(*columns), work_folder(self.spark, f"{table}-pieces")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces)
-        files = sum(name.endswith(".parquet") for name in Storage(self.spark, pieces).names(pieces))
-        return self._file_stream(pieces, rows.schema, maxFilesPerTrigger=math.ceil(files / batches))
+        path, rows = self.path(table), self.read(table).select(*columns)
+        size, storage = Storage(self.spark, path).size(path), Storage(self.spark, pieces)
+        if not 0 < len(rows.inputFiles()) < batches:
+            return self.stream(table, max(1, min(math.ceil(size / batches), MAX_BATCH_BYTES))).select(*columns)
+        whole, draft = f"{pieces}/of-{size}-bytes", f"{pieces}/draft-{uuid.uuid4().hex}"
+        if not storage.exists(whole):
+            layout = {"maxRecordsPerFile": math.ceil(rows.count() / batches), "parquet.block.size": _PIECE_ROW_GROUP_BYTES}
+            rows.write.options(**layout).parquet(draft)
+            storage.rename(draft, whole)
+        files = sum(name.endswith(".parquet") for name in storage.names(whole))
+        return self._file_stream(f"{pieces}/of-*", rows.schema, maxFilesPerTrigger=math.ceil(files / batches))
 
     def _file_stream(self, path: str, schema: str | StructType, **limit: int) -> DataFrame:
         if Storage(self.spark, path).is_file(path):

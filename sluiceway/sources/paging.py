@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sluiceway.functions.sql import literal
 from sluiceway.operators.conform import as_schema
+from sluiceway.sources.landing import Landing
+from sluiceway.storage import Storage
 
 COMPLETE, BROKEN, LOOP = "complete", "broken", "loop"
 
@@ -83,6 +86,30 @@ def outcomes(drained: DataFrame) -> DataFrame:
     return closing.withColumnsRenamed({"page_no": "page_count", "page_id": "last_page_id"})
 
 
+def land_pages(drained: DataFrame, landing: Landing, source_name: str, sync_run: int) -> None:
+    """Append drained pages to the landed ``api_pages``, from where the table packs read them.
+
+    The requests need a ``request_id``, an ``endpoint`` and a ``parent_path``. A failed fetch lands as a page
+    without a status, so that cursors and listings can tell that the read is not whole.
+    """
+    path = landing.path("api_pages")
+    has_pages = Storage(landing.spark, path).exists(path)
+    (last_id,) = landing.read("api_pages").selectExpr("max(page_id)").first() if has_pages else (None,)
+    drained.where(f"body IS NOT NULL OR outcome = '{BROKEN}'").selectExpr(
+        f"{(last_id or 0) + 1}L + monotonically_increasing_id() AS page_id",
+        "bigint(request_id) AS request_id",
+        f"{literal(source_name)} AS source_name",
+        "endpoint",
+        "string(parent_path) AS parent_path",
+        f"{literal(sync_run)} AS sync_run",
+        "coalesce(page_token, resume_token) AS page_token",
+        "next_token",
+        "current_timestamp() AS fetched_at",
+        "CASE WHEN outcome IS NULL THEN 200 END AS http_status",
+        "coalesce(body, error) AS body",
+    ).write.mode("append").parquet(path)
+
+
 def _follow(request: dict[str, Any], token: str | None, fetch: Fetch) -> Iterator[dict[str, Any]]:
     seen, page, ending = set(), Page(), {}
     while not ending:

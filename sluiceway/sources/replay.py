@@ -19,9 +19,13 @@ from pyspark.sql import DataFrame
 
 from sluiceway.operators.changes import keep_last
 from sluiceway.session import work_folder
-from sluiceway.sources.connector import Connector, Offset
+from sluiceway.sources.connector import Connector, Offset, TableInfo
 from sluiceway.sources.pages import IS_GOOD_PAGE, parse_pages
-from sluiceway.sources.paging import Page
+from sluiceway.sources.paging import Fetch, Page
+from sluiceway.storage import task_file_system
+
+_INDEX_ROW_GROUP_BYTES = 4 * 2**20
+_CACHED_ROW_GROUPS = 8
 
 
 class RowGroup(NamedTuple):
@@ -35,7 +39,7 @@ class ParquetFolder:
     """Row groups of a Parquet file or folder, read without Spark so that a task can use them."""
 
     def __init__(self, location: str):
-        self.system, self.path = fs.FileSystem.from_uri(location)
+        self.system, self.path = task_file_system(location)
 
     def ranges(self, column: str) -> list[tuple[RowGroup, Any, Any]]:
         """Every row group with the least and greatest value of a column; None where the file does not say."""
@@ -63,12 +67,15 @@ class ParquetFolder:
 class FeedConnector(Connector):
     """Offers a landed feed's upserts as tables of raw JSON payloads.
 
-    Options: ``location``; ``tables``, the names on offer, separated by commas; and any number of
-    ``where.<field>``, which keep only the records whose field has exactly that text.
+    Options: ``location``; ``tables``, a JSON object of the names on offer with their schemas as DDL; and
+    ``where``, a JSON object of fields with the exact values that a record must have.
     """
 
     def tables(self) -> list[str]:
-        return self.options["tables"].split(",")
+        return list(json.loads(self.options["tables"]))
+
+    def describe(self, table: str) -> TableInfo:
+        return TableInfo(payload_schema=json.loads(self.options["tables"])[table])
 
     def schema(self, table: str) -> str:
         return "record_id bigint, payload string"
@@ -78,7 +85,7 @@ class FeedConnector(Connector):
         return [group for group, low, high in ranges if low is None or low <= table <= high]
 
     def read(self, table: str, part: RowGroup) -> Iterator[pa.RecordBatch]:
-        wanted = {name.removeprefix("where."): value for name, value in self.options.items() if name.startswith("where.")}
+        wanted = json.loads(self.options.get("where", "{}"))
         for batch in ParquetFolder(self.options["location"]).read(part, ["record_id", "table_name", "is_delete", "payload"]):
             upserts = batch.filter(pc.and_not(pc.equal(batch["table_name"], table), batch["is_delete"]))
             if wanted:
@@ -120,28 +127,29 @@ class ArrivalConnector(Connector):
             yield batch.filter(pc.and_(pc.greater(arrival, after), pc.less_equal(arrival, until)))
 
 
-class RecordedFetch:
-    """A :data:`~sluiceway.sources.paging.Fetch` that answers from landed pages, with their ids but no bodies.
+def recorded_fetch(pages: DataFrame) -> Fetch:
+    """A fetch that answers from landed pages, with their ids but no bodies.
 
     Spark first writes an index of the good pages, sorted by request. A task keeps only a few of its row
     groups in memory, so requests should reach it in order of their ``request_id``.
     """
+    columns = ["request_id", "page_token", "page_id", "next_token"]
+    good = parse_pages(pages).where(IS_GOOD_PAGE).select(*columns)
+    index = keep_last(good, columns[:2], ["page_id"]).orderBy("request_id", "page_id")
+    location = work_folder(pages.sparkSession, "page-index")
+    index.write.option("parquet.block.size", _INDEX_ROW_GROUP_BYTES).parquet(location)
+    return _PageIndex(location)
 
-    _ROW_GROUP_BYTES = 4 * 2**20
-    _CACHED_ROW_GROUPS = 8
 
-    def __init__(self, pages: DataFrame):
-        columns = ["request_id", "page_token", "page_id", "next_token"]
-        good = parse_pages(pages).where(IS_GOOD_PAGE).select(*columns)
-        index = keep_last(good, columns[:2], ["page_id"]).orderBy("request_id", "page_id")
-        self._location = work_folder(pages.sparkSession, "page-index")
-        index.write.option("parquet.block.size", self._ROW_GROUP_BYTES).parquet(self._location)
+class _PageIndex:
+    def __init__(self, location: str):
+        self._location = location
         self._ranges = None
 
     def __call__(self, request: dict[str, Any], token: str | None) -> Page:
         if self._ranges is None:
             self._ranges = [entry for entry in ParquetFolder(self._location).ranges("request_id") if entry[1] is not None]
-            self._pages_in = lru_cache(self._CACHED_ROW_GROUPS)(self._load)
+            self._pages_in = lru_cache(_CACHED_ROW_GROUPS)(self._load)
         request_id = request["request_id"]
         for group, low, high in self._ranges:
             if low <= request_id <= high and (page := self._pages_in(group).get((request_id, token))):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -56,3 +58,10 @@ class Storage:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """A location's file system and its path there, for Python code inside a task, which has no Hadoop."""
+    if location.startswith("file:") or "://" not in location:
+        return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
+    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))

@@ -6,31 +6,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sluiceway.functions.sql import literal, quote_path
+from sluiceway.operators.audit import first_missing
 from sluiceway.session import run_together
 from sluiceway.streaming.runner import BatchHandler, drain
 from sluiceway.tables import KeyedTable, Table
 
 
+def quarantine_of(target: Table) -> Table:
+    """The table, inside the target's folder, of the rows that it could not take."""
+    return Table(target.spark, f"{target.path}/_quarantine")
+
+
+def screened(write: BatchHandler, quarantine: Table, reason: str) -> BatchHandler:
+    """A handler that quarantines the rows for which the expression ``reason`` is not null, and writes the rest."""
+
+    def handle(batch: DataFrame, label: str) -> None:
+        judged = batch.selectExpr("*", f"{reason} AS _reason")
+        accepted, rejected = judged.where("_reason IS NULL").drop("_reason"), judged.where("_reason IS NOT NULL")
+        run_together(quarantine.spark, [lambda: write(accepted, label), lambda: quarantine.append(rejected, label)])
+
+    return handle
+
+
 def stream_changes(
     changes: DataFrame, target: KeyedTable, required: Sequence[str], after_batch: BatchHandler | None = None
-) -> Table:
-    """Drain a change stream into ``target`` and return the quarantine. Call it again to resume.
+) -> None:
+    """Drain a change stream into ``target``, quarantining rows that lack a ``required`` value.
 
-    Rows that lack a ``required`` value are quarantined with a ``reason``. Checkpoint and quarantine live
-    inside the target's folder.
+    Call it again to resume; the checkpoint lives inside the target's folder.
 
     :param after_batch: maintains derived tables once a batch has been merged.
     """
-    quarantine = Table(target.spark, f"{target.path}/_quarantine")
-    reasons = " ".join(f"WHEN {quote_path(path)} IS NULL THEN {literal(f'missing: {path}')}" for path in required)
 
-    def handle(batch: DataFrame, label: str) -> None:
-        judged = batch.selectExpr("*", f"CASE {reasons} END AS reason")
-        accepted, rejected = judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
-        run_together(target.spark, [lambda: target.merge(accepted, label), lambda: quarantine.append(rejected, label)])
+    def merge(batch: DataFrame, label: str) -> None:
+        target.merge(batch, label)
         if after_batch:
-            after_batch(accepted, label)
+            after_batch(batch, label)
 
-    drain(changes, handle, f"{target.path}/_checkpoint")
-    return quarantine
+    drain(changes, screened(merge, quarantine_of(target), first_missing(required)), f"{target.path}/_checkpoint")

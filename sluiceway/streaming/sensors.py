@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.functions.grid import Grid, seconds_between
 from sluiceway.operators.changes import IS_DELETE
 from sluiceway.operators.ordered import over
-from sluiceway.operators.relations import matching, not_matching
+from sluiceway.operators.relations import KeySet
 from sluiceway.operators.reshape import aggregate, union_all
 from sluiceway.operators.timeseries import EDGE_POINTS, EVENT_WEIGHTED, IS_USABLE, TAG, cut_at_grid, settled
+from sluiceway.session import cached
 from sluiceway.streaming.runner import drain
 from sluiceway.tables import KeyedTable, Table
 
@@ -37,16 +38,13 @@ class _BucketSummary:
         """Take in one batch of readings."""
         if self.buckets.has(label):
             return
-        self.log.append(batch, label)
-        first, last = batch.selectExpr(*(f"{pick}({self.grid.floor('ts')})" for pick in ("min", "max"))).first()
-        # The time bounds skip the log's older files before the exact buckets are picked.
-        span = "false" if first is None else f"ts >= {self.grid.instant(str(first))} AND ts < {self.grid.instant(str(last + 1))}"
         bucket = f"{self.grid.start('ts')} AS bucket_start"
-        touched = batch.selectExpr(TAG, bucket)
-        logged = matching(self.log.read().where(span).selectExpr("*", bucket), touched, _BUCKET)
+        self.log.append(batch.selectExpr("*", bucket), label)
+        touched = KeySet(batch.selectExpr(TAG, bucket), _BUCKET)
+        logged = touched.pick(self.log.read())
         self._revise(settled(logged.drop("bucket_start")).selectExpr("*", bucket), touched, label)
 
-    def _revise(self, readings: DataFrame, touched: DataFrame, label: str) -> None:
+    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
         raise NotImplementedError
 
 
@@ -56,7 +54,7 @@ class EventWeightedSummary(_BucketSummary):
     def read(self) -> DataFrame:
         return self.buckets.read()
 
-    def _revise(self, readings: DataFrame, touched: DataFrame, label: str) -> None:
+    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
         values = readings.selectExpr(*_BUCKET, f"CASE WHEN {IS_USABLE} THEN value END AS value")
         self.buckets.append(aggregate(values, _BUCKET, {**EVENT_WEIGHTED, IS_DELETE: "count(value) = 0"}), label)
 
@@ -72,11 +70,15 @@ class TimeWeightedSummary(_BucketSummary):
     def read(self) -> DataFrame:
         return self.buckets.read().where("covered_seconds > 0").select(*_BUCKET, "covered_seconds", "total")
 
-    def _revise(self, readings: DataFrame, touched: DataFrame, label: str) -> None:
-        inner = self._inner_parts(readings)
+    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
+        inner, tags = self._inner_parts(readings), touched.part([TAG])
         if self.buckets.exists():
-            stored = self.buckets.read(touched.select(TAG)).where("first_ts IS NOT NULL").select(*inner.columns)
-            inner = inner.unionByName(not_matching(stored, touched.distinct(), _BUCKET))
+            stored = self.buckets.read(tags).where("first_ts IS NOT NULL").select(*inner.columns)
+            inner = inner.unionByName(touched.skip(stored))
+        with cached(inner):
+            self.buckets.restate(self._with_bridges(inner), label, scope=tags)
+
+    def _with_bridges(self, inner: DataFrame) -> DataFrame:
         in_order = over([TAG], ["bucket_start"])
         bridges = inner.selectExpr(
             TAG,
@@ -91,8 +93,7 @@ class TimeWeightedSummary(_BucketSummary):
             "total": "sum(total)",
             **{name: f"max({name})" for name in (*EDGE_POINTS, "inner_total")},
         }
-        revised = aggregate(union_all([own, cut_at_grid(bridges, self.grid)]), _BUCKET, figures)
-        self.buckets.restate(revised, label, scope=touched.select(TAG))
+        return aggregate(union_all([own, cut_at_grid(bridges, self.grid)]), _BUCKET, figures)
 
     @staticmethod
     def _inner_parts(readings: DataFrame) -> DataFrame:

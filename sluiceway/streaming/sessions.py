@@ -6,11 +6,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.operators.sessions import SESSION_GAP, VISITOR, merge_spans, spans
+from sluiceway.operators.relations import KeySet
+from sluiceway.operators.sessions import SESSION_GAP, SESSION_INPUTS, VISITOR, merge_spans, spans
 from sluiceway.streaming.runner import drain
 from sluiceway.tables import AppendOnceTable, KeyedTable
 
-HIT_COLUMNS = ("hit_id", *VISITOR, "ts", "event_name", "is_key_event", "page_path")
+HIT_COLUMNS = (*SESSION_INPUTS, "page_path")
 
 
 class SessionTable:
@@ -35,8 +36,8 @@ class SessionTable:
         self.hits.append(batch, label)
         new_hits = self.hits.written_by(label)
         parts = spans(new_hits, self.gap, {"first_hit_id": "hit_id", "landing_page": "page_path"}).drop("cell")
-        visitors = new_hits.select(*VISITOR)
-        if self.sessions.exists():
+        visitors = KeySet(new_hits, VISITOR) if self.sessions.exists() else None
+        if visitors:
             parts = parts.unionByName(self.sessions.read(visitors).drop("engaged"))
         self.sessions.restate(merge_spans(parts, self.gap), label, scope=visitors)
 

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from sluiceway.functions.sql import quote
 from sluiceway.storage import Storage
 
-COMMIT = "_commit"
+# The keys in the names of a commit's folder, and of the folder of one table of a split.
+COMMIT, MEMBER = "_commit", "_table"
 FULL, DELTA = "full", "delta"
 
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
@@ -119,7 +120,7 @@ class Table:
         paths = [commit.path for commit in commits]
         if self._schema is None:
             # Merging lets later commits add columns, which are null in the earlier ones.
-            self._schema = reader.option("mergeSchema", "true").parquet(*paths).drop(COMMIT).schema
+            self._schema = reader.option("mergeSchema", "true").parquet(*paths).drop(COMMIT, MEMBER).schema
         schema = T.StructType([*self._schema, T.StructField(COMMIT, T.StringType())])
         return reader.schema(schema).parquet(*paths).selectExpr(*map(quote, schema.names))
 

@@ -22,13 +22,14 @@ from sluiceway.operators.changes import (
     with_deletes,
     with_validity,
 )
-from sluiceway.operators.compare import fingerprint
-from sluiceway.operators.relations import matching, not_matching
+from sluiceway.operators.compare import distinct_rows, fingerprint
+from sluiceway.operators.relations import KeySet, not_matching
 from sluiceway.operators.reshape import union_all
+from sluiceway.operators.snapshots import diff
 from sluiceway.storage import Storage
-from sluiceway.tables.folder import COMMIT, DELTA, FULL, Commit, Table
+from sluiceway.tables.folder import COMMIT, DELTA, FULL, MEMBER, Commit, Table
 
-_DEFINITION = "_table.json"
+_DEFINITION = "_definition.json"
 _CONTENT_HASH = "_content_hash"
 
 # A rewrite is due after this many deltas, once they weigh this share of the last full commit.
@@ -55,21 +56,21 @@ class KeyedTable(Table):
         self.order = list(order)
         self._defined = False
 
-    def state(self, scope: DataFrame | None = None, where: str | None = None) -> DataFrame:
+    def state(self, scope: KeySet | None = None, where: str | None = None) -> DataFrame:
         """Each key's winning row, tombstones included.
 
-        :param scope: keep only the keys that agree with one of its rows; its columns must be key columns.
+        :param scope: keep only the rows that it picks; it must be made of key columns.
         :param where: a condition on key columns, which reaches the file scan.
         """
         commits = self.live_commits()
         rows = self._scan(commits)
         rows = rows.where(where) if where else rows
-        rows = rows if scope is None else matching(rows, scope, scope.columns)
+        rows = rows if scope is None else scope.pick(rows)
         if self._may_repeat_keys(commits):
             rows = keep_last(rows, self.keys, [*self.order, COMMIT])
         return rows.drop(COMMIT)
 
-    def read(self, scope: DataFrame | None = None, where: str | None = None) -> DataFrame:
+    def read(self, scope: KeySet | None = None, where: str | None = None) -> DataFrame:
         """The live rows; the arguments are those of :meth:`state`."""
         return self.state(scope, where).where(f"NOT {IS_DELETE}").drop(IS_DELETE, _CONTENT_HASH)
 
@@ -86,15 +87,15 @@ class KeyedTable(Table):
         self._commit(with_deletes(rows), FULL, label)
 
     def restate(
-        self, rows: DataFrame, label: str = "", *, scope: DataFrame | None = None, where: str | None = None
+        self, rows: DataFrame, label: str = "", *, scope: KeySet | None = None, where: str | None = None
     ) -> None:
         """Make a part of the table equal to ``rows``, deleting what else it held there.
 
-        The part is given as in :meth:`state`; ``rows`` must be unique by key.
+        The part is given as in :meth:`state`; ``rows`` must be unique by key. Only the differences are written.
         """
         if self.exists():
-            former = self.read(scope, where).select(*map(quote, self.keys))
-            rows = keep_last(with_deletes(rows, former), self.keys, [f"NOT {IS_DELETE}"])
+            changes = diff(self.read(scope, where).select(*map(quote, rows.columns)), rows, self.keys)
+            rows = changes.selectExpr(*map(quote, rows.columns), f"change_type = 'delete' AS {IS_DELETE}")
         self.append(rows, label)
 
     def compact(self) -> None:
@@ -173,7 +174,8 @@ class HistoryTable(KeyedTable):
         if not self.exists():
             self.append(with_validity(keep_last(feed, version_keys, ties), self.entity_keys, self.sequence_by), label)
             return
-        known = matching(self.stored(), feed, self.entity_keys).drop(VALID_FROM).withColumnRenamed(VALID_TO, "_was_to")
+        known = KeySet(feed, self.entity_keys).pick(self.stored()).drop(VALID_FROM)
+        known = known.withColumnRenamed(VALID_TO, "_was_to")
         counting = keep_last(union_all([feed, known]), version_keys, [*ties, COMMIT])
         versions = with_validity(counting, self.entity_keys, self.sequence_by)
         altered = versions.where(f"{COMMIT} IS NULL OR NOT ({VALID_TO} <=> _was_to)")
@@ -183,8 +185,8 @@ class HistoryTable(KeyedTable):
 class AppendOnceTable(Table):
     """An append-only table that stores each key once and never rewrites a row.
 
-    Of the rows of a new key, the least in the ``first_by`` expressions is stored; without any, they are
-    taken to be copies.
+    Of the rows of a new key, the least in the ``first_by`` expressions is stored; without any, they
+    must be exact copies.
     """
 
     def __init__(
@@ -199,16 +201,13 @@ class AppendOnceTable(Table):
         self.keys = list(keys)
         self.first_by = list(first_by)
 
-    def append(self, rows: DataFrame, label: str = "", where: str | None = None) -> None:
-        """Append the rows of keys that are not stored yet.
-
-        :param where: a condition that any stored row of these keys meets, so that only such files are read.
-        """
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Append the rows of keys that are not stored yet."""
         if self.has(label):
             return
-        fresh = keep_first(rows, self.keys, self.first_by) if self.first_by else rows.dropDuplicates(self.keys)
+        fresh = keep_first(rows, self.keys, self.first_by) if self.first_by else distinct_rows(rows)
         if self.exists():
-            fresh = not_matching(fresh, self.read().where(where or "true"), self.keys)
+            fresh = not_matching(fresh, KeySet(rows, self.keys).pick(self.read()), self.keys)
         super().append(fresh, label)
 
 
@@ -217,7 +216,7 @@ def open_table(spark: SparkSession, path: str) -> Table:
     storage, path = Storage(spark, path), path.rstrip("/")
     parent, _, name = path.rpartition("/")
     # The tables of a split share the definition in the folder above them.
-    for folder in [path, parent] if "=" in name else [path]:
+    for folder in [path, parent] if name.startswith(f"{MEMBER}=") else [path]:
         if storage.exists(f"{folder}/{_DEFINITION}"):
             return KeyedTable(spark, path, **json.loads(storage.read_text(f"{folder}/{_DEFINITION}")))
     return Table(spark, path)

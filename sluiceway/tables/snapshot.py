@@ -21,11 +21,6 @@ class EmptyExtract(ValueError):
     """An extract has no rows, which more often means a failed read than an empty source."""
 
 
-def extract_label(version: int) -> str:
-    """The label of the write that applies an extract."""
-    return f"{_LABEL}{version}"
-
-
 class _FollowsExtracts(Table):
     """Applies numbered extracts in rising order, each once."""
 
@@ -46,13 +41,15 @@ class _FollowsExtracts(Table):
             return
         if not allow_empty and extract.isEmpty():
             raise EmptyExtract(f"extract {version} for {self.path} is empty")
-        self._write_extract(unique_by_key(extract, self.entity_keys), version, extract_label(version))
+        self._write_extract(unique_by_key(extract, self.entity_keys), version, f"{_LABEL}{version}")
 
     def catch_up(self, extracts: DataFrame, version_column: str) -> None:
-        """Apply, in order, every extract in ``extracts`` that is newer than the table."""
+        """Apply, in order, every extract in ``extracts`` that is newer than the table, which starts empty."""
         version, last = quote(version_column), self.last_version()
         pending = extracts.where(f"{version} IS NOT NULL" if last is None else f"{version} > {literal(last)}")
         numbers = collect_bounded(pending.select(version).distinct(), _MAX_PENDING_EXTRACTS, "pending extracts")
+        if not numbers and not self.exists():
+            self._write_extract(pending.drop(version_column), 0, "")
         for (number,) in sorted(numbers):
             # A number that occurs has rows, so there is no need to look for them.
             self.apply(extracts.where(f"{version} = {literal(number)}").drop(version_column), number, allow_empty=True)

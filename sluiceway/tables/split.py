@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sluiceway.functions.sql import quote
 from sluiceway.session import empty_frame, run_together
-from sluiceway.tables.folder import COMMIT, DELTA, Commit, next_folder, since_last_full
+from sluiceway.tables.folder import COMMIT, DELTA, MEMBER, Commit, next_folder, since_last_full
 from sluiceway.tables.keyed import CurrentTable
 
 
 class SplitTable(CurrentTable):
-    """One current table per value of ``split_by``, in the folder ``<path>/<split_by>=<value>``.
+    """One current table per value of ``split_by``, in the folder ``<path>/_table=<value>``.
 
     A single pass over a batch writes them all. Each can be read alone with ``open_table``; this object
     reads them together.
@@ -53,7 +54,7 @@ class SplitTable(CurrentTable):
             self.compact()
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         first_write = not self.member_paths()
-        rows.write.partitionBy(self.split_by).parquet(staging)
+        rows.selectExpr("*", f"string({quote(self.split_by)}) AS {MEMBER}").write.partitionBy(MEMBER).parquet(staging)
 
         def publish(member: str) -> None:
             earlier = self._commits_in(f"{self.path}/{member}")
@@ -74,4 +75,4 @@ class SplitTable(CurrentTable):
         return len({commit.path.rpartition("/")[0] for commit in commits}) < len(commits)
 
     def _members_in(self, folder: str) -> list[str]:
-        return [name for name in self._storage.names(folder) if name.startswith(f"{self.split_by}=")]
+        return [name for name in self._storage.names(folder) if name.startswith(f"{MEMBER}=")]

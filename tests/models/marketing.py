@@ -137,7 +137,7 @@ def product_cohort_members(landed):
 
 def web_report_sync(landed):
     def whole(value):
-        return int(value) if re.fullmatch(r"[+-]?\d+", value or "") else None
+        return int(value) if re.fullmatch(r" *[+-]?\d+ *", value or "") else None
 
     rows = []
     for page, record in landed.records("web_report", "report"):
