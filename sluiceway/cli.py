@@ -7,14 +7,19 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway import jobs
+from sluiceway.jobs.support import utc
 from sluiceway.operators.audit import row_counts
 from sluiceway.packs import SERVICES
 from sluiceway.sources.landing import Landing
 
+# How to read a job's argument, by the type of its default.
+_PARSERS = {datetime: utc, int: int, type(None): str}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of :mod:`sluiceway.jobs` by name."""
@@ -36,6 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("data_dir", help="the folder of landed tables")
     run.add_argument("--out", help="where a job that keeps tables puts them; name it again to resume")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another argument of the job")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     run.set_defaults(command=_run_job)
 
@@ -63,9 +69,12 @@ def _list_tables(_options: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = all_jobs()[options.job]
-    if options.out and "out" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no tables; use --save for its result")
-    result = job(_session(), options.data_dir, **({"out": options.out} if options.out else {}))
+    given = dict(setting.partition("=")[::2] for setting in options.set) | ({"out": options.out} if options.out else {})
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    if unknown := sorted(name for name in given if name not in defaults or type(defaults[name]) not in _PARSERS):
+        raise SystemExit(f"{options.job} takes no {', '.join(unknown)} from the command line")
+    arguments = {name: _PARSERS[type(defaults[name])](value) for name, value in given.items()}
+    result = job(_session(), options.data_dir, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -74,7 +83,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _sync_service(options: argparse.Namespace) -> None:
     service = SERVICES[options.service]
-    sync = service.sync(Landing(_session(), options.data_dir), options.out, *options.tables or service.tables)
+    sync = service.sync(Landing(_session(), options.data_dir), options.out, *options.tables)
     row_counts({name: sync.read(name) for name in sync.tables}).show(len(sync.tables), truncate=False)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from sluiceway.functions import text
-from sluiceway.functions.sql import function, let, literal, one_of, struct, unfold
+from sluiceway.functions.sql import filtered, function, let, literal, one_of, struct, transform, unfold
 
 # The deepest nesting that Spark's JSON parser accepts.
 _MAX_NESTING = 1000
@@ -60,7 +60,7 @@ class Json:
         """The first element of a list, or the first that satisfies ``wanted``."""
         candidates = self.as_list()
         if wanted:
-            candidates = f"filter({candidates}, {function(lambda element: wanted(Json(element)))})"
+            candidates = filtered(candidates, lambda element: wanted(Json(element)))
         return Json(f"get({candidates}, 0)")
 
     def or_else(self, other: Json) -> Json:
@@ -84,7 +84,7 @@ class Json:
 
     def depth_bound(self) -> str:
         """A number that the nesting of objects below this place cannot exceed."""
-        braces = let(self.text(), lambda written: f"octet_length({written}) - octet_length(replace({written}, '{{', ''))")
+        braces = let(self.text(), lambda json: f"octet_length({json}) - octet_length(replace({json}, '{{', ''))")
         return f"least(coalesce({braces}, 0), {_MAX_NESTING})"
 
     def cast(self, sql_type: str) -> str:
@@ -104,7 +104,8 @@ class Json:
 
     def texts(self) -> str:
         """The elements of :meth:`as_list` as text."""
-        return f"coalesce({self.cast('array<string>')}, CASE WHEN {self.text()} IS NOT NULL THEN array({self.text()}) END)"
+        lone = f"CASE WHEN {self.text()} IS NOT NULL THEN array({self.text()}) END"
+        return f"coalesce({self.cast('array<string>')}, {lone})"
 
     def entries(self) -> str:
         """An object as a map of variants; null for any other value."""
@@ -112,7 +113,7 @@ class Json:
 
     def each(self, read: Callable[[Json], str]) -> str:
         """``read`` applied to every element of the value as a list."""
-        return f"transform({self.as_list()}, {function(lambda element: read(Json(element)))})"
+        return transform(self.as_list(), lambda element: read(Json(element)))
 
     def descendants(self) -> str:
         """Every entry of an object and of the objects in it, as an array of dotted ``path`` and ``value``.

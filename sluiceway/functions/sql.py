@@ -68,9 +68,19 @@ def function(body: Callable[..., str], arity: int = 1) -> str:
     return f"{head} -> {body(*names)}"
 
 
+def transform(array: str, convert: Callable[[str], str]) -> str:
+    """An array with every element converted."""
+    return f"transform({array}, {function(convert)})"
+
+
+def filtered(array: str, wanted: Callable[[str], str]) -> str:
+    """The wanted elements of an array."""
+    return f"filter({array}, {function(wanted)})"
+
+
 def let(value: str, body: Callable[[str], str]) -> str:
     """Evaluate ``value`` once, however often ``body`` refers to it."""
-    return f"transform(array({value}), {function(body)})[0]"
+    return transform(f"array({value})", body) + "[0]"
 
 
 def first_filled(*texts: str) -> str:
@@ -101,8 +111,8 @@ def unfold(roots: str, children: Callable[[str], str], max_depth: str) -> str:
     """
 
     def descend(state: str, _level: str) -> str:
-        below = f"flatten(transform({state}.level, {function(lambda node: f'coalesce({children(node)}, array())')}))"
-        step = struct({"level": below, "seen": f"concat({state}.seen, {state}.level)"})
+        below = transform(f"{state}.level", lambda node: f"coalesce({children(node)}, array())")
+        step = struct({"level": f"flatten({below})", "seen": f"concat({state}.seen, {state}.level)"})
         return f"IF(size({state}.level) > 0, {step}, {state})"
 
     def walk(start: str) -> str:

@@ -16,7 +16,14 @@ from sluiceway.session import empty_frame
 from sluiceway.sources.landing import Landing
 
 # The fields that the jobs report on, in each service's type names.
-_DEAL = {"dealname": "string", "amount": "number", "dealstage": "enumeration", "closedate": "datetime", "is_won": "bool", "territory": "string"}
+_DEAL = {
+    "dealname": "string",
+    "amount": "number",
+    "dealstage": "enumeration",
+    "closedate": "datetime",
+    "is_won": "bool",
+    "territory": "string",
+}
 _CONTACT = {"email": "string", "lastname": "string", "visits": "number", "opted_out": "bool"}
 _LEAD = {
     "Modified_Time": "datetime",
@@ -97,12 +104,16 @@ def salesdesk_quote_lines(spark: SparkSession, data_dir: str, out: str | None =
 def hr_entities_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sync every catalogued OData entity set into a typed table; return them all as one row per field."""
     landing = Landing(spark, data_dir)
-    described = {name: row for name, row in catalog.descriptions(landing.read("sync_tables"), "hr").items() if row.primary_keys}
-    tables = [hr.entity_table(name, catalog.fields_of(row), row.primary_keys, hr.EXACT_TYPES) for name, row in described.items()]
+    tables, listed = [], {}
+    for name, description in catalog.descriptions(landing.read("sync_tables"), "hr").items():
+        fields, keys = catalog.fields_of(description), description.primary_keys
+        if fields and keys and None not in keys:
+            tables.append(hr.entity_table(name, fields, keys, hr.EXACT_TYPES))
+            listed[name] = [entry.name for entry in fields]
     sync = hr.SERVICE.sync(landing, out, *tables)
+    entities = [_one_row_per_field(sync.read(table.name), table, listed[table.name]) for table in tables]
     shape = empty_frame(spark, f"entity string, record_key string, field_name string, {_VALUE_COLUMNS}")
-    fields = ((table, [entry.name for entry in catalog.fields_of(described[table.name])]) for table in tables)
-    return union_all([shape, *(_one_row_per_field(sync.read(table.name), table, names) for table, names in fields if names)])
+    return union_all([shape, *entities])
 
 
 def hr_picklist_distinct(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -120,12 +131,13 @@ def _catalogue(landing: Landing, source_name: str, table_name: str, standard: di
 
 def _one_row_per_field(rows: DataFrame, table: SourceTable, names: list[str]) -> DataFrame:
     def cell(column: T.StructField) -> str:
-        values = {
-            slot.name: quote(column.name) if slot.dataType == column.dataType else f"CAST(NULL AS {slot.dataType.simpleString()})"
-            for slot in as_schema(_VALUE_COLUMNS)
-        }
-        return struct({"field_name": literal(column.name), **values})
-
-    key = ", ".join(f"string({quote(name)})" for name in table.keys)
+        values = {"field_name": literal(column.name)}
+        for slot in as_schema(_VALUE_COLUMNS):
+            value = quote(column.name) if slot.dataType == column.dataType else "NULL"
+            values[slot.name] = f"CAST({value} AS {slot.dataType.simpleString()})"
+        return struct(values)
+
+    key_parts = ", ".join(f"string({quote(name)})" for name in table.keys)
+    identity = [f"{literal(table.name)} AS entity", f"concat_ws('|', {key_parts}) AS record_key"]
     cells = ", ".join(cell(column) for column in table.schema if column.name in names)
-    return rows.selectExpr(f"{literal(table.name)} AS entity", f"concat_ws('|', {key}) AS record_key", f"inline(array({cells}))")
+    return rows.selectExpr(*identity, f"inline(array({cells}))")

@@ -159,7 +159,8 @@ def table_catalog_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _arrivals(landing: Landing, table: SourceTable, tombstones: bool = False) -> DataFrame:
-    return landing.stream("feed_records").where(f"table_name = {literal(table.name)} AND is_delete = {literal(tombstones)}")
+    own = landing.stream("feed_records").where(f"table_name = {literal(table.name)}")
+    return own.where("is_delete" if tombstones else "NOT is_delete")
 
 
 def _follow(spark: SparkSession, table: SourceTable, feed: DataFrame, out: str | None) -> DataFrame:

@@ -123,7 +123,8 @@ def clinical_other_typed_tables(spark: SparkSession, data_dir: str, out: str | N
 
     def overview(resource_type: str) -> DataFrame:
         status, patient, concept = _OTHER_RESOURCES[resource_type]
-        own = [quote(name) for name in sync.tables[resource_type].schema.names if name not in clinical.ALL_RESOURCES.schema.names]
+        common = clinical.ALL_RESOURCES.schema.names
+        own = [quote(name) for name in sync.tables[resource_type].schema.names if name not in common]
         return sync.read(resource_type).selectExpr(
             *_IDENTITY,
             f"{status} AS status",
@@ -143,7 +144,9 @@ def clinical_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     panels = observations.where(f"{concept_code('code')} = '{_BLOOD_PRESSURE_PANEL}'")
     patients = clinical.SERVICE.read(pages, "Patient", "name.family")
-    named = enrich(panels, patients, {"subject.reference": "concat('Patient/', id)"}, {"surname": "get(name, 0).family"})
+    named = enrich(
+        panels, patients, {"subject.reference": "concat('Patient/', id)"}, {"surname": "get(name, 0).family"}
+    )
     return named.selectExpr(
         "id",
         "subject.reference AS subject",

@@ -60,7 +60,12 @@ def social_ads_daily_sync(spark: SparkSession, data_dir: str, out: str | None =
     """Sync daily ad figures into one table per level; a day that is read again replaces its figures."""
     days = social_ads.SERVICE.sync(Landing(spark, data_dir), out, "daily_analytics").read("daily_analytics")
     return days.selectExpr(
-        "date AS stat_date", "pivot AS pivot_level", "pivot_value", "impressions", "clicks AS click_count", "spend_local"
+        "date AS stat_date",
+        "pivot AS pivot_level",
+        "pivot_value",
+        "impressions",
+        "clicks AS click_count",
+        "spend_local",
     )
 
 
@@ -76,7 +81,8 @@ def ad_daily_levels(spark: SparkSession, data_dir: str, out: str | None = None)
 
     def write_level(level: str, column: str) -> DataFrame:
         table = Table(spark, f"{root}/{level.lower()}")
-        table.replace(aggregate(newest, ["stat_date", f"{literal(level)} AS pivot_level", f"{column} AS pivot_id"], sums))
+        key = ["stat_date", f"{literal(level)} AS pivot_level", f"{column} AS pivot_id"]
+        table.replace(aggregate(newest, key, sums))
         return table.read()
 
     with cached(newest):
@@ -122,7 +128,9 @@ def product_cohort_members(spark: SparkSession, data_dir: str, out: str | None =
 def web_report_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Consolidate positional report pages of all properties into one typed table, replacing restated days."""
     landing = Landing(spark, data_dir)
-    metrics = web_report.metric_types(landing.read("api_pages"), ["sessions", "loadTime", "engagementRate", "totalRevenue"])
+    metrics = web_report.metric_types(
+        landing.read("api_pages"), ["sessions", "loadTime", "engagementRate", "totalRevenue"]
+    )
     table = web_report.report_table("report", ["date", "city", "deviceCategory"], metrics)
     rows = web_report.SERVICE.sync(landing, out, table, run_by_run=True).read("report")
     return rows.selectExpr(

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.grid import Grid
 from sluiceway.functions.sql import is_finite, literal
-from sluiceway.jobs.support import REPLAY_BATCHES, utc
+from sluiceway.jobs.support import PERIOD_END, PERIOD_START, REPLAY_BATCHES, utc
 from sluiceway.operators import audit
 from sluiceway.operators.changes import IS_DELETE, apply_changes, merge_outcomes, states_on_grid
 from sluiceway.operators.incremental import next_batch, read_since
 from sluiceway.operators.reshape import aggregate
 from sluiceway.plans.backfill import Backfill
+from sluiceway.plans.connection import TableSpec, ingest_connection
 from sluiceway.session import work_folder
 from sluiceway.sources.connector import Connection
 from sluiceway.sources.landing import SCHEMAS, Landing
@@ -26,6 +28,9 @@ _ORDERING = {"keys": ["order_id"], "sequence_by": "updated_at", "tie_break": ["c
 _VALUES = ("change_id", "user_id", "amount", "status")
 _READ_COLUMNS = ("change_id", "order_id", "updated_at", "is_delete")
 
+_STORED_CURSOR = utc("2025-03-20")
+_AUDIT_CUT_OFF = utc("2025-03-24")
+
 
 def stream_changes_latest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the change stream, with its deletes and late rows, to a current table."""
@@ -50,27 +55,37 @@ def orders_rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.select("order_id", "valid_from", "valid_to", *_VALUES)
 
 
-def custom_source_stream_read(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Append the feed through a registered connector in two runs; each stops at its own start time."""
-    connection = Connection(
-        spark,
-        "landed_arrivals",
-        ArrivalConnector,
-        location=Landing(spark, data_dir).path("order_changes"),
-        offers="order_changes",
-        columns=SCHEMAS["order_changes"],
-        arrival="landed_at",
-    )
-    table = Table(spark, out or work_folder(spark, "order-log"))
-    for run_start in ("2025-03-16", "2025-04-01"):
-        catch_up(connection.stream("order_changes", until=run_start), table.append, f"{table.path}/_checkpoint")
+def custom_source_stream_read(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    run_starts: Sequence[datetime] = (utc("2025-03-16"), PERIOD_END),
+) -> DataFrame:
+    """Append the feed through a registered connector in several runs; each stops at its own start time."""
+    connection, table = _connection(spark, data_dir), Table(spark, out or work_folder(spark, "order-log"))
+    for run_start in run_starts:
+        arrivals = connection.stream("order_changes", until=run_start.isoformat())
+        catch_up(arrivals, table.append, f"{table.path}/_checkpoint")
     return table.read()
 
 
-def merge_change_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the changes landed since 25 March into the table built before, and say what happened to each order."""
+def custom_source_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None, run_start: datetime = PERIOD_END
+) -> DataFrame:
+    """Keep the order history straight from a connector that describes its table and streams its tombstones apart."""
+    described = {"keys": "order_id", "cursor": "updated_at", "delete_flag": "is_delete"}
+    connection = _connection(spark, data_dir, until=run_start.isoformat(), **described)
+    spec = TableSpec("order_changes", "order_history", scd_type="SCD_TYPE_2", tie_break=["change_id"])
+    history = ingest_connection(connection, [spec], out or work_folder(spark, "connection"))["order_history"]
+    return history.read().where("order_id IS NOT NULL").select("order_id", "valid_from", "valid_to", *_VALUES)
+
+
+def merge_change_batch(
+    spark: SparkSession, data_dir: str, out: str | None = None, batch_start: datetime = utc("2025-03-25")
+) -> DataFrame:
+    """Merge the changes landed from ``batch_start`` on into the table of all before; say what each order met."""
     changes = _changes(spark, data_dir, "landed_at")
-    is_old = f"landed_at < {literal(utc('2025-03-25'))}"
+    is_old = f"landed_at < {literal(batch_start)}"
     table = CurrentTable(spark, out or work_folder(spark, "orders"), **_ORDERING)
     table.merge(changes.where(is_old).drop("landed_at"), "existing")
     before = table.state()
@@ -80,48 +95,63 @@ def merge_change_batch(spark: SparkSession, data_dir: str, out: str | None = Non
     )
 
 
-def orders_daily_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders stood in each status at every midnight of March, and their amounts."""
-    midnights = Grid(timedelta(days=1), utc("2025-03-02"))
+def orders_daily_state(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
+) -> DataFrame:
+    """How many orders stood in each status at the end of every day of a period, and their amounts."""
+    midnights = Grid(timedelta(days=1), start + timedelta(days=1))
     changes = _changes(spark, data_dir).drop("user_id")
-    states = states_on_grid(changes, grid=midnights, end=utc("2025-04-01"), **_ORDERING)
+    states = states_on_grid(changes, grid=midnights, end=end, **_ORDERING)
     figures = {"order_count": "count(*)", "total_amount": f"sum(amount) FILTER (WHERE {is_finite('amount')})"}
     return aggregate(states, ["as_of", "status"], figures)
 
 
-def reconcile_source_target(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Audit whether the source's writes and deletes had reached the target by 24 March.
+def reconcile_source_target(
+    spark: SparkSession, data_dir: str, out: str | None = None, cut_off: datetime = _AUDIT_CUT_OFF
+) -> DataFrame:
+    """Audit whether the source's writes and deletes had reached the target at a cut-off.
 
     The verdict per order is stored as ``orders`` and returned; the count of each outcome as ``outcomes``.
     """
     root = out or work_folder(spark, "reconciliation")
     verdicts = Table(spark, f"{root}/orders")
-    verdicts.replace(_reconciled(spark, data_dir))
+    verdicts.replace(_reconciled(spark, data_dir, cut_off))
     Table(spark, f"{root}/outcomes").replace(audit.outcome_counts(verdicts.read()))
     return verdicts.read()
 
 
-def reconcile_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_outcome_counts(spark: SparkSession, data_dir: str, cut_off: datetime = _AUDIT_CUT_OFF) -> DataFrame:
     """How many orders matched, differed, were missing or were left undeleted at the audit's cut-off."""
-    return audit.outcome_counts(_reconciled(spark, data_dir))
+    return audit.outcome_counts(_reconciled(spark, data_dir, cut_off))
 
 
-def incremental_read_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a week of changes after a cursor with a five-minute lookback, naming the narrowest mode that gets each."""
-    cursor, feed = utc("2025-03-20"), Landing(spark, data_dir).read("order_changes")
-    read = read_since(feed, "updated_at", cursor, utc("2025-03-27"), lookback=timedelta(seconds=300))
-    mode = f"CASE WHEN updated_at > {literal(cursor)} THEN 'strict' WHEN updated_at = {literal(cursor)} THEN 'inclusive'"
-    return read.select(*_READ_COLUMNS).distinct().selectExpr("*", f"{mode} ELSE 'lookback' END AS read_by")
+def incremental_read_lookback(
+    spark: SparkSession, data_dir: str, cursor: datetime = _STORED_CURSOR, until: datetime = utc("2025-03-27")
+) -> DataFrame:
+    """Read the changes after a cursor with a five-minute lookback, naming the narrowest mode that gets each."""
+    feed = Landing(spark, data_dir).read("order_changes")
+    read = read_since(feed, "updated_at", cursor, until, lookback=timedelta(minutes=5))
+    mode = f"""CASE WHEN updated_at > {literal(cursor)} THEN 'strict'
+        WHEN updated_at = {literal(cursor)} THEN 'inclusive' ELSE 'lookback' END"""
+    return read.select(*_READ_COLUMNS).distinct().selectExpr("*", f"{mode} AS read_by")
 
 
-def next_batch_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the oldest 200 changes after a cursor without splitting those that tie on the last."""
+def next_batch_with_ties(
+    spark: SparkSession, data_dir: str, cursor: datetime = _STORED_CURSOR, size: int = 200
+) -> DataFrame:
+    """Take the oldest changes after a cursor without splitting those that tie on the last."""
     changes = Landing(spark, data_dir).read("order_changes").select(*_READ_COLUMNS).distinct()
-    return next_batch(changes, "updated_at", utc("2025-03-20"), 200)
+    return next_batch(changes, "updated_at", cursor, size)
 
 
-def backfill_hour_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Backfill March in one-hour slices and return the ledger, empty slices included."""
+def backfill_hour_windows(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    start: datetime = PERIOD_START,
+    end: datetime = PERIOD_END,
+) -> DataFrame:
+    """Backfill a period in one-hour slices and return the ledger, empty slices included."""
     figures = {
         "change_count": "count(change_id)",
         "delete_count": "count_if(is_delete)",
@@ -130,7 +160,7 @@ def backfill_hour_windows(spark: SparkSession, data_dir: str, out: str | None =
     }
     feed = Landing(spark, data_dir).read("order_changes")
     backfill = Backfill(spark, out or work_folder(spark, "order-backfill"), ["change_id"], "updated_at", figures)
-    backfill.run(feed, utc("2025-03-01"), utc("2025-04-01"), timedelta(hours=1))
+    backfill.run(feed, start, end, timedelta(hours=1))
     return backfill.ledger.read()
 
 
@@ -139,6 +169,12 @@ def _changes(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
     return feed.selectExpr("order_id", *_VALUES, "updated_at", f"is_delete AS {IS_DELETE}", *further)
 
 
+def _connection(spark: SparkSession, data_dir: str, **options: str) -> Connection:
+    table = "order_changes"
+    served = {"location": Landing(spark, data_dir).path(table), "offers": table, "columns": SCHEMAS[table]}
+    return Connection(spark, "landed_arrivals", ArrivalConnector, arrival="landed_at", **served, **options)
+
+
 def _stream_into(table: KeyedTable, data_dir: str) -> DataFrame:
     columns = ["order_id", *_VALUES, "updated_at", "is_delete"]
     stream = Landing(table.spark, data_dir).replay("order_changes", REPLAY_BATCHES, f"{table.path}/pieces", columns)
@@ -146,11 +182,11 @@ def _stream_into(table: KeyedTable, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
-    cut_off, mapping = literal(utc("2025-03-24")), {"user_id": "user_id", "amount": "total", "status": "state"}
-    changes = _changes(spark, data_dir, "landed_at").where(f"updated_at <= {cut_off}")
+def _reconciled(spark: SparkSession, data_dir: str, cut_off: datetime) -> DataFrame:
+    mapping = {"user_id": "user_id", "amount": "total", "status": "state"}
+    changes = _changes(spark, data_dir, "landed_at").where(f"updated_at <= {literal(cut_off)}")
     source = apply_changes(changes.drop("landed_at"), **_ORDERING)
-    target = apply_changes(changes.where(f"landed_at <= {cut_off}").drop("landed_at"), **_ORDERING)
+    target = apply_changes(changes.where(f"landed_at <= {literal(cut_off)}").drop("landed_at"), **_ORDERING)
     return audit.reconcile(source, target.withColumnsRenamed(mapping), ["order_id"], mapping).selectExpr(
         "order_id", "outcome", "source.updated_at AS source_updated_at", "target.updated_at AS target_updated_at"
     )

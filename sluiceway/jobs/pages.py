@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import function, literal, quote
+from sluiceway.functions.sql import aliased, literal, quote, transform
 from sluiceway.jobs.support import utc
 from sluiceway.operators.changes import IS_DELETE
 from sluiceway.operators.incremental import advance_marks
@@ -40,20 +42,22 @@ def landed_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_chain_drain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Follow every landed request's tokens again, land the pages reached, and report how each request ended."""
     pages, root = Landing(spark, data_dir).read("api_pages"), out or work_folder(spark, "drained")
-    requests = pages.select("request_id").distinct()
-    requests = requests.repartitionByRange(spark.sparkContext.defaultParallelism, "request_id").sortWithinPartitions("request_id")
+    tasks = spark.sparkContext.defaultParallelism
+    requests = pages.select("request_id").distinct().repartitionByRange(tasks, "request_id")
     steps = Table(spark, f"{root}/steps")
-    steps.replace(paging.drain_requests(requests, recorded_fetch(pages)))
+    steps.replace(paging.drain_requests(requests.sortWithinPartitions("request_id"), recorded_fetch(pages)))
     reached = paging.reached_pages(steps.read()).drop("body")
     Table(spark, f"{root}/pages").replace(reached.join(pages.select("page_id", "body"), "page_id"))
     return paging.outcomes(steps.read()).select("request_id", "outcome", "page_count", "last_page_id", "resume_token")
 
 
-def high_water_marks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def high_water_marks(
+    spark: SparkSession, data_dir: str, out: str | None = None, run_start: datetime = utc("2025-03-31")
+) -> DataFrame:
     """Store each repository's next cursor, capped at the run's start and held back where the read failed."""
     pages = code.SERVICE.pages(Landing(spark, data_dir).read("api_pages"), ["issues", "pulls", "comments"])
     scope = ["endpoint", "parent_path"]
-    updates = f"transform({code.SERVICE.envelope.records}, {function(lambda entry: Json(entry)['updated_at'].timestamp())})"
+    updates = transform(code.SERVICE.envelope.records, lambda record: Json(record)["updated_at"].timestamp())
     attempts = page_attempts(parse_pages(pages), [*scope, "sync_run"], {"newest": f"max(array_max({updates}))"})
     figures = {
         "previous_mark": "max(newest) FILTER (WHERE sync_run < current_run)",
@@ -62,22 +66,19 @@ def high_water_marks(spark: SparkSession, data_dir: str, out: str | None = None)
     }
     reads = aggregate(attempts.withColumn("current_run", pages.selectExpr("max(sync_run)").scalar()), scope, figures)
     marks = KeyedTable(spark, out or work_folder(spark, "high-water-marks"), scope)
-    marks.append(advance_marks(reads, cap=utc("2025-03-31")))
+    marks.append(advance_marks(reads, cap=run_start))
     return marks.read()
 
 
 def tombstones_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One uniform delete feed from four services' different delete signals."""
     pages = Landing(spark, data_dir).read("api_pages")
-    signals = [
-        SERVICES[source].changes(pages, table.narrowed()).where(IS_DELETE).selectExpr(
-            f"{literal(source)} AS source_name",
-            f"{literal(entity)} AS entity",
-            "id",
-            f"{quote(table.cursor)} AS {'history_id' if source == 'mail' else 'deleted_at'}",
-        )
-        for (source, entity), table in _DELETE_SIGNALS.items()
-    ]
+    signals = []
+    for (source, entity), table in _DELETE_SIGNALS.items():
+        tombstones = SERVICES[source].changes(pages, table.narrowed()).where(IS_DELETE)
+        position = "history_id" if source == "mail" else "deleted_at"
+        columns = {"source_name": literal(source), "entity": literal(entity), "id": "id", position: quote(table.cursor)}
+        signals.append(tombstones.selectExpr(*aliased(columns)))
     latest = {name: f"max({name})" for name in ("deleted_at", "history_id")}
     return aggregate(union_all(signals), ["source_name", "entity", "id"], latest)
 
@@ -87,13 +88,13 @@ def filtered_source_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = Landing(spark, data_dir).read("api_pages")
     reads = (
         (code.SERVICE, "issues", "id", f"{RECORD['state'].text()} = 'open'"),
-        (mail.SERVICE, "messages", "id", f"array_contains({RECORD['labelIds'].each(Json.text)}, 'INBOX')"),
+        (mail.SERVICE, "messages", "id", f"array_contains({RECORD['labelIds'].texts()}, 'INBOX')"),
         (historian.SERVICE, "points", "WebId", f"{RECORD['Name'].text()} ILIKE 'te-%'"),
     )
-    matches = {
-        service.name: service.records(pages, endpoint).where(wanted).selectExpr(f"{RECORD[key].text()} AS id", "_landing_id")
-        for service, endpoint, key, wanted in reads
-    }
+    matches = {}
+    for service, endpoint, key, wanted in reads:
+        records = service.records(pages, endpoint).where(wanted)
+        matches[service.name] = records.selectExpr(f"{RECORD[key].text()} AS id", "_landing_id")
     figures = {"match_count": "count(*)", "last_page_id": "max(_landing_id)"}
     return aggregate(consolidate(matches, "source_name").where("id <> ''"), ["source_name", "id"], figures)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.grid import Grid
-from sluiceway.jobs.support import utc
+from sluiceway.jobs.support import PERIOD_END, PERIOD_START
 from sluiceway.operators import intervals, timeseries
 from sluiceway.operators.changes import keep_last
 from sluiceway.operators.hierarchy import root_paths
@@ -32,7 +32,9 @@ def historian_hierarchy_sync(spark: SparkSession, data_dir: str, out: str | None
     return elements.select("element_webid", "parent_webid", "depth", "name", "template_name", "category_names")
 
 
-def historian_frames_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def historian_frames_sync(
+    spark: SparkSession, data_dir: str, out: str | None = None, now: datetime = PERIOD_END
+) -> DataFrame:
     """Keep each event frame's newest state, and return the frames that overlap the last 30 days.
 
     The range is applied after the newest state is known, so an older open copy never brings a frame in.
@@ -40,7 +42,6 @@ def historian_frames_sync(spark: SparkSession, data_dir: str, out: str | None =
     reads = Landing(spark, data_dir).stream("event_frames")
     table = KeyedTable(spark, out or work_folder(spark, "event-frames"), ["frame_webid"], order=["ingested_at"])
     drain(reads, table.merge, f"{table.path}/_checkpoint")
-    now = utc("2025-04-01")
     recent = intervals.overlapping(table.read(), now - timedelta(days=30), now)
     return recent.select("frame_webid", "name", "template_name", "start_time", "end_time", "primary_webid")
 
@@ -49,7 +50,8 @@ def historian_maps_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the points' link maps and the free-form table rows into key and value rows."""
     pages = Landing(spark, data_dir).read("api_pages")
     links = map_to_rows(historian.SERVICE.read(pages, "points", "links"), "links", ["webid"])
-    cells = map_to_rows(historian.SERVICE.read(pages, "table_rows"), "columns", ["table_webid AS webid", "row_index"], "")
+    table_rows = historian.SERVICE.read(pages, "table_rows")
+    cells = map_to_rows(table_rows, "columns", ["table_webid AS webid", "row_index"], null_as="")
     return consolidate({"table_row": cells, "point": links}, "entity_type")
 
 
@@ -93,7 +95,9 @@ def asset_subtree_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         paths.selectExpr("explode(path) AS element_webid", "1L AS element_count"),
         tags.join(per_tag, "tag_webid", "left").selectExpr("*", "1L AS tag_count"),
     ]
-    counts = {name: f"coalesce(sum({name}), 0)" for name in ("element_count", "tag_count", "reading_count", "usable_count")}
+    counts = {
+        name: f"coalesce(sum({name}), 0)" for name in ("element_count", "tag_count", "reading_count", "usable_count")
+    }
     return aggregate(union_all(parts), ["element_webid"], {**counts, "last_ts": "max(last_ts)"})
 
 
@@ -106,11 +110,13 @@ def frame_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.selectExpr("frame_webid", "element_webid", role, "start_time", "end_time")
 
 
-def frames_overlap_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match event frames, open ones included, with every eight-hour shift of March that they overlap."""
+def frames_overlap_shifts(
+    spark: SparkSession, data_dir: str, start: datetime = PERIOD_START, end: datetime = PERIOD_END
+) -> DataFrame:
+    """Match event frames, open ones included, with every eight-hour shift of a period that they overlap."""
     frames = _frames(Landing(spark, data_dir), "template_name", "start_time", "end_time")
-    shifts = Grid(timedelta(hours=8), utc("2025-03-01"))
-    overlaps = intervals.overlap_periods(frames, shifts, shifts.steps_to(utc("2025-04-01")))
+    shifts = Grid(timedelta(hours=8), start)
+    overlaps = intervals.overlap_periods(frames, shifts, shifts.steps_to(end))
     return overlaps.selectExpr("frame_webid", "period_start AS shift_start", "template_name", "overlap_seconds")
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.grid import Grid, seconds_between
-from sluiceway.jobs.support import REPLAY_BATCHES, utc
+from sluiceway.jobs.support import PERIOD_END, REPLAY_BATCHES, utc
 from sluiceway.operators import anomalies, timeseries
 from sluiceway.session import materialize, work_folder
 from sluiceway.sources.landing import Landing
@@ -15,25 +15,33 @@ from sluiceway.streaming.sensors import READING_COLUMNS, EventWeightedSummary, T
 from sluiceway.tables import Table
 
 _MINUTES = Grid(timedelta(minutes=1))
+_TWO_DAYS_BACK = PERIOD_END - timedelta(days=2)
 
 
-def sensor_recorded_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_recorded_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = utc("2025-03-30 06:00"),
+    end: datetime = utc("2025-03-31 18:00"),
+) -> DataFrame:
     """Each tag's recorded readings in a time range, numbered in order and in pages of 1,000."""
     readings = _readings(spark, data_dir).select("tag_webid", "ts", "value", "good")
-    return timeseries.recorded(readings, utc("2025-03-30 06:00"), utc("2025-03-31 18:00"))
+    return timeseries.recorded(readings, start, end)
 
 
-def sensor_current_and_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tag's current reading as of noon on 30 March, and its end-of-stream reading."""
-    latest = timeseries.current_and_end(Landing(spark, data_dir).read("sensor_readings"), utc("2025-03-30 12:00"))
+def sensor_current_and_end(spark: SparkSession, data_dir: str, now: datetime = utc("2025-03-30 12:00")) -> DataFrame:
+    """Each tag's current reading as of ``now``, and its end-of-stream reading."""
+    latest = timeseries.current_and_end(Landing(spark, data_dir).read("sensor_readings"), now)
     parts = (f"`{which}`.{part} AS {which}_{part}" for which in ("current", "end") for part in ("ts", "value", "good"))
     return latest.selectExpr("tag_webid", *parts, "`end`.units")
 
 
-def sensor_value_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_value_at_time(
+    spark: SparkSession, data_dir: str, start: datetime = _TWO_DAYS_BACK, end: datetime = PERIOD_END
+) -> DataFrame:
     """Every tag's linear and step value at each shift change."""
-    shift_changes = Grid(timedelta(hours=8), utc("2025-03-30"))
-    return timeseries.values_on_grid(_readings(spark, data_dir), shift_changes, utc("2025-04-01"))
+    shift_changes = Grid(timedelta(hours=8), start)
+    return timeseries.values_on_grid(_readings(spark, data_dir), shift_changes, end)
 
 
 def sensor_interpolate_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +49,15 @@ def sensor_interpolate_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.interpolate(_points(spark, data_dir), _MINUTES)
 
 
-def sensor_plot_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each tag to the readings that a chart of 300 intervals needs."""
-    return timeseries.downsample(_points(spark, data_dir), utc("2025-03-30"), utc("2025-04-01"), 300)
+def sensor_plot_downsample(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = _TWO_DAYS_BACK,
+    end: datetime = PERIOD_END,
+    intervals: int = 300,
+) -> DataFrame:
+    """Thin each tag to the readings that a chart needs: per interval the first, last, lowest and highest."""
+    return timeseries.downsample(_points(spark, data_dir), start, end, intervals)
 
 
 def sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +65,9 @@ def sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.summary(_readings(spark, data_dir))
 
 
-def sensor_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same figures for one production day, with each curve cut at the day's edges."""
-    return timeseries.summary(_readings(spark, data_dir), utc("2025-03-30 06:00"), utc("2025-03-31 06:00"))
+def sensor_range_summary(spark: SparkSession, data_dir: str, start: datetime = utc("2025-03-30 06:00")) -> DataFrame:
+    """Each tag's summary for one production day, with each curve cut at the day's edges."""
+    return timeseries.summary(_readings(spark, data_dir), start, start + timedelta(days=1))
 
 
 def sensor_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +75,18 @@ def sensor_minute_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.time_weighted(_points(spark, data_dir), _MINUTES).drop("total")
 
 
+def sensor_hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tag's time-weighted total for every hour that its curve covers, computed in one batch."""
+    return timeseries.time_weighted(_points(spark, data_dir), Grid(timedelta(hours=1))).drop("average")
+
+
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of over half an hour without a usable reading, across which other jobs interpolate."""
     gaps = timeseries.segments(_points(spark, data_dir)).selectExpr(
-        "tag_webid", "ts AS outage_start", "next_ts AS outage_end", f"{seconds_between('ts', 'next_ts')} AS outage_seconds"
+        "tag_webid",
+        "ts AS outage_start",
+        "next_ts AS outage_end",
+        f"{seconds_between('ts', 'next_ts')} AS outage_seconds",
     )
     return gaps.where("outage_seconds > 1800")
 

@@ -17,7 +17,13 @@ REPLAY_BATCHES = 3
 
 
 def utc(iso_time: str) -> datetime:
-    return datetime.fromisoformat(iso_time).replace(tzinfo=timezone.utc)
+    """An ISO time, which is UTC unless it names a zone."""
+    instant = datetime.fromisoformat(iso_time)
+    return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
+
+
+# The period that jobs cover unless they are told otherwise.
+PERIOD_START, PERIOD_END = utc("2025-03-01"), utc("2025-04-01")
 
 
 def side_by_side(sync: Sync, tables: Mapping[str, str], columns: Sequence[str]) -> DataFrame:

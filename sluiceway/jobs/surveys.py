@@ -41,7 +41,8 @@ def survey_distributions_sync(spark: SparkSession, data_dir: str, out: str | Non
     """Sync survey mailings with every key in snake case; return one row per leaf of each stored document."""
     mailings = survey.SERVICE.sync(Landing(spark, data_dir), out, "distributions").read("distributions")
     nodes, value = mailings.selectExpr("id", f"inline({Json('document').descendants()})"), Json("value")
-    return nodes.where(f"NOT {value.is_object()}").selectExpr("id", "path AS field_path", f"{value.text()} AS field_value")
+    leaves = nodes.where(f"NOT {value.is_object()}")
+    return leaves.selectExpr("id", "path AS field_path", f"{value.text()} AS field_value")
 
 
 def poll_questions_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def poll_responses_sync(spark: SparkSession, data_dir: str, out: str | None = No
     answers = KeyedTable(spark, f"{root}/answers", ["response_id", "page_no", "question_no", "answer_no"])
 
     def replace_answers(batch: DataFrame, label: str) -> None:
-        edited = KeySet(batch, ["response_id"]) if answers.exists() else None
+        edited = KeySet.of(batch, ["response_id"]) if answers.exists() else None
         answers.restate(polls.flat_answers(responses.read(edited)), label, scope=edited)
 
     stream_changes(Landing(spark, data_dir).stream("poll_responses"), responses, ["date_modified"], replace_answers)
@@ -85,7 +86,9 @@ def poll_question_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     table = poll.SERVICE.table("survey_questions").narrowed("pages.questions.id", "pages.questions.subtype")
     details = poll.SERVICE.changes(poll.SERVICE.newest_listing(landing.read("api_pages"), "details"), table)
     listed = details.selectExpr("survey_id", "inline(flatten(array_compact(pages.questions)))").where("id IS NOT NULL")
-    questions = aggregate(listed, ["survey_id", "id AS question_id"], {"is_numerical": "bool_or(subtype = 'numerical')"})
+    questions = aggregate(
+        listed, ["survey_id", "id AS question_id"], {"is_numerical": "bool_or(subtype = 'numerical')"}
+    )
     return polls.question_stats(_current_responses(landing), questions)
 
 

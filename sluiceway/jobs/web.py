@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,19 +93,23 @@ def web_visitor_breakdowns(spark: SparkSession, data_dir: str, out: str | None =
         table = Table(spark, f"{root}/{name}")
         table.replace(reports[name].summarize(hits))
         first, second, *_ = (*dimensions[name], "string(NULL)")
-        return table.read().selectExpr("property_id", "report_date", f"{first} AS dim1", f"{second} AS dim2", *_VISITOR_METRICS)
+        return table.read().selectExpr(
+            "property_id", "report_date", f"{first} AS dim1", f"{second} AS dim2", *_VISITOR_METRICS
+        )
 
     with cached(hits):
         published = run_together(spark, (partial(publish, name) for name in reports))
     return consolidate(dict(zip(reports, published)), "report")
 
 
-def web_report_restate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store a daily report as of 25 March, then refresh it by recomputing its last three days and what is new."""
+def web_report_restate(
+    spark: SparkSession, data_dir: str, out: str | None = None, first_run: datetime = utc("2025-03-25")
+) -> DataFrame:
+    """Store a daily report as of ``first_run``, then refresh it by recomputing its last three days and what is new."""
     hits = Landing(spark, data_dir).read("web_hits")
     report = Report(["report_date", "country"], ["active_users", "new_users", "event_count"])
     stored = StoredReport(spark, out or work_folder(spark, "web-report"), report, lookback_days=3)
-    stored.refresh(hits.where(f"received_at < {literal(utc('2025-03-25'))}"), run_no=1)
+    stored.refresh(hits.where(f"received_at < {literal(first_run)}"), run_no=1)
     stored.refresh(hits, run_no=2)
     return stored.read()
 

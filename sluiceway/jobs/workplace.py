@@ -36,7 +36,10 @@ def code_commits_backfill(spark: SparkSession, data_dir: str, out: str | None =
         "sha",
         "repository_owner",
         "repository_name",
-        *(f"commit_{name} AS {name}" for name in ("message", "author_name", "author_email", "author_date", "committer_date")),
+        *(
+            f"commit_{name} AS {name}"
+            for name in ("message", "author_name", "author_email", "author_date", "committer_date")
+        ),
         "author.login AS author_login",
         "slice_start",
     )
@@ -45,7 +48,9 @@ def code_commits_backfill(spark: SparkSession, data_dir: str, out: str | None =
 def code_reviews_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append the reviews of every listed pull request, stamped with their parent's keys."""
     reviews = code.SERVICE.sync(Landing(spark, data_dir), out, "listed_pulls", "reviews").read("reviews")
-    return reviews.selectExpr("id", "repository", "pull_number", "state", "body", "user.login AS user_login", "submitted_at")
+    return reviews.selectExpr(
+        "id", "repository", "pull_number", "state", "body", "user.login AS user_login", "submitted_at"
+    )
 
 
 def mail_messages_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -128,7 +133,8 @@ def chat_longest_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = chat.SERVICE.read(pages, "messages", "subject", "body.content", "createdDateTime").selectExpr(
         "id AS message_id", "subject", "left(body.content, 80) AS preview", "createdDateTime AS created_at"
     )
-    return top(messages.join(replies, "message_id"), ["reply_count DESC", "latest_reply DESC", "message_id"], 10, "rank_no")
+    threads = messages.join(replies, "message_id")
+    return top(threads, ["reply_count DESC", "latest_reply DESC", "message_id"], 10, "rank_no")
 
 
 def chat_newest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +145,8 @@ def chat_newest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = chat.SERVICE.read(pages, table, "channel_id", "body.content").selectExpr(
             "id", "channel_id", "left(body.content, 100) AS preview", "lastModifiedDateTime AS modified_at"
         )
-        return top(rows, ["modified_at DESC", "id"], 10, "rank_no").withColumn("table_rows", rows.selectExpr("count(*)").scalar())
+        table_rows = rows.selectExpr("count(*)").scalar()
+        return top(rows, ["modified_at DESC", "id"], 10, "rank_no").withColumn("table_rows", table_rows)
 
     return consolidate({table: newest(table) for table in ("messages", "replies")}, "endpoint")
 
@@ -154,7 +161,9 @@ def helpdesk_tickets_sync(spark: SparkSession, data_dir: str, out: str | None =
 def helpdesk_comments_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pull the comments out of ticket audit events into a current table."""
     comments = helpdesk.SERVICE.sync(Landing(spark, data_dir), out, "ticket_comments").read("ticket_comments")
-    return comments.selectExpr("id", "ticket_id", "author_id", "body", "public AS is_public", "created_at", "updated_at")
+    return comments.selectExpr(
+        "id", "ticket_id", "author_id", "body", "public AS is_public", "created_at", "updated_at"
+    )
 
 
 def drive_files_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -163,7 +172,9 @@ def drive_files_sync(spark: SparkSession, data_dir: str, out: str | None = None)
     documents = drive.documents_with_text(landing.read("export_files").where("kind = 'doc_text'"))
     sync = drive.SERVICE.sync(landing, out, documents, "spreadsheets")
     files = consolidate({"document": sync.read("documents"), "spreadsheet": sync.read("spreadsheets")}, "kind")
-    return files.selectExpr("id", "kind", "name", "createdTime AS created_time", "modifiedTime AS modified_time", "content")
+    return files.selectExpr(
+        "id", "kind", "name", "createdTime AS created_time", "modifiedTime AS modified_time", "content"
+    )
 
 
 def sheet_values_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions.fields import Field, fields_below
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import aliased, function, literal, quote, quote_path, struct
+from sluiceway.functions.sql import aliased, filtered, function, literal, quote, quote_path, struct
 from sluiceway.operators.compare import comparable
 from sluiceway.operators.relations import pair_by_key
 from sluiceway.operators.reshape import aggregate, consolidate, evaluate_once
@@ -25,6 +25,11 @@ def first_missing(paths: Sequence[str]) -> str:
     return f"coalesce({', '.join([*reasons, 'string(NULL)'])})"
 
 
+def bad_values(bad_fields: str) -> str:
+    """The reason to reject a row with the named unconvertible fields; null if there are none."""
+    return f"concat('bad_value: ', nullif(array_join({bad_fields}, ', '), ''))"
+
+
 def record_problems(record: Json, is_delete: str, fields: Sequence[Field], keys: Sequence[str]) -> str:
     """A raw record's problems as an array of ``problem`` and ``field_path``. Values are not converted.
 
@@ -68,7 +73,7 @@ def schema_drift(records: DataFrame, table: str, record: Json, declared: Mapping
         {"records": "count(*)", "example": f"first({record.variant()})"},
     )
     walked = evaluate_once(shapes, {"nodes": Json("example").descendants()}, keep=["table_name", "records"])
-    nulls = f"filter(nodes, {function(lambda node: f'is_variant_null({node}.value)')})"
+    nulls = filtered("nodes", lambda node: f"is_variant_null({node}.value)")
     # A row without a path stands for its table, and is replaced by the table's declared fields below.
     marker = "array(named_struct('field_path', string(NULL), 'seen', 0L, 'is_null', 0L))"
     every = f"concat({marker}, {sightings('nodes', 'records', '0L')}, {sightings(nulls, '0L', 'records')})"

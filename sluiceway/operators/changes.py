@@ -102,7 +102,7 @@ def states_on_grid(
 
 
 def merge_outcomes(state: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """What merging does to each key of a batch: its ``action``, with the winner before and after as ``old`` and ``new``.
+    """What merging does to each key of a batch: its ``action``, and its ``old`` and ``new`` winner.
 
     Both inputs hold one winner per key, tombstones included; ``order`` lists the quoted columns that rank them.
     """

@@ -129,7 +129,8 @@ class Rules:
         types, fields = self._member_types(schema, trail), {}
         for member in schema:
             path = f"{trail}.{member.name}"
-            route, convert = self._route(member.name, path), partial(self.convert, data_type=member.dataType, trail=path)
+            route = self._route(member.name, path)
+            convert = partial(self.convert, data_type=member.dataType, trail=path)
             if not isinstance(route, list):
                 fields[member.name] = route(record, convert)
             elif types.get(route[0]) == "string":

@@ -47,5 +47,9 @@ def root_paths(nodes: DataFrame, key: str, parent: str, label: str) -> DataFrame
 def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
     joined = paths.join(known, F.expr("above = _node"), "left").where("above IS NULL OR _node IS NOT NULL")
     return joined.selectExpr(
-        "node", "parent", "_above AS above", "coalesce(_root, root) AS root", "coalesce(concat(_path, path), path) AS path"
+        "node",
+        "parent",
+        "_above AS above",
+        "coalesce(_root, root) AS root",
+        "coalesce(concat(_path, path), path) AS path",
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sluiceway.functions.sql import function
+from sluiceway.functions.sql import filtered
 from sluiceway.functions.text import to_plain_number
 from sluiceway.operators.ordered import with_running_total
 from sluiceway.operators.reshape import aggregate, child_rows, evaluate_once
@@ -18,7 +18,8 @@ def flat_answers(responses: DataFrame) -> DataFrame:
     """One row per answer, with its positions from 1 in the three nested lists."""
     response = ["response_id", "survey_id", "date_modified"]
     pages = child_rows(responses, "answer_pages", response, "page_no", "page")
-    questions = child_rows(pages, "page.questions", [*response, "page_no", "page.id AS page_id"], "question_no", "question")
+    of_page = [*response, "page_no", "page.id AS page_id"]
+    questions = child_rows(pages, "page.questions", of_page, "question_no", "question")
     of_question = [*response, "page_no", "page_id", "question_no", "question.id AS question_id"]
     return child_rows(questions, "question.answers", of_question, "answer_no", "answer").selectExpr(
         "response_id",
@@ -42,10 +43,10 @@ def answered_questions(responses: DataFrame) -> DataFrame:
     distinct.
     """
     entries = "flatten(array_compact(answer_pages.questions))"
-    is_answered = function(lambda entry: f"{entry}.id IS NOT NULL AND array_size({entry}.answers) > 0")
-    answered = evaluate_once(responses, {"entries": f"filter({entries}, {is_answered})"}, keep=["survey_id"])
+    with_answers = filtered(entries, lambda entry: f"{entry}.id IS NOT NULL AND array_size({entry}.answers) > 0")
+    answered = evaluate_once(responses, {"entries": with_answers}, keep=["survey_id"])
     questions = answered.selectExpr("*", "explode(array_distinct(entries.id)) AS question_id")
-    own = f"filter(entries, {function(lambda entry: f'{entry}.id = question_id')})"
+    own = filtered("entries", lambda entry: f"{entry}.id = question_id")
     return questions.selectExpr(*QUESTION, f"flatten({own}.answers) AS answers")
 
 
@@ -71,8 +72,8 @@ def question_stats(responses: DataFrame, questions: DataFrame) -> DataFrame:
     frequencies = aggregate(numbers, [*key, "value"], {"frequency": "count(*)"})
     statistics = exact_statistics(frequencies.join(questions.where("is_numerical"), key, "left_semi"), key)
 
-    joined = questions.join(respondents, "survey_id", "left").join(answer_counts, key, "left").join(statistics, key, "left")
-    return joined.selectExpr(
+    counted = questions.join(respondents, "survey_id", "left").join(answer_counts, key, "left")
+    return counted.join(statistics, key, "left").selectExpr(
         *key,
         "coalesce(answered, 0) AS answered",
         "coalesce(respondents, 0) - coalesce(answered, 0) AS skipped",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,37 +25,50 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(_keys_of(others, keys), F.expr(_same_key(keys)), "left_anti")
 
 
+@dataclass(frozen=True)
 class KeySet:
-    """The distinct keys of a batch, for picking their rows out of a far larger table. Null parts compare equal.
+    """The keys of a batch, for picking their rows out of a far larger table. Null parts compare equal.
 
-    The keys are measured once. Their range becomes a filter that skips the table's files, and if they are
-    known to be few they are broadcast, so that the table is not shuffled.
+    :meth:`of` measures the keys once. Their range becomes a filter that skips the table's files, and if they
+    are small they are broadcast, so that the table is not shuffled.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._rows = rows
-        self._values = _keys_of(rows, keys).distinct()
-        columns = self._values.schema
-        row_bytes = " + ".join(f"coalesce(octet_length(string({name})), 0) + 16L" for name in columns.names)
-        ranges = (f"struct(string(min({name})), string(max({name})), count_if({name} IS NULL))" for name in columns.names)
-        size, *bounds = self._values.selectExpr(f"coalesce(sum({row_bytes}), 0)", *ranges).first()
-        if size <= MAX_BROADCAST_BYTES:
-            self._values = F.broadcast(self._values)
-        limits = (_within(key, column.dataType, *bound) for key, column, bound in zip(keys, columns, bounds))
-        self._range = " AND ".join(limits) if size else "false"
+    rows: DataFrame
+    ranges: Mapping[str, str]
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeySet:
+        values = _keys_of(rows, keys)
+        row_bytes = " + ".join(f"coalesce(octet_length(string({name})), 0) + 16L" for name in values.columns)
+        total_bytes = f"coalesce(sum({row_bytes}), 0)"
+        ends = (
+            f"struct(string(min({name})), string(max({name})), count_if({name} IS NULL))" for name in values.columns
+        )
+        size, *bounds = values.selectExpr(total_bytes, *ends).first()
+        if size > MAX_BROADCAST_BYTES:
+            (size,) = values.distinct().selectExpr(total_bytes).first()
+        ranges = {key: _within(key, column.dataType, *bound) for key, column, bound in zip(keys, values.schema, bounds)}
+        return cls(rows, ranges, size <= MAX_BROADCAST_BYTES)
 
     def part(self, keys: Sequence[str]) -> KeySet:
         """The set of some of the key columns."""
-        return KeySet(self._rows, keys)
+        if self.is_small:
+            return KeySet(self.rows, {key: self.ranges[key] for key in keys}, True)
+        return KeySet.of(self.rows, keys)
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return rows.where(self._range).join(self._values, F.expr(_same_key(self.keys)), "left_semi")
+        return self._join(rows.where(" AND ".join(self.ranges.values())), "left_semi")
 
     def skip(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        return rows.join(self._values, F.expr(_same_key(self.keys)), "left_anti")
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = list(self.ranges)
+        values = _keys_of(self.rows, keys).distinct()
+        return rows.join(F.broadcast(values) if self.is_small else values, F.expr(_same_key(keys)), how)
 
 
 def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,8 +106,10 @@ def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _within(key: str, data_type: T.DataType, lowest: str | None, highest: str | None, nulls: int) -> str:
     if not isinstance(data_type, (T.IntegralType, T.StringType, T.DateType, T.TimestampType)):
         return "true"
-    column, (low, high) = quote_path(key), (f"CAST({literal(end)} AS {data_type.simpleString()})" for end in (lowest, highest))
-    return f"({column} >= {low} AND {column} <= {high}{f' OR {column} IS NULL' if nulls else ''})"
+    column = quote_path(key)
+    low, high = (f"CAST({literal(end)} AS {data_type.simpleString()})" for end in (lowest, highest))
+    in_range = f"{column} >= {low} AND {column} <= {high}"
+    return f"({in_range} OR {column} IS NULL)" if nulls else in_range
 
 
 def _same_key(keys: Sequence[str]) -> str:

@@ -20,6 +20,9 @@ from sluiceway.operators.sessions import FIRST_TOUCH, SESSION_INPUTS, distinct_h
 
 Grain = Literal["item", "hit", "session", "user"]
 
+# What tells sessions, and users, apart within a report row; the finer grain first.
+_VISIT_KEYS = {"session": ("user_id", "session_no"), "user": ("user_id",)}
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -126,34 +129,38 @@ class Report:
         """The report over hits that are already distinct and, if need be, sessionized."""
         sums, dimensions = self._sums(), {**DIMENSIONS, **self.custom_dimensions}
         grains = {metric.grain for metric in sums.values()}
-        visit = ["user_id", "session_no"][: 2 if "session" in grains else 1 if "user" in grains else 0]
+        visits = {grain: keys for grain, keys in _VISIT_KEYS.items() if grain in grains}
         row = ["property_id", *map(quote, self.dimensions)]
         figures = self._facts(hits).selectExpr(
             "property_id",
             *aliased({name: dimensions[name] for name in self.dimensions}),
-            *visit,
+            *max(visits.values(), key=len, default=()),
             *aliased({name: metric.value for name, metric in sums.items()}),
         )
-        # A value that counts once per session or user repeats on its hits, so it is picked, not added.
-        for grain, keys, picked in (("session", visit, ("session", "user")), ("user", visit[:1], ("user",))):
-            if grain in grains:
-                steps = {name: f"{'max' if metric.grain in picked else 'sum'}({quote(name)})" for name, metric in sums.items()}
-                figures = aggregate(figures, [*row, *keys], steps)
+        for grain, keys in visits.items():
+            # A value that counts once per session or user repeats on its hits, so it is picked, not added.
+            combine = {name: "max" if metric.grain in (grain, "user") else "sum" for name, metric in sums.items()}
+            figures = aggregate(figures, [*row, *keys], {name: f"{combine[name]}({quote(name)})" for name in sums})
         totals = {name: f"CAST(coalesce(sum({quote(name)}), 0) AS {metric.sql_type})" for name, metric in sums.items()}
-        report = aggregate(figures, row, totals).selectExpr(*row, *aliased({name: self._formula(name) for name in self.metrics}))
+        formulas = {name: self._formula(name) for name in self.metrics}
+        report = aggregate(figures, row, totals).selectExpr(*row, *aliased(formulas))
         return report if self.metric_filter is None else report.where(self.metric_filter)
 
     def _columns_used(self, columns: Sequence[str]) -> Sequence[str]:
         """The columns that the report's expressions name; all of them if a filter cannot be looked into."""
         if isinstance(self.dimension_filter, Column):
             return columns
-        dimensions = {**DIMENSIONS, **FIRST_TOUCH, "audience": "audiences", **self.custom_dimensions}
-        expressions = [self.dimension_filter or "", *(dimensions[name] for name in self.dimensions)]
-        expressions += [f"{metric.value} {'user_id' if metric.grain == 'user' else ''}" for metric in self._sums().values()]
-        words = {"property_id", "ts", *re.findall(r"\w+", " ".join(expressions).lower())}
-        words |= {column for name, column in FIRST_TOUCH.items() if name in words}
-        words |= {*(SESSION_INPUTS if self.needs_sessions() else ()), *(["item_list"] if self._needs_items() else ())}
-        return [name for name in columns if name.lower() in words]
+        sums, dimensions = self._sums().values(), {**DIMENSIONS, **self.custom_dimensions}
+        expressions = [dimensions[name] for name in self.dimensions] + [metric.value for metric in sums]
+        used = {"property_id", "ts", *re.findall(r"\w+", " ".join([*expressions, self.dimension_filter or ""]).lower())}
+        used |= {column for derived, column in {**FIRST_TOUCH, "audience": "audiences"}.items() if derived in used}
+        if self.needs_sessions():
+            used |= set(SESSION_INPUTS)
+        if self._needs_items():
+            used.add("item_list")
+        if any(metric.grain == "user" for metric in sums):
+            used.add("user_id")
+        return [name for name in columns if name.lower() in used]
 
     def _facts(self, hits: DataFrame) -> DataFrame:
         if self.since:
@@ -191,8 +198,9 @@ class Report:
         return quote(name)
 
 
-def _daily(dimensions: str, metrics: str, *events: str) -> Report:
-    return Report(["report_date", *dimensions.split()], metrics.split(), one_of("event_name", events) if events else None)
+def _daily(dimensions: str, metrics: str, events: Sequence[str] = ()) -> Report:
+    taking_part = one_of("event_name", events) if events else None
+    return Report(["report_date", *dimensions.split()], metrics.split(), taking_part)
 
 
 PRESETS: Mapping[str, Report] = {
@@ -207,12 +215,12 @@ PRESETS: Mapping[str, Report] = {
     "ecommerce_purchases": _daily(
         "item_name item_id",
         "items_viewed items_added_to_cart items_purchased item_revenue",
-        *("view_item", "add_to_cart", "purchase"),
+        events=("view_item", "add_to_cart", "purchase"),
     ),
     "promotions_performance": _daily(
         "promotion_name",
         "items_viewed_in_promotion items_clicked_in_promotion item_revenue",
-        *("view_promotion", "select_promotion", "purchase"),
+        events=("view_promotion", "select_promotion", "purchase"),
     ),
     "user_retention": _daily("visitor_type", "active_users sessions engagement_rate"),
     "demographic_details": _daily("lang country", "active_users new_users engaged_sessions"),
@@ -240,6 +248,10 @@ def rolling_active_users(hits: DataFrame, spans: Sequence[int] = (1, 7, 28), pre
     sketch = {"sketch": f"hll_sketch_agg(xxhash64(user_id), {precision})"}
     daily = aggregate(known, ["property_id", "to_date(ts) AS day"], sketch)
     reach = explode_range(daily, "0L", f"{max(spans) - 1}L", "age")
-    estimates = {f"users_{days}d": f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days}))" for days in spans}
-    merged = aggregate(reach, ["property_id", "date_add(day, int(age)) AS report_date"], {**estimates, "age": "min(age)"})
+    estimates = {
+        f"users_{days}d": f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {days}))" for days in spans
+    }
+    merged = aggregate(
+        reach, ["property_id", "date_add(day, int(age)) AS report_date"], {**estimates, "age": "min(age)"}
+    )
     return merged.where("age = 0").drop("age")

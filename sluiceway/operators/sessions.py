@@ -30,7 +30,11 @@ FIRST_TOUCH = {"landing_page": "page_path", "session_source": "traffic_source",
 SESSION_SECONDS = seconds_between("session_start", "session_end")
 IS_ENGAGED = f"({SESSION_SECONDS} >= 10 OR page_views >= 2 OR key_events > 0)"
 
-_COUNTS = {"hit_count": "count(*)", "page_views": "count_if(event_name = 'page_view')", "key_events": "count_if(is_key_event)"}
+_COUNTS = {
+    "hit_count": "count(*)",
+    "page_views": "count_if(event_name = 'page_view')",
+    "key_events": "count_if(is_key_event)",
+}
 
 
 def distinct_hits(hits: DataFrame, columns: Iterable[str]) -> DataFrame:

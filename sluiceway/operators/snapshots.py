@@ -46,7 +46,9 @@ def diff_series(extracts: DataFrame, keys: Sequence[str], version_column: str) -
     content = T.StructType([member for member in extracts.schema if member.name != version_column])
     in_order = over([], [version])
     calendar = extracts.select(version).distinct()
-    calendar = calendar.selectExpr(version, f"lag({version}) {in_order} AS _before", f"lead({version}) {in_order} AS _after")
+    calendar = calendar.selectExpr(
+        version, f"lag({version}) {in_order} AS _before", f"lead({version}) {in_order} AS _after"
+    )
 
     per_key, row = over([quote(key) for key in keys], [version]), f"struct({', '.join(map(quote, content.names))})"
     linked = distinct_rows(extracts).join(calendar, version_column).selectExpr(

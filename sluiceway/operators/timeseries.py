@@ -63,7 +63,10 @@ def current_and_end(readings: DataFrame, now: datetime) -> DataFrame:
     The readings need not be settled, so this is a single aggregation.
     """
     reading, order = "struct(ts, value, good, units)", "struct(ts, ingested_at)"
-    picks = {"current": f"max_by({reading}, {order}) FILTER (WHERE ts <= {literal(now)})", "end": f"max_by({reading}, {order})"}
+    picks = {
+        "current": f"max_by({reading}, {order}) FILTER (WHERE ts <= {literal(now)})",
+        "end": f"max_by({reading}, {order})",
+    }
     return aggregate(readings, [TAG], picks)
 
 
@@ -133,22 +136,26 @@ def downsample(points: DataFrame, start: datetime, end: datetime, intervals: int
 
 
 def cut_at_grid(lines: DataFrame, grid: Grid) -> DataFrame:
-    """Cut :func:`segments` at the grid: one row per piece, with its bucket, its seconds and its integral."""
-    cut = explode_range(lines, grid.floor("ts"), f"{grid.ceil('next_ts')} - 1", "number")
+    """Cut :func:`segments` at the grid. Each piece has its ``bucket_start``, ``covered_micros`` and ``total``.
+
+    A row without a next point gives one piece that covers nothing, in its own bucket.
+    """
+    first = grid.floor("ts")
+    cut = explode_range(lines, first, f"coalesce({grid.ceil('next_ts')} - 1, {first})", "number")
     pieces = cut.selectExpr(
         "*",
         f"{grid.instant('number')} AS bucket_start",
         f"greatest(ts, {grid.instant('number')}) AS piece_start",
-        f"least(next_ts, {grid.instant('number + 1')}) AS piece_end",
+        f"least(coalesce(next_ts, ts), {grid.instant('number + 1')}) AS piece_end",
     )
-    return pieces.selectExpr(TAG, "bucket_start", *aliased(_integral("piece_start", "piece_end")))
+    return pieces.selectExpr("*", *aliased(_integral("piece_start", "piece_end")))
 
 
 def time_weighted(points: DataFrame, grid: Grid) -> DataFrame:
     """Per tag and bucket that the curve covers: the seconds covered, the integral in value-seconds and the mean."""
     sums = {"covered_seconds": "sum(covered_micros) / 1e6", "total": "sum(total)"}
     buckets = aggregate(cut_at_grid(segments(points), grid), [TAG, "bucket_start"], sums)
-    return buckets.selectExpr("*", "total / covered_seconds AS average")
+    return buckets.where("covered_seconds > 0").selectExpr("*", "total / covered_seconds AS average")
 
 
 def event_weighted(points: DataFrame, grid: Grid) -> DataFrame:
@@ -165,7 +172,8 @@ def summary(readings: DataFrame, start: datetime | None = None, end: datetime |
     clipped = segments(usable(readings)).selectExpr(
         "*", f"greatest(ts, {first}) AS piece_start", f"least(coalesce(next_ts, ts), {last}) AS piece_end"
     )
-    piece = {name: f"CASE WHEN piece_start < piece_end THEN {value} END" for name, value in _integral("piece_start", "piece_end").items()}
+    integral = _integral("piece_start", "piece_end")
+    piece = {name: f"CASE WHEN piece_start < piece_end THEN {value} END" for name, value in integral.items()}
     own = f"CASE WHEN (ts < {first} OR ts >= {last}) IS NOT TRUE THEN value END AS value"
     parts = clipped.selectExpr(TAG, own, *aliased(piece))
     # Tags without a usable reading keep their rows.

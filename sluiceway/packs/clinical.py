@@ -81,7 +81,7 @@ _RULES = Rules(
     {
         ".resourceType": computed("_endpoint"),
         ".lastUpdated": "meta.lastUpdated",
-        ".raw_json": as_json(),
+        ".raw_json": computed("coalesce(_raw, to_json(_record))"),
         ".extension": as_json("extension"),
         "coding": lambda concept, convert: f"array_compact({convert(concept['coding'])})",
     },
@@ -272,6 +272,9 @@ ALL_RESOURCES = SourceTable(
 
 SERVICE = Service(
     "clinical",
-    Envelope(f"{BODY['entry'].cast('array<struct<resource variant>>')}.resource"),
+    Envelope(
+        f"{BODY['entry'].cast('array<struct<resource variant>>')}.resource",
+        texts="from_json(body, 'entry array<struct<resource string>>').entry.resource",
+    ),
     [resource_table(resource_type) for resource_type in BASE_R4],
 )

@@ -153,7 +153,8 @@ SERVICE = Service(
         ),
         _table(
             "branches",
-            f"{_REPOSITORY}, name string, commit struct<sha string, url string>, protected boolean, protection_url string",
+            f"""{_REPOSITORY}, name string, commit struct<sha string, url string>, protected boolean,
+            protection_url string""",
             ("repository_owner", "repository_name", "name"),
         ),
     ],
@@ -173,11 +174,14 @@ def backfill_commits(landing: Landing, root: str | None, slices: Grid) -> Sync:
     ledger = Table(landing.spark, sync.path("commit_slices"))
 
     def record_slices(_records: DataFrame, label: str) -> None:
-        added = sync.targets["commits"].written_by(label).selectExpr("slice_start", "1L AS commit_count")
-        counts = union_all([added, *([ledger.read()] if ledger.exists() else [])]).where("slice_start IS NOT NULL")
-        reach = counts.selectExpr(*(f"{pick}({slices.floor('slice_start')}) AS {pick}_no" for pick in ("min", "max")))
-        every = explode_range(reach, "min_no", "max_no", "no").selectExpr(f"{slices.instant('no')} AS slice_start", "0L")
-        ledger.replace(aggregate(counts.union(every), ["slice_start"], {"commit_count": "sum(commit_count)"}), label)
+        counts = sync.targets["commits"].written_by(label).selectExpr("slice_start", "1L AS commit_count")
+        if ledger.exists():
+            counts = counts.unionByName(ledger.read())
+        number = slices.floor("slice_start")
+        reach = explode_range(counts.selectExpr(f"min({number}) AS low", f"max({number}) AS high"), "low", "high", "n")
+        every = reach.selectExpr(f"{slices.instant('n')} AS slice_start", "0L AS commit_count")
+        dated = union_all([counts, every]).where("slice_start IS NOT NULL")
+        ledger.replace(aggregate(dated, ["slice_start"], {"commit_count": "sum(commit_count)"}), label)
 
     SERVICE.update(landing, sync, record_slices)
     return sync

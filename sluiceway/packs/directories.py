@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import function, literal, one_of, quote, struct
+from sluiceway.functions.sql import literal, one_of, quote, struct, transform
 from sluiceway.functions.text import path_piece, strip
 from sluiceway.operators.changes import keep_last
 from sluiceway.operators.reshape import union_all
@@ -97,9 +97,10 @@ def sync_directories(landing: Landing, root: str, services: Mapping[str, Service
 
     def sync_mentioned() -> DataFrame:
         table = Table(landing.spark, f"{root}/mentioned")
-        sightings = union_all(_sightings(pages, services[name], found) for name, found in MENTIONS.items() if name in services)
-        has_listing = one_of("source_name || '/' || table_name", (f"{name}/{t.name}" for name in listed for t in listed[name]))
-        newest = keep_last(sightings.where(f"NOT {has_listing}"), ["source_name", "table_name", "entry_id"], LANDING_ORDER)
+        sightings = [_sightings(pages, services[name], MENTIONS[name]) for name in MENTIONS if name in services]
+        with_listing = (f"{name}/{directory.name}" for name in listed for directory in listed[name])
+        unlisted = union_all(sightings).where("NOT " + one_of("source_name || '/' || table_name", with_listing))
+        newest = keep_last(unlisted, ["source_name", "table_name", "entry_id"], LANDING_ORDER)
         table.replace(newest.drop(*LANDING_ORDER))
         return table.read()
 
@@ -143,7 +144,7 @@ def _sightings(pages: DataFrame, service: Service, mentions: Sequence[Mention])
             named = {"table_name": literal(mention.directory), "entry_id": identity.text(), "name": name.text()}
             return struct({**named, "origin": "'mentioned'", "entry": entry.json()})
 
-        return f"CASE WHEN {one_of('_endpoint', mention.endpoints)} THEN transform({mention.entries}, {function(describe)}) END"
+        return f"CASE WHEN {one_of('_endpoint', mention.endpoints)} THEN {transform(mention.entries, describe)} END"
 
     endpoints = {endpoint for mention in mentions for endpoint in mention.endpoints}
     records = service.records(pages, *endpoints)

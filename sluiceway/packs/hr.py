@@ -23,7 +23,13 @@ EXACT_TYPES = {
     "Edm.Decimal": "decimal(18, 2)",
     "Edm.Boolean": "boolean",
 }
-EDM_TYPES = {**EXACT_TYPES, "Edm.Single": "double", "Edm.Float": "double", "Edm.Double": "double", "Edm.Binary": "binary"}
+EDM_TYPES = {
+    **EXACT_TYPES,
+    "Edm.Single": "double",
+    "Edm.Float": "double",
+    "Edm.Double": "double",
+    "Edm.Binary": "binary",
+}
 
 # The fields that can serve as a cursor, best first.
 CURSOR_FIELDS = ("lastModifiedDateTime", "lastModifiedDate", "lastModifiedOn")

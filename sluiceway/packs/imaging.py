@@ -164,7 +164,7 @@ def sync_instances(landing: Landing, root: str | None) -> Sync:
 
     def attach_late_metadata(_records: DataFrame, label: str) -> None:
         if len(instances.commits()) > 1:
-            described = KeySet(metadata.written_by(label), ["sop_instance_uid"])
+            described = KeySet.of(metadata.written_by(label), ["sop_instance_uid"])
             stored = instances.state(described)
             refreshed = _attach_metadata(stored, metadata.read(described)).select(*stored.columns)
             instances.append(refreshed.drop(IS_DELETE), f"{label}.metadata")

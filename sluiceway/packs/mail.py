@@ -77,8 +77,8 @@ def sync_threads(landing: Landing, root: str | None) -> KeyedTable:
             return
         # Earlier versions count too: they name the threads that deleted or moved messages have left.
         versions = messages.stored().selectExpr("id", "threadId AS thread_id")
-        touched = KeySet(KeySet(messages.written_by(label), ["id"]).pick(versions), ["thread_id"])
-        members = messages.read(KeySet(touched.pick(versions), ["id"]))
+        touched = KeySet.of(KeySet.of(messages.written_by(label), ["id"]).pick(versions), ["thread_id"])
+        members = messages.read(KeySet.of(touched.pick(versions), ["id"]))
         table.restate(touched.pick(threads(members)), label, scope=touched)
 
     SERVICE.update(landing, sync, refresh_threads)

@@ -39,8 +39,9 @@ def _pages(details: DataFrame) -> DataFrame:
 def _questions(details: DataFrame) -> DataFrame:
     pages = child_rows(details, "pages", ["survey_id"], "_page_no", "page")
     of_page = ["survey_id", "_page_no", "page.id AS page_id"]
-    questions = child_rows(pages, "page.questions", of_page, "_question_no", "question").where("question.id IS NOT NULL")
-    last_written = keep_last(questions, ["survey_id", "question.id"], ["_page_no", "_question_no"])
+    questions = child_rows(pages, "page.questions", of_page, "_question_no", "question")
+    identified = questions.where("question.id IS NOT NULL")
+    last_written = keep_last(identified, ["survey_id", "question.id"], ["_page_no", "_question_no"])
     return last_written.select("survey_id", "page_id", "question.*")
 
 
@@ -95,7 +96,8 @@ SERVICE = Service(
         ),
         _table(
             "survey_rollups",
-            "id string, survey_id string, family string, subtype string, href string, summary array<map<string, string>>",
+            """id string, survey_id string, family string, subtype string, href string,
+            summary array<map<string, string>>""",
         ),
         _table("survey_folders", "id string, title string, num_surveys bigint, href string"),
         _table("survey_categories", "id string, name string"),

@@ -23,7 +23,9 @@ _TARGET = """targetId bigint, campaignId bigint, adGroupId bigint, state string,
 _RULES = Rules({"profileId": from_scope()})
 
 
-def _table(name: str, endpoint: str, columns: str, created: str | None = None, cursor: str | None = None) -> SourceTable:
+def _table(
+    name: str, endpoint: str, columns: str, created: str | None = None, cursor: str | None = None
+) -> SourceTable:
     """A table of one profile's entities, keyed by the first of its columns."""
     times = "".join(f", {time} bigint" for time in (created, cursor) if time)
     key = columns.split()[0]
@@ -80,7 +82,9 @@ SERVICE = Service(
             "stores",
             "storeId string, name string, brandName string, websiteUrl string, storeType string, countryCode string",
         ),
-        _modified("store_assets", "assets", "assetId string, storeId string, assetType string, assetUrl string, name string"),
+        _modified(
+            "store_assets", "assets", "assetId string, storeId string, assetType string, assetUrl string, name string"
+        ),
         _modified(
             "brand_safety_profiles",
             "safetyProfiles",

@@ -55,7 +55,8 @@ def module_table(module: str, fields: Sequence[Field]) -> SourceTable:
     """A module's table: changes and deletes if it has a modification time, else snapshots. Attachments append."""
     fixed_types = {"id": "text", MODIFIED_TIME: "datetime"}
     listed = {"id": Field("id"), **{entry.name: entry for entry in fields}}
-    columns = flat_columns([Field(name, fixed_types.get(name, entry.type)) for name, entry in listed.items()], FIELD_TYPES)
+    typed = [Field(name, fixed_types.get(name, entry.type)) for name, entry in listed.items()]
+    columns = flat_columns(typed, FIELD_TYPES)
     rules = Rules({f".{entry.name}": as_json(entry.name) for entry in fields if entry.type in _JSON_TYPES})
     if module == "Attachments":
         return SourceTable(module, columns, ("id",), mode=Mode.APPEND, rules=rules)
@@ -103,7 +104,9 @@ SERVICE = Service(
             MODIFIED_TIME,
         ),
         SourceTable(
-            "Roles", f"id string, name string, display_label string, reporting_to {_LOOKUP}, admin_user boolean", ("id",)
+            "Roles", f"id string, name string, display_label string, reporting_to {_LOOKUP}, admin_user boolean", (
+                "id",
+            )
         ),
         SourceTable(
             "Profiles",

@@ -6,12 +6,13 @@ The service writes camel case, and the tables are in snake case.
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import text
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import first_filled, function, let, one_of, struct
+from sluiceway.functions.sql import filtered, first_filled, let, one_of, struct, transform
 from sluiceway.operators.conform import Convert, Reader, Rules
 from sluiceway.operators.reshape import aggregate
 from sluiceway.plans.readers import as_json, camel_case, computed, from_scope, pascal_case
@@ -72,7 +73,7 @@ def _first_written_id(response: Json, _convert: Convert) -> str:
 
 
 def _question_keys(keys: str) -> str:
-    return f"filter({keys}, {function(lambda key: f'NOT {one_of(key, _METADATA_KEYS)}')})"
+    return filtered(keys, lambda key: f"NOT {one_of(key, _METADATA_KEYS)}")
 
 
 def _answer_count(response: Json, _convert: Convert) -> str:
@@ -89,12 +90,14 @@ def _answers(response: Json, _convert: Convert) -> str:
         choice = {"choice_text": answer["choiceText"].text(), "choice_id": answer["choiceId"].text()}
         return struct({**choice, "text_entry": entry})
 
-    def by_question(values: str) -> str:
-        keys = _question_keys("json_object_keys(from_json(_raw, '`values` string').`values`)")
-        pair = function(lambda key: f"struct({text.snake_case(key)}, {let(f'try_element_at({values}, {key})', uniform)})")
-        return f"CASE WHEN {values} IS NOT NULL THEN map_from_entries(nullif(transform({keys}, {pair}), array())) END"
+    def by_question(keys: str, values: str) -> str:
+        names = transform(keys, text.snake_case)
+        answers = transform(keys, lambda key: let(f"try_element_at({values}, {key})", uniform))
+        return f"CASE WHEN array_size({keys}) > 0 THEN map_from_arrays({names}, {answers}) END"
 
-    return let(response["values"].entries(), by_question)
+    written_keys = "json_object_keys(from_json(_raw, '`values` string').`values`)"
+    questions = f"CASE WHEN {response['values'].is_object()} THEN {_question_keys(written_keys)} END"
+    return let(questions, lambda keys: let(response["values"].entries(), partial(by_question, keys)))
 
 
 RESPONSES = SourceTable(
@@ -203,7 +206,8 @@ SERVICE = Service(
         ),
         _directory(
             "surveys",
-            "id string, name string, owner_id string, is_active boolean, creation_date timestamp, last_modified timestamp",
+            """id string, name string, owner_id string, is_active boolean, creation_date timestamp,
+            last_modified timestamp""",
             ("id",),
             "last_modified",
         ),

@@ -50,16 +50,21 @@ def report_table(name: str, dimensions: Sequence[str], metrics: Mapping[str, str
     """
     if not metrics:
         raise ValueError("a report needs at least one metric")
-    columns = {dimension: ("dimension", "date" if dimension in DATE_DIMENSIONS else "string") for dimension in dimensions}
-    columns |= {metric: ("metric", "bigint" if kind in WHOLE_METRIC_TYPES else "double") for metric, kind in metrics.items()}
-    sources = {column: _cell(part, column, sql_type) for column, (part, sql_type) in columns.items()}
+    columns, sources = ["property_id string"], {"property_id": from_scope()}
+    for column in (*dimensions, *metrics):
+        if column in metrics:
+            part, sql_type = "metric", "bigint" if metrics[column] in WHOLE_METRIC_TYPES else "double"
+        else:
+            part, sql_type = "dimension", "date" if column in DATE_DIMENSIONS else "string"
+        columns.append(f"{quote(column)} {sql_type}")
+        sources[column] = _cell(part, column, sql_type)
     by_date = "date" in dimensions
     return SourceTable(
         name,
-        ", ".join(["property_id string", *(f"{quote(column)} {sql_type}" for column, (_, sql_type) in columns.items())]),
+        ", ".join(columns),
         ("property_id", *dimensions),
         mode=Mode.CDC if by_date else Mode.SNAPSHOT,
-        rules=Rules({"property_id": from_scope(), **sources}),
+        rules=Rules(sources),
         required=("date",) if by_date else (),
     )
 

@@ -45,7 +45,8 @@ class Backfill:
 
         stored = read_since(self.rows.read(), self.cursor, start, end)
         # A slice's own row is all nulls beside its bounds, so it changes no figure but keeps an empty slice.
-        slices = aggregate(union_all([stored, pending]), ["window_start"], {"window_end": "max(window_end)", **self.figures})
+        figures = {"window_end": "max(window_end)", **self.figures}
+        slices = aggregate(union_all([stored, pending]), ["window_start"], figures)
         self.ledger.append(slices.where("window_end IS NOT NULL"))
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 
 from sluiceway.functions.sql import aliased, literal
-from sluiceway.operators.audit import first_missing
+from sluiceway.operators.audit import bad_values, first_missing
 from sluiceway.operators.changes import with_deletes
 from sluiceway.operators.conform import BAD_FIELDS
 from sluiceway.operators.reshape import union_all
@@ -28,6 +28,7 @@ class TableSpec:
     """How the caller wants one of a connection's tables kept. What is left out comes from the source.
 
     :param scd_type: ``SCD_TYPE_1``, ``SCD_TYPE_2`` or ``APPEND_ONLY``, in any case.
+    :param tie_break: columns that decide between upserts of equal key and sequence.
     :param options: handed to the connector with every read of this table.
     """
 
@@ -38,6 +39,7 @@ class TableSpec:
     scd_type: str | None = None
     keys: Sequence[str] = ()
     sequence_by: str | None = None
+    tie_break: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -46,7 +48,7 @@ def catalog_of(connection: Connection, specs: Sequence[TableSpec]) -> DataFrame:
 
     def entry(number: int, spec: TableSpec) -> DataFrame:
         info = connection.describe(spec.table_name, **spec.options)
-        texts = {name: value for name, value in vars(spec).items() if name not in ("keys", "options")}
+        texts = {name: value for name, value in vars(spec).items() if name not in ("keys", "tie_break", "options")}
         texts |= {"source_name": connection.name, "cursor_field": info.cursor, "ingestion_type": info.mode}
         columns = {name: f"string({literal(value)})" for name, value in texts.items()}
         for name, keys in (("primary_keys", info.keys), ("key_override", spec.keys)):
@@ -71,7 +73,7 @@ def ingest_connection(connection: Connection, specs: Sequence[TableSpec], root:
             _load_snapshot if row.mode == Mode.SNAPSHOT else _follow_stream,
             connection,
             row,
-            specs[row.spec_id].options,
+            specs[row.spec_id],
             f"{root}/{folder_name(row.destination)}",
         )
         for row in rows
@@ -79,38 +81,39 @@ def ingest_connection(connection: Connection, specs: Sequence[TableSpec], root:
     return dict(zip((row.destination for row in rows), run_together(connection.spark, syncs)))
 
 
-def _load_snapshot(connection: Connection, row: Row, options: Mapping[str, str], path: str) -> Table:
-    target = (SnapshotHistoryTable if row.scd == "SCD_TYPE_2" else SnapshotTable)(connection.spark, path, row.key_columns)
+def _load_snapshot(connection: Connection, row: Row, spec: TableSpec, path: str) -> Table:
+    kind = SnapshotHistoryTable if row.scd == "SCD_TYPE_2" else SnapshotTable
+    target = kind(connection.spark, path, row.key_columns)
     version = (target.last_version() or 0) + 1
     load = _checked(lambda extract, _label: target.apply(extract, version), target, required=[])
-    load(connection.read(row.table_name, **options), str(version))
+    load(connection.read(spec.table_name, **spec.options), str(version))
     return target
 
 
-def _follow_stream(connection: Connection, row: Row, options: Mapping[str, str], path: str) -> Table:
-    stream = connection.stream(row.table_name, **options)
+def _follow_stream(connection: Connection, row: Row, spec: TableSpec, path: str) -> Table:
+    stream = connection.stream(spec.table_name, **spec.options)
     if row.mode == Mode.CDC_WITH_DELETES:
-        stream = with_deletes(stream, connection.stream(row.table_name, **options, deletes="true"))
+        stream = with_deletes(stream, connection.stream(spec.table_name, **spec.options, deletes="true"))
     if row.mode == Mode.APPEND:
         target = Table(connection.spark, path)
         handle = _checked(target.append, target, required=[])
     else:
         kind = HistoryTable if row.scd == "SCD_TYPE_2" else CurrentTable
-        target = kind(connection.spark, path, row.key_columns, row.sequence_column)
+        target = kind(connection.spark, path, row.key_columns, row.sequence_column, spec.tie_break)
         handle = _checked(target.merge, target, required=[row.sequence_column])
     catch_up(stream, handle, f"{path}/_checkpoint")
     return target
 
 
 def _checked(write: BatchHandler, target: Table, required: Sequence[str]) -> BatchHandler:
+    def write_accepted(rows: DataFrame, label: str) -> None:
+        write(rows.drop(BAD_FIELDS), label)
+
     def handle(batch: DataFrame, label: str) -> None:
-        reasons = [first_missing(required)]
+        reason = first_missing(required)
         if BAD_FIELDS in batch.columns:
-            reasons.insert(0, f"concat('bad_value: ', nullif(array_join({BAD_FIELDS}, ', '), ''))")
-        screen = screened(
-            lambda rows, label: write(rows.drop(BAD_FIELDS), label), quarantine_of(target), f"coalesce({', '.join(reasons)})"
-        )
+            reason = f"coalesce({bad_values(BAD_FIELDS)}, {reason})"
         # The batch is landed first, so that the service is asked once however often the rows are read.
-        screen(materialize(batch, "fetched"), label)
+        screened(write_accepted, quarantine_of(target), reason)(materialize(batch, "fetched"), label)
 
     return handle

@@ -76,7 +76,10 @@ def ingest(catalog: DataFrame, source_name: str, feed: DataFrame, stream: DataFr
         name = row.destination if taken[row.destination] == 1 else f"{row.destination}__{row.spec_id}"
         sync = Sync(spark, root, [_declare(row, name)], quarantine=f"_quarantine_{folder_name(name)}")
         destinations.append(Destination(row.spec_id, name, row.mode, sync=sync))
-        jobs.append(partial(_load_newest_run, sync, feed, row) if row.mode == Mode.SNAPSHOT else partial(_follow, sync, stream, row))
+        if row.mode == Mode.SNAPSHOT:
+            jobs.append(partial(_load_newest_run, sync, feed, row))
+        else:
+            jobs.append(partial(_follow, sync, stream, row))
     run_together(spark, jobs)
     return destinations
 

@@ -97,7 +97,9 @@ class Service:
 
     def _load_listings(self, pages: DataFrame, sync: Sync, tables: Sequence[SourceTable], whole_only: bool) -> None:
         runs = self.newest_runs(pages, _endpoints(tables))
-        newest = " OR ".join(f"(endpoint = {literal(name)} AND sync_run = {literal(run)})" for name, run in runs.items())
+        newest = " OR ".join(
+            f"(endpoint = {literal(name)} AND sync_run = {literal(run)})" for name, run in runs.items()
+        )
         listings = self.pages(pages, runs).where(newest or "false")
         if whole_only and (lost := page_attempts(parse_pages(listings), ["endpoint"]).where("NOT landed").first()):
             raise BrokenListing(f"request {lost.request_id} of {self.name} {lost.endpoint} lost a page")

@@ -16,7 +16,7 @@ from sluiceway.operators.reshape import union_all
 from sluiceway.plans.table import Mode, SourceTable
 from sluiceway.session import cached, collect_bounded, configure, run_together, work_folder
 from sluiceway.sources.records import LANDING_ORDER
-from sluiceway.streaming.runner import BatchHandler, drain
+from sluiceway.streaming.runner import BatchHandler, drain, stream_of
 from sluiceway.tables import (
     AppendOnceTable,
     CurrentTable,
@@ -39,7 +39,9 @@ class Sync:
     ``root``, the tables go to a new work folder.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None, tables: Iterable[SourceTable], quarantine: str = "_quarantine"):
+    def __init__(
+        self, spark: SparkSession, root: str | None, tables: Iterable[SourceTable], quarantine: str = "_quarantine"
+    ):
         self.spark = configure(spark)
         self.root = (root or work_folder(spark, "sync")).rstrip("/")
         self.tables = {}
@@ -63,28 +65,18 @@ class Sync:
     def follow(self, records: DataFrame, after_batch: BatchHandler | None = None, run_by_run: bool = False) -> None:
         """Drain a stream of records into all tables that are no snapshots.
 
-        :param after_batch: maintains derived tables once a batch has been applied.
+        Each choice of tables has its own position, so a newly chosen table is read from the start. Tables
+        with keys take records twice without harm; one without keys always has a position to itself.
+
+        :param after_batch: maintains derived tables once a batch has been applied to the tables with keys.
         :param run_by_run: apply a batch's sync runs one after another, so that each leaves its own commit.
         """
-
-        def apply_batch(batch: DataFrame, label: str) -> None:
-            self.apply(batch, label)
-            if after_batch:
-                after_batch(batch, label)
-
-        def apply_runs(batch: DataFrame, label: str) -> None:
-            runs = collect_bounded(batch.select("_run").distinct(), _MAX_RUNS_PER_BATCH, "sync runs in a batch")
-            for (run,) in sorted(runs) or [(None,)]:
-                apply_batch(batch.where(f"_run <=> {literal(run)}"), f"{label}.{run}")
-
-        def handle(batch: DataFrame, label: str) -> None:
-            # The records are parsed once, however many tables read them.
-            with cached(batch):
-                (apply_runs if run_by_run else apply_batch)(batch, label)
-
-        # Each choice of tables has its own position, so that a newly chosen table is read from the start.
-        checkpoint = f"{self.root}/_checkpoints/{_digest(table.name for table in self._streamed())}"
-        drain(records, handle, checkpoint)
+        streamed = [table for table in self.tables.values() if table.mode is not Mode.SNAPSHOT]
+        for table in streamed:
+            if not table.keys:
+                self._follow(records, [table], None, run_by_run)
+        if keyed := [table for table in streamed if table.keys]:
+            self._follow(records, keyed, after_batch, run_by_run)
 
     def load_listings(self, records: DataFrame, runs: Mapping[str, int]) -> None:
         """Replace the snapshot tables with full listings; ``runs`` has each endpoint's listing's sync run.
@@ -101,37 +93,49 @@ class Sync:
             else:
                 target.replace(table.reduce(changes))
 
-        def quarantine(rejects: DataFrame) -> None:
-            # A listing is read again on every call, but its rejects are kept once.
-            if self.quarantine.exists():
-                identity = ["table_name", "landing_id", "position"]
-                rejects = not_matching(rejects, KeySet(rejects, identity[:2]).pick(self.quarantine.read()), identity)
-            self.quarantine.append(rejects)
-
         tables = [table for table in self.tables.values() if table.mode is Mode.SNAPSHOT]
         with cached(records):
-            self._apply(records, tables, replace, quarantine)
+            self._apply(records, tables, replace, "")
 
-    def apply(self, records: DataFrame, label: str) -> None:
-        """Apply one batch of records to all tables that are no snapshots, unless ``label`` is done."""
+    def _follow(
+        self, records: DataFrame, tables: Sequence[SourceTable], after_batch: BatchHandler | None, run_by_run: bool
+    ) -> None:
+        def apply(batch: DataFrame, label: str) -> None:
+            self._apply(batch, tables, partial(self._add_changes, label=label), label)
+            if after_batch:
+                after_batch(batch, label)
 
-        def write(table: SourceTable, changes: DataFrame) -> None:
-            if table.mode is Mode.APPEND:
-                self.targets[table.name].append(changes.drop(IS_DELETE), label)
-            else:
-                self.targets[table.name].merge(changes, label)
+        def apply_each_run(batch: DataFrame, label: str) -> None:
+            runs = collect_bounded(batch.select("_run").distinct(), _MAX_RUNS_PER_BATCH, "sync runs in a batch")
+            for (run,) in sorted(runs) or [(None,)]:
+                apply(batch.where(f"_run <=> {literal(run)}"), f"{label}.{run}")
 
-        self._apply(records, self._streamed(), write, partial(self.quarantine.append, label=label))
+        def handle(batch: DataFrame, label: str) -> None:
+            # The records are parsed once, however many tables read them.
+            with cached(batch):
+                (apply_each_run if run_by_run else apply)(batch, label)
+
+        drain(records, handle, f"{self.root}/_checkpoints/{_digest(table.name for table in tables)}")
+
+    def _add_changes(self, table: SourceTable, changes: DataFrame, label: str) -> None:
+        if table.mode is Mode.APPEND:
+            self.targets[table.name].append(changes.drop(IS_DELETE), label)
+        else:
+            self.targets[table.name].merge(changes, label)
 
-    def _streamed(self) -> list[SourceTable]:
-        return [table for table in self.tables.values() if table.mode is not Mode.SNAPSHOT]
+    def _add_rejects(self, rejects: DataFrame, label: str) -> None:
+        """Keep each reject once. Only a listing, or a stream beside another, can bring one again."""
+        if any(not label or stream_of(commit.label) != stream_of(label) for commit in self.quarantine.commits()):
+            identity = ["table_name", "landing_id", "position"]
+            rejects = not_matching(rejects, KeySet.of(rejects, identity[:2]).pick(self.quarantine.read()), identity)
+        self.quarantine.append(rejects, label)
 
     def _apply(
         self,
         records: DataFrame,
         tables: Sequence[SourceTable],
         write: Callable[[SourceTable, DataFrame], None],
-        quarantine: Callable[[DataFrame], None],
+        label: str,
     ) -> None:
         """Write tables and quarantine side by side, except that parents go before their children."""
 
@@ -142,7 +146,7 @@ class Sync:
             write(table, table.changes(records, parents(table)))
 
         def write_quarantine() -> None:
-            quarantine(union_all(table.rejects(records, parents(table)) for table in tables))
+            self._add_rejects(union_all(table.rejects(records, parents(table)) for table in tables), label)
 
         waiting = tables
         while waiting:

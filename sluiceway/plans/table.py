@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from sluiceway.functions.sql import literal, quote
-from sluiceway.operators.audit import first_missing
+from sluiceway.operators.audit import bad_values, first_missing
 from sluiceway.operators.changes import apply_changes, keep_first, keep_last
 from sluiceway.operators.conform import Reader, Rules, as_schema, bad_fields
 from sluiceway.operators.reshape import union_all, with_columns
@@ -128,7 +128,8 @@ class SourceTable:
     def reduce(self, changes: DataFrame) -> DataFrame:
         """The table that :meth:`changes` add up to, computed in one batch and without storing it."""
         if self.mode in (Mode.CDC, Mode.CDC_WITH_DELETES):
-            return apply_changes(changes, self.keys, self.sequence, scd=2 if self.history else 1, tie_break=LANDING_ORDER)
+            scd = 2 if self.history else 1
+            return apply_changes(changes, self.keys, self.sequence, scd=scd, tie_break=LANDING_ORDER)
         rows = changes.drop("_is_delete")
         if self.keys:
             rows = (keep_first if self.mode is Mode.APPEND else keep_last)(rows, self.keys, LANDING_ORDER)
@@ -145,11 +146,8 @@ class SourceTable:
         return (*self.keys, *filter(None, [self.cursor])) if self.required is None else self.required
 
     def _problem(self) -> str:
-        problems = ["_problem"]
-        if self.strict:
-            failed = f"nullif(array_join({bad_fields(RECORD, self.schema, self.rules)}, ', '), '')"
-            problems.append(f"concat('bad_value: ', {failed})")
-        return f"coalesce({', '.join(problems)}, {first_missing(self._required())})"
+        unconvertible = bad_values(bad_fields(RECORD, self.schema, self.rules)) if self.strict else "NULL"
+        return f"coalesce(_problem, {unconvertible}, {first_missing(self._required())})"
 
 
 def delete_feed(endpoint: str, columns: str, sources: Mapping[str, str | Reader], **options) -> SourceTable:

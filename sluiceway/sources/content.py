@@ -52,8 +52,10 @@ def save_files(rows: DataFrame, folder: str) -> DataFrame:
             return True
 
         for batch in batches:
-            files = zip(batch.column("file_path").to_pylist(), batch.column("content"))
-            saved = [bool(content.is_valid and _is_safe(path) and _attempt(save, path, content.as_py())) for path, content in files]
+            saved = []
+            for path, content in zip(batch.column("file_path").to_pylist(), batch.column("content")):
+                can_save = content.is_valid and _is_safe(path)
+                saved.append(can_save and bool(_attempt(save, path, content.as_py())))
             yield batch.drop_columns("content").append_column("saved", pa.array(saved, pa.bool_()))
 
     return rows.mapInArrow(write, T.StructType([*rows.drop("content").schema, T.StructField("saved", T.BooleanType())]))

@@ -83,7 +83,10 @@ class Landing:
             return self.stream(table, max(1, min(math.ceil(size / batches), MAX_BATCH_BYTES))).select(*columns)
         whole, draft = f"{pieces}/of-{size}-bytes", f"{pieces}/draft-{uuid.uuid4().hex}"
         if not storage.exists(whole):
-            layout = {"maxRecordsPerFile": math.ceil(rows.count() / batches), "parquet.block.size": _PIECE_ROW_GROUP_BYTES}
+            layout = {
+                "maxRecordsPerFile": math.ceil(rows.count() / batches),
+                "parquet.block.size": _PIECE_ROW_GROUP_BYTES,
+            }
             rows.write.options(**layout).parquet(draft)
             storage.rename(draft, whole)
         files = sum(name.endswith(".parquet") for name in storage.names(whole))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from sluiceway.functions.json import Json, parse
 from sluiceway.functions.sql import aliased, function, literal, one_of
 from sluiceway.operators.reshape import aggregate, evaluate_once
-from sluiceway.sources.records import HTTP_ERROR, INVALID_JSON, NOT_OBJECT, ORIGIN, RECORD
+from sluiceway.sources.records import HTTP_ERROR, INVALID_JSON, NOT_OBJECT, ORIGIN
 
 BODY = Json("_body")
 IS_GOOD_PAGE = "_body IS NOT NULL"
@@ -24,6 +24,7 @@ class Envelope:
     :param lists: endpoints with another array.
     :param singles: endpoints whose pages hold exactly one record, each with its place.
     :param context: page-level values that the records need beside them.
+    :param texts: the same records as an array of JSON text, where their written form matters.
     :param body: the text to parse, for services whose pages are rewritten first.
     """
 
@@ -31,6 +32,7 @@ class Envelope:
     lists: Mapping[str, str] = field(default_factory=dict)
     singles: Mapping[str, Json] = field(default_factory=dict)
     context: Mapping[str, str] = field(default_factory=dict)
+    texts: str | None = None
     body: str = "body"
 
     def record_list(self) -> str:
@@ -53,7 +55,7 @@ def parse_pages(pages: DataFrame, body: str = "body") -> DataFrame:
 def page_records(pages: DataFrame, envelope: Envelope) -> DataFrame:
     """The records of one service's pages, as described in :mod:`sluiceway.sources.records`."""
     opened = evaluate_once(parse_pages(pages, envelope.body), envelope.context)
-    page_problem = f"CASE WHEN {IS_GOOD_PAGE} THEN NULL WHEN http_status = 200 THEN '{INVALID_JSON}' ELSE '{HTTP_ERROR}' END"
+    failure = f"IF(http_status = 200, '{INVALID_JSON}', '{HTTP_ERROR}')"
     page_columns = {
         "_endpoint": "endpoint",
         "_scope": "parent_path",
@@ -61,18 +63,21 @@ def page_records(pages: DataFrame, envelope: Envelope) -> DataFrame:
         "_landing_id": "page_id",
         "_landed_at": "fetched_at",
         "_is_delete": "false",
-        "_problem": page_problem,
+        "_problem": f"IF({IS_GOOD_PAGE}, NULL, {failure})",
         "_raw": f"IF({IS_GOOD_PAGE}, NULL, body)",
-        "_records": f"CASE WHEN {IS_GOOD_PAGE} THEN {envelope.record_list()} END",
+        "record": f"CASE WHEN {IS_GOOD_PAGE} THEN {envelope.record_list()} END",
+        "text": f"coalesce({envelope.texts or 'NULL'}, CAST(array() AS array<string>))",
     }
-    carried = [*ORIGIN, *envelope.context, "_raw"]
+    carried = [*ORIGIN, *envelope.context]
     listed = opened.selectExpr(*aliased(page_columns), *envelope.context)
-    exploded = listed.selectExpr(*carried, "_problem", "posexplode_outer(_records) AS (_index, _record)")
-    is_record = f"{RECORD.is_object()} OR {one_of('_endpoint', envelope.singles)}"
+    entries = "posexplode_outer(arrays_zip(record, text)) AS (_index, _entry)"
+    exploded = listed.selectExpr(*carried, "_raw", "_problem", entries)
+    is_record = f"{Json('_entry.record').is_object()} OR {one_of('_endpoint', envelope.singles)}"
     return exploded.where("_index IS NOT NULL OR _problem IS NOT NULL").selectExpr(
         *carried,
         "array(_index) AS _position",
-        "_record",
+        "_entry.record AS _record",
+        "coalesce(_entry.text, _raw) AS _raw",
         f"coalesce(_problem, IF({is_record}, NULL, '{NOT_OBJECT}')) AS _problem",
     )
 
@@ -91,4 +96,6 @@ def count_records(pages: DataFrame, envelopes: Mapping[str, Envelope]) -> DataFr
 
 def page_attempts(parsed: DataFrame, by: Sequence[str], figures: Mapping[str, str] | None = None) -> DataFrame:
     """Fold retries: one row per ``by`` group, request and page token; ``landed`` if any attempt was good."""
-    return aggregate(parsed, [*by, "request_id", "page_token"], {"landed": f"bool_or({IS_GOOD_PAGE})", **(figures or {})})
+    return aggregate(
+        parsed, [*by, "request_id", "page_token"], {"landed": f"bool_or({IS_GOOD_PAGE})", **(figures or {})}
+    )

@@ -6,6 +6,7 @@ They are also worked examples for writing one's own.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from functools import lru_cache
@@ -60,8 +61,9 @@ class ParquetFolder:
     def _files(self) -> list[str]:
         if self.system.get_file_info(self.path).is_file:
             return [self.path]
-        listed = (info.path for info in self.system.get_file_info(fs.FileSelector(self.path, recursive=True)) if info.is_file)
-        return sorted(path for path in listed if not any(mark in path.removeprefix(self.path) for mark in ("/_", "/.")))
+        listed = self.system.get_file_info(fs.FileSelector(self.path, recursive=True))
+        files = (info.path for info in listed if info.is_file)
+        return sorted(path for path in files if not re.search("/[_.]", path.removeprefix(self.path)))
 
 
 class FeedConnector(Connector):
@@ -86,7 +88,8 @@ class FeedConnector(Connector):
 
     def read(self, table: str, part: RowGroup) -> Iterator[pa.RecordBatch]:
         wanted = json.loads(self.options.get("where", "{}"))
-        for batch in ParquetFolder(self.options["location"]).read(part, ["record_id", "table_name", "is_delete", "payload"]):
+        columns = ["record_id", "table_name", "is_delete", "payload"]
+        for batch in ParquetFolder(self.options["location"]).read(part, columns):
             upserts = batch.filter(pc.and_not(pc.equal(batch["table_name"], table), batch["is_delete"]))
             if wanted:
                 matches = [_has_values(payload, wanted) for payload in upserts["payload"].to_pylist()]
@@ -98,7 +101,8 @@ class ArrivalConnector(Connector):
     """Offers one landed table as a stream whose offset is a time of arrival.
 
     Options: ``location``; ``offers``, the table's name; ``columns``, its DDL; ``arrival``, the time column; and
-    ``until``, an ISO time that the stream does not pass, usually the start of the run.
+    ``until``, an ISO time that the stream does not pass, usually the start of the run. A change table also
+    has ``keys``, separated by commas, a ``cursor`` and, if it holds tombstones, their ``delete_flag`` column.
     """
 
     def tables(self) -> list[str]:
@@ -107,6 +111,11 @@ class ArrivalConnector(Connector):
     def schema(self, table: str) -> str:
         return self.options["columns"]
 
+    def describe(self, table: str) -> TableInfo:
+        keys = [key for key in self.options.get("keys", "").split(",") if key]
+        mode = "cdc_with_deletes" if "delete_flag" in self.options else None
+        return TableInfo(keys, self.options.get("cursor"), mode)
+
     def latest_offset(self, table: str) -> Offset:
         return {"arrival": _utc(datetime.fromisoformat(self.options["until"])).isoformat()}
 
@@ -122,9 +131,12 @@ class ArrivalConnector(Connector):
     def read(self, table: str, part: tuple) -> Iterator[pa.RecordBatch]:
         group, after, until = part
         for stored in ParquetFolder(self.options["location"]).read(group):
-            batch = stored.cast(pa.schema(pa.field(field.name, _as_spark_expects(field.type)) for field in stored.schema))
+            batch = stored.cast(pa.schema(field.with_type(_as_spark_expects(field.type)) for field in stored.schema))
             arrival = batch[self.options["arrival"]]
-            yield batch.filter(pc.and_(pc.greater(arrival, after), pc.less_equal(arrival, until)))
+            wanted = pc.and_(pc.greater(arrival, after), pc.less_equal(arrival, until))
+            if flag := self.options.get("delete_flag"):
+                wanted = pc.and_(wanted, pc.equal(batch[flag], self.options.get("deletes") == "true"))
+            yield batch.filter(wanted)
 
 
 def recorded_fetch(pages: DataFrame) -> Fetch:
@@ -148,7 +160,9 @@ class _PageIndex:
 
     def __call__(self, request: dict[str, Any], token: str | None) -> Page:
         if self._ranges is None:
-            self._ranges = [entry for entry in ParquetFolder(self._location).ranges("request_id") if entry[1] is not None]
+            self._ranges = [
+                entry for entry in ParquetFolder(self._location).ranges("request_id") if entry[1] is not None
+            ]
             self._pages_in = lru_cache(_CACHED_ROW_GROUPS)(self._load)
         request_id = request["request_id"]
         for group, low, high in self._ranges:

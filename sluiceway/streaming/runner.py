@@ -27,6 +27,11 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, **trigger) -
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def stream_of(label: str) -> str:
+    """The part of a label that all batches of one stream share."""
+    return label.partition(".")[0]
+
+
 def drain(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
     """Process, in bounded batches, what had landed when the call began, then stop."""
     query = start(stream, handle, checkpoint, availableNow=True)

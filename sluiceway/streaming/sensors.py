@@ -10,9 +10,9 @@ from sluiceway.functions.grid import Grid, seconds_between
 from sluiceway.operators.changes import IS_DELETE
 from sluiceway.operators.ordered import over
 from sluiceway.operators.relations import KeySet
-from sluiceway.operators.reshape import aggregate, union_all
+from sluiceway.operators.reshape import aggregate, union_all, with_columns
 from sluiceway.operators.timeseries import EDGE_POINTS, EVENT_WEIGHTED, IS_USABLE, TAG, cut_at_grid, settled
-from sluiceway.session import cached
+from sluiceway.session import run_together
 from sluiceway.streaming.runner import drain
 from sluiceway.tables import KeyedTable, Table
 
@@ -22,7 +22,7 @@ _BUCKET = (TAG, "bucket_start")
 
 
 class _BucketSummary:
-    """Logs each batch's readings, then computes the buckets that it touches again from the log."""
+    """Logs each batch's readings, and computes the buckets that it touches again from it and the log."""
 
     def __init__(self, spark: SparkSession, root: str, every: timedelta = timedelta(hours=1)):
         self.root = root
@@ -36,15 +36,18 @@ class _BucketSummary:
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
-        if self.buckets.has(label):
-            return
         bucket = f"{self.grid.start('ts')} AS bucket_start"
-        self.log.append(batch.selectExpr("*", bucket), label)
-        touched = KeySet(batch.selectExpr(TAG, bucket), _BUCKET)
-        logged = touched.pick(self.log.read())
-        self._revise(settled(logged.drop("bucket_start")).selectExpr("*", bucket), touched, label)
+        arrived, logged = batch.selectExpr("*", bucket), self.log.read() if self.log.exists() else None
 
-    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
+        def revise() -> None:
+            # A repeated batch may find itself in the log, but settling drops the copies.
+            touched = KeySet.of(arrived, _BUCKET) if logged is not None or self.buckets.exists() else None
+            readings = arrived if logged is None else arrived.unionByName(touched.pick(logged))
+            self._revise(settled(readings.drop("bucket_start")).selectExpr("*", bucket), touched, label)
+
+        run_together(self.log.spark, [revise, lambda: self.log.append(arrived, label)])
+
+    def _revise(self, readings: DataFrame, touched: KeySet | None, label: str) -> None:
         raise NotImplementedError
 
 
@@ -54,7 +57,7 @@ class EventWeightedSummary(_BucketSummary):
     def read(self) -> DataFrame:
         return self.buckets.read()
 
-    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
+    def _revise(self, readings: DataFrame, touched: KeySet | None, label: str) -> None:
         values = readings.selectExpr(*_BUCKET, f"CASE WHEN {IS_USABLE} THEN value END AS value")
         self.buckets.append(aggregate(values, _BUCKET, {**EVENT_WEIGHTED, IS_DELETE: "count(value) = 0"}), label)
 
@@ -70,34 +73,48 @@ class TimeWeightedSummary(_BucketSummary):
     def read(self) -> DataFrame:
         return self.buckets.read().where("covered_seconds > 0").select(*_BUCKET, "covered_seconds", "total")
 
-    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
-        inner, tags = self._inner_parts(readings), touched.part([TAG])
+    def _revise(self, readings: DataFrame, touched: KeySet | None, label: str) -> None:
+        rows = self._inner_parts(readings).selectExpr("*", "true AS is_revised")
         if self.buckets.exists():
-            stored = self.buckets.read(tags).where("first_ts IS NOT NULL").select(*inner.columns)
-            inner = inner.unionByName(touched.skip(stored))
-        with cached(inner):
-            self.buckets.restate(self._with_bridges(inner), label, scope=tags)
-
-    def _with_bridges(self, inner: DataFrame) -> DataFrame:
-        in_order = over([TAG], ["bucket_start"])
-        bridges = inner.selectExpr(
+            rows = union_all([rows, touched.skip(self.buckets.read(touched.part([TAG])))])
+        else:
+            rows = rows.selectExpr("*", "double(NULL) AS covered_seconds", "double(NULL) AS total")
+        self.buckets.append(self._with_bridges(rows), label)
+
+    def _with_bridges(self, buckets: DataFrame) -> DataFrame:
+        """Add up each bucket's inner part and the bridges across it; return the buckets that this changes."""
+        following = f"IGNORE NULLS {over([TAG], ['bucket_start'])}"
+        bridges = buckets.selectExpr(
             TAG,
-            "last_ts AS ts",
+            "struct(*) AS bucket",
+            "coalesce(last_ts, bucket_start) AS ts",
             "last_value AS value",
-            f"lead(first_ts) {in_order} AS next_ts",
-            f"lead(first_value) {in_order} AS next_value",
+            f"CASE WHEN last_ts IS NOT NULL THEN lead(first_ts) {following} END AS next_ts",
+            f"lead(first_value) {following} AS next_value",
         )
-        own = inner.selectExpr("*", "unix_micros(last_ts) - unix_micros(first_ts) AS covered_micros", "inner_total AS total")
+        # Every bridge has its first piece in the bucket it starts from, which hands on that bucket's own row.
+        own_row = "CASE WHEN bucket.bucket_start = bucket_start THEN bucket END"
+        pieces = with_columns(cut_at_grid(bridges, self.grid), {"bucket": own_row})
+        inner_micros = "unix_micros(bucket.last_ts) - unix_micros(bucket.first_ts)"
         figures = {
-            "covered_seconds": "sum(covered_micros) / 1e6",
-            "total": "sum(total)",
-            **{name: f"max({name})" for name in (*EDGE_POINTS, "inner_total")},
+            "covered_seconds": f"sum(covered_micros + coalesce({inner_micros}, 0)) / 1e6",
+            "total": "sum(total + coalesce(bucket.inner_total, 0))",
+            **{name: f"max(bucket.{name})" for name in (*EDGE_POINTS, "inner_total", "is_revised")},
+            "was_seconds": "max(bucket.covered_seconds)",
+            "was_total": "max(bucket.total)",
         }
-        return aggregate(union_all([own, cut_at_grid(bridges, self.grid)]), _BUCKET, figures)
+        changed = aggregate(pieces, _BUCKET, figures).where(
+            "is_revised OR NOT (covered_seconds <=> was_seconds AND total <=> was_total)"
+        )
+        is_empty = f"first_ts IS NULL AND covered_seconds = 0 AS {IS_DELETE}"
+        return changed.selectExpr("*", is_empty).drop("is_revised", "was_seconds", "was_total")
 
     @staticmethod
     def _inner_parts(readings: DataFrame) -> DataFrame:
+        """Per bucket its first and last point and the integral between them; nulls if it has no point."""
+        points = readings.selectExpr(*_BUCKET, f"CASE WHEN {IS_USABLE} THEN ts END AS ts", "value")
         in_order = over(_BUCKET, ["ts"])
         trapezoid = f"(value + lead(value) {in_order}) / 2 * {seconds_between('ts', f'lead(ts) {in_order}')}"
-        pieces = readings.where(IS_USABLE).selectExpr(*_BUCKET, "ts", "value", f"{trapezoid} AS area")
-        return aggregate(pieces, _BUCKET, {**EDGE_POINTS, "inner_total": "coalesce(sum(area), 0)"})
+        return aggregate(
+            points.selectExpr("*", f"{trapezoid} AS area"), _BUCKET, {**EDGE_POINTS, "inner_total": "sum(area)"}
+        )

@@ -36,7 +36,7 @@ class SessionTable:
         self.hits.append(batch, label)
         new_hits = self.hits.written_by(label)
         parts = spans(new_hits, self.gap, {"first_hit_id": "hit_id", "landing_page": "page_path"}).drop("cell")
-        visitors = KeySet(new_hits, VISITOR) if self.sessions.exists() else None
+        visitors = KeySet.of(new_hits, VISITOR) if self.sessions.exists() else None
         if visitors:
             parts = parts.unionByName(self.sessions.read(visitors).drop("engaged"))
         self.sessions.restate(merge_spans(parts, self.gap), label, scope=visitors)

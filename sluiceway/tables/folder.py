@@ -62,8 +62,10 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to remove once older readers are done."""
-        live = self.live_commits()
-        return [commit.path for commit in self.commits() if commit not in live]
+        commits = self.commits()
+        # The last label tells a resumed job where it stands, so its folder stays.
+        needed = [*self.live_commits(), *[commit for commit in commits if commit.label][-1:]]
+        return [commit.path for commit in commits if commit not in needed]
 
     def exists(self) -> bool:
         return bool(self.commits())

@@ -29,6 +29,9 @@ from sluiceway.operators.snapshots import diff
 from sluiceway.storage import Storage
 from sluiceway.tables.folder import COMMIT, DELTA, FULL, MEMBER, Commit, Table
 
+# Below this size, shuffling a table is cheaper than the job that would avoid it.
+LARGE_TABLE_BYTES = 128 * 2**20
+
 _DEFINITION = "_definition.json"
 _CONTENT_HASH = "_content_hash"
 
@@ -62,13 +65,27 @@ class KeyedTable(Table):
         :param scope: keep only the rows that it picks; it must be made of key columns.
         :param where: a condition on key columns, which reaches the file scan.
         """
-        commits = self.live_commits()
-        rows = self._scan(commits)
-        rows = rows.where(where) if where else rows
-        rows = rows if scope is None else scope.pick(rows)
-        if self._may_repeat_keys(commits):
-            rows = keep_last(rows, self.keys, [*self.order, COMMIT])
-        return rows.drop(COMMIT)
+
+        def scan(commits: Sequence[Commit]) -> DataFrame:
+            rows = self._scan(commits)
+            rows = rows.where(where) if where else rows
+            return scope.pick(rows) if scope else rows
+
+        def winners(rows: DataFrame) -> DataFrame:
+            return keep_last(rows, self.keys, [*self.order, COMMIT])
+
+        live = self.live_commits()
+        bases = self._first_commits(live)
+        deltas = [commit for commit in live if commit not in bases]
+        if not deltas:
+            return scan(live).drop(COMMIT)
+        if scope is None and self._size(bases) > LARGE_TABLE_BYTES:
+            changed = KeySet.of(scan(deltas), self.keys)
+            if changed.is_small:
+                # The bulk of a large table is untouched, and passes without a shuffle.
+                contested = winners(changed.pick(scan(bases)).unionByName(scan(deltas)))
+                return changed.skip(scan(bases)).unionByName(contested).drop(COMMIT)
+        return winners(scan(live)).drop(COMMIT)
 
     def read(self, scope: KeySet | None = None, where: str | None = None) -> DataFrame:
         """The live rows; the arguments are those of :meth:`state`."""
@@ -106,18 +123,22 @@ class KeyedTable(Table):
             return
         self._define()
         # Compacting before the write keeps the previous rows of its keys among the stored ones.
-        if kind == DELTA and self._is_due_for_compaction(self.live_commits()):
-            self.compact()
+        if kind == DELTA:
+            self._compact_if_due()
         super()._commit(rows, kind, label)
 
-    def _may_repeat_keys(self, commits: Sequence[Commit]) -> bool:
-        return len(commits) > 1
+    def _first_commits(self, live: Sequence[Commit]) -> list[Commit]:
+        """The oldest live commit of each table folder. Every commit by itself is unique by key."""
+        return list({commit.path.rpartition("/")[0]: commit for commit in reversed(live)}.values())
 
-    def _is_due_for_compaction(self, commits: Sequence[Commit]) -> bool:
-        if len(commits) <= _COMPACT_AFTER:
-            return False
-        base, *deltas = (self._storage.size(commit.path) for commit in commits)
-        return sum(deltas) >= base * _COMPACT_SHARE
+    def _size(self, commits: Sequence[Commit]) -> int:
+        return sum(self._storage.size(commit.path) for commit in commits)
+
+    def _compact_if_due(self) -> None:
+        live = self.live_commits()
+        bases = self._first_commits(live)
+        if len(live) > _COMPACT_AFTER * len(bases) and self._size(live) >= self._size(bases) * (1 + _COMPACT_SHARE):
+            self.compact()
 
     def _define(self) -> None:
         """Record keys and order for readers, and refuse to continue a table under other ones."""
@@ -174,7 +195,7 @@ class HistoryTable(KeyedTable):
         if not self.exists():
             self.append(with_validity(keep_last(feed, version_keys, ties), self.entity_keys, self.sequence_by), label)
             return
-        known = KeySet(feed, self.entity_keys).pick(self.stored()).drop(VALID_FROM)
+        known = KeySet.of(feed, self.entity_keys).pick(self.stored()).drop(VALID_FROM)
         known = known.withColumnRenamed(VALID_TO, "_was_to")
         counting = keep_last(union_all([feed, known]), version_keys, [*ties, COMMIT])
         versions = with_validity(counting, self.entity_keys, self.sequence_by)
@@ -207,7 +228,7 @@ class AppendOnceTable(Table):
             return
         fresh = keep_first(rows, self.keys, self.first_by) if self.first_by else distinct_rows(rows)
         if self.exists():
-            fresh = not_matching(fresh, KeySet(rows, self.keys).pick(self.read()), self.keys)
+            fresh = not_matching(fresh, KeySet.of(rows, self.keys).pick(self.read()), self.keys)
         super().append(fresh, label)
 
 

@@ -49,9 +49,8 @@ class SplitTable(CurrentTable):
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         self._define()
-        members = (since_last_full(self._commits_in(member)) for member in self.member_paths())
-        if kind == DELTA and any(map(self._is_due_for_compaction, members)):
-            self.compact()
+        if kind == DELTA:
+            self._compact_if_due()
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         first_write = not self.member_paths()
         rows.selectExpr("*", f"string({quote(self.split_by)}) AS {MEMBER}").write.partitionBy(MEMBER).parquet(staging)
@@ -71,8 +70,5 @@ class SplitTable(CurrentTable):
             return empty_frame(self.spark, T.StructType([*self._schema, T.StructField(COMMIT, T.StringType())]))
         return super()._scan(commits)
 
-    def _may_repeat_keys(self, commits: Sequence[Commit]) -> bool:
-        return len({commit.path.rpartition("/")[0] for commit in commits}) < len(commits)
-
     def _members_in(self, folder: str) -> list[str]:
         return [name for name in self._storage.names(folder) if name.startswith(f"{MEMBER}=")]

@@ -63,7 +63,11 @@ def _normal_row(row):
 
 
 def _sort_key(row):
-    exact = [repr(sorted(value.items()) if isinstance(value, dict) else value) for value in row.values() if not isinstance(value, float)]
+    exact = [
+        repr(sorted(value.items()) if isinstance(value, dict) else value)
+        for value in row.values()
+        if not isinstance(value, float)
+    ]
     return exact, [f"{value:.6g}" for value in row.values() if isinstance(value, float)]
 
 

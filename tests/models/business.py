@@ -74,7 +74,9 @@ def salesdesk_campaign_leads(landed):
 
 
 def salesdesk_quote_lines(landed):
-    for quote in last_landed((record | {"id": text(record.get("id"))} for _, record in landed.listing("salesdesk", "Quotes")), "id"):
+    for quote in last_landed(
+        (record | {"id": text(record.get("id"))} for _, record in landed.listing("salesdesk", "Quotes")), "id"
+    ):
         for position, item in enumerate(listed(quote.get("Quoted_Items")) or [], 1):
             if at(item, "id") is not None:
                 yield (
@@ -86,7 +88,9 @@ def salesdesk_quote_lines(landed):
 
 def _odata_text(value):
     written = re.fullmatch(r"/Date\((-?\d+)([+-]\d{4})?\)/", text(value) or "")
-    return (EPOCH + timedelta(seconds=int(written[1]) // 1000)).strftime("%Y-%m-%dT%H:%M:%SZ") if written else text(value)
+    return (
+        (EPOCH + timedelta(seconds=int(written[1]) // 1000)).strftime("%Y-%m-%dT%H:%M:%SZ") if written else text(value)
+    )
 
 
 def hr_entities_sync(landed):
@@ -95,17 +99,27 @@ def hr_entities_sync(landed):
     specs = {spec["table_name"]: spec for spec in reversed(landed.table("sync_tables")) if spec["source_name"] == "hr"}
     for entity, spec in specs.items():
         types = {field["name"]: field["type"] for field in spec["field_list"] or []}
-        cursor = next((name for name in ("lastModifiedDateTime", "lastModifiedDate", "lastModifiedOn") if name in types), None)
+        cursor = next(
+            (name for name in ("lastModifiedDateTime", "lastModifiedDate", "lastModifiedOn") if name in types), None
+        )
         rows = []
         for _, record in landed.records("hr", entity) if cursor else landed.listing("hr", entity):
             key = [_odata_text(record.get(name)) for name in spec["primary_keys"] or [None]]
             if None not in key:
-                rows.append({"key": "|".join(key), "order": _odata_text(record.get(cursor)) if cursor else 0, "record": record})
+                rows.append(
+                    {"key": "|".join(key), "order": _odata_text(record.get(cursor)) if cursor else 0, "record": record}
+                )
         for row in latest(rows, "key", "order"):
             for name, kind in types.items():
                 slot, convert = slots.get(kind, ("text_value", _odata_text))
                 values = dict.fromkeys(("text_value", "long_value", "decimal_value", "bool_value"))
-                yield {"entity": entity, "record_key": row["key"], "field_name": name, **values, slot: convert(row["record"].get(name))}
+                yield {
+                    "entity": entity,
+                    "record_key": row["key"],
+                    "field_name": name,
+                    **values,
+                    slot: convert(row["record"].get(name)),
+                }
 
 
 def hr_picklist_distinct(landed):

@@ -1,7 +1,20 @@
 from collections import Counter
 
 from tests.models.landed import history, latest, only
-from tests.models.values import INVALID, at, binary, boolean, day, double, integer, listed, loads, money, text, timestamp
+from tests.models.values import (
+    INVALID,
+    at,
+    binary,
+    boolean,
+    day,
+    double,
+    integer,
+    listed,
+    loads,
+    money,
+    text,
+    timestamp,
+)
 
 _ORDER = {"order_id": text, "user_id": text, "amount": double, "status": text, "updated_at": timestamp}
 
@@ -42,27 +55,48 @@ def ingest_metrics_history(landed):
         {name.replace(".", "_"): value for name, value in row.items()} | {"valid_from": row["updated_at"]}
         for row in _accepted(landed, "metrics", fields)
     ]
-    return only(history(rows, "metric_id"), "metric_id valid_from valid_to name host value_count value_label value_measure")
+    return only(
+        history(rows, "metric_id"), "metric_id valid_from valid_to name host value_count value_label value_measure"
+    )
 
 
 def ingest_events_append(landed):
     fields = {"event_id": text, "event_type": text, "user_id": text, "payload": text, "created_at": timestamp}
-    rows = [row | {"event_payload": row["payload"]} for row in _accepted(landed, "events", fields) if row["event_id"] is not None]
+    rows = [
+        row | {"event_payload": row["payload"]}
+        for row in _accepted(landed, "events", fields)
+        if row["event_id"] is not None
+    ]
     return only(rows, "record_id event_id event_type user_id event_payload created_at")
 
 
 def custom_source_batch_read(landed):
-    rows = [row for row in _accepted(landed, "orders", _ORDER) if row["status"] == "dispatched" and row["order_id"] is not None]
+    rows = [
+        row
+        for row in _accepted(landed, "orders", _ORDER)
+        if row["status"] == "dispatched" and row["order_id"] is not None
+    ]
     return only(rows, "record_id order_id user_id amount updated_at")
 
 
 def ingest_configured_tables(landed):
     for spec in (spec for spec in landed.table("sync_tables") if spec["source_name"] == "shop"):
         scd = (spec["scd_type"] or "SCD_TYPE_1").upper()
-        mode = "append" if scd == "APPEND_ONLY" else spec["ingestion_type"] or ("cdc" if spec["cursor_field"] else "snapshot")
-        keys, sequence = spec["key_override"] or spec["primary_keys"] or [None], spec["sequence_by"] or spec["cursor_field"]
+        mode = (
+            "append"
+            if scd == "APPEND_ONLY"
+            else spec["ingestion_type"] or ("cdc" if spec["cursor_field"] else "snapshot")
+        )
+        keys, sequence = (
+            spec["key_override"] or spec["primary_keys"] or [None], spec["sequence_by"] or spec["cursor_field"]
+        )
         fields = {field["name"]: _TYPES.get(field["type"], text) for field in spec["field_list"] or []}
-        needed = {"append": [], "snapshot": keys, "cdc": [*keys, sequence], "cdc_with_deletes": [*keys, sequence]}.get(mode)
+        needed = {
+            "append": [],
+            "snapshot": keys,
+            "cdc": [*keys, sequence],
+            "cdc_with_deletes": [*keys, sequence],
+        }.get(mode)
         outcome = {"spec_id": spec["spec_id"], "mode": mode, "current_rows": None, "rejected_rows": None}
         if needed is None or set(needed) - set(fields) or scd not in ("SCD_TYPE_1", "SCD_TYPE_2", "APPEND_ONLY"):
             yield outcome
@@ -71,7 +105,9 @@ def ingest_configured_tables(landed):
         if mode == "snapshot":
             feed = [pair for pair in feed if pair[0]["sync_run"] == max(source["sync_run"] for source, _ in feed)]
         feed = [pair for pair in feed if mode == "cdc_with_deletes" or not pair[0]["is_delete"]]
-        required = [field["name"] for field in spec["field_list"] or [] if field["required"]] + [sequence] * mode.startswith("cdc")
+        required = [
+            field["name"] for field in spec["field_list"] or [] if field["required"]
+        ] + [sequence] * mode.startswith("cdc")
         accepted = []
         for source, record in feed:
             row, failed = _typed(record, fields)
@@ -79,7 +115,10 @@ def ingest_configured_tables(landed):
                 key = source["record_id"] if mode == "append" else repr([row[name] for name in keys])
                 order = row[sequence] if mode.startswith("cdc") else 0
                 accepted.append({"key": key, "order": order} | ({"gone": True} if source["is_delete"] else {}))
-        yield outcome | {"current_rows": len(latest(accepted, "key", "order")), "rejected_rows": len(feed) - len(accepted)}
+        yield (
+            outcome
+            | {"current_rows": len(latest(accepted, "key", "order")), "rejected_rows": len(feed) - len(accepted)}
+        )
 
 
 def _invoices(landed, fields):
@@ -113,7 +152,9 @@ def conform_nested_types(landed):
         numbers = [double(part) for part in value.split(",")] if isinstance(value, str) else []
         return numbers if len(numbers) == 2 and None not in numbers else None
 
-    for row in _invoices(landed, {"signature": binary, "line_counts": counts, "fees": fees, "extra": free_form, "location": point}):
+    for row in _invoices(
+        landed, {"signature": binary, "line_counts": counts, "fees": fees, "extra": free_form, "location": point}
+    ):
         (latitude, longitude), extra = row.pop("location") or (None, None), row.pop("extra")
         yield row | {"extra_channel": text(at(extra, "0.channel")), "latitude": latitude, "longitude": longitude}
 
@@ -126,7 +167,14 @@ def _declared(landed):
 def validate_feed_rejects(landed):
     def is_empty(record, field, fields):
         value, inner = at(record, field["name"]), [f for f in fields if f["name"].rpartition(".")[0] == field["name"]]
-        return value is None or (field["type"] == "struct" and isinstance(value, dict) and all(is_empty(record, f, fields) for f in inner))
+        return (
+            value is None
+            or (
+                field["type"] == "struct"
+                and isinstance(value, dict)
+                and all(is_empty(record, f, fields) for f in inner)
+            )
+        )
 
     def problems(source, record, spec):
         fields = spec["field_list"]
@@ -135,8 +183,17 @@ def validate_feed_rejects(landed):
         if source["is_delete"]:
             return {("delete_without_key", key) for key in spec["primary_keys"] or [] if at(record, key) is None}
         required = [f["name"] for f in fields if f["required"] and at(record, f["name"]) is None]
-        found = {("required_null", n) for n in required if "." not in n or isinstance(at(record, n.rpartition(".")[0]), dict)}
-        return found | ({("all_null", None)} if all(is_empty(record, f, fields) for f in fields if "." not in f["name"]) else set())
+        found = {
+            ("required_null", n) for n in required if "." not in n or isinstance(at(record, n.rpartition(".")[0]), dict)
+        }
+        return (
+            found
+            | (
+                {("all_null", None)}
+                if all(is_empty(record, f, fields) for f in fields if "." not in f["name"])
+                else set()
+            )
+        )
 
     for table, spec in _declared(landed).items():
         for source, record in landed.feed(table):
@@ -157,5 +214,15 @@ def schema_drift_report(landed):
             nulls.update({path for path, value in walk(record) if value is None})
         for path in {*seen, *types} if landed.feed(table) else ():
             covered = any(path.startswith(f"{name}.") and kind in ("map", "variant") for name, kind in types.items())
-            status = ("matching" if seen[path] else "never_seen") if path in types else ("covered" if covered else "undeclared")
-            yield {"table_name": table, "field_path": path, "status": status, "record_count": seen[path], "null_count": nulls[path]}
+            status = (
+                ("matching" if seen[path] else "never_seen")
+                if path in types
+                else ("covered" if covered else "undeclared")
+            )
+            yield {
+                "table_name": table,
+                "field_path": path,
+                "status": status,
+                "record_count": seen[path],
+                "null_count": nulls[path],
+            }

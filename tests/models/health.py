@@ -1,7 +1,20 @@
 import hashlib
 
 from tests.models.landed import greatest, grouped, latest, least
-from tests.models.values import as_json, at, boolean, double, each, first_filled, integer, listed, pick, piece, text, timestamp
+from tests.models.values import (
+    as_json,
+    at,
+    boolean,
+    double,
+    each,
+    first_filled,
+    integer,
+    listed,
+    pick,
+    piece,
+    text,
+    timestamp,
+)
 
 
 def _code(concept):
@@ -18,7 +31,10 @@ def _current(landed, *types):
 
 
 def _typed(landed, resource_type, project):
-    return [{"id": row["id"], "last_updated": row["last_updated"]} | project(row["record"]) for row in _current(landed, resource_type)]
+    return [
+        {"id": row["id"], "last_updated": row["last_updated"]} | project(row["record"])
+        for row in _current(landed, resource_type)
+    ]
 
 
 def _find(entries, key, ending):
@@ -28,7 +44,12 @@ def _find(entries, key, ending):
 def clinical_resources_sync(landed):
     for row in _current(landed):
         record = row.pop("record")
-        yield {"resource_type": row.pop("type"), **row, "raw_json": as_json(record), "extension": as_json(record.get("extension"))}
+        yield {
+            "resource_type": row.pop("type"),
+            **row,
+            "raw_json": as_json(record),
+            "extension": as_json(record.get("extension")),
+        }
 
 
 def clinical_patients_sync(landed):
@@ -57,7 +78,14 @@ def clinical_patients_sync(landed):
 def clinical_observations_sync(landed):
     def project(record):
         return {
-            **pick(record, text, "status", subject="subject.reference", value_unit="valueQuantity.unit", value_string="valueString"),
+            **pick(
+                record,
+                text,
+                "status",
+                subject="subject.reference",
+                value_unit="valueQuantity.unit",
+                value_string="valueString",
+            ),
             **pick(record, _code, "code", value_code="valueCodeableConcept"),
             **pick(record, timestamp, effective_datetime="effectiveDateTime"),
             **pick(record, timestamp, effective_start="effectivePeriod.start", effective_end="effectivePeriod.end"),
@@ -109,7 +137,12 @@ def clinical_blood_pressure(landed):
         if _code(record.get("code")) == "55284-4":
             yield {
                 **pick(record, text, "id", subject="subject.reference"),
-                **pick(record, double, systolic="component.0.valueQuantity.value", diastolic="component.1.valueQuantity.value"),
+                **pick(
+                    record,
+                    double,
+                    systolic="component.0.valueQuantity.value",
+                    diastolic="component.1.valueQuantity.value",
+                ),
                 "surname": surnames.get(text(at(record, "subject.reference"))),
                 "effective_datetime": timestamp(record.get("effectiveDateTime")),
             }
@@ -146,9 +179,14 @@ def _study_dates(landed):
 def imaging_series_sync(landed):
     dates, rows = _study_dates(landed), []
     for page, series in landed.records("imaging", "series"):
-        row = _tags(series, text, series_uid="0020000E", study_uid="0020000D", study_date="00080020", description="0008103E")
+        row = _tags(
+            series, text, series_uid="0020000E", study_uid="0020000D", study_date="00080020", description="0008103E"
+        )
         row |= _tags(series, text, modality="00080060", body_part="00180015", series_date="00080021")
-        row |= {"study_uid": row["study_uid"] or page["parent_path"], "study_date": row["study_date"] or dates.get(page["parent_path"])}
+        row |= {
+            "study_uid": row["study_uid"] or page["parent_path"],
+            "study_date": row["study_date"] or dates.get(page["parent_path"]),
+        }
         rows.append(row | _tags(series, integer, series_number="00200011"))
     return latest(rows, "series_uid", "study_date")
 
@@ -158,12 +196,19 @@ def imaging_instances_sync(landed):
     metadata = {text(_values(dataset, "00080018")[0]): dataset for _, dataset in landed.records("imaging", "metadata")}
     for page, instance in landed.records("imaging", "instances"):
         study, series = (piece(page["parent_path"], index) for index in (0, 1))
-        row = _tags(instance, text, instance_uid="00080018", series_uid="0020000E", study_uid="0020000D", study_date="00080020")
+        row = _tags(
+            instance, text, instance_uid="00080018", series_uid="0020000E", study_uid="0020000D", study_date="00080020"
+        )
         row |= {"study_uid": row["study_uid"] or study, "series_uid": row["series_uid"] or series}
         row |= {"study_date": row["study_date"] or dates.get(study)}
-        row |= _tags(instance, text, class_uid="00080016", content_date="00080023") | _tags(instance, integer, instance_number="00200013")
+        row |= (
+            _tags(instance, text, class_uid="00080016", content_date="00080023")
+            | _tags(instance, integer, instance_number="00200013")
+        )
         described = metadata.get(row["instance_uid"], {})
-        rows.append(row | _tags(described, text, modality="00080060") | _tags(described, double, slice_thickness="00180050"))
+        rows.append(
+            row | _tags(described, text, modality="00080060") | _tags(described, double, slice_thickness="00180050")
+        )
     return latest(rows, "instance_uid", "study_date")
 
 
@@ -171,13 +216,21 @@ def imaging_ct_slice_profile(landed):
     slices = (row for row in imaging_instances_sync(landed) if row["modality"] == "CT")
     for series, own in grouped(slices, lambda row: row["series_uid"]):
         thickness = [row["slice_thickness"] for row in own]
-        yield {"series_uid": series, "instance_count": len(own), "thinnest": least(thickness), "thickest": greatest(thickness)}
+        yield {
+            "series_uid": series,
+            "instance_count": len(own),
+            "thinnest": least(thickness),
+            "thickest": greatest(thickness),
+        }
 
 
 def imaging_files_download(landed):
     images = (file for file in landed.files("image") if file["file_name"].endswith((".dcm", ".jpg")))
     best = {file["parent_path"]: file for file in sorted(images, key=lambda file: file["file_name"].endswith(".dcm"))}
-    listed_ids = {(page["parent_path"], text(_values(record, "00080018")[0])) for page, record in landed.records("imaging", "instances")}
+    listed_ids = {
+        (page["parent_path"], text(_values(record, "00080018")[0]))
+        for page, record in landed.records("imaging", "instances")
+    }
     for path in {"/".join(parts) for parts in listed_ids if None not in parts}:
         file = best.get(path) if all(part.strip(".") for part in path.split("/")) else None
         yield {

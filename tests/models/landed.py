@@ -58,7 +58,9 @@ class Landed:
         return pages
 
     def pages(self, source, *endpoints):
-        return [p for p in self.all_pages() if p["source_name"] == source and (not endpoints or p["endpoint"] in endpoints)]
+        return [
+            p for p in self.all_pages() if p["source_name"] == source and (not endpoints or p["endpoint"] in endpoints)
+        ]
 
     def records(self, source, *endpoints):
         """Pairs of page and record, in landing order."""

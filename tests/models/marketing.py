@@ -70,7 +70,9 @@ def social_ads_daily_sync(landed):
     pivots = ("pivotValue", "pivotValues.0", "creative", "campaign", "campaignGroup", "account")
     rows = (
         {
-            "stat_date": real_date(*(integer(at(record, f"dateRange.start.{part}")) for part in ("year", "month", "day")))
+            "stat_date": real_date(
+                *(integer(at(record, f"dateRange.start.{part}")) for part in ("year", "month", "day"))
+            )
             or day(piece(page["parent_path"], 1)),
             "pivot_level": piece(page["parent_path"], 0),
             "pivot_value": first_filled(*(at(record, path) for path in pivots)) or "",
@@ -86,11 +88,15 @@ def attribution_reports_sync(landed):
     events = {}
     for file in landed.files("attribution_csv"):
         app, report = (piece(file["parent_path"], index) for index in (0, 1))
-        lines = [line for line in csv.reader(io.StringIO(file["content"].decode("utf-8-sig", "replace"), newline="")) if line]
+        lines = [
+            line for line in csv.reader(io.StringIO(file["content"].decode("utf-8-sig", "replace"), newline="")) if line
+        ]
         for line in lines[1:]:
             cells = {name.lower().replace(" ", "_"): cell or None for name, cell in zip(lines[0], line)}
             row = {"report": report, "app_id": app} | pick(cells, timestamp, "event_time", "install_time")
-            row |= pick(cells, text, "install_id", "event_name", "media_source", "campaign", "country_code", "event_value")
+            row |= pick(
+                cells, text, "install_id", "event_name", "media_source", "campaign", "country_code", "event_value"
+            )
             row |= pick(cells, double, "event_revenue") | pick(cells, boolean, "is_retargeting")
             named = row["event_name"] if (report or "").endswith("in_app_events") else ""
             events[report, row["install_id"], row["event_time"], named] = row
@@ -102,11 +108,21 @@ def _custom(properties, standard):
 
 
 def product_events_sync(landed):
-    lines = (line for file in landed.files("events_jsonl") for line in file["content"].decode(errors="replace").split("\n"))
+    lines = (
+        line for file in landed.files("events_jsonl") for line in file["content"].decode(errors="replace").split("\n")
+    )
     rows = (
         {"event_name": text(event.get("event")), "custom_properties": _custom(event["properties"], _EVENT_PROPERTIES)}
-        | pick(event["properties"], text, "distinct_id", insert_id="$insert_id", browser="$browser", city="$city", os="$os")
-        | pick(event["properties"], integer, event_time="time", browser_version="$browser_version", screen_width="$screen_width")
+        | pick(
+            event["properties"], text, "distinct_id", insert_id="$insert_id", browser="$browser", city="$city", os="$os"
+        )
+        | pick(
+            event["properties"],
+            integer,
+            event_time="time",
+            browser_version="$browser_version",
+            screen_width="$screen_width",
+        )
         for event in map(loads, lines)
         if isinstance(at(event, "properties"), dict)
     )
@@ -115,7 +131,10 @@ def product_events_sync(landed):
 
 def product_profiles_sync(landed):
     rows = (
-        {"distinct_id": text(record.get("$distinct_id")), "custom_properties": _custom(record["$properties"], _PROFILE_PROPERTIES)}
+        {
+            "distinct_id": text(record.get("$distinct_id")),
+            "custom_properties": _custom(record["$properties"], _PROFILE_PROPERTIES),
+        }
         | pick(record["$properties"], text, email="$email", first_name="$first_name", city="$city", os="$os")
         | pick(record["$properties"], timestamp, last_seen="$last_seen", created="$created")
         for _, record in landed.records("product", "engage")
@@ -125,7 +144,10 @@ def product_profiles_sync(landed):
 
 
 def product_cohort_members(landed):
-    listed = ({"cohort_id": integer(r.get("id")), "cohort_name": text(r.get("name"))} for _, r in landed.listing("product", "cohorts"))
+    listed = (
+        {"cohort_id": integer(r.get("id")), "cohort_name": text(r.get("name"))}
+        for _, r in landed.listing("product", "cohorts")
+    )
     cohorts = {str(cohort["cohort_id"]): cohort for cohort in last_landed(listed, "cohort_id")}
     rows = (
         cohorts[page["parent_path"]] | {"distinct_id": first_filled(record.get("$distinct_id"))}
@@ -143,7 +165,9 @@ def web_report_sync(landed):
     for page, record in landed.records("web_report", "report"):
         cells = {}
         for part in ("dimension", "metric"):
-            names, values = each(page["body"].get(f"{part}Headers"), "name", text), each(record.get(f"{part}Values"), "value", text)
+            names, values = each(page["body"].get(f"{part}Headers"), "name", text), each(
+                record.get(f"{part}Values"), "value", text
+            )
             cells.update(zip(names or [], values or []))
         written = re.fullmatch(r"(\d{4})(\d\d)(\d\d)", cells.get("date") or "")
         rows.append(

@@ -44,7 +44,14 @@ def high_water_marks(landed):
         attempts = grouped(current, lambda page: (page["request_id"], page["page_token"]))
         failed = not all(any(page["good"] for page in tries) for _, tries in attempts)
         mark = previous if failed or reached is None else greatest([previous, min(reached, timestamp("2025-03-31"))])
-        yield {"endpoint": endpoint, "parent_path": parent, "previous_mark": previous, "run_max": reached, "failed": failed, "new_mark": mark}
+        yield {
+            "endpoint": endpoint,
+            "parent_path": parent,
+            "previous_mark": previous,
+            "run_max": reached,
+            "failed": failed,
+            "new_mark": mark,
+        }
 
 
 def tombstones_all_sources(landed):
@@ -53,7 +60,9 @@ def tombstones_all_sources(landed):
     signals["mail", "messages"] = mail_history(landed, "messagesDeleted")
     for entity in ("messages", "replies"):
         removals = (pair for pair in landed.records("chat", entity) if "@removed" in pair[1])
-        signals["chat", entity] = [{"id": text(record.get("id")), "deleted_at": page["fetched_at"]} for page, record in removals]
+        signals["chat", entity] = [
+            {"id": text(record.get("id")), "deleted_at": page["fetched_at"]} for page, record in removals
+        ]
     for (source, entity), rows in signals.items():
         for entity_id, own in grouped(rows, lambda row: row["id"]):
             last = {name: greatest(row.get(name) for row in own) for name in ("deleted_at", "history_id")}
@@ -68,6 +77,10 @@ def filtered_source_reads(landed):
         ("historian", "points", "WebId", lambda record: (text(record.get("Name")) or "").lower().startswith("te-")),
     )
     for source, endpoint, key, wanted in reads:
-        matches = [(text(record.get(key)), page["page_id"]) for page, record in landed.records(source, endpoint) if wanted(record)]
+        matches = [
+            (text(record.get(key)), page["page_id"])
+            for page, record in landed.records(source, endpoint)
+            if wanted(record)
+        ]
         for record_id, own in grouped((match for match in matches if match[0]), lambda match: match[0]):
             yield {"source_name": source, "id": record_id, "match_count": len(own), "last_page_id": own[-1][1]}

@@ -22,7 +22,10 @@ def historian_readings_sync(landed):
                     "tag_webid": text(stream["WebId"]),
                     "ts": timestamp(item["Timestamp"]),
                     "value": float(value) if isinstance(value, bool) else double(value),
-                    **{key.lower(): _flag(item.get(key), key == "Good") for key in ("Good", "Questionable", "Substituted", "Annotated")},
+                    **{
+                        key.lower(): _flag(item.get(key), key == "Good")
+                        for key in ("Good", "Questionable", "Substituted", "Annotated")
+                    },
                     "units": text(item.get("UnitsAbbreviation", "")),
                 }
 
@@ -41,11 +44,15 @@ def historian_hierarchy_sync(landed):
             for child in listed(node.get("Elements")) or []:
                 yield from walk(child, webid, depth + 1)
 
-    return last_landed((row for _, root in landed.listing("historian", "elements") for row in walk(root, "", 0)), "element_webid")
+    return last_landed(
+        (row for _, root in landed.listing("historian", "elements") for row in walk(root, "", 0)), "element_webid"
+    )
 
 
 def _points(landed):
-    points = (record | {"webid": first_filled(record.get("WebId"))} for _, record in landed.listing("historian", "points"))
+    points = (
+        record | {"webid": first_filled(record.get("WebId"))} for _, record in landed.listing("historian", "points")
+    )
     return last_landed(points, "webid")
 
 
@@ -72,4 +79,9 @@ def point_type_catalog(landed):
         descriptor, units = ((text(point.get(key)) or "").strip() for key in ("Descriptor", "EngineeringUnits"))
         counts[descriptor.split(" ")[0] or "Unknown", units] += 1
     for position, (kind, units) in enumerate(sorted(counts, key=lambda key: (-counts[key], key)), 1):
-        yield {"point_type": kind, "engineering_units": units, "count_points": counts[kind, units], "sort_position": position}
+        yield {
+            "point_type": kind,
+            "engineering_units": units,
+            "count_points": counts[kind, units],
+            "sort_position": position,
+        }

@@ -61,7 +61,9 @@ def survey_responses_sync(landed):
 def survey_answers_long(landed):
     responses = (
         {
-            "response_id": first_filled(response.get("responseId"), *(_entry(values.get(key)) for key in ("responseId", "_recordId"))),
+            "response_id": first_filled(
+                response.get("responseId"), *(_entry(values.get(key)) for key in ("responseId", "_recordId"))
+            ),
             "survey_id": survey,
             "answers": {snake(key): value for key, value in values.items() if key not in _METADATA},
         }
@@ -75,7 +77,14 @@ def survey_answers_long(landed):
 
 def survey_definitions_sync(landed):
     rows = (
-        pick(record, text, survey_id="SurveyID", survey_name="SurveyName", survey_status="SurveyStatus", owner_id="OwnerID")
+        pick(
+            record,
+            text,
+            survey_id="SurveyID",
+            survey_name="SurveyName",
+            survey_status="SurveyStatus",
+            owner_id="OwnerID",
+        )
         | pick(record, text, brand_base_url="BrandBaseURL", question_count="QuestionCount")
         | pick(record, as_json, questions="Questions", blocks="Blocks")
         | pick(record, timestamp, last_modified="LastModified")
@@ -97,7 +106,9 @@ def survey_distributions_sync(landed):
         for _, record in landed.records("survey", "distributions")
     )
     for row in latest(rows, "id", "modified"):
-        yield from ({"id": row["id"], "field_path": path, "field_value": value} for path, value in leaves(row["record"], []))
+        yield from (
+            {"id": row["id"], "field_path": path, "field_value": value} for path, value in leaves(row["record"], [])
+        )
 
 
 def _without_empty_objects(value):
@@ -107,7 +118,11 @@ def _without_empty_objects(value):
 
 
 def _questions(details):
-    return [(page, question) for page in listed(at(details, "pages")) or [] for question in listed(at(page, "questions")) or []]
+    return [
+        (page, question)
+        for page in listed(at(details, "pages")) or []
+        for question in listed(at(page, "questions")) or []
+    ]
 
 
 def poll_questions_sync(landed):
@@ -118,7 +133,9 @@ def poll_questions_sync(landed):
             "survey_page_id": text(at(page, "id")),
             **pick(question, text, "family", "subtype", question_id="id"),
             "question_position": integer(at(question, "position")),
-            "required": pick(question["required"], text, "text", "type") if isinstance(at(question, "required"), dict) else None,
+            "required": pick(question["required"], text, "text", "type") if isinstance(
+                at(question, "required"), dict
+            ) else None,
             "headings": each(at(question, "headings"), "heading", text),
             "choice_ids": each(at(question, "answers.choices"), "id", text),
         }
@@ -129,19 +146,35 @@ def poll_questions_sync(landed):
 
 
 def poll_question_stats(landed):
-    responses = dict(grouped(latest(landed.table("poll_responses"), "response_id", "date_modified"), lambda row: row["survey_id"]))
-    copies = [(page["parent_path"], question) for page, body in landed.listing("poll", "details") for _, question in _questions(body)]
+    responses = dict(
+        grouped(latest(landed.table("poll_responses"), "response_id", "date_modified"), lambda row: row["survey_id"])
+    )
+    copies = [
+        (page["parent_path"], question)
+        for page, body in landed.listing("poll", "details")
+        for _, question in _questions(body)
+    ]
     for (survey, question_id), own in grouped(copies, lambda copy: (copy[0], text(at(copy[1], "id")))):
         if survey is None or question_id is None:
             continue
         answers = [
-            [a for _, entry in _questions({"pages": row["answer_pages"]}) if at(entry, "id") == question_id for a in entry["answers"] or []]
+            [
+                a
+                for _, entry in _questions({"pages": row["answer_pages"]})
+                if at(entry, "id") == question_id
+                for a in entry["answers"] or []
+            ]
             for row in responses.get(survey, [])
         ]
         is_numerical = any(at(question, "subtype") == "numerical" for _, question in own)
         texts = [(at(answer, "text") or "").strip(" ") for given in answers for answer in given if is_numerical]
         numbers = [float(written) for written in texts if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", written)]
-        figures = {"min_value": min, "max_value": max, "mean_value": statistics.fmean, "median_value": statistics.median}
+        figures = {
+            "min_value": min,
+            "max_value": max,
+            "mean_value": statistics.fmean,
+            "median_value": statistics.median,
+        }
         yield {
             "survey_id": survey,
             "question_id": question_id,

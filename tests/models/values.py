@@ -100,7 +100,9 @@ def _formatted(value, *layouts):
 def timestamp(value):
     if isinstance(value, str):
         instant = _iso(value) or _formatted(value, "%Y/%m/%d %H:%M:%S")
-        return instant and (instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)).astimezone(timezone.utc)
+        return (
+            instant and (instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)).astimezone(timezone.utc)
+        )
     try:
         return EPOCH + timedelta(microseconds=int(_number(value) * 10**6))
     except (TypeError, OverflowError):

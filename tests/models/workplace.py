@@ -2,7 +2,20 @@ import re
 from datetime import timedelta
 
 from tests.models.landed import first_landed, greatest, grouped, last_landed, latest, least, only
-from tests.models.values import EPOCH, as_json, at, boolean, each, first_given, integer, listed, pick, piece, text, timestamp
+from tests.models.values import (
+    EPOCH,
+    as_json,
+    at,
+    boolean,
+    each,
+    first_given,
+    integer,
+    listed,
+    pick,
+    piece,
+    text,
+    timestamp,
+)
 
 
 def _repository(page):
@@ -36,7 +49,11 @@ def code_commits_backfill(landed):
 
 def code_reviews_sync(landed):
     pulls = {(page["parent_path"], integer(record.get("number"))) for page, record in landed.records("code", "pulls")}
-    parents = {f"{path}/{number}": {"repository": path, "pull_number": number} for path, number in pulls if None not in (path, number)}
+    parents = {
+        f"{path}/{number}": {"repository": path, "pull_number": number}
+        for path, number in pulls
+        if None not in (path, number)
+    }
     rows = (
         parents[page["parent_path"]]
         | pick(record, integer, "id")
@@ -75,7 +92,9 @@ def mail_messages_sync(landed):
 
 def mail_threads_sync(landed):
     for thread, own in grouped(mail_messages_sync(landed), lambda message: message["thread_id"]):
-        own.sort(key=lambda message: (message["internal_date"] is not None, message["internal_date"] or EPOCH, message["id"]))
+        own.sort(
+            key=lambda message: (message["internal_date"] is not None, message["internal_date"] or EPOCH, message["id"])
+        )
         if thread is not None:
             yield {
                 "thread_id": thread,
@@ -95,7 +114,10 @@ def mail_changed_messages(landed):
 def chat_messages_sync(landed):
     rows = (
         {"endpoint": page["endpoint"], "event_detail": as_json(record.get("eventDetail"))}
-        | {name: piece(page["parent_path"], index) for index, name in enumerate(("team_id", "channel_id", "parent_message_id"))}
+        | {
+            name: piece(page["parent_path"], index)
+            for index, name in enumerate(("team_id", "channel_id", "parent_message_id"))
+        }
         | pick(record, text, "id", "subject", "importance", from_user="from.user.id", content="body.content")
         | pick(record, timestamp, created_at="createdDateTime", modified_at="lastModifiedDateTime")
         | ({"gone": True, "modified_at": page["fetched_at"]} if "@removed" in record else {})
@@ -116,7 +138,9 @@ def chat_delta_tokens(landed):
     pages = landed.pages("chat", "messages")
     attempts = grouped(pages, lambda page: (page["request_id"], page["page_token"]))
     broken = {request for (request, _), own in attempts if not any(page["good"] for page in own)}
-    for channel, own in grouped((page for page in pages if page["parent_path"] is not None), lambda page: page["parent_path"]):
+    for channel, own in grouped(
+        (page for page in pages if page["parent_path"] is not None), lambda page: page["parent_path"]
+    ):
         usable = (page for page in own if isinstance(page["body"], dict) and page["request_id"] not in broken)
         links = [(page["page_id"], text(page["body"].get("@odata.deltaLink"))) for page in usable]
         page_id, link = max((entry for entry in links if entry[1] is not None), default=(None, None))
@@ -133,10 +157,16 @@ def chat_delta_tokens(landed):
 
 def chat_busiest_channels(landed):
     teams, channels = (
-        {text(record["id"]): text(record.get("displayName")) for _, record in landed.listing("chat", endpoint) if record.get("id") is not None}
+        {
+            text(record["id"]): text(record.get("displayName"))
+            for _, record in landed.listing("chat", endpoint)
+            if record.get("id") is not None
+        }
         for endpoint in ("teams", "channels")
     )
-    by_name = grouped(_posts(landed, "messages"), lambda row: (teams.get(row["team_id"]), channels.get(row["channel_id"])))
+    by_name = grouped(
+        _posts(landed, "messages"), lambda row: (teams.get(row["team_id"]), channels.get(row["channel_id"]))
+    )
     ordered = sorted(by_name, key=lambda group: (-len(group[1]), *((name is None, name) for name in group[0])))
     rows = [
         {
@@ -165,13 +195,18 @@ def chat_longest_threads(landed):
         for message in _posts(landed, "messages")
         if message["id"] in replies
     ]
-    return _ranked(sorted(rows, key=lambda row: (-row["reply_count"], EPOCH - row["latest_reply"], row["message_id"])), 10)
+    return _ranked(
+        sorted(rows, key=lambda row: (-row["reply_count"], EPOCH - row["latest_reply"], row["message_id"])), 10
+    )
 
 
 def chat_newest_rows(landed):
     for endpoint in ("messages", "replies"):
         posts = sorted(_posts(landed, endpoint), key=lambda row: (EPOCH - row["modified_at"], row["id"]))
-        rows = [row | {"preview": row["content"] and row["content"][:100], "table_rows": len(posts)} for row in _ranked(posts, 10)]
+        rows = [
+            row | {"preview": row["content"] and row["content"][:100], "table_rows": len(posts)}
+            for row in _ranked(posts, 10)
+        ]
         yield from only(rows, "endpoint rank_no id channel_id preview modified_at table_rows")
 
 
@@ -190,7 +225,11 @@ def helpdesk_comments_sync(landed):
     rows = (
         pick(event | child, integer, "id", "ticket_id")
         | pick(event | child, timestamp, "created_at", "updated_at")
-        | {"author_id": integer(child.get("author_id")), "body": text(child.get("body")), "is_public": boolean(child.get("public"))}
+        | {
+            "author_id": integer(child.get("author_id")),
+            "body": text(child.get("body")),
+            "is_public": boolean(child.get("public")),
+        }
         for _, event in landed.records("helpdesk", "ticket_events")
         for child in listed(event.get("child_events")) or []
         if at(child, "event_type") == "Comment"
@@ -200,8 +239,13 @@ def helpdesk_comments_sync(landed):
 
 def drive_files_sync(landed):
     texts = {file["parent_path"]: file["content"].decode(errors="replace") for file in landed.files("doc_text")}
-    for file in last_landed((record | {"id": text(record.get("id"))} for _, record in landed.listing("drive", "files")), "id"):
-        kind = next((kind for kind in ("document", "spreadsheet") if (text(file.get("mimeType")) or "").endswith(f".{kind}")), None)
+    for file in last_landed(
+        (record | {"id": text(record.get("id"))} for _, record in landed.listing("drive", "files")), "id"
+    ):
+        kind = next(
+            (kind for kind in ("document", "spreadsheet") if (text(file.get("mimeType")) or "").endswith(f".{kind}")),
+            None,
+        )
         if kind and not boolean(file.get("trashed")):
             yield {
                 **pick(file, text, "id", "name"),

@@ -67,7 +67,11 @@ class GrowingLanding(Landing):
 
     def record(self, table, payload, **columns):
         record = {"record_id": next(self._numbers), "table_name": table, "is_delete": False, "sync_run": 1}
-        return record | {"landed_at": START, "payload": payload if isinstance(payload, str) else json.dumps(payload)} | columns
+        return (
+            record
+            | {"landed_at": START, "payload": payload if isinstance(payload, str) else json.dumps(payload)}
+            | columns
+        )
 
 
 def _arrow(schema, rows):

@@ -98,7 +98,12 @@ CASES = {
     ],
     "array<bigint>": [('[1, "2", null]', [1, 2, None]), ("3", [3]), ("[]", []), ('[1, "x"]', BAD)],
     "array<string>": [('["a", 1, null]', ["a", "1", None]), ('"[1]"', ["[1]"])],
-    "map<string, double>": [('{"a": "1", "A": null}', {"a": 1.0, "A": None}), ("{}", {}), ('{"a": ""}', BAD), ("[1]", BAD)],
+    "map<string, double>": [
+        ('{"a": "1", "A": null}', {"a": 1.0, "A": None}),
+        ("{}", {}),
+        ('{"a": ""}', BAD),
+        ("[1]", BAD),
+    ],
     "map<bigint, string>": [('{"1": 2}', {1: "2"}), ('{"one": 2}', BAD)],
     "struct<n bigint NOT NULL, tags array<struct<on boolean>>>": [
         ('{"n": "1", "tags": {"on": "y"}, "other": 1}', {"n": 1, "tags": [{"on": True}]}),
@@ -122,7 +127,9 @@ def test_value_forms(spark, sql_type):
 
 
 numeric_text = st.from_regex(r" ?[+-]?[0-9]{0,20}(\.[0-9]{0,4})?([eE][+-]?[0-9]{1,2})? ?", fullmatch=True)
-scalars = st.one_of(numeric_text, st.integers(-(2**64), 2**64), st.floats(-1e9, 1e9), st.booleans(), st.text(max_size=3))
+scalars = st.one_of(
+    numeric_text, st.integers(-(2**64), 2**64), st.floats(-1e9, 1e9), st.booleans(), st.text(max_size=3)
+)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))

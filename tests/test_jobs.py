@@ -17,17 +17,25 @@ from tests.support import plan_of, tuples
 JOBS = all_jobs()
 
 # Jobs whose exact output is open; they have tests of their own below.
-OPEN = ("clinical_other_typed_tables", "connector_directory_tables", "sensor_anomaly_detection", "web_active_users_approx")
+OPEN = (
+    "clinical_other_typed_tables",
+    "connector_directory_tables",
+    "sensor_anomaly_detection",
+    "web_active_users_approx",
+)
 EXACT = sorted(set(JOBS) - set(OPEN))
 
 # Jobs that keep tables but whose result depends, by design, on what had landed at each call.
 BOUND_TO_THEIR_RUN = (
     "backfill_hour_windows",
+    "custom_source_ingest",
     "custom_source_stream_read",
     "merge_change_batch",
     "web_report_restate",
 )
-RESUMABLE = [name for name in EXACT if "out" in inspect.signature(JOBS[name]).parameters and name not in BOUND_TO_THEIR_RUN]
+RESUMABLE = [
+    name for name in EXACT if "out" in inspect.signature(JOBS[name]).parameters and name not in BOUND_TO_THEIR_RUN
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +52,9 @@ def run_selected(request, spark):
             options = {"out": str(out / name)} if out and name in RESUMABLE else {}
             return rows_of(JOBS[name](spark, str(folder), **options))
 
-        selected = [item.callspec.params["name"] for item in request.session.items if item.originalname == test.__name__]
+        selected = [
+            item.callspec.params["name"] for item in request.session.items if item.originalname == test.__name__
+        ]
         with ThreadPoolExecutor(6) as pool:
             return {name: pool.submit(rows, name) for name in selected}
 
@@ -116,7 +126,9 @@ def test_directories_hold_each_listed_or_mentioned_entry_once(spark, sample):
     assert {row["user_login"] for row in expected_rows("code_issues_sync", sample)} - {None} <= names("code", "users")
     elements = expected_rows("historian_hierarchy_sync", sample)
     assert {row["template_name"] for row in elements} - {None, ""} <= names("historian", "element_templates")
-    assert {row["team_name"] for row in expected_rows("chat_busiest_channels", sample)} - {None} <= names("chat", "teams")
+    assert {row["team_name"] for row in expected_rows("chat_busiest_channels", sample)} - {None} <= names(
+        "chat", "teams"
+    )
 
 
 def test_anomalies_are_few_and_are_real_readings(spark, sample):
@@ -139,7 +151,9 @@ def test_downloaded_files_are_those_of_the_manifest(spark, sample, out):
     manifest = tuples(JOBS["imaging_files_download"](spark, str(sample), out).dropna(), "file_path", "sha256")
     folder = Path(out, "files")
     files = (file for file in folder.rglob("*") if file.is_file())
-    assert manifest == sorted((str(file.relative_to(folder)), hashlib.sha256(file.read_bytes()).hexdigest()) for file in files)
+    assert manifest == sorted(
+        (str(file.relative_to(folder)), hashlib.sha256(file.read_bytes()).hexdigest()) for file in files
+    )
 
 
 def test_clean_and_rejected_records_make_up_the_feed(spark, sample, out):
@@ -153,7 +167,9 @@ def test_command_line(spark, sample, out, capsys):
     main(["jobs"])
     main(["tables"])
     main(["sync", "chat", str(sample), out, "teams"])
-    main(["run", "table_catalog_resolve", str(sample), "--save", f"{out}/catalog"])
+    main(["run", "backfill_hour_windows", str(sample), "--set", "end=2025-03-02", "--save", f"{out}/slices"])
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("web_sessionize", "sponsored_brands_ads", "row_count"))
-    assert spark.read.parquet(f"{out}/catalog").count() == len(expected_rows("table_catalog_resolve", sample))
+    assert spark.read.parquet(f"{out}/slices").count() == 24
+    with pytest.raises(SystemExit, match="takes no out"):
+        main(["run", "snapshot_diff", str(sample), "--out", out])

@@ -30,7 +30,9 @@ from tests.support import START, at, frame, order, plan_of, tuples
 )
 def test_blocked_windows_equal_plain_ones(spark, sql_type, value):
     rng = random.Random(1)
-    rows = [(key, value(n), n) for key in ("a", "b", None) for n in rng.sample(range(-20, 20), 15)] + [("lone", value(0), 0)]
+    rows = [(key, value(n), n) for key in ("a", "b", None) for n in rng.sample(range(-20, 20), 15)] + [
+        ("lone", value(0), 0)
+    ]
     source = frame(spark, f"key string, place {sql_type}, n int", rows)
     block, plain = block_of("place", source.schema["place"].dataType), "OVER (PARTITION BY key ORDER BY place)"
     linked = with_next(source, ["key"], "place", block, {"following": "n"})
@@ -42,7 +44,9 @@ def test_blocked_windows_equal_plain_ones(spark, sql_type, value):
 def test_as_of_join_carries_facts_over_empty_blocks(spark):
     facts = frame(spark, "key string, ts timestamp, value int", [("a", at(minutes=10), 1), ("a", at(hours=9), None)])
     times = [at(), at(minutes=10), at(hours=5), at(hours=9), at(days=400), None]
-    probes = frame(spark, "n int, key string, asked timestamp", [*((n, "a", t) for n, t in enumerate(times)), (9, "b", at(days=1))])
+    probes = frame(
+        spark, "n int, key string, asked timestamp", [*((n, "a", t) for n, t in enumerate(times)), (9, "b", at(days=1))]
+    )
     joined = as_of_join(probes, facts, ["key"], "asked", "ts")
     first, second = (at(minutes=10), 1), (at(hours=9), None)
     expected = [(0, None, None), (1, *first), (2, *first), (3, *second), (4, *second), (5, None, None), (9, None, None)]
@@ -72,7 +76,9 @@ def test_range_summaries_equal_a_plain_scan(spark):
     expected = []
     for n, key, start, end in intervals:
         inside = [value for (own, ts), value in points if own == key and start <= ts and (end is None or ts <= end)]
-        expected.append((n, key, len(inside), *((min(inside), max(inside), sum(inside) / len(inside)) if inside else [None] * 3)))
+        expected.append(
+            (n, key, len(inside), *((min(inside), max(inside), sum(inside) / len(inside)) if inside else [None] * 3))
+        )
     summaries = summarize_within(
         frame(spark, "n int, key string, start_time timestamp, end_time timestamp", intervals),
         frame(spark, "key string, ts timestamp, value double", [(*point, value) for point, value in points]),
@@ -83,16 +89,34 @@ def test_range_summaries_equal_a_plain_scan(spark):
 
 
 def test_touching_and_open_intervals_overlap_periods(spark):
-    intervals = [("touch", at(hours=1), at(hours=1)), ("open", at(minutes=90), None), ("reversed", at(hours=2), at()), ("none", None, None)]
+    intervals = [
+        ("touch", at(hours=1), at(hours=1)),
+        ("open", at(minutes=90), None),
+        ("reversed", at(hours=2), at()),
+        ("none", None, None),
+    ]
     rows = frame(spark, "name string, start_time timestamp, end_time timestamp", intervals)
     overlaps = overlap_periods(rows, Grid(timedelta(hours=1), START), 3)
-    expected = [("open", at(hours=1), 1800.0), ("open", at(hours=2), 3600.0), ("touch", at(), 0.0), ("touch", at(hours=1), 0.0)]
+    expected = [
+        ("open", at(hours=1), 1800.0),
+        ("open", at(hours=2), 3600.0),
+        ("touch", at(), 0.0),
+        ("touch", at(hours=1), 0.0),
+    ]
     assert tuples(overlaps, "name", "period_start", "overlap_seconds") == expected
 
 
 def test_root_paths_of_deep_trees_beside_cycles_and_orphans(spark):
     chain = [(f"n{depth}", f"n{depth - 1}" if depth else "") for depth in range(300)]
-    lost = [("self", "self"), ("x", "y"), ("y", "z"), ("z", "x"), ("below", "x"), ("orphan", "missing"), ("child", "orphan")]
+    lost = [
+        ("self", "self"),
+        ("x", "y"),
+        ("y", "z"),
+        ("z", "x"),
+        ("below", "x"),
+        ("orphan", "missing"),
+        ("child", "orphan"),
+    ]
     paths = root_paths(frame(spark, "id string, up string", [*chain, ("alone", None), *lost]), "id", "up", "id")
     expected = [(f"n{depth}", "n0", [f"n{above}" for above in range(depth + 1)]) for depth in range(300)]
     assert tuples(paths, "node", "root", "path") == sorted([*expected, ("alone", "alone", ["alone"])])
@@ -117,9 +141,15 @@ def test_batches_that_keep_ties_lose_and_repeat_nothing(spark):
 
 
 def test_read_modes_and_their_pushdown(spark, tmp_path):
-    frame(spark, "n int, updated timestamp", [(n, at(minutes=n)) for n in range(5)]).write.parquet(str(tmp_path / "rows"))
+    frame(spark, "n int, updated timestamp", [(n, at(minutes=n)) for n in range(5)]).write.parquet(
+        str(tmp_path / "rows")
+    )
     source = spark.read.parquet(str(tmp_path / "rows"))
-    for options, expected in (({}, [3]), ({"inclusive": True}, [2, 3]), ({"lookback": timedelta(minutes=1)}, [1, 2, 3])):
+    for options, expected in (
+        ({}, [3]),
+        ({"inclusive": True}, [2, 3]),
+        ({"lookback": timedelta(minutes=1)}, [1, 2, 3]),
+    ):
         read = read_since(source, "updated", at(minutes=2), at(minutes=3), **options)
         assert [n for n, _ in tuples(read)] == expected
         assert "GreaterThan" in plan_of(read).partition("PushedFilters")[2]
@@ -132,7 +162,13 @@ def test_the_last_time_slice_is_cut_short(spark):
 
 def test_marks_are_capped_held_back_and_never_move_back(spark):
     early, cap, late = at(hours=1), at(hours=2), at(hours=3)
-    cases = [(None, early, False, early), (early, late, False, cap), (early, late, True, early), (late, early, False, late), (None, None, False, None)]
+    cases = [
+        (None, early, False, early),
+        (early, late, False, cap),
+        (early, late, True, early),
+        (late, early, False, late),
+        (None, None, False, None),
+    ]
     reads = frame(spark, "previous_mark timestamp, run_max timestamp, failed boolean", [case[:3] for case in cases])
     assert tuples(advance_marks(reads, cap)) == sorted(cases, key=order)
 
@@ -152,7 +188,7 @@ def test_a_key_set_is_broadcast_only_below_its_size_limit(spark, monkeypatch, li
     schema = "name string, ts timestamp"
     wanted = [("b", at(microseconds=1)), ("d'\\", at(hours=1)), (None, START)]
     table = frame(spark, schema, [*wanted, ("a", START), ("c", START), ("b", START), (None, None)])
-    keys = KeySet(frame(spark, schema, wanted * 2), ["name", "ts"])
+    keys = KeySet.of(frame(spark, schema, wanted * 2), ["name", "ts"])
     assert tuples(keys.pick(table)) == sorted(wanted, key=order) and keys.skip(table).count() == 4
     assert ("BroadcastHashJoin" in plan_of(keys.pick(table))) is is_broadcast
 

@@ -18,7 +18,9 @@ def hits(spark, *rows):
 
 def test_only_a_gap_over_the_limit_splits_a_session(spark):
     times = [at(minutes=-20), at(minutes=10), at(minutes=10), at(minutes=40, microseconds=1)]
-    visits = hits(spark, *({"user_id": "u", "ts": ts, "page_path": path} for ts, path in zip(times, [None, "/b", "/c", "/d"])))
+    visits = hits(
+        spark, *({"user_id": "u", "ts": ts, "page_path": path} for ts, path in zip(times, [None, "/b", "/c", "/d"]))
+    )
     placed = tuples(sessionize(visits), "hit_id", "session_no", "hit_no", "landing_page", "visitor_type", "engaged")
     assert placed == [
         (0, 1, 1, None, "new", True),
@@ -62,7 +64,10 @@ def test_callers_own_metrics_dimensions_and_filters(spark):
         ["refunds", "refunds_per_session"],
         dimension_filter=F.col("lang") == "en",
         until=at().date(),
-        custom_metrics={"refunds": Metric("hit", "int(revenue < 0)"), "refunds_per_session": Ratio("refunds", "sessions")},
+        custom_metrics={
+            "refunds": Metric("hit", "int(revenue < 0)"),
+            "refunds_per_session": Ratio("refunds", "sessions"),
+        },
         custom_dimensions={"hour": "hour(ts)"},
     )
     assert tuples(report.run(visits)) == [("site", 1, 1, 1.0)]
@@ -82,7 +87,9 @@ def test_restating_clears_emptied_days_and_spares_older_ones(spark, out):
 
 def test_rolling_users_are_within_five_percent_beyond_the_sketchs_exact_range(spark):
     # User n is active on day n % 40 only, so a span of days holds a known number of users.
-    visits = spark.range(200_000).selectExpr("'site' AS property_id", "string(id) AS user_id", "timestamp_seconds(id % 40 * 86400) AS ts")
+    visits = spark.range(200_000).selectExpr(
+        "'site' AS property_id", "string(id) AS user_id", "timestamp_seconds(id % 40 * 86400) AS ts"
+    )
     for _, day, *estimates in tuples(rolling_active_users(visits)):
         days_so_far = (day - date(1970, 1, 1) + timedelta(days=1)).days
         assert estimates == pytest.approx([5000 * min(span, days_so_far) for span in (1, 7, 28)], rel=0.05)

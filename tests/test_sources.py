@@ -79,15 +79,24 @@ def test_fetching_and_saving_go_on_after_failures(spark, tmp_path):
         return path.encode()
 
     paths = ["a/b.dcm", "a/b.dcm/under-a-file", "a/lost.dcm", "../outside", "/absolute", "a//b", None]
-    fetched = fetch_content(frame(spark, "file_path string", [(path,) for path in paths]).coalesce(1), "file_path", fetch)
+    fetched = fetch_content(
+        frame(spark, "file_path string", [(path,) for path in paths]).coalesce(1), "file_path", fetch
+    )
     for _ in range(2):
         saved = save_files(fetched, str(tmp_path / "files"))
         assert [path for path, is_saved in tuples(saved) if is_saved] == ["a/b.dcm"]
-        assert [(file.name, file.read_bytes()) for file in tmp_path.rglob("*") if file.is_file()] == [("b.dcm", b"a/b.dcm")]
+        assert [(file.name, file.read_bytes()) for file in tmp_path.rglob("*") if file.is_file()] == [
+            ("b.dcm", b"a/b.dcm")
+        ]
 
 
 def test_requests_end_complete_broken_or_in_a_loop(spark):
-    chains = {"whole": {None: "a", "a": None}, "gap": {None: "a", "b": None}, "loop": {None: "a", "a": "b", "b": "a"}, "down": {}}
+    chains = {
+        "whole": {None: "a", "a": None},
+        "gap": {None: "a", "b": None},
+        "loop": {None: "a", "a": "b", "b": "a"},
+        "down": {},
+    }
 
     def fetch(request, token):
         return Page(f"page {token}", chains[request["name"]][token])
@@ -101,7 +110,10 @@ def test_requests_end_complete_broken_or_in_a_loop(spark):
         ("loop", "loop", 3, "a"),
         ("whole", "complete", 2, None),
     ]
-    assert tuples(paging.reached_pages(drained).where("name = 'whole'"), "page_no", "body") == [(1, "page None"), (2, "page a")]
+    assert tuples(paging.reached_pages(drained).where("name = 'whole'"), "page_no", "body") == [
+        (1, "page None"),
+        (2, "page a"),
+    ]
 
 
 def test_fetched_pages_land_and_sync(spark, landing, out):
@@ -111,9 +123,13 @@ def test_fetched_pages_land_and_sync(spark, landing, out):
         tickets = [{"id": n, "updated_at": "2025-03-01"} for n in range(offset, min(offset + 2, 5))]
         return json.dumps({"tickets": tickets}) if tickets else None
 
-    requests = frame(spark, "request_id int, endpoint string, parent_path string", [(1, "tickets", None), (2, "tickets", "down")])
+    requests = frame(
+        spark, "request_id int, endpoint string, parent_path string", [(1, "tickets", None), (2, "tickets", "down")]
+    )
     for run in (1, 2):
-        paging.land_pages(paging.drain_requests(requests, paging.counted_pages(by_offset, first=0, step=2)), landing, "helpdesk", run)
+        paging.land_pages(
+            paging.drain_requests(requests, paging.counted_pages(by_offset, first=0, step=2)), landing, "helpdesk", run
+        )
     assert tuples(landing.read("api_pages"), "count(DISTINCT page_id)", "max_by(sync_run, page_id)") == [(8, 2)]
     sync = helpdesk.SERVICE.sync(landing, out, "tickets")
     assert tuples(sync.read("tickets"), "id") == [(n,) for n in range(5)]
@@ -149,7 +165,9 @@ class ShopConnector(Connector):
             assert str(part) != self.options.get("forbidden")
             return [(part, min(part, int(self.options["now"])))]
         records = self.DELETES if self.options.get("deletes") else self.CHANGES
-        return [pa.record_batch({"payload": pa.array([json.dumps(r) for r in records if r["at"] == part], pa.string())})]
+        return [
+            pa.record_batch({"payload": pa.array([json.dumps(r) for r in records if r["at"] == part], pa.string())})
+        ]
 
 
 def test_a_connector_is_read_in_slices_and_learns_of_filters(spark):

@@ -41,15 +41,24 @@ def test_a_single_file_is_replayed_in_several_batches(landing, out):
     landing.land("order_changes", [change(number, "a", number) for number in range(8)])
     sizes = []
     for _ in range(2):
-        drain(landing.replay("order_changes", 3, f"{out}/pieces"), lambda batch, _: sizes.append(batch.count()), f"{out}/position")
+        drain(
+            landing.replay("order_changes", 3, f"{out}/pieces"),
+            lambda batch, _: sizes.append(batch.count()),
+            f"{out}/position",
+        )
     assert sorted(sizes) == [2, 3, 3]
 
 
 def test_late_changes_split_versions_across_restarts(spark, landing, out):
-    for arrivals in ([change(1, "a", 1), change(2, "a", 9)], [change(3, "a", 5, True), change(4, None, 1), change(1, "a", 1)]):
+    for arrivals in (
+        [change(1, "a", 1), change(2, "a", 9)],
+        [change(3, "a", 5, True), change(4, None, 1), change(1, "a", 1)],
+    ):
         landing.land("order_changes", arrivals)
         table = HistoryTable(spark, out, ["order_id"], "updated_at", ["change_id"])
-        stream_changes(landing.stream("order_changes").withColumnRenamed("is_delete", "_is_delete"), table, ["order_id"])
+        stream_changes(
+            landing.stream("order_changes").withColumnRenamed("is_delete", "_is_delete"), table, ["order_id"]
+        )
     assert tuples(table.read(), "hour(valid_from)", "hour(valid_to)") == [(1, 5), (9, None)]
     assert tuples(quarantine_of(table).read(), "change_id", "_reason") == [(4, "missing: order_id")]
 
@@ -57,14 +66,22 @@ def test_late_changes_split_versions_across_restarts(spark, landing, out):
 def test_corrections_revise_hours_and_the_lines_between_them(spark, landing, out):
     def summaries(*readings):
         rows = [
-            {"tag_webid": "t", "ts": at(minutes=minute), "value": value, "good": value is not None, "ingested_at": at(days=day)}
+            {
+                "tag_webid": "t",
+                "ts": at(minutes=minute),
+                "value": value,
+                "good": value is not None,
+                "ingested_at": at(days=day),
+            }
             for minute, value, day in readings
         ]
         landing.land("sensor_readings", rows)
         totals, stats = TimeWeightedSummary(spark, f"{out}/totals"), EventWeightedSummary(spark, f"{out}/stats")
         for summary in (totals, stats):
             summary.follow(landing.stream("sensor_readings"))
-        return tuples(totals.read(), "hour(bucket_start)", "total / covered_seconds"), tuples(stats.read(), "hour(bucket_start)", "total")
+        return tuples(totals.read(), "hour(bucket_start)", "total / covered_seconds"), tuples(
+            stats.read(), "hour(bucket_start)", "total"
+        )
 
     assert summaries((0, 0.0, 1), (180, 6.0, 1)) == ([(0, 1.0), (1, 3.0), (2, 5.0)], [(0, 0.0), (3, 6.0)])
     # A late point, a stale re-read, and a correction to bad that ends the curve early.
@@ -74,7 +91,10 @@ def test_corrections_revise_hours_and_the_lines_between_them(spark, landing, out
 def test_a_late_hit_joins_two_sessions(spark, landing, out):
     def sessions(*minutes):
         hit = {"property_id": "site", "user_id": "u", "event_name": "scroll", "is_key_event": False}
-        landing.land("web_hits", [hit | {"hit_id": minute, "ts": at(minutes=minute), "page_path": f"/{minute}"} for minute in minutes])
+        landing.land(
+            "web_hits",
+            [hit | {"hit_id": minute, "ts": at(minutes=minute), "page_path": f"/{minute}"} for minute in minutes],
+        )
         table = SessionTable(spark, out)
         table.follow(landing.stream("web_hits"))
         return tuples(table.read(), "landing_page", "hit_count", "engaged")
@@ -85,19 +105,27 @@ def test_a_late_hit_joins_two_sessions(spark, landing, out):
 
 def test_a_token_advances_only_once_a_retry_has_made_its_read_whole(spark, landing, out):
     def tokens(*pages):
-        landing.land("api_pages", [landing.page("chat", "messages", body, parent_path="t/c", **columns) for body, columns in pages])
+        landing.land(
+            "api_pages",
+            [landing.page("chat", "messages", body, parent_path="t/c", **columns) for body, columns in pages],
+        )
         table = TokenTable(spark, out, chat.DELTA_LINK)
         table.follow(landing.stream("api_pages"))
         return tuples(table.read(), "delta_link", "next_read", "whole_reads", "broken_reads")
 
     assert tokens(({"@odata.deltaLink": "z"}, {"request_id": 1})) == [("z", "delta", 1, 0)]
-    lost, last = (None, {"request_id": 2, "http_status": 500}), ({"@odata.deltaLink": "a"}, {"request_id": 2, "page_token": "p2"})
+    lost, last = (None, {"request_id": 2, "http_status": 500}), (
+        {"@odata.deltaLink": "a"},
+        {"request_id": 2, "page_token": "p2"},
+    )
     assert tokens(lost, last) == [("z", "delta", 1, 1)]
     assert tokens(({}, {"request_id": 2})) == [("a", "delta", 2, 0)]
 
 
 def test_a_stopped_backfill_resumes_and_extends_without_duplicates(spark, out, monkeypatch):
-    source = frame(spark, "id int, updated timestamp", [(0, START), (1, at(hours=1)), (1, at(hours=1)), (2, at(minutes=150))])
+    source = frame(
+        spark, "id int, updated timestamp", [(0, START), (1, at(hours=1)), (1, at(hours=1)), (2, at(minutes=150))]
+    )
 
     def run(hours):
         backfill = Backfill(spark, out, ["id"], "updated", {"copied": "count(id)"})

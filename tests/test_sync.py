@@ -1,6 +1,7 @@
 """Syncs across several calls, with failures between them. All records, names and messages are made up."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +22,9 @@ def ticket(number, day, **fields):
 
 def test_bad_pages_and_skipped_records_are_quarantined_with_their_reason(landing, out):
     pages = [
-        landing.page("helpdesk", "tickets", {"tickets": [ticket(1, 1), ticket(None, 1), {"id": 2, "updated_at": "soon"}, 7]}),
+        landing.page(
+            "helpdesk", "tickets", {"tickets": [ticket(1, 1), ticket(None, 1), {"id": 2, "updated_at": "soon"}, 7]}
+        ),
         landing.page("helpdesk", "tickets", "busy", http_status=503),
         landing.page("helpdesk", "tickets", '{"tickets": [{"id": 3'),
         landing.page("helpdesk", "tickets", {"tickets": None}),
@@ -57,8 +60,22 @@ def test_a_sync_that_stops_between_its_writes_resumes_without_double_effect(land
     assert sync.read("timeseries").count() == sync.quarantine.read().count() == 2
 
 
+def test_choosing_more_tables_later_fills_them_and_repeats_nothing(landing, out):
+    landing.land_page("historian", "recorded", {"Items": [{"WebId": "tag", "Items": [{"Timestamp": "2025-03-01"}]}]})
+    landing.land_page("historian", "event_frames", {"Items": [{"WebId": "frame"}, {"WebId": ""}]})
+    historian = SERVICES["historian"]
+    historian.sync(landing, out, "timeseries", "event_frames")
+    frames_again = replace(historian.table("event_frames"), name="frames_again")
+    sync = historian.sync(landing, out, "timeseries", "event_frames", frames_again)
+    assert [sync.read(name).count() for name in sync.tables] == [1, 1, 1]
+    assert tuples(sync.quarantine.read(), "table_name") == [("event_frames",), ("frames_again",)]
+
+
 def test_run_by_run_leaves_one_commit_per_run(landing, out):
-    landing.land("api_pages", [landing.page("helpdesk", "tickets", {"tickets": [ticket(1, 9 - run)]}, sync_run=run) for run in (2, 1)])
+    landing.land(
+        "api_pages",
+        [landing.page("helpdesk", "tickets", {"tickets": [ticket(1, 9 - run)]}, sync_run=run) for run in (2, 1)],
+    )
     sync = helpdesk.SERVICE.sync(landing, out, "tickets", run_by_run=True)
     assert len(sync.targets["tickets"].commits()) == 2 and tuples(sync.read("tickets"), "day(updated_at)") == [(8,)]
 
@@ -84,11 +101,18 @@ def test_a_thread_follows_its_moved_and_deleted_messages(landing, out):
     def message(name, thread, position):
         return {"id": name, "threadId": thread, "historyId": str(position), "internalDate": str(position)}
 
-    landing.land_page("mail", "messages", [message("a", "t1", 8), message("b", "t1", 9), message("c", "t2", 9), message("d", "t3", 9)])
+    landing.land_page(
+        "mail", "messages", [message("a", "t1", 8), message("b", "t1", 9), message("c", "t2", 9), message("d", "t3", 9)]
+    )
     mail.sync_threads(landing, out)
-    landing.land_page("mail", "history", {"history": [{"messagesDeleted": [{"message": {"id": "a"}}]}], "historyId": "10"})
+    landing.land_page(
+        "mail", "history", {"history": [{"messagesDeleted": [{"message": {"id": "a"}}]}], "historyId": "10"}
+    )
     landing.land_page("mail", "messages", [message("c", "t1", 11)])
-    assert tuples(mail.sync_threads(landing, out).read(), "thread_id", "message_ids") == [("t1", ["b", "c"]), ("t3", ["d"])]
+    assert tuples(mail.sync_threads(landing, out).read(), "thread_id", "message_ids") == [
+        ("t1", ["b", "c"]),
+        ("t3", ["d"]),
+    ]
 
 
 def test_late_metadata_reaches_its_instance(landing, out):
@@ -108,7 +132,9 @@ def test_a_failed_survey_keeps_its_cursor(spark, landing, out):
 
     landing.land("export_files", [export("a", 1), export("b", 1)])
     survey.sync_responses(landing, out)
-    landing.land("export_files", [export("a", 2), export("b", 2), landing.file("survey_zip", "b", None, http_status=500)])
+    landing.land(
+        "export_files", [export("a", 2), export("b", 2), landing.file("survey_zip", "b", None, http_status=500)]
+    )
     assert survey.sync_responses(landing, out).read("survey_responses").count() == 4
     cursors = open_table(spark, f"{out}/survey_cursors").read()
     assert tuples(cursors, "survey_id", "day(recorded_date)") == [("a", 2), ("b", 1)]
@@ -116,8 +142,13 @@ def test_a_failed_survey_keeps_its_cursor(spark, landing, out):
 
 def test_of_colliding_questions_the_later_wins(landing):
     response = {"responseId": "r", "values": {"store_no": 1, "StoreNo": 2, "Status": None, "status": 0}}
-    landing.land("export_files", [landing.file("survey_zip", "s", archive(r_json=json.dumps({"responses": [response]})))])
-    assert tuples(survey.answers(landing.read("export_files")), "question", "text_entry") == [("status", None), ("store_no", "2")]
+    landing.land(
+        "export_files", [landing.file("survey_zip", "s", archive(r_json=json.dumps({"responses": [response]})))]
+    )
+    assert tuples(survey.answers(landing.read("export_files")), "question", "text_entry") == [
+        ("status", None),
+        ("store_no", "2"),
+    ]
 
 
 def test_a_profile_overrides_one_resource_and_falls_back_for_the_rest(landing):
@@ -141,7 +172,9 @@ def test_catalogues_decide_types_modes_and_which_fields_stay(landing):
     assert tuples(crm.SERVICE.read(pages, boats), "to_json(properties)") == [('{"amount":1.01,"region":"5"}',)]
     desks = hr.entity_table("Desk", [Field("since", "Edm.DateTime"), Field("owner"), Field("__metadata")], ["id"])
     assert desks.mode == "snapshot" and tuples(hr.SERVICE.read(pages, desks)) == [("1970-01-01T00:00:00Z", None, "d")]
-    assert hr.entity_table("Job", [Field("lastModifiedOn"), Field("lastModifiedDate")], ["id"]).cursor == "lastModifiedDate"
+    assert hr.entity_table(
+        "Job", [Field("lastModifiedOn"), Field("lastModifiedDate")], ["id"]
+    ).cursor == "lastModifiedDate"
     modules = (("Leads", [Field("Modified_Time")]), ("Tags", []), ("Attachments", [Field("Modified_Time")]))
     assert [salesdesk.module_table(*module).mode for module in modules] == ["cdc_with_deletes", "snapshot", "append"]
 
@@ -160,7 +193,9 @@ def test_a_mailboxs_settings_become_one_row(landing):
     landing.land_page("mail", "settings", {"enabled": True}, parent_path="box/imap")
     landing.land_page("mail", "settings", {"displayLanguage": "en"}, parent_path="box/language")
     settings = mail.SERVICE.read(landing.read("api_pages"), "settings")
-    assert tuples(settings, "emailAddress", "imap.enabled", "language.displayLanguage", "autoForwarding") == [("box", True, "en", None)]
+    assert tuples(settings, "emailAddress", "imap.enabled", "language.displayLanguage", "autoForwarding") == [
+        ("box", True, "en", None)
+    ]
 
 
 @pytest.mark.parametrize("name", SERVICES)
@@ -184,7 +219,9 @@ def test_configured_tables_are_validated_then_synced_and_resumed(spark, landing,
     landing.land("sync_tables", [source | {"spec_id": number} | override for number, override in enumerate(overrides)])
     for run, payloads in enumerate(([{"id": 1, "meta": {"v": 9}}, {"id": 2}], [{"id": 1, "meta": {"v": "10"}}, {}]), 1):
         landing.land("feed_records", [landing.record("items", payload, sync_run=run) for payload in payloads])
-        synced = ingest(landing.read("sync_tables"), "shop", landing.read("feed_records"), landing.stream("feed_records"), out)
+        synced = ingest(
+            landing.read("sync_tables"), "shop", landing.read("feed_records"), landing.stream("feed_records"), out
+        )
     assert [(destination.name, destination.problem) for destination in synced] == [
         ("main.shop.items", None),
         ("items", None),
@@ -194,7 +231,13 @@ def test_configured_tables_are_validated_then_synced_and_resumed(spark, landing,
     ]
     assert tuples(synced[0].read(), "id", "meta.v") == [(1, 10)]
     assert tuples(synced[1].read(), "id", "valid_from", "valid_to") == [(1, 1, 2), (1, 2, None), (2, 1, 2)]
-    counts = [(0, "cdc", 1, 2), (1, "snapshot", 1, 1), (2, "append", 3, 1), (3, "snapshot", None, None), (4, "cdc", None, None)]
+    counts = [
+        (0, "cdc", 1, 2),
+        (1, "snapshot", 1, 1),
+        (2, "append", 3, 1),
+        (3, "snapshot", None, None),
+        (4, "cdc", None, None),
+    ]
     assert tuples(summarize(spark, synced)) == counts
     assert not Table(spark, f"{out}/never").exists()
 

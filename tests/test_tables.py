@@ -1,4 +1,5 @@
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -16,9 +17,10 @@ from sluiceway.tables import (
     SplitTable,
     Table,
     TableNotWritten,
+    keyed,
     open_table,
 )
-from tests.support import at, frame, order, tuples
+from tests.support import at, frame, order, plan_of, tuples
 
 CHANGES = "key string, seq timestamp, n int, value string, _is_delete boolean"
 
@@ -27,7 +29,13 @@ def random_changes(seed):
     """Changes with null keys and values, ties, deletes, and sequences in several blocks of time."""
     rng = random.Random(seed)
     return [
-        (rng.choice(["a", "A", "b", "hot", "hot", None]), at(minutes=25 * rng.randrange(12)), n, rng.choice(["x", None]), rng.random() < 0.25)
+        (
+            rng.choice(["a", "A", "b", "hot", "hot", None]),
+            at(minutes=25 * rng.randrange(12)),
+            n,
+            rng.choice(["x", None]),
+            rng.random() < 0.25,
+        )
         for n in range(60)
     ]
 
@@ -71,8 +79,12 @@ def test_without_a_tie_break_arrival_still_plays_no_role(spark, out):
 
 
 def test_separate_deletes_and_nested_keys(spark):
-    upserts = frame(spark, "meta struct<`$id` int, v int>, value string", [({"$id": n, "v": 5}, "x") for n in (1, 2, 3)])
-    deletes = frame(spark, "meta struct<`$id` int, v int>", [({"$id": 1, "v": 4},), ({"$id": 2, "v": 5},), ({"$id": 3},)])
+    upserts = frame(
+        spark, "meta struct<`$id` int, v int>, value string", [({"$id": n, "v": 5}, "x") for n in (1, 2, 3)]
+    )
+    deletes = frame(
+        spark, "meta struct<`$id` int, v int>", [({"$id": 1, "v": 4},), ({"$id": 2, "v": 5},), ({"$id": 3},)]
+    )
     assert tuples(apply_changes(upserts, ["meta.$id"], "meta.v", deletes=deletes), "meta.`$id`") == [(1,), (3,)]
 
 
@@ -86,6 +98,20 @@ def test_compaction_keeps_rows_and_remembers_deletes(spark, out):
     assert tuples(table.read(), "key", "n") == [("kept", 9)]
 
 
+def test_the_untouched_bulk_of_a_large_table_is_read_without_a_shuffle(spark, out, monkeypatch):
+    table = CurrentTable(spark, out, ["key"], "seq", ["n"])
+    table.merge(frame(spark, CHANGES, [(key, at(hours=1), 1, "old", False) for key in ("kept", "stale", "gone", None)]))
+    changes = [
+        ("stale", at(), 2, "new", False),
+        ("gone", at(hours=2), 2, None, True),
+        (None, at(hours=2), 2, "new", False),
+    ]
+    table.merge(frame(spark, CHANGES, changes))
+    monkeypatch.setattr(keyed, "LARGE_TABLE_BYTES", 0)
+    assert tuples(table.read(), "key", "value") == [(None, "new"), ("kept", "old"), ("stale", "old")]
+    assert re.search(r"BroadcastHashJoin .* LeftAnti", plan_of(table.read()))
+
+
 def test_a_labelled_write_happens_once(spark, out):
     for _ in range(2):
         Table(spark, out).append(spark.range(2), "batch.0")
@@ -154,7 +180,10 @@ def test_a_split_keeps_one_table_per_value(spark, out):
         table = SplitTable(spark, out, "kind", ["id"], "seq", ["seq"])
         table.merge(frame(spark, schema, rows), label)
     assert tuples(table.read(), "kind", "id", "seq") == [("007", 1, 2), ("a/b c", 1, 1)]
-    assert [tuples(open_table(spark, path).read(), "kind", "seq") for path in table.member_paths()] == [[("007", 2)], [("a/b c", 1)]]
+    assert [tuples(open_table(spark, path).read(), "kind", "seq") for path in table.member_paths()] == [
+        [("007", 2)],
+        [("a/b c", 1)],
+    ]
     table.compact()
     assert tuples(table.read(), "seq") == [(1,), (2,)] and len(table.live_commits()) == 2
 

@@ -65,9 +65,16 @@ def test_grids_work_before_the_epoch(spark):
 
 
 def test_downsampling_breaks_ties_by_time(spark):
-    points = frame(spark, POINTS, [("t", at(seconds=n), value) for n, value in enumerate([1.0, 0.0, 2.0, 0.0, 2.0, 1.0, 9.0])])
+    points = frame(
+        spark, POINTS, [("t", at(seconds=n), value) for n, value in enumerate([1.0, 0.0, 2.0, 0.0, 2.0, 1.0, 9.0])]
+    )
     picked = timeseries.downsample(points, START, at(seconds=6), intervals=1)
-    flags = [(0, True, False, False, False), (1, False, False, True, False), (2, False, False, False, True), (5, False, True, False, False)]
+    flags = [
+        (0, True, False, False, False),
+        (1, False, False, True, False),
+        (2, False, False, False, True),
+        (5, False, True, False, False),
+    ]
     assert tuples(picked, "second(ts)", "is_first", "is_last", "is_min", "is_max") == flags
 
 
@@ -82,7 +89,9 @@ def test_a_model_from_one_day_finds_the_next_days_spikes(spark):
             rows.append((tag, at(seconds=second), value))
     tracked = anomalies.with_expected(frame(spark, POINTS, [*rows, ("new", at(hours=30), 1e6)]))
     first_day = "dayofmonth(ts) = 30"
-    flagged = anomalies.flag_anomalies(tracked.where(f"NOT {first_day}"), anomalies.learn_noise(tracked.where(first_day)))
+    flagged = anomalies.flag_anomalies(
+        tracked.where(f"NOT {first_day}"), anomalies.learn_noise(tracked.where(first_day))
+    )
     found, held_out = set(tuples(flagged, "tag_webid", "ts")), {spike for spike in planted if spike[1] >= at(days=1)}
     assert len(found & held_out) >= 0.95 * len(held_out)
     assert len(found & held_out) >= 0.95 * len(found)

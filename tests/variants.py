@@ -20,7 +20,10 @@ _TABLES = {
     "product_snapshots": ("product_id snapshot_no", "name price category"),
     "sensor_readings": ("tag_webid ts ingested_at", "value units"),
     "asset_elements": ("element_webid", "parent_webid name template_name category_names tag_webids"),
-    "event_frames": ("frame_webid ingested_at", "name template_name start_time end_time primary_webid referenced_webids"),
+    "event_frames": (
+        "frame_webid ingested_at",
+        "name template_name start_time end_time primary_webid referenced_webids",
+    ),
     "web_hits": ("hit_id", "user_id page_path medium country device_category browser audiences revenue item_list"),
     "ad_stats": ("creative_id stat_date fetched_at", "campaign_id account_id impressions click_count spend_local"),
     "poll_responses": ("landing_id", "response_status date_modified answer_pages"),
@@ -42,7 +45,9 @@ def roughen(source, target, seed=0, share=0.04):
         random.Random(seed).shuffle(rows)
         (target / f"{table}.parquet").mkdir(parents=True)
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], original.schema), target / f"{table}.parquet/{part}.parquet")
+            pq.write_table(
+                pa.Table.from_pylist(rows[part::3], original.schema), target / f"{table}.parquet/{part}.parquet"
+            )
 
 
 def emptied(source, target):
@@ -59,7 +64,9 @@ def land_half(source, target, half):
         arrivals = rows[identity.split()[-1]].to_pylist()
         middle = len(rows) if table == "sync_tables" else arrivals.index(arrivals[len(rows) // 2])
         (target / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows.slice(middle) if half else rows.slice(0, middle), target / f"{table}.parquet/{half}.parquet")
+        pq.write_table(
+            rows.slice(middle) if half else rows.slice(0, middle), target / f"{table}.parquet/{half}.parquet"
+        )
 
 
 def _damaged_json(document, rng, share):
