@@ -17,7 +17,7 @@ from sluiceway.session import cached, run_together, work_folder
 from sluiceway.sources.landing import Landing
 from sluiceway.streaming.runner import drain
 from sluiceway.streaming.sessions import HIT_COLUMNS, SessionTable
-from sluiceway.tables import AppendOnceTable, Table
+from sluiceway.tables import AppendOnceTable, KeyedTable
 
 _BREAKDOWNS = ("device_breakdown", "tech_details", "demographic_details", "user_retention")
 _VISITOR_METRICS = ("active_users", "new_users", "sessions", "engaged_sessions", "engagement_rate")
@@ -90,7 +90,7 @@ def web_visitor_breakdowns(spark: SparkSession, data_dir: str, out: str | None =
     root = out or work_folder(spark, "web-reports")
 
     def publish(name: str) -> DataFrame:
-        table = Table(spark, f"{root}/{name}")
+        table = KeyedTable(spark, f"{root}/{name}", reports[name].keys)
         table.replace(reports[name].summarize(hits))
         first, second, *_ = (*dimensions[name], "string(NULL)")
         return table.read().selectExpr(
@@ -145,6 +145,6 @@ def _sessionized(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def _publish(spark: SparkSession, data_dir: str, out: str | None, report: Report) -> DataFrame:
-    table = Table(spark, out or work_folder(spark, "web-report"))
+    table = KeyedTable(spark, out or work_folder(spark, "web-report"), report.keys)
     table.replace(report.run(Landing(spark, data_dir).read("web_hits")))
     return table.read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions.fields import Field, fields_below
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import aliased, filtered, function, literal, quote, quote_path, struct
+from sluiceway.functions.sql import aliased, filtered, literal, quote, quote_path, struct, transform
 from sluiceway.operators.compare import comparable
 from sluiceway.operators.relations import pair_by_key
 from sluiceway.operators.reshape import aggregate, consolidate, evaluate_once
@@ -61,39 +61,18 @@ def schema_drift(records: DataFrame, table: str, record: Json, declared: Mapping
     A path is ``matching``, ``never_seen``, ``covered`` by a declared map or variant, or ``undeclared``. It
     comes with the number of records that have it, and of those where it is null.
     """
-
-    def sightings(nodes: str, seen: str, null: str) -> str:
-        sighting = function(lambda path: struct({"field_path": path, "seen": seen, "is_null": null}))
-        return f"transform(array_distinct({nodes}.path), {sighting})"
-
-    # Records of one shape have the same paths and nulls, so one of them is walked for all.
-    shapes = aggregate(
-        records,
-        [f"{table} AS table_name", f"schema_of_variant({record.variant()}) AS shape"],
-        {"records": "count(*)", "example": f"first({record.variant()})"},
+    names = _per_table({name: [entry.name for entry in fields] for name, fields in declared.items()})
+    containers = _per_table(
+        {name: [entry.name for entry in fields if entry.type in _OPEN_TYPES] for name, fields in declared.items()}
     )
-    walked = evaluate_once(shapes, {"nodes": Json("example").descendants()}, keep=["table_name", "records"])
-    nulls = filtered("nodes", lambda node: f"is_variant_null({node}.value)")
-    # A row without a path stands for its table, and is replaced by the table's declared fields below.
-    marker = "array(named_struct('field_path', string(NULL), 'seen', 0L, 'is_null', 0L))"
-    every = f"concat({marker}, {sightings('nodes', 'records', '0L')}, {sightings(nulls, '0L', 'records')})"
-    found = walked.selectExpr("table_name", f"inline({every})")
-    counted = aggregate(found, ["table_name", "field_path"], {"seen": "sum(seen)", "is_null": "sum(is_null)"})
-
-    def per_table(wanted_types: Sequence[str] | None = None) -> str:
-        def names(fields: Sequence[Field]) -> str:
-            return ", ".join(literal(entry.name) for entry in fields if not wanted_types or entry.type in wanted_types)
-
-        branches = "".join(f"WHEN {literal(name)} THEN array({names(fields)}) " for name, fields in declared.items())
-        return f"CAST({f'CASE table_name {branches}END' if branches else 'NULL'} AS array<string>)"
-
-    paths = f"explode(IF(field_path IS NULL, {per_table()}, array(field_path))) AS path"
-    figures = {"is_declared": "bool_or(field_path IS NULL)", "record_count": "sum(seen)", "null_count": "sum(is_null)"}
-    merged = aggregate(counted.selectExpr("*", paths), ["table_name", "path"], figures)
-    is_covered = f"""exists({per_table(_OPEN_TYPES)}, {function(lambda name: f"startswith(path, {name} || '.')")})"""
+    counted = _count_paths(records, table, record)
+    listed = counted.selectExpr("*", f"explode(IF(path IS NULL, {names}, array(path))) AS field_path")
+    figures = {"is_declared": "bool_or(path IS NULL)", "record_count": "sum(seen)", "null_count": "sum(is_null)"}
+    covering = filtered(containers, lambda name: f"startswith(field_path, {name} || '.')")
     status = f"""CASE WHEN is_declared THEN IF(record_count > 0, 'matching', 'never_seen')
-        WHEN {is_covered} THEN 'covered' ELSE 'undeclared' END"""
-    return merged.selectExpr("table_name", "path AS field_path", f"{status} AS status", "record_count", "null_count")
+        WHEN array_size({covering}) > 0 THEN 'covered' ELSE 'undeclared' END"""
+    merged = aggregate(listed, ["table_name", "field_path"], figures)
+    return merged.selectExpr("table_name", "field_path", f"{status} AS status", "record_count", "null_count")
 
 
 def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str], mapping: Mapping[str, str]) -> DataFrame:
@@ -103,13 +82,11 @@ def reconcile(source: DataFrame, target: DataFrame, keys: Sequence[str], mapping
 
     :param mapping: the source columns to compare, each with its name in the target.
     """
-    equal = " AND ".join(
-        f"{comparable(f'_left.{quote(ours)}', source.schema[ours].dataType)}"
-        f" <=> {comparable(f'_right.{quote(theirs)}', target.schema[theirs].dataType)}"
-        for ours, theirs in mapping.items()
-    )
+    ours = [comparable(f"_left.{quote(name)}", source.schema[name].dataType) for name in mapping]
+    theirs = [comparable(f"_right.{quote(name)}", target.schema[name].dataType) for name in mapping.values()]
+    equal = " AND ".join(f"{left} <=> {right}" for left, right in zip(ours, theirs)) or "true"
     outcome = f"""CASE WHEN _right IS NULL THEN 'missing' WHEN _left IS NULL THEN 'undeleted'
-        WHEN {equal or "true"} THEN 'match' ELSE 'different' END"""
+        WHEN {equal} THEN 'match' ELSE 'different' END"""
     return pair_by_key(source, target, keys).selectExpr(
         "_key.*", *aliased({"outcome": outcome, "source": "_left", "target": "_right"})
     )
@@ -125,6 +102,33 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return consolidate({name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}, "table_name")
 
 
+def _count_paths(records: DataFrame, table: str, record: Json) -> DataFrame:
+    """How often each ``path`` is ``seen`` and ``is_null``, with one more row, without a path, for every table."""
+
+    def sightings(nodes: str, seen: str, is_null: str) -> str:
+        paths = f"array_distinct({nodes}.path)"
+        return transform(paths, lambda path: struct({"path": path, "seen": seen, "is_null": is_null}))
+
+    # Records of one shape have the same paths and nulls, so one of them is walked for all.
+    shapes = aggregate(
+        records,
+        [f"{table} AS table_name", f"schema_of_variant({record.variant()}) AS shape"],
+        {"records": "count(*)", "example": f"first({record.variant()})"},
+    )
+    walked = evaluate_once(shapes, {"nodes": Json("example").descendants()}, keep=["table_name", "records"])
+    nulls = filtered("nodes", lambda node: f"is_variant_null({node}.value)")
+    table_row = struct({"path": "string(NULL)", "seen": "0L", "is_null": "0L"})
+    every = f"concat(array({table_row}), {sightings('nodes', 'records', '0L')}, {sightings(nulls, '0L', 'records')})"
+    found = walked.selectExpr("table_name", f"inline({every})")
+    return aggregate(found, ["table_name", "path"], {"seen": "sum(seen)", "is_null": "sum(is_null)"})
+
+
+def _per_table(names: Mapping[str, Sequence[str]]) -> str:
+    """The list of names that belongs to the row's ``table_name``."""
+    entries = ", ".join(f"{literal(table)}, array({', '.join(map(literal, own))})" for table, own in names.items())
+    return f"try_element_at(CAST(map({entries}) AS map<string, array<string>>), table_name)"
+
+
 def _all_empty(record: Json, fields: Sequence[Field]) -> str:
     def is_empty(entry: Field) -> str:
         value = record[entry.name]

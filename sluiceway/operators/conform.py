@@ -281,5 +281,5 @@ def as_type(value: Column, data_type: str | T.DataType) -> Column:
 
 
 @lru_cache(maxsize=1024)
-def _parse_ddl(ddl: str):
+def _parse_ddl(ddl: str) -> T.DataType:
     return T.DataType.fromDDL(ddl)

@@ -15,6 +15,8 @@ from sluiceway.operators.reshape import aggregate, explode_range, union_all
 # Cell widths for range summaries, each a multiple of the one before.
 SUMMARY_CELLS = (timedelta(minutes=4), timedelta(hours=2), timedelta(hours=128))
 
+_POINTS_PER_CELL = 128
+_NARROWING = 40
 _FAR_FUTURE = micros(datetime.max)
 
 
@@ -37,6 +39,16 @@ def overlap_periods(intervals: DataFrame, grid: Grid, periods: int) -> DataFrame
     return paired.selectExpr("*", f"{start} AS period_start", f"{common} AS overlap_seconds").drop("_period")
 
 
+def cells_for(points: DataFrame, key: str) -> list[timedelta]:
+    """The standard cell widths, with narrower ones until even the densest key has few points in a cell."""
+    cells, sampled = list(SUMMARY_CELLS), SUMMARY_CELLS[1]
+    counts = aggregate(points, [key, Grid(sampled).floor("ts")], {"points": "count(*)"})
+    (densest,) = counts.selectExpr("coalesce(max(points), 0)").first()
+    while densest * (cells[0] / sampled) > _POINTS_PER_CELL and micros(cells[0]) % _NARROWING == 0:
+        cells.insert(0, cells[0] / _NARROWING)
+    return cells
+
+
 def summarize_within(
     intervals: DataFrame,
     points: DataFrame,
@@ -51,6 +63,7 @@ def summarize_within(
     ones toward its ends. It meets single points only in its two outermost narrow cells.
 
     :param ids: the columns that identify an interval beside ``key``.
+    :param cells: the cells' widths; see :func:`cells_for`.
     """
     widths = [1, *map(micros, cells)]
     if any(wide % narrow for narrow, wide in zip(widths, widths[1:])):

@@ -116,6 +116,11 @@ class Report:
         if self._needs_items() and any(metric.grain == "hit" for metric in self._sums().values()):
             raise ValueError("metrics of whole hits cannot be broken down by item, or listed beside item metrics")
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns that identify a row of the report."""
+        return ["property_id", *self.dimensions]
+
     def needs_sessions(self) -> bool:
         by_session = any(name in _SESSION_DIMENSIONS for name in self.dimensions)
         return by_session or any(metric.grain == "session" or metric.needs_sessions for metric in self._sums().values())
@@ -130,7 +135,7 @@ class Report:
         sums, dimensions = self._sums(), {**DIMENSIONS, **self.custom_dimensions}
         grains = {metric.grain for metric in sums.values()}
         visits = {grain: keys for grain, keys in _VISIT_KEYS.items() if grain in grains}
-        row = ["property_id", *map(quote, self.dimensions)]
+        row = [quote(key) for key in self.keys]
         figures = self._facts(hits).selectExpr(
             "property_id",
             *aliased({name: dimensions[name] for name in self.dimensions}),
@@ -203,6 +208,7 @@ def _daily(dimensions: str, metrics: str, events: Sequence[str] = ()) -> Report:
     return Report(["report_date", *dimensions.split()], metrics.split(), taking_part)
 
 
+# The standard daily reports, each with its dimensions and metrics.
 PRESETS: Mapping[str, Report] = {
     "traffic_by_country": _daily("country", "active_users sessions page_views"),
     "user_acquisition": _daily("session_source session_medium", "sessions active_users new_users engagement_rate"),

@@ -19,22 +19,27 @@ from sluiceway.sources.pages import BODY, Envelope
 
 _REPORT = path_piece("_scope", 1)
 
-# The export's columns that hold text, by topic.
-_TEXT_COLUMNS = (
-    *"attributed_touch_type event_value event_revenue_currency event_source af_currency af_content_id".split(),
-    *"af_content_type af_prt media_source channel keywords campaign campaign_id adset adset_id ad ad_id".split(),
-    *"ad_type site_id sub_site_id cost_model cost_currency retargeting_conversion_type af_siteid".split(),
-    *"match_type attribution_lookback af_keywords http_referrer original_url".split(),
-    *(f"sub_param_{number}" for number in range(1, 6)),
-    *(
-        f"contributor_{number}_{detail}"
-        for number in range(1, 4)
-        for detail in ("af_prt", "media_source", "campaign", "touch_type", "touch_time")
-    ),
-    *"region country_code state city postal_code dma ip operator carrier language".split(),
-    *"advertising_id idfa android_id customer_user_id imei idfv platform device_type device_model".split(),
-    *"device_category os_version app_version sdk_version app_name bundle_id user_agent".split(),
-)
+# The columns of the install export, then those that only the in-app event export has.
+_EXPORT_COLUMNS = """attributed_touch_type string, attributed_touch_time timestamp, install_time timestamp,
+    event_time timestamp, event_name string, event_value string, event_revenue double, event_revenue_currency string,
+    event_revenue_usd double, event_source string, is_receipt_validated boolean, af_prt string, media_source string,
+    channel string, keywords string, campaign string, campaign_id string, adset string, adset_id string, ad string,
+    ad_id string, ad_type string, site_id string, sub_site_id string, sub_param_1 string, sub_param_2 string,
+    sub_param_3 string, sub_param_4 string, sub_param_5 string, cost_model string, cost_value double,
+    cost_currency string, contributor_1_af_prt string, contributor_1_media_source string,
+    contributor_1_campaign string, contributor_1_touch_type string, contributor_1_touch_time string,
+    contributor_2_af_prt string, contributor_2_media_source string, contributor_2_campaign string,
+    contributor_2_touch_type string, contributor_2_touch_time string, contributor_3_af_prt string,
+    contributor_3_media_source string, contributor_3_campaign string, contributor_3_touch_type string,
+    contributor_3_touch_time string, region string, country_code string, state string, city string,
+    postal_code string, dma string, ip string, wifi boolean, operator string, carrier string, language string,
+    install_id string, advertising_id string, idfa string, android_id string, customer_user_id string, imei string,
+    idfv string, platform string, device_type string, device_model string, device_category string, os_version string,
+    app_version string, sdk_version string, app_id string, app_name string, bundle_id string, is_retargeting boolean,
+    retargeting_conversion_type string, af_siteid string, match_type string, attribution_lookback string,
+    af_keywords string, http_referrer string, original_url string, user_agent string, is_primary_attribution boolean,
+    af_revenue double, af_currency string, af_quantity bigint, af_content_id string, af_content_type string,
+    af_price double"""
 
 
 def _event_key(record: Json, _convert: Convert) -> str:
@@ -46,11 +51,7 @@ def reports_table(install_id: str = "install_id") -> SourceTable:
     """All reports as one split table; ``install_id`` is the export's name for the installation's id."""
     return SourceTable(
         "reports",
-        f"""report string, install_id string, event_time timestamp, event_key string, event_name string,
-        app_id string, install_time timestamp, attributed_touch_time timestamp, event_revenue double,
-        event_revenue_usd double, af_revenue double, af_price double, af_quantity bigint, cost_value double,
-        is_receipt_validated boolean, is_retargeting boolean, is_primary_attribution boolean, wifi boolean,
-        {", ".join(f"{name} string" for name in _TEXT_COLUMNS)}""",
+        f"report string, event_key string, {_EXPORT_COLUMNS}",
         ("report", "install_id", "event_time", "event_key"),
         mode=Mode.CDC,
         endpoint="attribution_csv",
@@ -73,6 +74,7 @@ def sync_reports(landing: Landing, root: str | None, install_id: str = "install_
     return sync
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "attribution",
     Envelope(f"coalesce({BODY['data'].elements()}, {BODY.elements()})"),

@@ -55,6 +55,7 @@ def _directory(name: str, columns: str) -> SourceTable:
     return SourceTable(name, columns, ("id",), rules=_RULES)
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "chat",
     Envelope(BODY["value"].elements()),

@@ -89,6 +89,7 @@ _RULES = Rules(
     missing_list_is_empty=True,
 )
 
+# The elements that each resource type's table keeps, under their names in the R4 specification.
 BASE_R4: Profile = {
     "Patient": Projection(
         f"""identifier {IDENTIFIERS}, active boolean, name {NAMES}, telecom {CONTACT_POINTS}, gender string,
@@ -231,6 +232,7 @@ BASE_R4: Profile = {
     ),
 }
 
+# What the UK Core profile adds to a patient, from identifiers and extensions.
 UK_CORE: Profile = {
     "Patient": BASE_R4["Patient"].extended(
         f"""nhs_number string, ethnic_category {CONCEPT}, birth_sex {CONCEPT}, death_notification_status {CONCEPT},

@@ -26,11 +26,16 @@ _USER = f"struct<{_ACCOUNT}>"
 _PERMISSIONS = "struct<admin boolean, push boolean, pull boolean>"
 _REPOSITORY = "repository_owner string, repository_name string"
 
-# What a repository record links to; each has a ``<name>_url`` field.
-_REPOSITORY_LINKS = """archive assignees blobs branches clone collaborators comments commits compare contents
-    contributors deployments downloads events forks git git_commits git_refs git_tags hooks html issue_comment
-    issue_events issues keys labels languages merges milestones mirror notifications pulls releases ssh
-    stargazers statuses subscribers subscription svn tags teams trees""".split()
+# The links in a repository record.
+_REPOSITORY_LINKS = """archive_url string, assignees_url string, blobs_url string, branches_url string,
+    collaborators_url string, comments_url string, commits_url string, compare_url string, contents_url string,
+    contributors_url string, deployments_url string, downloads_url string, events_url string, forks_url string,
+    git_commits_url string, git_refs_url string, git_tags_url string, git_url string, issue_comment_url string,
+    issue_events_url string, issues_url string, keys_url string, labels_url string, languages_url string,
+    merges_url string, milestones_url string, notifications_url string, pulls_url string, releases_url string,
+    ssh_url string, stargazers_url string, statuses_url string, subscribers_url string, subscription_url string,
+    tags_url string, teams_url string, trees_url string, clone_url string, mirror_url string, hooks_url string,
+    svn_url string"""
 
 _RULES = Rules(
     {
@@ -52,6 +57,7 @@ def _table(name: str, columns: str, keys: tuple[str, ...] = ("id",), **options)
     return SourceTable(name, columns, keys, rules=_RULES, **options)
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "code",
     Envelope(lists={"repositories": BODY.as_list(), "users": BODY.as_list(), "organizations": BODY.as_list()}),
@@ -117,8 +123,8 @@ SERVICE = Service(
         _table(
             "repositories",
             f"""id bigint, node_id string, {_REPOSITORY}, name string, full_name string, owner {_USER},
-            private boolean, description string, fork boolean, url string,
-            {", ".join(f"{link}_url string" for link in _REPOSITORY_LINKS)}, homepage string, language string,
+            private boolean, html_url string, description string, fork boolean, url string,
+            {_REPOSITORY_LINKS}, homepage string, language string,
             forks_count bigint, stargazers_count bigint, watchers_count bigint, size bigint, default_branch string,
             open_issues_count bigint, is_template boolean, topics array<string>, has_issues boolean,
             has_projects boolean, has_wiki boolean, has_pages boolean, has_downloads boolean, archived boolean,

@@ -31,6 +31,7 @@ def _table(name: str, columns: str, **options) -> SourceTable:
     return SourceTable(name, columns, ("id",), "updated_at", **options)
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "helpdesk",
     Envelope(BODY.lookup("endpoint").elements()),

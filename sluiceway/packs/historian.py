@@ -100,6 +100,7 @@ def _frame_notes(name: str, prefix: str, author: str, **content: Reader) -> Sour
     return SourceTable(name, columns, ("event_frame_webid", f"{prefix}_id"), rules=Rules(sources))
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "historian",
     Envelope(BODY["Items"].elements()),

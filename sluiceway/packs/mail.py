@@ -98,6 +98,7 @@ def _directory(name: str, columns: str, key: str) -> SourceTable:
 FETCHED_MESSAGES = SourceTable("messages", f"{_MESSAGE}, mailbox string", ("id",), "historyId", rules=_RULES)
 MESSAGES = replace(FETCHED_MESSAGES, mode=Mode.CDC_WITH_DELETES, deletes=history_entries("messagesDeleted"))
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "mail",
     Envelope(

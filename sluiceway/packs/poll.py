@@ -49,6 +49,7 @@ def _table(name: str, columns: str, keys: tuple[str, ...] = ("id",), **options)
     return SourceTable(name, columns, keys, rules=_RULES, **options)
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "poll",
     Envelope(BODY["data"].elements(), singles={"details": BODY, "users": BODY}),

@@ -94,6 +94,7 @@ def sync_events(landing: Landing, root: str | None) -> Sync:
     return sync
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "product",
     Envelope(

@@ -40,6 +40,7 @@ def _modified(name: str, endpoint: str, columns: str) -> SourceTable:
     return _table(name, endpoint, columns, "createdTime", "modifiedTime")
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "retail_ads",
     # The list is named as the endpoint, without the prefix of its ad product.

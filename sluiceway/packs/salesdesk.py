@@ -88,6 +88,7 @@ def line_items_table(subform: str, parent_module: str) -> SourceTable:
     return SourceTable(subform, columns, ("id",), endpoint=parent_module, derive=items)
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "salesdesk",
     Envelope(
@@ -104,9 +105,9 @@ SERVICE = Service(
             MODIFIED_TIME,
         ),
         SourceTable(
-            "Roles", f"id string, name string, display_label string, reporting_to {_LOOKUP}, admin_user boolean", (
-                "id",
-            )
+            "Roles",
+            f"id string, name string, display_label string, reporting_to {_LOOKUP}, admin_user boolean",
+            ("id",),
         ),
         SourceTable(
             "Profiles",

@@ -80,6 +80,7 @@ DAILY_ANALYTICS = SourceTable(
     split_by="pivot",
 )
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "social_ads",
     Envelope(BODY["elements"].elements()),

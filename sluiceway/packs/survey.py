@@ -169,6 +169,7 @@ def _directory(name: str, columns: str, keys: tuple[str, ...], cursor: str | Non
     return SourceTable(name, columns, keys, cursor, rules=Rules(sources, naming=camel_case))
 
 
+# The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "survey",
     Envelope(

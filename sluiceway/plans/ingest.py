@@ -132,4 +132,6 @@ def _follow(sync: Sync, stream: DataFrame, row: Row) -> None:
 
 def _load_newest_run(sync: Sync, feed: DataFrame, row: Row) -> None:
     (run,) = feed.where(f"table_name = {literal(row.table_name)}").selectExpr("coalesce(max(sync_run), 0)").first()
-    sync.load_listings(_records(feed.where(f"sync_run = {literal(run)}"), row), {row.table_name: run})
+    listing = _records(feed.where(f"sync_run = {literal(run)}"), row)
+    # Spark shares a cache between equal plans; the id keeps one destination from releasing another's.
+    sync.load_listings(listing.selectExpr("*", f"{literal(row.spec_id)} AS _spec_id"), {row.table_name: run})

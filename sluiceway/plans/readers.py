@@ -12,8 +12,7 @@ from sluiceway.functions.sql import first_filled
 from sluiceway.operators.conform import Reader
 from sluiceway.operators.relations import enrich
 from sluiceway.operators.reshape import with_columns
-
-UNLISTED_PARENT = "unlisted_parent"
+from sluiceway.sources.records import UNLISTED_PARENT
 
 
 def camel_case(name: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from sluiceway.operators.relations import KeySet, not_matching
 from sluiceway.operators.reshape import union_all
 from sluiceway.plans.table import Mode, SourceTable
 from sluiceway.session import cached, collect_bounded, configure, run_together, work_folder
-from sluiceway.sources.records import LANDING_ORDER
+from sluiceway.sources.records import LANDING_ORDER, UNLISTED_PARENT, from_rejects
 from sluiceway.streaming.runner import BatchHandler, drain, stream_of
 from sluiceway.tables import (
     AppendOnceTable,
@@ -139,21 +140,37 @@ class Sync:
     ) -> None:
         """Write tables and quarantine side by side, except that parents go before their children."""
 
-        def parents(table: SourceTable) -> dict[str, DataFrame]:
-            return {name: self.read(name) for name in table.parents}
+        def check(table: SourceTable, source: DataFrame) -> DataFrame:
+            if table.name in shared:
+                return shared[table.name]
+            return table.checked(source, {name: self.read(name) for name in table.parents})
 
         def write_table(table: SourceTable) -> None:
-            write(table, table.changes(records, parents(table)))
+            write(table, table.accepted(check(table, self._with_orphans(table, records))))
 
         def write_quarantine() -> None:
-            self._add_rejects(union_all(table.rejects(records, parents(table)) for table in tables), label)
-
-        waiting = tables
-        while waiting:
-            unwritten = {table.name for table in waiting}
-            writes = [partial(write_table, table) for table in waiting if unwritten.isdisjoint(table.parents)]
-            waiting = [table for table in waiting if not unwritten.isdisjoint(table.parents)]
-            run_together(self.spark, writes if waiting else [*writes, write_quarantine])
+            # Only the columns that can get a record rejected need converting.
+            deciding = (table if table.strict else table.narrowed() for table in tables)
+            self._add_rejects(union_all(table.rejected(check(table, records)) for table in deciding), label)
+
+        with ExitStack() as caches:
+            # In a strict table every column decides, so both writes share one conversion.
+            strict = (table for table in tables if table.strict and not table.parents)
+            shared = {table.name: caches.enter_context(cached(table.checked(records))) for table in strict}
+            waiting = tables
+            while waiting:
+                unwritten = {table.name for table in waiting}
+                writes = [partial(write_table, table) for table in waiting if unwritten.isdisjoint(table.parents)]
+                waiting = [table for table in waiting if not unwritten.isdisjoint(table.parents)]
+                run_together(self.spark, writes if waiting else [*writes, write_quarantine])
+
+    def _with_orphans(self, table: SourceTable, records: DataFrame) -> DataFrame:
+        """Add the child records that were rejected earlier, since their parent may have landed by now."""
+        if not table.parents or table.unnest or table.mode is Mode.SNAPSHOT or not self.quarantine.exists():
+            return records
+        own = self.quarantine.read().where(f"table_name = {literal(table.name)}")
+        orphans = own.where(f"reason = '{UNLISTED_PARENT}' OR startswith(reason, 'missing')")
+        return union_all([records, from_rejects(orphans)])
 
     def _target(self, table: SourceTable) -> Table:
         spark, path = self.spark, self.path(table.name)

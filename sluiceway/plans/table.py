@@ -14,7 +14,7 @@ from sluiceway.operators.audit import bad_values, first_missing
 from sluiceway.operators.changes import apply_changes, keep_first, keep_last
 from sluiceway.operators.conform import Reader, Rules, as_schema, bad_fields
 from sluiceway.operators.reshape import union_all, with_columns
-from sluiceway.sources.records import LANDING_ORDER, ORIGIN, RECORD
+from sluiceway.sources.records import LANDING_ORDER, ORIGIN, RECORD, as_rejects
 
 
 class Mode(StrEnum):
@@ -105,25 +105,17 @@ class SourceTable:
         return union_all([judged, self.deletes.checked(records)]) if self.deletes else judged
 
     def changes(self, records: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """The accepted rows of :meth:`checked`, with their place in the landing and their delete flag."""
-        accepted = self.checked(records, parents).where("_problem IS NULL")
-        return accepted.selectExpr(*map(quote, self.schema.names), *LANDING_ORDER, "_is_delete")
+        """The typed changes that the records give."""
+        return self.accepted(self.checked(records, parents))
 
-    def rejects(self, records: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    def accepted(self, checked: DataFrame) -> DataFrame:
+        """The sound rows of :meth:`checked`, with their place in the landing and their delete flag."""
+        sound = checked.where("_problem IS NULL")
+        return sound.selectExpr(*map(quote, self.schema.names), *LANDING_ORDER, "_is_delete")
+
+    def rejected(self, checked: DataFrame) -> DataFrame:
         """The other rows of :meth:`checked`, as the quarantine keeps them."""
-        # Only the columns that can get a record rejected need converting.
-        deciding = self if self.strict else self.narrowed()
-        return deciding.checked(records, parents).where("_problem IS NOT NULL").selectExpr(
-            f"{literal(self.name)} AS table_name",
-            "_endpoint AS endpoint",
-            "_scope AS parent_path",
-            "_run AS sync_run",
-            "_landing_id AS landing_id",
-            "_position AS position",
-            "_landed_at AS landed_at",
-            "_problem AS reason",
-            "coalesce(_raw, to_json(_record)) AS payload",
-        )
+        return as_rejects(checked.where("_problem IS NOT NULL"), self.name)
 
     def reduce(self, changes: DataFrame) -> DataFrame:
         """The table that :meth:`changes` add up to, computed in one batch and without storing it."""

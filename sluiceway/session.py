@@ -24,6 +24,8 @@ SETTINGS = {
     # Of a JSON key that is written twice, the last holds.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # Field names come from sources, and ``${...}`` in one must not be taken for a variable.
+    "spark.sql.variable.substitute": "false",
     # Unlike the default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.python.filterPushdown.enabled": "true",

@@ -21,6 +21,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from sluiceway.functions.json import Json, parse
+from sluiceway.functions.sql import literal
 from sluiceway.operators.reshape import evaluate_once, with_columns
 
 RECORD = Json("_record")
@@ -30,6 +31,17 @@ LANDING_ORDER = ("_landing_id", "_position")
 HTTP_ERROR = "http_error"
 INVALID_JSON = "invalid_json"
 NOT_OBJECT = "not_object"
+UNLISTED_PARENT = "unlisted_parent"
+
+_IN_QUARANTINE = {
+    "_endpoint": "endpoint",
+    "_scope": "parent_path",
+    "_run": "sync_run",
+    "_landing_id": "landing_id",
+    "_position": "position",
+    "_landed_at": "landed_at",
+    "_is_delete": "is_delete",
+}
 
 
 def parse_raw(rows: DataFrame) -> DataFrame:
@@ -56,6 +68,22 @@ def feed_records(feed: DataFrame) -> DataFrame:
     )
 
 
+def as_rejects(records: DataFrame, table_name: str) -> DataFrame:
+    """Records that a table could not take, in the shape of a quarantine."""
+    return records.selectExpr(
+        f"{literal(table_name)} AS table_name",
+        *(f"{column} AS {name}" for column, name in _IN_QUARANTINE.items()),
+        "_problem AS reason",
+        "coalesce(_raw, to_json(_record)) AS payload",
+    )
+
+
+def from_rejects(rejects: DataFrame) -> DataFrame:
+    """Quarantined rows as records, to be tried again."""
+    origin = (f"{name} AS {column}" for column, name in _IN_QUARANTINE.items())
+    return parse_raw(rejects.selectExpr(*origin, "string(NULL) AS _problem", "payload AS _raw"))
+
+
 def nested_records(records: DataFrame, children: str, carry: Mapping[str, str] | None = None) -> DataFrame:
     """Replace each record by the records nested in it. Unreadable rows pass through.
 

@@ -6,6 +6,7 @@ They are also worked examples for writing one's own.
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
@@ -25,15 +26,18 @@ from sluiceway.sources.pages import IS_GOOD_PAGE, parse_pages
 from sluiceway.sources.paging import Fetch, Page
 from sluiceway.storage import task_file_system
 
+_MIN_SLICES = 4
+_BATCH_ROWS = 16_384
 _INDEX_ROW_GROUP_BYTES = 4 * 2**20
 _CACHED_ROW_GROUPS = 8
 
 
 class RowGroup(NamedTuple):
-    """A part of a Parquet file that can be read by itself."""
+    """A Parquet file's row group, or some of its rows, which can be read by itself."""
 
     file: str
     index: int
+    rows: range
 
 
 class ParquetFolder:
@@ -49,14 +53,16 @@ class ParquetFolder:
             footer = pq.read_metadata(file, filesystem=self.system)
             position = footer.schema.names.index(column)
             for index in range(footer.num_row_groups):
+                group = RowGroup(file, index, range(footer.row_group(index).num_rows))
                 statistics = footer.row_group(index).column(position).statistics
                 known = statistics is not None and statistics.has_min_max
-                found.append((RowGroup(file, index), *((statistics.min, statistics.max) if known else (None, None))))
+                found.append((group, statistics.min, statistics.max) if known else (group, None, None))
         return found
 
     def read(self, group: RowGroup, columns: Sequence[str] | None = None) -> Iterator[pa.RecordBatch]:
         with pq.ParquetFile(group.file, filesystem=self.system, coerce_int96_timestamp_unit="us") as file:
-            yield from file.iter_batches(row_groups=[group.index], columns=columns, use_threads=False)
+            rows = file.read_row_group(group.index, columns, use_threads=False)
+        return iter(rows.slice(group.rows.start, len(group.rows)).to_batches(_BATCH_ROWS))
 
     def _files(self) -> list[str]:
         if self.system.get_file_info(self.path).is_file:
@@ -84,7 +90,7 @@ class FeedConnector(Connector):
 
     def slices(self, table: str, start: Offset | None = None, end: Offset | None = None) -> list[RowGroup]:
         ranges = ParquetFolder(self.options["location"]).ranges("table_name")
-        return [group for group, low, high in ranges if low is None or low <= table <= high]
+        return _divided([group for group, low, high in ranges if low is None or low <= table <= high])
 
     def read(self, table: str, part: RowGroup) -> Iterator[pa.RecordBatch]:
         wanted = json.loads(self.options.get("where", "{}"))
@@ -122,11 +128,9 @@ class ArrivalConnector(Connector):
     def slices(self, table: str, start: Offset | None = None, end: Offset | None = None) -> list[tuple]:
         after = datetime.fromisoformat(start["arrival"]) if start else _utc(datetime.min)
         until = datetime.fromisoformat(end["arrival"]) if end else _utc(datetime.max)
-        return [
-            (group, after, until)
-            for group, low, high in ParquetFolder(self.options["location"]).ranges(self.options["arrival"])
-            if low is None or (_utc(high) > after and _utc(low) <= until)
-        ]
+        ranges = ParquetFolder(self.options["location"]).ranges(self.options["arrival"])
+        groups = [group for group, low, high in ranges if low is None or (_utc(high) > after and _utc(low) <= until)]
+        return [(group, after, until) for group in _divided(groups)]
 
     def read(self, table: str, part: tuple) -> Iterator[pa.RecordBatch]:
         group, after, until = part
@@ -176,6 +180,15 @@ class _PageIndex:
         return {(request_id, token): Page(None, following, page_id) for request_id, token, page_id, following in rows}
 
 
+def _divided(groups: Sequence[RowGroup]) -> list[RowGroup]:
+    """The row groups as slices. If there are only a few, each is divided, so that several tasks share the work."""
+    slices = []
+    for group in (group for group in groups if group.rows):
+        size = math.ceil(len(group.rows) / math.ceil(_MIN_SLICES / len(groups)))
+        slices += [group._replace(rows=group.rows[start : start + size]) for start in group.rows[::size]]
+    return slices
+
+
 def _has_values(payload: str | None, wanted: dict[str, str]) -> bool:
     try:
         record = json.loads(payload)

@@ -37,17 +37,18 @@ class _BucketSummary:
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
         bucket = f"{self.grid.start('ts')} AS bucket_start"
-        arrived, logged = batch.selectExpr("*", bucket), self.log.read() if self.log.exists() else None
+        arrived = batch.selectExpr("*", bucket)
+        logged = self.log.read() if self.log.exists() else arrived.limit(0)
 
         def revise() -> None:
+            touched = KeySet.of(arrived, _BUCKET)
             # A repeated batch may find itself in the log, but settling drops the copies.
-            touched = KeySet.of(arrived, _BUCKET) if logged is not None or self.buckets.exists() else None
-            readings = arrived if logged is None else arrived.unionByName(touched.pick(logged))
-            self._revise(settled(readings.drop("bucket_start")).selectExpr("*", bucket), touched, label)
+            readings = settled(arrived.unionByName(touched.pick(logged)).drop("bucket_start"))
+            self._revise(readings.selectExpr("*", bucket), touched, label)
 
         run_together(self.log.spark, [revise, lambda: self.log.append(arrived, label)])
 
-    def _revise(self, readings: DataFrame, touched: KeySet | None, label: str) -> None:
+    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
         raise NotImplementedError
 
 
@@ -57,7 +58,7 @@ class EventWeightedSummary(_BucketSummary):
     def read(self) -> DataFrame:
         return self.buckets.read()
 
-    def _revise(self, readings: DataFrame, touched: KeySet | None, label: str) -> None:
+    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
         values = readings.selectExpr(*_BUCKET, f"CASE WHEN {IS_USABLE} THEN value END AS value")
         self.buckets.append(aggregate(values, _BUCKET, {**EVENT_WEIGHTED, IS_DELETE: "count(value) = 0"}), label)
 
@@ -73,7 +74,7 @@ class TimeWeightedSummary(_BucketSummary):
     def read(self) -> DataFrame:
         return self.buckets.read().where("covered_seconds > 0").select(*_BUCKET, "covered_seconds", "total")
 
-    def _revise(self, readings: DataFrame, touched: KeySet | None, label: str) -> None:
+    def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
         rows = self._inner_parts(readings).selectExpr("*", "true AS is_revised")
         if self.buckets.exists():
             rows = union_all([rows, touched.skip(self.buckets.read(touched.part([TAG])))])
@@ -115,6 +116,5 @@ class TimeWeightedSummary(_BucketSummary):
         points = readings.selectExpr(*_BUCKET, f"CASE WHEN {IS_USABLE} THEN ts END AS ts", "value")
         in_order = over(_BUCKET, ["ts"])
         trapezoid = f"(value + lead(value) {in_order}) / 2 * {seconds_between('ts', f'lead(ts) {in_order}')}"
-        return aggregate(
-            points.selectExpr("*", f"{trapezoid} AS area"), _BUCKET, {**EDGE_POINTS, "inner_total": "sum(area)"}
-        )
+        areas = points.selectExpr("*", f"{trapezoid} AS area")
+        return aggregate(areas, _BUCKET, {**EDGE_POINTS, "inner_total": "sum(area)"})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.operators.relations import matching
+from sluiceway.operators.relations import KeySet
 from sluiceway.operators.reshape import aggregate
 from sluiceway.sources.pages import IS_GOOD_PAGE, parse_pages
 from sluiceway.streaming.runner import drain
@@ -43,10 +43,14 @@ class TokenTable:
     def _apply(self, batch: DataFrame, label: str) -> None:
         self.attempts.append(batch, label)
         attempts = self.attempts.read()
-        tokens = _tokens(attempts)
-        if self.tokens.exists():
-            tokens = matching(tokens, matching(attempts, batch, ["request_id"]), ["channel_path"])
-        self.tokens.append(tokens, label)
+        if not self.tokens.exists():
+            self.tokens.append(_tokens(attempts), label)
+            return
+        channels = KeySet.of(
+            KeySet.of(self.attempts.written_by(label), ["request_id"]).pick(attempts), ["channel_path"]
+        )
+        their_requests = KeySet.of(channels.pick(attempts), ["request_id"])
+        self.tokens.append(channels.pick(_tokens(their_requests.pick(attempts))), label)
 
 
 def _tokens(attempts: DataFrame) -> DataFrame:

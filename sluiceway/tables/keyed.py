@@ -11,6 +11,7 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluiceway.functions.sql import quote, quote_path
 from sluiceway.operators.changes import (
@@ -195,10 +196,14 @@ class HistoryTable(KeyedTable):
         if not self.exists():
             self.append(with_validity(keep_last(feed, version_keys, ties), self.entity_keys, self.sequence_by), label)
             return
-        known = KeySet.of(feed, self.entity_keys).pick(self.stored()).drop(VALID_FROM)
-        known = known.withColumnRenamed(VALID_TO, "_was_to")
+        # Versions that end before the batch begins cannot change, so the scan skips them. An outdated copy of
+        # one may still look open, but it is closed again below and then fails the same test.
+        batch_start = feed.selectExpr(f"min({quote_path(self.sequence_by)})").scalar()
+        in_reach = F.isnull(VALID_TO) | (F.col(VALID_TO) >= batch_start)
+        known = KeySet.of(feed, self.entity_keys).pick(self.stored().where(in_reach))
+        known = known.drop(VALID_FROM).withColumnRenamed(VALID_TO, "_was_to")
         counting = keep_last(union_all([feed, known]), version_keys, [*ties, COMMIT])
-        versions = with_validity(counting, self.entity_keys, self.sequence_by)
+        versions = with_validity(counting, self.entity_keys, self.sequence_by).where(in_reach)
         altered = versions.where(f"{COMMIT} IS NULL OR NOT ({VALID_TO} <=> _was_to)")
         self.append(altered.drop(COMMIT, "_was_to"), label)
 

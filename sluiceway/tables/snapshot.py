@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.sql import literal, quote
-from sluiceway.operators.changes import IS_DELETE, VALID_FROM, VALID_TO
+from sluiceway.operators.changes import IS_DELETE, VALID_FROM, VALID_TO, with_deletes
+from sluiceway.operators.relations import KeySet
 from sluiceway.operators.snapshots import advance_history, unique_by_key
 from sluiceway.session import collect_bounded
 from sluiceway.tables.folder import COMMIT, Table
@@ -76,6 +77,12 @@ class SnapshotHistoryTable(_FollowsExtracts, KeyedTable):
         super().__init__(spark, path, [*keys, VALID_FROM])
         self.entity_keys = list(keys)
 
+    def state(self, scope: KeySet | None = None, where: str | None = None) -> DataFrame:
+        """All versions, without a shuffle: each closed one is stored once, and the open ones come last."""
+        closed = self.stored().where(f"{VALID_TO} IS NOT NULL").drop(COMMIT)
+        versions = closed.unionByName(with_deletes(self.current())).where(where or "true")
+        return scope.pick(versions) if scope else versions
+
     def current(self) -> DataFrame:
         """The open versions. Every commit holds them all, so closed history is never read for them."""
         return self._scan(self.live_commits()[-1:]).where(f"{VALID_TO} IS NULL").drop(COMMIT, IS_DELETE)

@@ -10,7 +10,7 @@ from sluiceway.operators import audit, relations
 from sluiceway.operators.compare import distinct_rows
 from sluiceway.operators.hierarchy import root_paths
 from sluiceway.operators.incremental import advance_marks, next_batch, read_since, time_slices
-from sluiceway.operators.intervals import overlap_periods, summarize_within
+from sluiceway.operators.intervals import cells_for, overlap_periods, summarize_within
 from sluiceway.operators.ordered import as_of_join, block_of, top, with_next, with_running_total
 from sluiceway.operators.polls import exact_statistics
 from sluiceway.operators.relations import KeySet, inherit
@@ -88,6 +88,18 @@ def test_range_summaries_equal_a_plain_scan(spark):
     assert tuples(summaries) == expected
 
 
+def test_a_dense_key_gets_narrower_cells_and_the_same_figures(spark):
+    points = spark.range(200_000).selectExpr("'hot' AS key", "timestamp_millis(id) AS ts", "double(id) AS value")
+    spans = [(0, 199_999), (7, 7), (5_999, 6_001), (123, 150_150)]
+    intervals = frame(spark, "low bigint, high bigint", spans).selectExpr(
+        "low", "'hot' AS key", "timestamp_millis(low) AS start_time", "timestamp_millis(high) AS end_time"
+    )
+    cells = cells_for(points, "key")
+    assert cells[0] < timedelta(seconds=1)
+    expected = [(low, "hot", high - low + 1, low, high, (low + high) / 2) for low, high in sorted(spans)]
+    assert tuples(summarize_within(intervals, points, "key", ["low"], cells)) == expected
+
+
 def test_touching_and_open_intervals_overlap_periods(spark):
     intervals = [
         ("touch", at(hours=1), at(hours=1)),

@@ -115,6 +115,17 @@ def test_a_thread_follows_its_moved_and_deleted_messages(landing, out):
     ]
 
 
+def test_a_child_that_lands_before_its_parent_is_taken_later(landing, out):
+    def reviews():
+        sync = SERVICES["code"].sync(landing, out, "listed_pulls", "reviews")
+        return tuples(sync.read("reviews"), "id", "repository", "pull_number"), tuples(sync.quarantine.read(), "reason")
+
+    landing.land_page("code", "reviews", [{"id": 5}], parent_path="team/app/7")
+    assert reviews() == ([], [("unlisted_parent",)])
+    landing.land_page("code", "pulls", [{"number": "7"}, {"number": 7}], parent_path="team/app")
+    assert reviews() == ([(5, "team/app", 7)], [("unlisted_parent",)])
+
+
 def test_late_metadata_reaches_its_instance(landing, out):
     uid = {"00080018": {"Value": ["1.2.3"]}}
     landing.land_page("imaging", "studies", [{"0020000d": {"Value": ["1"]}, "00080020": {"Value": ["20250301"]}}])

@@ -67,6 +67,16 @@ def test_any_split_order_or_replay_of_batches_gives_the_same_tables(spark, out,
     assert tuples(open_table(spark, f"{out}/history").read()) == versions
 
 
+def test_changes_in_order_leave_closed_history_alone(spark, out):
+    changes, table = sorted(random_changes(5), key=lambda change: change[1]), HistoryTable(
+        spark, out, ["key"], "seq", ["n"]
+    )
+    for start in range(0, 60, 15):
+        table.merge(frame(spark, CHANGES, changes[start : start + 15]), str(start))
+    assert tuples(table.read()) == sorted(brute_force_history(changes), key=order)
+    assert all(end is None or end >= changes[45][1] for (end,) in tuples(table.written_by("45"), "valid_to"))
+
+
 def test_without_a_tie_break_arrival_still_plays_no_role(spark, out):
     schema, rows = "key int, seq int, tags map<string, int>", [(1, 1, {"a": 1}), (1, 1, {"b": 2})]
     results = []
