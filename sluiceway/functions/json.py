@@ -73,6 +73,8 @@ class Json:
 
     def is_set(self) -> str:
         """Whether there is a value other than null."""
+        if self.path == "$":
+            return f"({self.root} IS NOT NULL AND NOT is_variant_null({self.root}))"
         return f"({self.is_object()} OR {self.text()} IS NOT NULL)"
 
     def is_object(self) -> str:

@@ -34,15 +34,18 @@ def with_expected(points: DataFrame, cell: timedelta = timedelta(minutes=2)) ->
 def learn_noise(tracked: DataFrame) -> DataFrame:
     """The model: per tag, a robust standard deviation of its points around :func:`with_expected`.
 
-    Tags with too few points get no model. A sensor that hardly moves gets a floor relative to its level.
+    A switch or a set point rests exactly on its level, so its noise is taken from the range of the levels it
+    holds, and a change of state is no anomaly. Tags with too few points get no model.
     """
     figures = {
         "training_points": "count(*)",
         "spread": f"percentile_approx(abs(value - expected), 0.9, 1000) / {_DEVIATIONS_AT_90}",
+        "level_range": "max(expected) - min(expected)",
         "magnitude": "avg(abs(expected))",
     }
     fitted = aggregate(tracked, [TAG], figures).where(f"training_points >= {_MIN_TRAINING_POINTS}")
-    return fitted.selectExpr(TAG, "training_points", "greatest(spread, magnitude * 1e-4, 1e-9) AS noise")
+    noise = "greatest(IF(spread > 0, spread, level_range / 3), magnitude * 1e-4, 1e-9)"
+    return fitted.selectExpr(TAG, "training_points", f"{noise} AS noise")
 
 
 def flag_anomalies(tracked: DataFrame, model: DataFrame, threshold: float = 6.0) -> DataFrame:

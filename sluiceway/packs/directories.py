@@ -150,7 +150,7 @@ def _sightings(pages: DataFrame, service: Service, mentions: Sequence[Mention])
     records = service.records(pages, *endpoints)
     for table in service.tables:
         # Trees mention entries at every depth, so their nodes are records too.
-        if table.mode is Mode.SNAPSHOT and table.unnest and table.endpoint in endpoints:
-            records = table.unnest(records)
+        if table.mode is Mode.SNAPSHOT and table.prepare and table.endpoint in endpoints:
+            records = table.prepare(records)
     found = f"inline(flatten(array_compact(array({', '.join(map(entries, mentions))}))))"
     return records.selectExpr(f"{literal(service.name)} AS source_name", found, *LANDING_ORDER).where("entry_id <> ''")

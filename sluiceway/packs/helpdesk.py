@@ -53,7 +53,7 @@ SERVICE = Service(
             """ticket_id bigint, author_id bigint, body string, html_body string, public boolean,
             via map<string, string>, attachments array<map<string, string>>""",
             endpoint="ticket_events",
-            unnest=_comments,
+            prepare=_comments,
             rules=Rules({name: _own_or_events(name) for name in _FROM_EVENT}),
         ),
         _table(

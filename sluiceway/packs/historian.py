@@ -112,7 +112,7 @@ SERVICE = Service(
             mode=Mode.APPEND,
             endpoint="recorded",
             required=("tag_webid", "timestamp"),
-            unnest=_readings,
+            prepare=_readings,
             rules=_RULES.with_sources(
                 {
                     "tag_webid": computed("_tag"),
@@ -132,7 +132,7 @@ SERVICE = Service(
             parent_webid string, depth bigint, category_names array<string>""",
             ("element_webid",),
             endpoint="elements",
-            unnest=_nodes,
+            prepare=_nodes,
             rules=_RULES.with_sources(
                 {
                     "element_webid": first_text("WebId"),

@@ -48,7 +48,7 @@ def history_entries(kind: str) -> SourceTable:
         return nested_records(records, RECORD[kind].as_list(), {"_history_id": position})
 
     sources = {"id": "message.id", "historyId": computed("_history_id")}
-    return delete_feed("history", "id string, historyId bigint", sources, unnest=entries)
+    return delete_feed("history", "id string, historyId bigint", sources, prepare=entries)
 
 
 def threads(messages: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions import text
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import filtered, first_filled, let, one_of, struct, transform
+from sluiceway.functions.sql import filtered, first_filled, let, one_of, quote, struct, transform
 from sluiceway.operators.conform import Convert, Reader, Rules
-from sluiceway.operators.reshape import aggregate
+from sluiceway.operators.reshape import aggregate, evaluate_once
 from sluiceway.plans.readers import as_json, camel_case, computed, from_scope, pascal_case
 from sluiceway.plans.service import Service
 from sluiceway.plans.sync import Sync
@@ -22,6 +22,7 @@ from sluiceway.plans.table import Mode, SourceTable
 from sluiceway.sources.exports import zip_records
 from sluiceway.sources.landing import Landing
 from sluiceway.sources.pages import BODY, Envelope
+from sluiceway.sources.records import RECORD
 from sluiceway.tables import CurrentTable
 
 # A response's metadata, which an export puts at its top level or among its values.
@@ -48,28 +49,29 @@ _CONTACT = """contact_id string, first_name string, last_name string, email stri
     language string, unsubscribed boolean"""
 
 
-def _among_values(response: Json, key: str) -> Json:
+def _open_metadata(responses: DataFrame) -> DataFrame:
+    """Gather the metadata of a response's top level, and that among its values, in one pass each."""
+    members = "struct<" + ", ".join(f"{quote(key)} variant" for key in _METADATA_KEYS) + ">"
+    return evaluate_once(responses, {"_top": RECORD.cast(members), "_values": RECORD["values"].cast(members)})
+
+
+def _among_values(key: str) -> Json:
     """An entry of ``values``, where an object stands for its text entry."""
-    entry = response["values"][key]
+    entry = Json(f"_values.{quote(key)}")
     return Json(f"IF({entry.is_object()}, {entry['textEntry'].variant()}, {entry.variant()})")
 
 
-def _metadata(response: Json, key: str) -> str:
-    own = response[key]
-    return f"IF({own.is_set()}, {own.variant()}, {_among_values(response, key).variant()})"
+def _metadata(key: str) -> Json:
+    own = Json(f"_top.{quote(key)}")
+    return Json(f"IF({own.is_set()}, {own.variant()}, {_among_values(key).variant()})")
 
 
 def _metadata_field(column: str) -> Reader:
-    return lambda response, convert: let(_metadata(response, camel_case(column)), lambda value: convert(Json(value)))
-
-
-def _response_id(response: Json, _convert: Convert) -> str:
-    return first_filled(*(Json(_metadata(response, key)).text() for key in ("responseId", "_recordId")))
+    return lambda _response, convert: let(_metadata(camel_case(column)).variant(), lambda value: convert(Json(value)))
 
 
-def _first_written_id(response: Json, _convert: Convert) -> str:
-    places = (response["responseId"], _among_values(response, "responseId"), _among_values(response, "_recordId"))
-    return first_filled(*(place.text() for place in places))
+def _first_id(*places: Json) -> Reader:
+    return computed(first_filled(*(place.text() for place in places)))
 
 
 def _question_keys(keys: str) -> str:
@@ -109,9 +111,10 @@ RESPONSES = SourceTable(
     ("response_id",),
     mode=Mode.APPEND,
     endpoint="survey_zip",
+    prepare=_open_metadata,
     rules=Rules(
         {
-            "response_id": _response_id,
+            "response_id": _first_id(_metadata("responseId"), _metadata("_recordId")),
             "survey_id": from_scope(),
             "answer_count": _answer_count,
             "values": _answers,
@@ -129,7 +132,8 @@ def export_records(files: DataFrame) -> DataFrame:
 
 def answers(files: DataFrame) -> DataFrame:
     """One uniform row per response and question, from each response's first landed copy."""
-    table = replace(RESPONSES, rules=RESPONSES.rules.with_sources({"response_id": _first_written_id}))
+    response_id = _first_id(RECORD["responseId"], _among_values("responseId"), _among_values("_recordId"))
+    table = replace(RESPONSES, rules=RESPONSES.rules.with_sources({"response_id": response_id}))
     responses = table.narrowed("survey_id", "values").evaluate(export_records(files))
     exploded = responses.selectExpr("response_id", "survey_id", "explode(`values`) AS (question, answer)")
     return exploded.select("response_id", "question", "survey_id", "answer.*")

@@ -166,7 +166,7 @@ class Sync:
 
     def _with_orphans(self, table: SourceTable, records: DataFrame) -> DataFrame:
         """Add the child records that were rejected earlier, since their parent may have landed by now."""
-        if not table.parents or table.unnest or table.mode is Mode.SNAPSHOT or not self.quarantine.exists():
+        if not table.parents or table.prepare or table.mode is Mode.SNAPSHOT or not self.quarantine.exists():
             return records
         own = self.quarantine.read().where(f"table_name = {literal(table.name)}")
         orphans = own.where(f"reason = '{UNLISTED_PARENT}' OR startswith(reason, 'missing')")

@@ -42,7 +42,7 @@ class SourceTable:
     :param endpoint: whose records to read; by default the table's name, and ``"*"`` for all.
     :param required: what a record must have; by default the keys and the cursor.
     :param strict: reject a record for any unconvertible value, instead of making that value null.
-    :param unnest: turns landed records into the nested records that are this table's rows.
+    :param prepare: works on the landed records before they are typed, such as to reach those nested in them.
     :param delete_when: a condition on the landed record that makes it a tombstone.
     :param deletes: a feed of tombstones, declared as a table with this one's keys and cursor.
     :param parents: names of tables that this one needs, each with a function that joins their rows in.
@@ -60,7 +60,7 @@ class SourceTable:
     rules: Rules = Rules()
     required: tuple[str, ...] | None = None
     strict: bool = False
-    unnest: Step | None = None
+    prepare: Step | None = None
     delete_when: str = "_is_delete"
     deletes: SourceTable | None = None
     parents: Mapping[str, Callable[[DataFrame, DataFrame], DataFrame]] = field(default_factory=dict)
@@ -95,7 +95,7 @@ class SourceTable:
     def checked(self, records: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The table's records with their typed columns, and a ``_problem`` where they must be skipped."""
         own = records if self.endpoint == "*" else records.where(f"_endpoint = {literal(self.endpoint)}")
-        own = self.unnest(own) if self.unnest else own
+        own = self.prepare(own) if self.prepare else own
         kept = [*(name for name in ORIGIN if name != "_is_delete"), "_position", "_record", "_raw", "_problem"]
         kept.append(f"{self.delete_when} AS _is_delete")
         typed = self.rules.apply(own, RECORD, self.schema, kept)

@@ -110,7 +110,9 @@ def _one_row_per_text(files: DataFrame, texts: str, *keep: str) -> DataFrame:
     listed = files.selectExpr(*carried, f"{texts} AS _texts")
     exploded = listed.selectExpr(*carried, "posexplode_outer(_texts) AS (_index, _raw)")
     found = exploded.where("_index IS NOT NULL OR _problem IS NOT NULL")
-    return found.selectExpr(*carried, "array(_index) AS _position", "_raw")
+    # One export can hold a large share of all records, so they are spread out before they are parsed.
+    spread = found.repartition(files.sparkSession.sparkContext.defaultParallelism, "_landing_id", "_index")
+    return spread.selectExpr(*carried, "array(_index) AS _position", "_raw")
 
 
 def _cells(line: str) -> str:

@@ -4,6 +4,7 @@ import json
 import random
 import sys
 import zipfile
+from datetime import timedelta
 
 import pyarrow as pa
 import pytest
@@ -16,8 +17,9 @@ from sluiceway.sources.connector import Connection, Connector, TableInfo
 from sluiceway.sources.content import fetch_content, save_files
 from sluiceway.sources.exports import csv_records, jsonl_records, read_export_folder, zip_records
 from sluiceway.sources.paging import Page
+from sluiceway.sources.requests import child_requests, in_slices, since_marks
 from sluiceway.streaming.changes import quarantine_of
-from tests.support import frame, tuples
+from tests.support import at, frame, tuples
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -116,6 +118,21 @@ def test_requests_end_complete_broken_or_in_a_loop(spark):
     ]
 
 
+def test_requests_come_from_parents_marks_and_slices(spark):
+    parents = frame(spark, "owner string, repo string", [("a", "known"), ("a", "known"), ("a", "new"), ("a", None)])
+    marks = frame(
+        spark, "endpoint string, parent_path string, new_mark timestamp", [("issues", "a/known", at(hours=5))]
+    )
+    children = child_requests(parents, "issues", ["owner", "repo"], sync_run=1)
+    planned = in_slices(since_marks(children, marks, at(hours=1), timedelta(hours=1)), at(hours=6), timedelta(hours=3))
+    assert tuples(planned, "parent_path", "hour(since)", "hour(until)") == [
+        ("a/known", 4, 6),
+        ("a/new", 1, 3),
+        ("a/new", 3, 6),
+    ]
+    assert tuples(planned, "count(DISTINCT request_id)") == [(3,)]
+
+
 def test_fetched_pages_land_and_sync(spark, landing, out):
     def by_offset(request, offset):
         if request["parent_path"] == "down":

@@ -87,6 +87,7 @@ def test_a_model_from_one_day_finds_the_next_days_spikes(spark):
                 value += rng.choice([-1, 1]) * max(15 * noise, 1)
                 planted.add((tag, at(seconds=second)))
             rows.append((tag, at(seconds=second), value))
+    rows += [("switch", at(minutes=minute), float(minute % 97 < 40 or minute % 61 == 0)) for minute in range(2880)]
     tracked = anomalies.with_expected(frame(spark, POINTS, [*rows, ("new", at(hours=30), 1e6)]))
     first_day = "dayofmonth(ts) = 30"
     flagged = anomalies.flag_anomalies(
