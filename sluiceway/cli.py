@@ -83,6 +83,8 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _sync_service(options: argparse.Namespace) -> None:
     service = SERVICES[options.service]
+    if not service.tables:
+        raise SystemExit(f"{service.name} takes its tables from the catalogue; run ingest_configured_services")
     sync = service.sync(Landing(_session(), options.data_dir), options.out, *options.tables)
     row_counts({name: sync.read(name) for name in sync.tables}).show(len(sync.tables), truncate=False)
 

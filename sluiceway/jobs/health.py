@@ -176,7 +176,7 @@ def imaging_studies_sync(spark: SparkSession, data_dir: str, out: str | None = N
 
 def imaging_series_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sync imaging series, which inherit a missing study id or date from their study."""
-    series = imaging.SERVICE.sync(Landing(spark, data_dir), out, "studies", "series").read("series")
+    series = imaging.SERVICE.sync(Landing(spark, data_dir), out, "series").read("series")
     return series.selectExpr(
         "series_instance_uid AS series_uid",
         "study_instance_uid AS study_uid",

@@ -14,6 +14,7 @@ from sluiceway.operators.incremental import advance_marks
 from sluiceway.operators.reshape import aggregate, consolidate, union_all
 from sluiceway.packs import SERVICES, chat, code, crm, historian, mail, salesdesk
 from sluiceway.packs.directories import sync_directories
+from sluiceway.plans.ingest import ingest_services, summarize
 from sluiceway.session import work_folder
 from sluiceway.sources import paging
 from sluiceway.sources.landing import Landing
@@ -33,6 +34,11 @@ _DELETE_SIGNALS = {
 }
 
 
+def ingest_configured_services(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Sync every configured table of the paged services with the caller's overrides; return modes and row counts."""
+    return summarize(spark, ingest_services(Landing(spark, data_dir), SERVICES, out or work_folder(spark, "services")))
+
+
 def landed_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open every page's envelope and count pages and records per source, endpoint and run."""
     envelopes = {name: service.envelope for name, service in SERVICES.items()}

@@ -47,7 +47,7 @@ def code_commits_backfill(spark: SparkSession, data_dir: str, out: str | None =
 
 def code_reviews_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Append the reviews of every listed pull request, stamped with their parent's keys."""
-    reviews = code.SERVICE.sync(Landing(spark, data_dir), out, "listed_pulls", "reviews").read("reviews")
+    reviews = code.SERVICE.sync(Landing(spark, data_dir), out, "reviews").read("reviews")
     return reviews.selectExpr(
         "id", "repository", "pull_number", "state", "body", "user.login AS user_login", "submitted_at"
     )

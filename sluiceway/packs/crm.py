@@ -73,4 +73,9 @@ def _associated_ids(kind: str) -> Reader:
     return read
 
 
-SERVICE = Service("crm", Envelope(BODY["results"].elements()), [object_table(name) for name in ASSOCIATIONS])
+SERVICE = Service(
+    "crm",
+    Envelope(BODY["results"].elements()),
+    [object_table(name) for name in ASSOCIATIONS],
+    discover=lambda name, properties, _keys: object_table(name, properties),
+)

@@ -34,8 +34,6 @@ EDM_TYPES = {
 # The fields that can serve as a cursor, best first.
 CURSOR_FIELDS = ("lastModifiedDateTime", "lastModifiedDate", "lastModifiedOn")
 
-SERVICE = Service("hr", Envelope(f"coalesce({BODY.at('d.results').elements()}, {BODY['d'].elements()})"))
-
 
 def entity_table(
     name: str, fields: Sequence[Field], keys: Sequence[str], types: Mapping[str, str] = EDM_TYPES
@@ -62,3 +60,8 @@ def _text(name: str) -> Reader:
         return f"IF({value['__deferred'].is_written()}, NULL, {odata_date_to_iso(value.text())})"
 
     return read
+
+
+SERVICE = Service(
+    "hr", Envelope(f"coalesce({BODY.at('d.results').elements()}, {BODY['d'].elements()})"), discover=entity_table
+)

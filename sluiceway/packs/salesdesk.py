@@ -128,4 +128,5 @@ SERVICE = Service(
         junction_table("Contacts_X_Deals", "Deals", "Contact_Role string, name string, Email string"),
         line_items_table("Quoted_Items", "Quotes"),
     ],
+    discover=lambda module, fields, _keys: module_table(module, fields),
 )

@@ -81,7 +81,8 @@ def _cell(part: str, name: str, sql_type: str) -> Reader:
     """The value at the position that the row's own page gives a dimension or metric."""
 
     def read(row: Json, _convert: Convert) -> str:
-        values = row[f"{part}Values"].cast("array<struct<value string>>")
-        return _PARSERS[sql_type](f"get({values}, int(array_position(_{part}_names, {literal(name)})) - 1).value")
+        position = f"int(array_position(_{part}_names, {literal(name)})) - 1"
+        cell = Json(f"get({row[f'{part}Values'].as_list()}, {position})")
+        return _PARSERS[sql_type](cell["value"].text())
 
     return read

@@ -1,20 +1,27 @@
-"""One call that syncs every configured table of a generic JSON feed."""
+"""One call that syncs every configured table, of a generic JSON feed or of the paged services.
+
+Every configuration is validated before anything is written, and an invalid one stops no other. Each
+destination has its own position and quarantine, so one that is added later is filled from the start.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from sluiceway.functions.fields import nested_columns
-from sluiceway.functions.sql import literal
+from sluiceway.functions.sql import literal, one_of
 from sluiceway.operators.reshape import aggregate, union_all
 from sluiceway.plans.catalog import configurations, fields_of, resolve
+from sluiceway.plans.service import Service
 from sluiceway.plans.sync import Sync, folder_name
 from sluiceway.plans.table import Mode, SourceTable
 from sluiceway.session import empty_frame, run_together
+from sluiceway.sources.landing import Landing
 from sluiceway.sources.records import feed_records
 
 # A feed's type names that are not text.
@@ -57,23 +64,18 @@ class Destination:
 
 
 def ingest(catalog: DataFrame, source_name: str, feed: DataFrame, stream: DataFrame, root: str) -> list[Destination]:
-    """Sync all of a source's configured tables under ``root``. Call it again to bring them up to date.
-
-    Every configuration is validated before anything is written, and an invalid one stops no other. Each
-    destination has its own position and quarantine, so one that is added later is filled from the start.
+    """Sync all of a feed's configured tables under ``root``. Call it again to bring them up to date.
 
     :param feed: the landed feed, from which snapshot tables take their newest run.
     :param stream: the same feed as a stream, for all other tables.
     """
     spark, rows = catalog.sparkSession, configurations(resolve(catalog), source_name)
-    destinations, jobs, taken = [], [], Counter()
+    destinations, jobs = [], []
     for row in rows:
         if problem := row.problem or _undeclared(row):
             destinations.append(Destination(row.spec_id, row.destination, row.mode, problem))
             continue
-        # The first configuration keeps a destination that several name.
-        taken[row.destination] += 1
-        name = row.destination if taken[row.destination] == 1 else f"{row.destination}__{row.spec_id}"
+        name = _free_name(row, destinations)
         sync = Sync(spark, root, [_declare(row, name)], quarantine=f"_quarantine_{folder_name(name)}")
         destinations.append(Destination(row.spec_id, name, row.mode, sync=sync))
         if row.mode == Mode.SNAPSHOT:
@@ -84,6 +86,26 @@ def ingest(catalog: DataFrame, source_name: str, feed: DataFrame, stream: DataFr
     return destinations
 
 
+def ingest_services(landing: Landing, services: Mapping[str, Service], root: str) -> list[Destination]:
+    """Sync the configured tables of paged services, each in a folder of its own under ``root``.
+
+    A table's keys, cursor and mode are those of its pack unless the caller overrides them.
+    """
+    destinations, jobs = [], []
+    for row in configurations(resolve(landing.read("sync_tables").where(one_of("source_name", services)))):
+        service = services[row.source_name]
+        table = _offered(service, row)
+        if problem := _unsuitable(table, row):
+            destinations.append(Destination(row.spec_id, row.destination, row.mode, problem))
+            continue
+        table = replace(_overridden(table, row), name=_free_name(row, destinations))
+        sync = Sync(landing.spark, f"{root}/{folder_name(table.name)}", service.with_parents([table]))
+        destinations.append(Destination(row.spec_id, table.name, table.mode, sync=sync))
+        jobs.append(partial(service.update, landing, sync))
+    run_together(landing.spark, jobs)
+    return destinations
+
+
 def summarize(spark: SparkSession, destinations: list[Destination]) -> DataFrame:
     """Per configuration its mode and its numbers of current and rejected rows, which are null if it is invalid."""
     parts = [empty_frame(spark, "spec_id bigint, mode string, current_rows bigint, rejected_rows bigint")]
@@ -99,6 +121,46 @@ def summarize(spark: SparkSession, destinations: list[Destination]) -> DataFrame
     return aggregate(union_all(parts), ["spec_id", "mode"], sums)
 
 
+def _free_name(row: Row, earlier: list[Destination]) -> str:
+    """The first valid configuration keeps a destination that several name; the others add their id."""
+    is_taken = any(destination.sync and destination.name == row.destination for destination in earlier)
+    return f"{row.destination}__{row.spec_id}" if is_taken else row.destination
+
+
+def _offered(service: Service, row: Row) -> SourceTable | None:
+    if service.discover and fields_of(row):
+        return service.discover(row.table_name, fields_of(row), [key for key in row.primary_keys or [] if key])
+    return next((table for table in service.tables if row.table_name in (table.name, table.endpoint)), None)
+
+
+def _unsuitable(table: SourceTable | None, row: Row) -> str | None:
+    chosen = [path for path in (*(row.key_override or ()), row.sequence_by) if path]
+    if row.problem == "bad_scd":
+        return row.problem
+    if table is None:
+        return "unknown_table"
+    if not all(_has_field(table.schema, path) for path in chosen):
+        return "undeclared_field"
+    # Tombstones carry only the pack's key and cursor, and a reshaped snapshot no longer has its records' key.
+    if (chosen and table.mode is Mode.CDC_WITH_DELETES) or (table.derive and (chosen or row.scd != "SCD_TYPE_1")):
+        return "unsupported_override"
+    return None
+
+
+def _overridden(table: SourceTable, row: Row) -> SourceTable:
+    if row.scd == "APPEND_ONLY":
+        return table.as_log()
+    keys, cursor = tuple(row.key_override or table.keys), row.sequence_by or table.cursor
+    return replace(table, keys=keys, cursor=cursor, history=row.scd == "SCD_TYPE_2" and table.mode is not Mode.APPEND)
+
+
+def _has_field(data_type: DataType, path: str) -> bool:
+    name, _, below = path.partition(".")
+    if not isinstance(data_type, StructType) or name not in data_type.names:
+        return False
+    return not below or _has_field(data_type[name].dataType, below)
+
+
 def _undeclared(row: Row) -> str | None:
     needed = [] if row.mode == Mode.APPEND else list(row.key_columns)
     needed += [row.sequence_column] if row.mode.startswith("cdc") else []

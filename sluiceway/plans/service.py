@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.fields import Field
 from sluiceway.functions.sql import literal, one_of
 from sluiceway.operators.reshape import aggregate
 from sluiceway.plans.sync import Sync
@@ -23,11 +24,15 @@ class BrokenListing(RuntimeError):
 
 @dataclass(frozen=True)
 class Service:
-    """The tables that a service's landed pages give. ``name`` is the pages' ``source_name``."""
+    """The tables that a service's landed pages give. ``name`` is the pages' ``source_name``.
+
+    :param discover: for a service that describes its own tables, declares one from its name, fields and keys.
+    """
 
     name: str
     envelope: Envelope
     tables: Sequence[SourceTable] = ()
+    discover: Callable[[str, Sequence[Field], Sequence[str]], SourceTable] | None = None
 
     def table(self, table: str | SourceTable) -> SourceTable:
         """A declared table by name; a declaration is returned as it is."""
@@ -38,6 +43,12 @@ class Service:
             raise KeyError(f"{self.name} has no table {table!r}; it has {sorted(declared)}")
         return declared[table]
 
+    def with_parents(self, tables: Iterable[str | SourceTable]) -> list[SourceTable]:
+        """The tables, each after the declared tables that it needs."""
+        chosen = {table.name: table for table in map(self.table, tables)}
+        needed = {name: self.table(name) for table in chosen.values() for name in table.parents}
+        return list((needed | chosen).values())
+
     def pages(self, pages: DataFrame, endpoints: Iterable[str]) -> DataFrame:
         """The service's pages of some endpoints. The filter reaches the file scan."""
         endpoints = sorted(set(endpoints))
@@ -72,7 +83,7 @@ class Service:
 
     def sync(self, landing: Landing, root: str | None, *tables: str | SourceTable, **options) -> Sync:
         """Bring tables under ``root`` up to date; by default all. ``options`` are those of :meth:`update`."""
-        sync = Sync(landing.spark, root, [self.table(table) for table in tables or self.tables])
+        sync = Sync(landing.spark, root, self.with_parents(tables or self.tables))
         self.update(landing, sync, **options)
         return sync
 

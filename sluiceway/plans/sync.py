@@ -120,7 +120,7 @@ class Sync:
 
     def _add_changes(self, table: SourceTable, changes: DataFrame, label: str) -> None:
         if table.mode is Mode.APPEND:
-            self.targets[table.name].append(changes.drop(IS_DELETE), label)
+            self.targets[table.name].append(changes.where(f"NOT {IS_DELETE}").drop(IS_DELETE), label)
         else:
             self.targets[table.name].merge(changes, label)
 

@@ -92,6 +92,11 @@ class SourceTable:
         """The same table with only the fields at these dotted paths and those it needs, for cheaper reads."""
         return replace(self, columns=_pruned(self.schema, {*paths, *self.keys, self.sequence, *self._required()}))
 
+    def as_log(self) -> SourceTable:
+        """The same table as an append-only log of all its upserts."""
+        unkeyed = {"keys": (), "cursor": None, "history": False, "deletes": None, "split_by": None}
+        return replace(self, mode=Mode.APPEND, required=self._required(), **unkeyed)
+
     def checked(self, records: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """The table's records with their typed columns, and a ``_problem`` where they must be skipped."""
         own = records if self.endpoint == "*" else records.where(f"_endpoint = {literal(self.endpoint)}")
@@ -122,7 +127,7 @@ class SourceTable:
         if self.mode in (Mode.CDC, Mode.CDC_WITH_DELETES):
             scd = 2 if self.history else 1
             return apply_changes(changes, self.keys, self.sequence, scd=scd, tie_break=LANDING_ORDER)
-        rows = changes.drop("_is_delete")
+        rows = changes.where("NOT _is_delete").drop("_is_delete")
         if self.keys:
             rows = (keep_first if self.mode is Mode.APPEND else keep_last)(rows, self.keys, LANDING_ORDER)
         if self.mode is Mode.APPEND:

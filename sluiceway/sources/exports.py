@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import io
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -136,5 +135,6 @@ def _first_json_member(content: bytes | None) -> bytes | None:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             member = next((info for info in archive.infolist() if info.filename.endswith(".json")), None)
             return archive.read(member) if member else None
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):
+    except Exception:
+        # Every compression method reports damage with an error type of its own.
         return None

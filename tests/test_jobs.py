@@ -16,14 +16,15 @@ from tests.support import plan_of, tuples
 
 JOBS = all_jobs()
 
-# Jobs whose exact output is open; they have tests of their own below.
-OPEN = (
+# Jobs without SQL or a model of their own; they have their tests below.
+TESTED_APART = (
     "clinical_other_typed_tables",
     "connector_directory_tables",
+    "ingest_configured_services",
     "sensor_anomaly_detection",
     "web_active_users_approx",
 )
-EXACT = sorted(set(JOBS) - set(OPEN))
+EXACT = sorted(set(JOBS) - set(TESTED_APART))
 
 # Jobs that keep tables but whose result depends, by design, on what had landed at each call.
 BOUND_TO_THEIR_RUN = (
@@ -131,6 +132,28 @@ def test_directories_hold_each_listed_or_mentioned_entry_once(spark, sample):
     )
 
 
+def test_configured_services_hold_as_many_rows_as_their_models(spark, sample):
+    def rows(job, wanted=lambda row: True):
+        return sum(map(wanted, expected_rows(job, sample)))
+
+    specs = {row["spec_id"]: row["table_name"] for row in query("SELECT spec_id, table_name FROM sync_tables", sample)}
+    synced = tuples(JOBS["ingest_configured_services"](spark, str(sample)), "spec_id", "current_rows")
+    expected = {
+        "deals": rows("crm_deals_sync"),
+        "contacts": rows("crm_contacts_history", lambda row: row["valid_to"] is None),
+        "Leads": rows("salesdesk_leads_sync"),
+        "Employee": rows("hr_entities_sync", lambda row: row["field_name"] == "userId"),
+        "Department": rows("hr_entities_sync", lambda row: row["field_name"] == "departmentId"),
+        "commits": rows("code_commits_backfill"),
+        "messages": rows("mail_messages_sync"),
+        "engage": rows("product_profiles_sync"),
+        "campaigns": rows("social_ads_entities_sync", lambda row: row["endpoint"] == "campaigns"),
+        "ticket_events": rows("helpdesk_comments_sync"),
+        "tickets": None,
+    }
+    assert {specs[spec]: count for spec, count in synced if specs[spec] in expected} == expected
+
+
 def test_anomalies_are_few_and_are_real_readings(spark, sample):
     flagged = tuples(JOBS["sensor_anomaly_detection"](spark, str(sample)), "tag_webid", "value")
     readings = query("SELECT tag_webid, value FROM sensor_readings WHERE good", sample)

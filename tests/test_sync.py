@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from sluiceway.functions.fields import Field
 from sluiceway.packs import SERVICES, chat, clinical, crm, drive, helpdesk, hr, imaging, mail, salesdesk, survey
-from sluiceway.plans.ingest import ingest, summarize
+from sluiceway.plans.ingest import ingest, ingest_services, summarize
 from sluiceway.plans.service import BrokenListing
 from sluiceway.plans.sync import folder_name
 from sluiceway.tables import EmptyExtract, Table, open_table
@@ -253,6 +253,61 @@ def test_configured_tables_are_validated_then_synced_and_resumed(spark, landing,
     assert not Table(spark, f"{out}/never").exists()
 
 
+def test_the_callers_settings_override_a_packs(landing, out):
+    settings = [
+        {},
+        {"sequence_by": "created_at", "key_override": ["user.login"]},
+        {"scd_type": "SCD_TYPE_2"},
+        {"scd_type": "APPEND_ONLY"},
+        {"sequence_by": "user.age"},
+        {"table_name": "wikis"},
+        {"source_name": "mail", "table_name": "messages", "key_override": ["threadId"]},
+    ]
+    issues = {"source_name": "code", "table_name": "issues"}
+    landing.land("sync_tables", [issues | {"spec_id": number} | own for number, own in enumerate(settings)])
+    versions = [
+        ticket(1, day, title=title, created_at=f"2025-02-0{9 - day}", user={"login": "a"})
+        for day, title in ((1, "old"), (2, "new"))
+    ]
+    landing.land_page("code", "issues", [*versions, versions[0]])
+    synced = ingest_services(landing, SERVICES, out)
+    titles = [[title for (title,) in tuples(destination.read(), "title")] for destination in synced[:4]]
+    assert titles == [["new"], ["old"], ["new", "old"], ["new", "old", "old"]]
+    assert [destination.problem for destination in synced[4:]] == [
+        "undeclared_field",
+        "unknown_table",
+        "unsupported_override",
+    ]
+
+
+# Per service and table: a page's parent path and body, and expressions with the values they must have.
+DIRECTORY_PAGES = {
+    ("attribution", "apps"): (None, {"data": [{"id": "a", "attributes": {"name": "App"}}]}, {"app_name": "App"}),
+    ("code", "branches"): ("team/app", [{"name": "main", "protected": True}], {"repository_name": "app"}),
+    ("code", "repositories"): ("team/app", {"id": 1, "license": {"key": "mit"}}, {"license.key": "mit"}),
+    ("helpdesk", "groups"): (None, {"groups": [ticket(1, 1, default=True)]}, {"`default`": True}),
+    ("historian", "eventframe_annotations"): ("f", {"Items": [{"Id": "n", "Message": "ok"}]}, {"text": "ok"}),
+    ("historian", "units_of_measure"): (None, {"Items": [{"WebId": "u", "Symbol": "kg"}]}, {"abbreviation": "kg"}),
+    ("mail", "filters"): ("box", {"filter": [{"id": "f", "criteria": {"from": "x"}}]}, {"criteria.from": "x"}),
+    ("poll", "users"): (None, {"id": 1, "scopes": {}, "email": {}}, {"id": "1", "scopes": None, "email": None}),
+    ("retail_ads", "sponsored_brands_ads"): ("7", {"ads": [{"adId": "1", "modifiedTime": 5}]}, {"profileId": 7}),
+    ("salesdesk", "Roles"): (None, {"roles": [{"id": 2, "reporting_to": {"id": 1}}]}, {"reporting_to.id": "1"}),
+    ("social_ads", "ad_accounts"): (None, {"elements": [{"id": 1, "localizedName": "Shop"}]}, {"name": "Shop"}),
+    ("survey", "mailing_lists"): (
+        None,
+        {"result": {"elements": [{"mailingListId": "m", "creationDate": 60_000}]}},
+        {"creation_date": "1970-01-01T00:01:00Z"},
+    ),
+}
+
+
+@pytest.mark.parametrize(("name", "table"), DIRECTORY_PAGES)
+def test_directory_pages(landing, name, table):
+    service, (parent_path, body, expected) = SERVICES[name], DIRECTORY_PAGES[name, table]
+    landing.land_page(name, service.table(table).endpoint, body, parent_path=parent_path)
+    assert tuples(service.read(landing.read("api_pages"), table), *expected) == [tuple(expected.values())]
+
+
 def test_destination_names_cannot_leave_the_root():
     names = [folder_name(name) for name in ("..", "../x", "a/b", "a-b", "", "main.shop.orders")]
     assert len(set(names)) == len(names) and not any("/" in name or name.startswith(".") for name in names)
