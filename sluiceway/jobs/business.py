@@ -45,12 +45,12 @@ _VALUE_COLUMNS = "text_value string, long_value bigint, decimal_value decimal(18
 def crm_deals_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sync deals, typed by the CRM's catalogue, with their association ids; archived deals are deletes."""
     landing = Landing(spark, data_dir)
-    table = crm.object_table("deals", _catalogue(landing, "crm", "deals", _DEAL))
-    deals = crm.SERVICE.sync(landing, out, table, run_by_run=True).read("deals")
+    fields = _catalogue(landing, "crm", "deals", _DEAL)
+    deals = crm.SERVICE.sync(landing, out, crm.object_table("deals", fields), run_by_run=True).read("deals")
     return deals.selectExpr(
         "id",
         "updatedAt AS updated_at",
-        *(f"properties.{name}" for name in _DEAL),
+        *_reported(_DEAL, fields, crm.PROPERTY_TYPES, "properties."),
         "contacts AS contact_ids",
         "companies AS company_ids",
         "tickets AS ticket_ids",
@@ -60,16 +60,18 @@ def crm_deals_sync(spark: SparkSession, data_dir: str, out: str | None = None) -
 def crm_contacts_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep every version of each CRM contact; archiving closes the last one."""
     landing = Landing(spark, data_dir)
-    table = crm.object_table("contacts", _catalogue(landing, "crm", "contacts", _CONTACT), history=True)
-    versions = crm.SERVICE.sync(landing, out, table).read("contacts")
-    return versions.select("id", "valid_from", "valid_to", *(f"properties.{name}" for name in _CONTACT))
+    fields = _catalogue(landing, "crm", "contacts", _CONTACT)
+    versions = crm.SERVICE.sync(landing, out, crm.object_table("contacts", fields, history=True)).read("contacts")
+    properties = _reported(_CONTACT, fields, crm.PROPERTY_TYPES, "properties.")
+    return versions.selectExpr("id", "valid_from", "valid_to", *properties)
 
 
 def salesdesk_leads_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sync the discovered leads module, with lookups, multi-selects and JSON fields, and apply its deletes."""
     landing = Landing(spark, data_dir)
-    table = salesdesk.module_table("Leads", _catalogue(landing, "salesdesk", "Leads", _LEAD))
-    leads = salesdesk.SERVICE.sync(landing, out, table, run_by_run=True).read("Leads")
+    fields = _catalogue(landing, "salesdesk", "Leads", _LEAD)
+    sync = salesdesk.SERVICE.sync(landing, out, salesdesk.module_table("Leads", fields), run_by_run=True)
+    leads = sync.read("Leads").selectExpr("id", *_reported(_LEAD, fields, salesdesk.FIELD_TYPES))
     plain = (f"{name} AS {name.lower()}" for name in _LEAD if name not in ("Owner", "Tag"))
     return leads.selectExpr("id", *plain, "Owner.id AS owner_id", "Owner.name AS owner_name", "Tag AS tag_json")
 
@@ -129,6 +131,15 @@ def _catalogue(landing: Landing, source_name: str, table_name: str, standard: di
     return catalog.fields_of(described) or [Field(*entry) for entry in standard.items()]
 
 
+def _reported(standard: dict[str, str], fields: list[Field], types: dict[str, str], prefix: str = "") -> list[str]:
+    """The ``standard`` fields as columns; null where the catalogue lacks one."""
+    catalogued = {entry.name for entry in fields}
+    return [
+        prefix + name if name in catalogued else f"CAST(NULL AS {types.get(kind, 'string')}) AS {name}"
+        for name, kind in standard.items()
+    ]
+
+
 def _one_row_per_field(rows: DataFrame, table: SourceTable, names: list[str]) -> DataFrame:
     def cell(column: T.StructField) -> str:
         values = {"field_name": literal(column.name)}

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.grid import Grid
-from sluiceway.functions.sql import is_finite, literal
+from sluiceway.functions.sql import is_finite, literal, micros
 from sluiceway.jobs.support import PERIOD_END, PERIOD_START, REPLAY_BATCHES, utc
 from sluiceway.operators import audit
 from sluiceway.operators.changes import IS_DELETE, apply_changes, merge_outcomes, states_on_grid
@@ -21,7 +21,7 @@ from sluiceway.sources.connector import Connection
 from sluiceway.sources.landing import SCHEMAS, Landing
 from sluiceway.sources.replay import ArrivalConnector
 from sluiceway.streaming.changes import stream_changes
-from sluiceway.streaming.runner import catch_up
+from sluiceway.streaming.runner import catch_up, record_run_start
 from sluiceway.tables import CurrentTable, HistoryTable, KeyedTable, Table
 
 _ORDERING = {"keys": ["order_id"], "sequence_by": "updated_at", "tie_break": ["change_id"]}
@@ -64,7 +64,8 @@ def custom_source_stream_read(
     """Append the feed through a registered connector in several runs; each stops at its own start time."""
     connection, table = _connection(spark, data_dir), Table(spark, out or work_folder(spark, "order-log"))
     for run_start in run_starts:
-        arrivals = connection.stream("order_changes", until=run_start.isoformat())
+        until = record_run_start(spark, f"{table.path}/_runs", run_start)
+        arrivals = connection.stream("order_changes", until=until.isoformat())
         catch_up(arrivals, table.append, f"{table.path}/_checkpoint")
     return table.read()
 
@@ -73,24 +74,26 @@ def custom_source_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None, run_start: datetime = PERIOD_END
 ) -> DataFrame:
     """Keep the order history straight from a connector that describes its table and streams its tombstones apart."""
+    root = out or work_folder(spark, "connection")
+    until = record_run_start(spark, f"{root}/_runs", run_start)
     described = {"keys": "order_id", "cursor": "updated_at", "delete_flag": "is_delete"}
-    connection = _connection(spark, data_dir, until=run_start.isoformat(), **described)
+    connection = _connection(spark, data_dir, until=until.isoformat(), **described)
     spec = TableSpec("order_changes", "order_history", scd_type="SCD_TYPE_2", tie_break=["change_id"])
-    history = ingest_connection(connection, [spec], out or work_folder(spark, "connection"))["order_history"]
+    history = ingest_connection(connection, [spec], root)["order_history"]
     return history.read().where("order_id IS NOT NULL").select("order_id", "valid_from", "valid_to", *_VALUES)
 
 
 def merge_change_batch(
     spark: SparkSession, data_dir: str, out: str | None = None, batch_start: datetime = utc("2025-03-25")
 ) -> DataFrame:
-    """Merge the changes landed from ``batch_start`` on into the table of all before; say what each order met."""
+    """Merge the changes landed from ``batch_start`` on into a table of the earlier ones; report per order."""
     changes = _changes(spark, data_dir, "landed_at")
     is_old = f"landed_at < {literal(batch_start)}"
     table = CurrentTable(spark, out or work_folder(spark, "orders"), **_ORDERING)
-    table.merge(changes.where(is_old).drop("landed_at"), "existing")
-    before = table.state()
-    table.merge(changes.where(f"NOT ({is_old})").drop("landed_at"), "batch")
-    return merge_outcomes(before, table.written_by("batch"), table.keys, table.order).selectExpr(
+    existing, batch = f"before.{micros(batch_start)}", f"from.{micros(batch_start)}"
+    table.merge(changes.where(is_old).drop("landed_at"), existing)
+    table.merge(changes.where(f"NOT ({is_old})").drop("landed_at"), batch)
+    return merge_outcomes(table.written_by(existing), table.written_by(batch), table.keys, table.order).selectExpr(
         "order_id", "action", "old.change_id AS old_change_id", "new.change_id AS new_change_id"
     )
 

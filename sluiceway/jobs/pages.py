@@ -51,7 +51,8 @@ def page_chain_drain(spark: SparkSession, data_dir: str, out: str | None = None)
     tasks = spark.sparkContext.defaultParallelism
     requests = pages.select("request_id").distinct().repartitionByRange(tasks, "request_id")
     steps = Table(spark, f"{root}/steps")
-    steps.replace(paging.drain_requests(requests.sortWithinPartitions("request_id"), recorded_fetch(pages)))
+    in_order = requests.sortWithinPartitions("request_id")
+    steps.replace(paging.drain_requests(in_order, recorded_fetch(pages), failure=LookupError))
     reached = paging.reached_pages(steps.read()).drop("body")
     Table(spark, f"{root}/pages").replace(reached.join(pages.select("page_id", "body"), "page_id"))
     return paging.outcomes(steps.read()).select("request_id", "outcome", "page_count", "last_page_id", "resume_token")

@@ -6,6 +6,6 @@ probes AS (
 SELECT
     p.tag_webid,
     query_time,
-    coalesce(v0 + (v1 - v0) * (epoch_us(query_time) - t0) / (t1 - t0), v0) AS linear_value,
+    coalesce(v0 + (v1 - v0) * ((epoch_us(query_time) - t0) / (t1 - t0)), v0) AS linear_value,
     v0 AS step_value
 FROM probes AS p ASOF LEFT JOIN segments AS s ON p.tag_webid = s.tag_webid AND epoch_us(query_time) >= t0

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from sluiceway.functions.sql import aliased, literal, quote, quote_path, struct
 from sluiceway.operators.reshape import with_columns
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

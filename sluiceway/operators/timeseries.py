@@ -8,6 +8,7 @@ tag's readings ever meet in one task.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -92,18 +93,18 @@ def values_on_grid(readings: DataFrame, grid: Grid, end: datetime) -> DataFrame:
     marked = readings.selectExpr(TAG, next_instant, f"CASE WHEN {IS_USABLE} THEN ts END AS ts", "value")
     stretches = aggregate(marked, [TAG, "number"], EDGE_POINTS).selectExpr("*", "2 * number - 1 AS place")
     tags = stretches.select(TAG).distinct()
-    probes = explode_range(tags, "0L", f"{last}L", "number").selectExpr("*", "2 * number AS place")
+    probes = explode_range(tags, "0L", f"{last}L", "number").selectExpr("*", "2 * number AS place", "true AS is_probe")
     earlier, later = (over([TAG], [order], SO_FAR) for order in ("place", "place DESC"))
     located = stretches.unionByName(probes, allowMissingColumns=True).selectExpr(
         TAG,
-        "place",
+        "is_probe",
         f"{grid.instant('number')} AS query_time",
         f"last(last_ts, true) {earlier} AS ts",
         f"last(last_value, true) {earlier} AS value",
         f"last(first_ts, true) {later} AS next_ts",
         f"last(first_value, true) {later} AS next_value",
     )
-    return located.where("place % 2 = 0").selectExpr(
+    return located.where("is_probe").selectExpr(
         TAG, "query_time", f"{_on_line('query_time')} AS linear_value", "value AS step_value"
     )
 
@@ -122,8 +123,8 @@ def downsample(points: DataFrame, start: datetime, end: datetime, intervals: int
 
     Intervals include their start, and ties on value go to the earliest point.
     """
-    offset = f"CAST(unix_micros(ts) - ({micros(start)}L) AS decimal(19, 0))"
-    interval = f"({offset} * {intervals}) div {micros(end - start)}L AS interval_no"
+    offset, rate = f"unix_micros(ts) - ({micros(start)}L)", Fraction(intervals, micros(end - start))
+    interval = f"(({offset}) * {rate.numerator}L) div {rate.denominator}L AS interval_no"
     extremes = {"lowest": "min(struct(value, ts))", "highest": "min(struct(-value AS negated, ts, value))"}
     picks = aggregate(
         points.where(f"ts >= {literal(start)} AND ts < {literal(end)}"), [TAG, interval], {**EDGE_POINTS, **extremes}

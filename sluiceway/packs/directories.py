@@ -100,7 +100,7 @@ def sync_directories(landing: Landing, root: str, services: Mapping[str, Service
         sightings = [_sightings(pages, services[name], MENTIONS[name]) for name in MENTIONS if name in services]
         with_listing = (f"{name}/{directory.name}" for name in listed for directory in listed[name])
         unlisted = union_all(sightings).where("NOT " + one_of("source_name || '/' || table_name", with_listing))
-        newest = keep_last(unlisted, ["source_name", "table_name", "entry_id"], LANDING_ORDER)
+        newest = keep_last(unlisted, ["source_name", "table_name", "entry_id"], [*LANDING_ORDER, "entry"])
         table.replace(newest.drop(*LANDING_ORDER))
         return table.read()
 

@@ -50,13 +50,16 @@ def counted_pages(fetch: Callable[[dict[str, Any], int], str | None], first: int
     return by_token
 
 
-def drain_requests(requests: DataFrame, fetch: Fetch, start_token: str | None = None) -> DataFrame:
+def drain_requests(
+    requests: DataFrame, fetch: Fetch, start_token: str | None = None, failure: type[Exception] = Exception
+) -> DataFrame:
     """Follow every request's tokens until they end, fail or repeat. One failure never stops other requests.
 
     The result has the requests' columns, with one row per page reached and a closing row per request; see
     :func:`reached_pages` and :func:`outcomes`. A service does not replay, so write it before using it twice.
 
     :param start_token: a column with the token to resume from; by default requests start without one.
+    :param failure: what ``fetch`` raises for a failed request. Other errors fail the task, which Spark retries.
     """
     schema = T.StructType([*requests.schema, *as_schema(_STEP)])
     arrow_schema = to_arrow_schema(schema)
@@ -64,7 +67,7 @@ def drain_requests(requests: DataFrame, fetch: Fetch, start_token: str | None =
     def drain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps, characters = [], 0
         for request in (row for batch in batches for row in batch.to_pylist()):
-            for step in _follow(request, request[start_token] if start_token else None, fetch):
+            for step in _follow(request, request[start_token] if start_token else None, fetch, failure):
                 steps.append(request | step)
                 characters += len(step.get("body") or "")
                 if len(steps) >= _FLUSH_ROWS or characters >= _FLUSH_CHARACTERS:
@@ -110,17 +113,18 @@ def land_pages(drained: DataFrame, landing: Landing, source_name: str, sync_run:
     ).write.mode("append").parquet(path)
 
 
-def _follow(request: dict[str, Any], token: str | None, fetch: Fetch) -> Iterator[dict[str, Any]]:
-    seen, page, ending = set(), Page(), {}
-    while not ending:
+def _follow(
+    request: dict[str, Any], token: str | None, fetch: Fetch, failure: type[Exception]
+) -> Iterator[dict[str, Any]]:
+    seen, page, outcome, error = set(), Page(), None, None
+    while outcome is None:
         try:
             page = fetch(request, token)
-        except Exception as error:
-            ending = {"outcome": BROKEN, "error": repr(error)}
-            break
-        seen.add(token)
-        yield {"page_no": len(seen), "page_token": token, **page._asdict()}
-        token = page.next_token
-        if token is None or token in seen:
-            ending = {"outcome": COMPLETE if token is None else LOOP}
-    yield {"page_no": len(seen), "page_id": page.page_id, "resume_token": token, **ending}
+        except failure as raised:
+            outcome, error = BROKEN, repr(raised)
+        else:
+            seen.add(token)
+            yield {"page_no": len(seen), "page_token": token, **page._asdict()}
+            token = page.next_token
+            outcome = COMPLETE if token is None else LOOP if token in seen else None
+    yield {"page_no": len(seen), "page_id": page.page_id, "outcome": outcome, "resume_token": token, "error": error}

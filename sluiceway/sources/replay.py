@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections import deque
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 from functools import lru_cache
@@ -144,7 +145,7 @@ class ArrivalConnector(Connector):
 
 
 def recorded_fetch(pages: DataFrame) -> Fetch:
-    """A fetch that answers from landed pages, with their ids but no bodies.
+    """A fetch that answers from landed pages, with their ids but no bodies, or raises ``LookupError``.
 
     Spark first writes an index of the good pages, sorted by request. A task keeps only a few of its row
     groups in memory, so requests should reach it in order of their ``request_id``.
@@ -161,16 +162,18 @@ class _PageIndex:
     def __init__(self, location: str):
         self._location = location
         self._ranges = None
+        self._pages_in = None
 
     def __call__(self, request: dict[str, Any], token: str | None) -> Page:
         if self._ranges is None:
-            self._ranges = [
-                entry for entry in ParquetFolder(self._location).ranges("request_id") if entry[1] is not None
-            ]
+            ranges = ParquetFolder(self._location).ranges("request_id")
+            self._ranges = deque(entry for entry in ranges if entry[0].rows)
             self._pages_in = lru_cache(_CACHED_ROW_GROUPS)(self._load)
         request_id = request["request_id"]
-        for group, low, high in self._ranges:
+        # The search starts where the last one succeeded, which is nearly always the right row group.
+        for skipped, (group, low, high) in enumerate(self._ranges):
             if low <= request_id <= high and (page := self._pages_in(group).get((request_id, token))):
+                self._ranges.rotate(-skipped)
                 return page
         raise LookupError(f"request {request_id} has no good page for the token {token!r}")
 

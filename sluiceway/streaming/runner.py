@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sluiceway.functions.sql import micros
+from sluiceway.storage import Storage
+
 BatchHandler = Callable[[DataFrame, str], None]
 """Applies a batch. The text is a label for its writes, the same whenever the batch is delivered again."""
 
@@ -48,3 +52,15 @@ def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+def record_run_start(spark: SparkSession, folder: str, run_start: datetime) -> datetime:
+    """Note a run's start in ``folder`` and return the latest one noted.
+
+    A stream that stops at the returned time never has its offset moved back by a repeated, earlier run.
+    """
+    storage = Storage(spark, folder)
+    ahead = max((int(name) - micros(run_start) for name in storage.names(folder)), default=-1)
+    if ahead < 0:
+        storage.touch(f"{folder}/{micros(run_start)}")
+    return run_start + timedelta(microseconds=max(ahead, 0))

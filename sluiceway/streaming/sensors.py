@@ -12,7 +12,7 @@ from sluiceway.operators.ordered import over
 from sluiceway.operators.relations import KeySet
 from sluiceway.operators.reshape import aggregate, union_all, with_columns
 from sluiceway.operators.timeseries import EDGE_POINTS, EVENT_WEIGHTED, IS_USABLE, TAG, cut_at_grid, settled
-from sluiceway.session import run_together
+from sluiceway.session import cached, run_together
 from sluiceway.streaming.runner import drain
 from sluiceway.tables import KeyedTable, Table
 
@@ -41,10 +41,11 @@ class _BucketSummary:
         logged = self.log.read() if self.log.exists() else arrived.limit(0)
 
         def revise() -> None:
-            touched = KeySet.of(arrived, _BUCKET)
-            # A repeated batch may find itself in the log, but settling drops the copies.
-            readings = settled(arrived.unionByName(touched.pick(logged)).drop("bucket_start"))
-            self._revise(readings.selectExpr("*", bucket), touched, label)
+            with cached(arrived.select(*_BUCKET).distinct()) as buckets:
+                touched = KeySet.of(buckets, _BUCKET)
+                # A repeated batch may find itself in the log, but settling drops the copies.
+                readings = settled(arrived.unionByName(touched.pick(logged)).drop("bucket_start"))
+                self._revise(readings.selectExpr("*", bucket), touched, label)
 
         run_together(self.log.spark, [revise, lambda: self.log.append(arrived, label)])
 

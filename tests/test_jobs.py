@@ -89,6 +89,12 @@ def test_job_resumed_after_more_has_landed(resumed, sample, name):
     assert_same_rows(resumed[name].result(), expected_rows(name, sample))
 
 
+@pytest.mark.parametrize("name", ["custom_source_stream_read", "merge_change_batch"])
+def test_job_repeated_on_the_same_tables(spark, sample, out, name):
+    JOBS[name](spark, str(sample), out)
+    assert_same_rows(rows_of(JOBS[name](spark, str(sample), out)), expected_rows(name, sample))
+
+
 @pytest.mark.parametrize(
     "name", ["asset_hierarchy_flatten", "clinical_resources_sync", "snapshot_sync_history", "stream_changes_history"]
 )

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 
 from sluiceway.packs import helpdesk
 from sluiceway.plans.connection import TableSpec, ingest_connection
-from sluiceway.sources import paging
+from sluiceway.sources import paging, replay
 from sluiceway.sources.connector import Connection, Connector, TableInfo
 from sluiceway.sources.content import fetch_content, save_files
 from sluiceway.sources.exports import csv_records, jsonl_records, read_export_folder, zip_records
@@ -118,6 +118,20 @@ def test_requests_end_complete_broken_or_in_a_loop(spark):
     ]
 
 
+def test_a_long_recorded_chain_is_followed_across_the_index(spark, monkeypatch):
+    monkeypatch.setattr(replay, "_INDEX_ROW_GROUP_BYTES", 16 * 2**10)
+    pages = spark.range(20_000).selectExpr(
+        "id AS page_id",
+        "7L AS request_id",
+        "nullif(string(id), '0') AS page_token",
+        "string(id + 1) AS next_token",
+        "200 AS http_status",
+        "'{}' AS body",
+    )
+    drained = paging.drain_requests(pages.select("request_id").distinct(), replay.recorded_fetch(pages))
+    assert tuples(paging.outcomes(drained), "outcome", "page_count", "resume_token") == [("broken", 20_000, "20000")]
+
+
 def test_requests_come_from_parents_marks_and_slices(spark):
     parents = frame(spark, "owner string, repo string", [("a", "known"), ("a", "known"), ("a", "new"), ("a", None)])
     marks = frame(

@@ -46,7 +46,7 @@ def test_a_single_file_is_replayed_in_several_batches(landing, out):
             lambda batch, _: sizes.append(batch.count()),
             f"{out}/position",
         )
-    assert sorted(sizes) == [2, 3, 3]
+    assert sizes == [3, 3, 2]
 
 
 def test_late_changes_split_versions_across_restarts(spark, landing, out):
