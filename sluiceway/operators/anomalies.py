@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions.grid import Grid
 from sluiceway.operators.ordered import over
+from sluiceway.operators.relations import broadcast_if_small
 from sluiceway.operators.reshape import aggregate
 from sluiceway.operators.timeseries import TAG
 
@@ -50,7 +51,7 @@ def learn_noise(tracked: DataFrame) -> DataFrame:
 
 def flag_anomalies(tracked: DataFrame, model: DataFrame, threshold: float = 6.0) -> DataFrame:
     """The points that lie more than ``threshold`` times their tag's noise from the expected value."""
-    scored = tracked.join(model, TAG).selectExpr(
+    scored = tracked.join(broadcast_if_small(model), TAG).selectExpr(
         TAG, "ts", "value", "expected", "noise", "abs(value - expected) / noise AS score"
     )
     return scored.where(f"score > {threshold}").selectExpr("*", "IF(value > expected, 'high', 'low') AS direction")

@@ -15,6 +15,15 @@ from sluiceway.operators.reshape import with_columns
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure a join side that is cheap to compute, and broadcast it if it is small.
+
+    Adaptive execution would choose the same join, but only after it has shuffled the other side.
+    """
+    (size,) = rows.selectExpr("coalesce(sum(octet_length(string(struct(*))) + 16L), 0)").first()
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``. Null key parts compare equal."""
     return rows.join(_keys_of(others, keys).distinct(), F.expr(_same_key(keys)), "left_semi")

@@ -11,7 +11,7 @@ from sluiceway.functions.sql import aliased, literal, quote, struct
 from sluiceway.operators.changes import VALID_FROM, VALID_TO
 from sluiceway.operators.compare import comparable, comparable_row, distinct_rows
 from sluiceway.operators.ordered import over
-from sluiceway.operators.relations import pair_by_key
+from sluiceway.operators.relations import broadcast_if_small, pair_by_key
 from sluiceway.operators.reshape import aggregate
 
 
@@ -51,7 +51,8 @@ def diff_series(extracts: DataFrame, keys: Sequence[str], version_column: str) -
     )
 
     per_key, row = over([quote(key) for key in keys], [version]), f"struct({', '.join(map(quote, content.names))})"
-    linked = distinct_rows(extracts).join(calendar, version_column).selectExpr(
+    dated = distinct_rows(extracts).join(broadcast_if_small(calendar), version_column)
+    linked = dated.selectExpr(
         version,
         "_after",
         f"{row} AS _row",

@@ -165,9 +165,8 @@ def web_report_sync(landed):
     for page, record in landed.records("web_report", "report"):
         cells = {}
         for part in ("dimension", "metric"):
-            names, values = each(page["body"].get(f"{part}Headers"), "name", text), each(
-                record.get(f"{part}Values"), "value", text
-            )
+            names = each(page["body"].get(f"{part}Headers"), "name", text)
+            values = each(record.get(f"{part}Values"), "value", text)
             cells.update(zip(names or [], values or []))
         written = re.fullmatch(r"(\d{4})(\d\d)(\d\d)", cells.get("date") or "")
         rows.append(

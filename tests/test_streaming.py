@@ -79,9 +79,8 @@ def test_corrections_revise_hours_and_the_lines_between_them(spark, landing, out
         totals, stats = TimeWeightedSummary(spark, f"{out}/totals"), EventWeightedSummary(spark, f"{out}/stats")
         for summary in (totals, stats):
             summary.follow(landing.stream("sensor_readings"))
-        return tuples(totals.read(), "hour(bucket_start)", "total / covered_seconds"), tuples(
-            stats.read(), "hour(bucket_start)", "total"
-        )
+        averages = tuples(totals.read(), "hour(bucket_start)", "total / covered_seconds")
+        return averages, tuples(stats.read(), "hour(bucket_start)", "total")
 
     assert summaries((0, 0.0, 1), (180, 6.0, 1)) == ([(0, 1.0), (1, 3.0), (2, 5.0)], [(0, 0.0), (3, 6.0)])
     # A late point, a stale re-read, and a correction to bad that ends the curve early.
@@ -114,10 +113,8 @@ def test_a_token_advances_only_once_a_retry_has_made_its_read_whole(spark, landi
         return tuples(table.read(), "delta_link", "next_read", "whole_reads", "broken_reads")
 
     assert tokens(({"@odata.deltaLink": "z"}, {"request_id": 1})) == [("z", "delta", 1, 0)]
-    lost, last = (None, {"request_id": 2, "http_status": 500}), (
-        {"@odata.deltaLink": "a"},
-        {"request_id": 2, "page_token": "p2"},
-    )
+    lost = (None, {"request_id": 2, "http_status": 500})
+    last = ({"@odata.deltaLink": "a"}, {"request_id": 2, "page_token": "p2"})
     assert tokens(lost, last) == [("z", "delta", 1, 1)]
     assert tokens(({}, {"request_id": 2})) == [("a", "delta", 2, 0)]
 

@@ -68,9 +68,8 @@ def test_any_split_order_or_replay_of_batches_gives_the_same_tables(spark, out,
 
 
 def test_changes_in_order_leave_closed_history_alone(spark, out):
-    changes, table = sorted(random_changes(5), key=lambda change: change[1]), HistoryTable(
-        spark, out, ["key"], "seq", ["n"]
-    )
+    changes = sorted(random_changes(5), key=lambda change: change[1])
+    table = HistoryTable(spark, out, ["key"], "seq", ["n"])
     for start in range(0, 60, 15):
         table.merge(frame(spark, CHANGES, changes[start : start + 15]), str(start))
     assert tuples(table.read()) == sorted(brute_force_history(changes), key=order)
