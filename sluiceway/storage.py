@@ -45,20 +45,34 @@ class Storage:
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on every machine."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def remove(self, folder: str) -> None:
+        """Remove a scratch folder. Only for folders that the caller made itself in this run."""
+        self._fs.delete(self._path(folder), True)
+
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that is either whole or absent."""
         draft = f"{path}.{uuid.uuid4().hex}"
         stream = self._fs.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -68,3 +82,15 @@ def task_file_system(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:") or "://" not in location:
         return fs.LocalFileSystem(), os.path.abspath(location.removeprefix("file:"))
     return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
+
+
+def write_in_task(location: str, *contents: bytes | memoryview) -> None:
+    """Write a file from inside a task. It appears whole or not at all, so the task can safely run again."""
+    system, path = task_file_system(location)
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(folder)
+    with system.open_output_stream(draft, compression=None) as stream:
+        for content in contents:
+            stream.write(content)
+    system.move(draft, path)
