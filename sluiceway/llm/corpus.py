@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 from dataclasses import dataclass
 
@@ -9,8 +10,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import sluiceway
-
 SETTINGS = {
     # Texts vary in length by orders of magnitude, so batches for Python are bounded in bytes as well as in rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
@@ -23,7 +22,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that bound the memory of this package's tasks, and let their code travel with them."""
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
-    cloudpickle.register_pickle_by_value(sluiceway)
+    cloudpickle.register_pickle_by_value(importlib.import_module("sluiceway"))
     return spark
 
 
@@ -64,6 +63,11 @@ class Corpus:
     def texts(self) -> DataFrame:
         return self.rows.select("doc_id", "text")
 
+    @property
+    def decodable_texts(self) -> DataFrame:
+        """The texts with U+FFFD for bytes that are not UTF-8, which a Spark string may hold."""
+        return self.rows.select("doc_id", F.make_valid_utf8("text").alias("text"))
+
     def parts_of(self, part_bytes: int) -> int:
         """Into how many parts of about ``part_bytes`` of text the corpus falls."""
         return max(1, math.ceil(self.n_bytes / part_bytes))

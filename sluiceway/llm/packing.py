@@ -68,7 +68,7 @@ def pack_documents(
     """
     corpus = Corpus.of(documents)
     cut = partial(_pieces, SharedTokenizer(corpus.spark, tokenizer_path, end_id), capacity.tokens)
-    pieces = corpus.texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    pieces = corpus.decodable_texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
     # Once stored, these numbers are stable. A sequence takes that of its first piece.
     pieces = keep(pieces.withColumn("piece_id", F.monotonically_increasing_id()), "token-pieces")
     short = pieces.where(F.col("length") < capacity.tokens)

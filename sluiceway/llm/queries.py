@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.llm.decontamination import flag_contamination
+from sluiceway.llm.extraction import extract_main_text
 from sluiceway.llm.jaccard import jaccard_components
+from sluiceway.llm.kneser_ney import train_language_model
 from sluiceway.llm.packing import Capacity, pack_documents
 from sluiceway.llm.passages import remove_repeated_passages
 from sluiceway.llm.quality import train_quality_model
+from sluiceway.llm.suffix_index import remove_repeated_strings
 from sluiceway.llm.token_files import read_token_files, write_token_files
 from sluiceway.llm.tokens import tokenizer_file
 from sluiceway.session import work_folder
@@ -60,6 +63,23 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur anywhere else."""
+    cleaned = remove_repeated_strings(_texts(spark, folder), window=400)
+    n_spans = F.size("removed").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every document's probability under a trigram model, written to ``out``, that never saw the held-out seventh."""
+    texts = _texts(spark, folder).withColumn("held_out", _fold(7) == 2)
+    model = train_language_model(texts.where("NOT held_out"), out or work_folder(spark, "language-model"), order=3)
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(texts).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
     pieces = pack_documents(_texts(spark, folder), tokenizer_file(VOCABULARY), END_ID, Capacity(tokens=1024))
@@ -67,6 +87,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

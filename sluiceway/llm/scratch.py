@@ -42,16 +42,16 @@ class Scratch:
     """A new folder under ``spark.checkpoint.dir`` for tables that are needed only within a ``with`` block."""
 
     def __init__(self, spark: SparkSession, purpose: str):
-        self._folder = work_folder(spark, purpose)
-        self._storage = Storage(spark, self._folder)
+        self.folder = work_folder(spark, purpose)
+        self._storage = Storage(spark, self.folder)
         self._numbers = itertools.count()
 
     def store(self, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{self._folder}/{next(self._numbers)}")
+        return write_table(rows, f"{self.folder}/{next(self._numbers)}")
 
     def close(self) -> None:
         """Remove the folder, which this object made itself."""
-        self._storage.remove(self._folder)
+        self._storage.remove(self.folder)
 
     def __enter__(self) -> Scratch:
         return self

@@ -59,7 +59,7 @@ def write_token_files(
     if storage.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     tokenizer = SharedTokenizer(spark, tokenizer_path, end_id)
-    in_order = corpus.texts.repartitionByRange(corpus.parts_of(_TASK_BYTES), "doc_id").sortWithinPartitions("doc_id")
+    in_order = corpus.decodable_texts.repartitionByRange(corpus.parts_of(_TASK_BYTES), "doc_id").sortWithinPartitions("doc_id")
     blocks = in_order.mapInArrow(
         partial(_blocks, tokenizer, file_tokens),
         "first_doc_id long, n_tokens long, doc_ids binary, lengths binary, ids binary",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,9 @@ from sluiceway.llm.text import Texts
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_PIECES = 600_000
-_LONGEST_CACHED_PIECE = 40
-_PIECES_PER_CALL = 2000
+_LONGEST_CACHED = 40
+_WORDS_PER_CALL = 250
+_SPACED_WORD = re.compile(rb" [A-Za-z0-9\xc3-\xdf][A-Za-z0-9.,\x80-\xdf]*")
 
 # Byte-level pre-tokenization never joins an ASCII character to a following one of a lower kind.
 _UNKNOWN, _SPACE, _PUNCTUATION, _ALPHANUMERIC = range(4)
@@ -66,18 +68,26 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
-        splitter = settings.get("pre_tokenizer") or {}
+        splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
+        self._added = [token["content"] for token in settings.get("added_tokens", [])]
         self._divisible = (
             not settings.get("normalizer")
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
+            and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
+            and not any(" " in token.strip() for token in self._added)
         )
-        self._added = [token["content"] for token in settings.get("added_tokens", [])]
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level vocabulary writes each byte as one character.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +98,8 @@ class Encoder:
         is_separator = np.zeros(len(pieces), bool)
         is_separator[np.searchsorted(cuts, texts.ends)] = True
         pieces = pieces.dictionary_encode()
-        encoded = self._encoded(pieces.dictionary.to_pylist()).take(pa.array(pieces.indices.to_numpy(), mask=is_separator))
+        numbers = pa.array(pieces.indices.to_numpy(), mask=is_separator)
+        encoded = self._encoded(pieces.dictionary.to_pylist()).take(numbers)
         _, offsets, content = encoded.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1) // ID_TYPE.itemsize
         counts = offsets[np.searchsorted(cuts, texts.ends)] - offsets[np.searchsorted(cuts, texts.starts)]
@@ -112,21 +123,28 @@ class Encoder:
         """The ids of each distinct piece, as bytes."""
         encoded = list(map(self._cache.get, pieces))
         missing = [at for at, ids in enumerate(encoded) if ids is None]
-        if len(self._cache) >= _CACHED_PIECES and len(missing) > 0.75 * len(pieces) > _PIECES_PER_CALL:
+        if len(self._cache) >= _CACHED_PIECES and len(missing) > 0.75 * len(pieces) > 20 * _WORDS_PER_CALL:
             # The texts have moved on to other words, such as those of another language.
             self._cache.clear()
-        for start in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[start : start + _PIECES_PER_CALL]
-            for at, ids in zip(places, self._by_library([pieces[at] for at in places])):
+        words = [at for at in missing if self._divisible and _SPACED_WORD.fullmatch(pieces[at])]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            places = words[start : start + _WORDS_PER_CALL]
+            for at, ids in zip(places, self._encode_words([pieces[at] for at in places])):
                 encoded[at] = ids
-                if len(self._cache) < _CACHED_PIECES and len(pieces[at]) <= _LONGEST_CACHED_PIECE:
-                    self._cache[pieces[at]] = ids
+        for at in missing:
+            if encoded[at] is None:
+                encoded[at] = self._encode_whole(pieces[at]).tobytes()
+        room = max(_CACHED_PIECES - len(self._cache), 0)
+        self._cache.update((pieces[at], encoded[at]) for at in missing[:room] if len(pieces[at]) <= _LONGEST_CACHED)
         return pa.array(encoded, pa.large_binary())
 
-    def _by_library(self, pieces: list[bytes]) -> list[bytes]:
-        words = [piece.decode(errors="replace") for piece in pieces]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        cuts = (offsets_of(counts) * ID_TYPE.itemsize).tolist()
+    def _encode_whole(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode pieces that each open with a space as one text, and part the ids by the bytes that they spell."""
+        ids = self._encode_whole(b"".join(words))
+        spelled, sizes = offsets_of(self._token_bytes[ids]), np.fromiter(map(len, words), np.int64, len(words))
+        content, cuts = ids.tobytes(), (np.searchsorted(spelled, offsets_of(sizes)) * ID_TYPE.itemsize).tolist()
         return [content[start:end] for start, end in zip(cuts, cuts[1:])]
