@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sluiceway.llm.scratch import Scratch
+from sluiceway.llm.skew import per_key
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     one, other = links.columns
     edges = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high > low")
     while True:
-        parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        parents = per_key(edges, "high", parent="min(low)")
         moved = (
             edges.join(parents, "high")
             .join(parents.selectExpr("high AS low", "parent AS next"), "low", "left")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sluiceway.functions.sql import let, quote
 from sluiceway.llm.corpus import Corpus, prepare
 from sluiceway.llm.scratch import Scratch, keep, write_table
+from sluiceway.llm.skew import per_key
 from sluiceway.llm.suffix_scan import Sampling, scan
 from sluiceway.session import empty_frame
 from sluiceway.storage import Storage
@@ -73,7 +74,7 @@ class SuffixIndex:
         """``doc_id``, ``start`` and ``end`` of possibly overlapping byte spans that cover all repeated windows."""
         batches = range(self.n_batches)
         matches = self._read(_MATCHES, *(f"matches-{number}" for number in batches))
-        reach = matches.groupBy(_KEY).agg(F.max("back").alias("back"), F.max("ahead").alias("ahead"))
+        reach = per_key(matches, *_KEY, back="max(back)", ahead="max(ahead)")
         places = self._read(_PLACES, *(f"places-{number}" for number in batches)).drop("back", "ahead")
         return places.join(reach, _KEY).selectExpr("doc_id", "position - back AS start", "position + ahead AS end")
 
@@ -92,9 +93,10 @@ class SuffixIndex:
         window = self._sampling.window
 
         def scanned(suffixes: DataFrame) -> DataFrame:
-            return suffixes.repartition("seed").sortWithinPartitions("suffix").mapInArrow(partial(scan, window), _MATCHES)
+            # After a join on the seed, Spark would drop a shuffle on the bare column, and may then change the join.
+            return _in_order(suffixes.repartition(F.xxhash64("seed"))).mapInArrow(partial(scan, window), _MATCHES)
 
-        crowded = merged.groupBy("seed").count().where(F.col("count") > self._crowd)
+        crowded = per_key(merged, "seed", n="count(*)").where(F.col("n") > self._crowd)
         if crowded.isEmpty():
             return scanned(merged)
         by_window = _matches_by_window(merged.join(crowded, "seed", "semi"), window)
@@ -132,7 +134,7 @@ def remove_repeated_strings(
     with Scratch(corpus.spark, "suffix-index") as scratch:
         index = SuffixIndex(corpus.spark, scratch.folder, window, crowd)
         places = scratch.store(index.sample(corpus))
-        recurring = places.groupBy("seed").count().where("count > 1")
+        recurring = per_key(places, "seed", n="count(*)").where("n > 1")
         places = scratch.store(places.join(recurring, "seed", "semi"))
         starts = corpus.range_starts(n_batches)
         for start, stop in zip(starts, [*starts[1:], None]):
@@ -156,7 +158,7 @@ def _suffixes(texts: DataFrame, places: DataFrame) -> DataFrame:
     distinct = places.groupBy(_KEY).agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "position", "back", "ahead")).alias("place")
     )
-    wanted = distinct.groupBy("place.doc_id").agg(F.expr("collect_list(struct(seed, context, copies, place.*)) AS wanted"))
+    wanted = distinct.groupBy("place.doc_id").agg(F.collect_list(F.struct(*_KEY, "copies", "place.*")).alias("wanted"))
 
     def cut(content: str) -> str:
         return f"""transform(wanted, p -> struct(p.seed AS seed, p.context AS context, p.copies AS copies,
@@ -168,10 +170,10 @@ def _suffixes(texts: DataFrame, places: DataFrame) -> DataFrame:
 
 def _matches_by_window(suffixes: DataFrame, window: int) -> DataFrame:
     """What ``scan`` would find, from a 128-bit digest of every window around each suffix."""
-    windows = suffixes.select("*", F.explode(F.expr(f"sequence({window} - length(suffix), length(lead))")).alias("back"))
+    windows = suffixes.selectExpr("*", f"explode(sequence({window} - length(suffix), length(lead))) AS back")
     digest = F.expr(f"unhex(md5(substring(concat(lead, suffix), length(lead) - back + 1, {window})))")
     windows = windows.select(*_KEY, "copies", "back", digest.alias("digest"))
-    repeated = windows.groupBy("digest").agg(F.sum("copies").alias("n")).where("n > 1")
+    repeated = per_key(windows, "digest", n="sum(copies)").where("n > 1")
     return (
         windows.join(repeated, "digest", "semi")
         .groupBy(_KEY)

@@ -13,7 +13,7 @@ from sluiceway.llm.arrays import equal_runs, owners, ranges
 from sluiceway.llm.text import Segments, Texts, eight_bytes_at, run_hashes, sliced
 
 _SAMPLED_BYTES = 48 << 10
-_SCANNED_SUFFIXES = 4096
+_SCANNED_ROWS = 4096
 _COMPARED_WINDOWS = 1 << 20
 
 
@@ -74,7 +74,7 @@ def scan(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup sorted suffixes so that those with one seed, which are neighbours, stay together."""
     pending: list[pa.RecordBatch] = []
-    for batch in (whole[at : at + _SCANNED_SUFFIXES] for whole in batches for at in range(0, len(whole), _SCANNED_SUFFIXES)):
+    for batch in (whole[at : at + _SCANNED_ROWS] for whole in batches for at in range(0, len(whole), _SCANNED_ROWS)):
         last_seed = int(equal_runs(batch["seed"].to_numpy())[0][-1])
         if last_seed:
             yield pa.concat_batches([*pending, batch[:last_seed]])
@@ -109,7 +109,8 @@ def _equal_windows(suffixes: pa.Array, leads: pa.Array, window: int) -> Iterator
     reversed_leads = pa.array([lead[::-1] for lead in leads.to_pylist()], pa.binary())
     by_lead = pc.sort_indices(reversed_leads).to_numpy().astype(np.int64)
     lead_rank = np.argsort(by_lead)
-    common_ahead, common_back = _common_prefixes(suffixes, window), _common_prefixes(reversed_leads.take(by_lead), window)
+    common_ahead = _common_prefixes(suffixes, window)
+    common_back = _common_prefixes(reversed_leads.take(by_lead), window)
     shallowest = window - np.maximum(common_ahead[:-1], common_ahead[1:])
     deepest = np.maximum(common_back[:-1], common_back[1:])[lead_rank]
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.sql import let, quote
+from sluiceway.llm.skew import per_key
 
 # The largest prime below 2 ** 44, and a prime base small enough that a step cannot overflow 63 bits.
 MODULUS = 17_592_186_044_399
@@ -64,7 +65,7 @@ class Winnowing:
         # Below each hash stands its distance from the window's end, so the least value is the rightmost least hash.
         last = self.window - 1
         ranked = [f"get({grams}, opening + {i}) * {self.window} + {last - i}" for i in range(self.window)]
-        least = f"least({', '.join(ranked)})" if last else ranked[0]
+        least = f"least({', '.join(ranked)}, NULL)"
         openings = f"sequence(0, greatest(size({grams}) - {self.window}, 0))"
         chosen = f"transform({openings}, opening -> opening + {last} - int({least} % {self.window}))"
         return f"transform(array_distinct({chosen}), at -> named_struct('hash', {grams}[at], 'position', at))"
@@ -98,7 +99,7 @@ def earlier_matches(fingerprinted: DataFrame) -> DataFrame:
     only aggregated and joined, and gives one row per occurrence. Rows without an id match nothing.
     """
     marks = fingerprinted.selectExpr("doc_id", "inline(marks)").where("doc_id IS NOT NULL")
-    firsts = marks.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("source"))
+    firsts = per_key(marks, "hash", source="min(struct(doc_id, position))")
     return (
         marks.join(firsts, "hash")
         .where("doc_id > source.doc_id")

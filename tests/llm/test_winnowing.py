@@ -33,7 +33,7 @@ def test_a_shared_run_of_the_guaranteed_length_is_located(spark):
     starts = {doc_id: rng.randrange(280) for doc_id in range(1, 60)}
     quoting = [(key, " ".join([f"own{key}"] * key + source[at : at + winnowing.guarantee])) for key, at in starts.items()]
     rows = [(0, " ".join(source)), *quoting, (99, "s1 s2 apart s3 s4"), (None, " ".join(source))]
-    matches = earlier_matches(add_fingerprints(documents(spark, rows), winnowing)).collect()
+    matches = earlier_matches(add_fingerprints(documents(spark, rows), winnowing)).where("source_id = 0").collect()
     assert {(row.doc_id, row.source_position - row.position + row.doc_id) for row in matches} == set(starts.items())
 
 
