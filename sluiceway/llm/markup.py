@@ -18,7 +18,12 @@ _NOT_MARKUP = frozenset("iframe noframes noscript script style textarea title".s
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 _FURNITURE = frozenset("aside audio button canvas dialog footer header menu nav object select svg template video".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDS = {
+    "li": ("li",),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words of class names, ids and roles that mark page furniture, and those that mark the main text.
 _FURNITURE_WORDS = frozenset(
@@ -31,7 +36,9 @@ _FURNITURE_WORDS = frozenset(
 _MAIN_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
 _TOKEN = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?""", re.S
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)"""
+    r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+>?",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -109,17 +116,18 @@ class Page:
         for each in self.containers:
             if each.parent in on_path and each.depth < len(steps) and each.step == steps[each.depth]:
                 on_path.add(each)
-        found = [each for each in self.containers if each in on_path and each.depth == len(steps) - 1]
-        best = max((each for each in found if not each.is_furniture), key=lambda each: each.score, default=None)
+        at_end = (each for each in self.containers if each in on_path and each.depth == len(steps) - 1)
+        found = [each for each in at_end if not each.is_furniture]
+        best = max(found, key=lambda each: each.score, default=None)
         if best is None or best.step in ("div", "td"):
             return [best] if best else []
-        return [each for each in found if (each.parent, each.classes, each.is_furniture) == (best.parent, best.classes, False)]
+        return [each for each in found if (each.parent, each.classes) == (best.parent, best.classes)]
 
     def text_of(self, chosen: list[Container]) -> str:
-        """The blocks inside these containers, one per line, without those of any furniture within."""
+        """The blocks inside these containers, one per line, without any furniture or box of links within."""
         inside = set(chosen)
         for each in self.containers:
-            if each.parent in inside and not each.is_furniture:
+            if each.parent in inside and not each.is_furniture and each.weight >= 0:
                 inside.add(each)
         return "\n".join(" ".join(text.split()) for container, text in self.blocks if container in inside)
 
@@ -157,9 +165,11 @@ class _Parser:
     def _end_block(self) -> None:
         if text := "".join(self._pieces).strip():
             container = self._stack[-1].container
-            self._page.blocks.append((container, text))
-            # Prose counts for a container, and a block that is nearly all links counts against it.
-            container.weight += len(text) - 1.25 * self._linked
+            # Prose counts for a container. A block that is nearly all links counts against it, and outside any is a menu.
+            weight = len(text) - 1.25 * self._linked
+            if weight > 0 or container.parent:
+                self._page.blocks.append((container, text))
+                container.weight += weight
             container.titled |= self._n_open["h1"] > 0 and not self._linked and container.parent is not None
         self._pieces, self._linked = [], 0
 
@@ -173,19 +183,18 @@ class _Parser:
             while self._stack[-1].tag in _ENDS.get(tag, _HEADINGS):
                 self._end(self._stack[-1].tag)
         if tag not in _NEVER_OPEN and (tag in _BLOCKS or tag == "a" or not source.endswith("/")):
-            self._stack.append(self._opened(tag, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}))
+            attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
+            self._stack.append(self._opened(tag, attributes))
             self._n_open[tag] += 1
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
         outer, classes = self._stack[-1], attributes.get("class", "")
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
-        # The id of a heading is made from its words.
-        words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", classes if tag in _HEADINGS else names))}
+        words = _name_words(tag, attributes)
         hints = words & _FURNITURE_WORDS
         # Of an article's own header, the headings belong to its text.
-        is_own_header = self._n_open["article"] > 0 and hints <= {"header"} and (tag == "header" or bool(hints))
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _HIDDEN.search(attributes.get("style", ""))
-        muted = outer.muted or bool(hidden) or (tag in _FURNITURE and not is_own_header)
+        in_article = self._n_open["article"] > 0 or outer.container.bonus > 1
+        is_own_header = in_article and hints <= {"header"} and (tag == "header" or bool(hints))
+        muted = outer.muted or _is_hidden(attributes) or (tag in _FURNITURE and not is_own_header)
         hinted = (bool(hints) or tag == "form") and not is_own_header
         in_header = (outer.in_article_header or is_own_header) and tag not in _HEADINGS
         opened = _Open(tag, outer.container, muted, outer.in_link or (tag == "a" and "href" in attributes), in_header)
@@ -206,8 +215,21 @@ class _Parser:
             self._end_block()
         elif self._stack[-1].tag in _BLOCKS and tag not in _FURNITURE:
             # A stray inline end tag does not end the block that it stands in.
+            self._stack[-1].in_link &= tag != "a"
             return
         if self._n_open[tag]:
             while (closed := self._stack.pop().tag) != tag:
                 self._n_open[closed] -= 1
             self._n_open[tag] -= 1
+
+
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words that an element's author named it by. The id of a heading or section is often made from its title."""
+    titled = tag in _HEADINGS or (tag == "section" and attributes.get("id", "").count("-") > 1)
+    names = (attributes.get(name, "") for name in ("class", "role", "itemprop", *([] if titled else ["id"])))
+    return {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", " ".join(names)))} if attributes else set()
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    by_style = _HIDDEN.search(attributes.get("style", "")) is not None
+    return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"

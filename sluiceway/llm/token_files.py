@@ -35,7 +35,6 @@ from sluiceway.storage import Storage, write_in_task
 _MAGIC = b"RANKVB01"
 _HEADER = "<8sQQQ"
 _RANKS_FILE = "ranks.u32"
-_TASK_BYTES = 16 << 20
 _ENCODED_BYTES = 2 << 20
 
 # The lengths of the four values that each control byte describes, and the bits that a value of each length has.
@@ -59,7 +58,7 @@ def write_token_files(
     if storage.names(folder):
         raise FileExistsError(f"{folder} is not empty")
     tokenizer = SharedTokenizer(spark, tokenizer_path, end_id)
-    in_order = corpus.decodable_texts.repartitionByRange(corpus.parts_of(_TASK_BYTES), "doc_id").sortWithinPartitions("doc_id")
+    in_order = corpus.decodable_texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     blocks = in_order.mapInArrow(
         partial(_blocks, tokenizer, file_tokens),
         "first_doc_id long, n_tokens long, doc_ids binary, lengths binary, ids binary",

@@ -28,3 +28,11 @@ def ids_of(vocabulary):
     """A document's ids, straight from the library."""
     tokenizer = Tokenizer.from_file(vocabulary)
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps Spark from merging the partitions of a small shuffle into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -64,8 +64,7 @@ def test_empty_table(spark, out, vocabulary):
     assert read_token_files(spark, out).collect() == []
 
 
-def test_job_on_the_samples(spark, samples, sample_texts, ids_of, monkeypatch):
-    monkeypatch.setattr("sluiceway.llm.token_files._TASK_BYTES", 500_000)
+def test_job_on_the_samples(spark, samples, sample_texts, ids_of, many_partitions):
     expected, start = [], 0
     for doc_id, text in sample_texts.items():
         expected.append((doc_id, start, len(ids := ids_of(text)), zlib.crc32(np.array(ids, "<u4"))))
