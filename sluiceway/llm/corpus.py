@@ -76,7 +76,8 @@ class Corpus:
         """The first ids, ascending, of up to ``n_ranges`` runs of about equally many documents."""
         if not self.n_documents:
             return []
-        shares = f"array({', '.join(f'{i / n_ranges}D' for i in range(n_ranges))})"
-        quantiles = f"approx_percentile(doc_id, {shares}, {max(1000, 4 * n_ranges)})"
-        lowest, starts = self.rows.selectExpr("min(doc_id)", quantiles).first()
-        return sorted({lowest, *starts[1:]})
+        # Spark's quantiles pass through doubles, and so are not always ids. Those of a hashed sample are.
+        doc_ids, every = self.rows.select("doc_id"), max(1, self.n_documents // max(1000, 16 * n_ranges))
+        sample = doc_ids.where(F.xxhash64("doc_id") % every == 0).union(doc_ids.agg(F.min("doc_id")))
+        ordered = sample.toArrow()["doc_id"].sort()
+        return sorted({ordered[number * len(ordered) // n_ranges].as_py() for number in range(n_ranges)})
