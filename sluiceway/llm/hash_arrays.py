@@ -21,7 +21,9 @@ from sluiceway.storage import Storage, write_in_task
 # Keys, values and directory bits.
 _HEADER = "<QQQ"
 _LAST = np.iinfo(np.uint64).max
-_OPEN_FILES = 768
+
+# How many files a task keeps mapped at once.
+OPEN_FILES = 1000
 
 
 def write_hash_array(location: str, keys: np.ndarray, values: np.ndarray | None = None) -> None:
@@ -77,6 +79,6 @@ class HashArrays:
     def __getitem__(self, name: str) -> HashArray:
         root = self._mounted_at or SparkFiles.getRootDirectory()
         self._open[name] = self._open.pop(name, None) or HashArray(f"{root}/{name}")
-        if len(self._open) > _OPEN_FILES:
+        if len(self._open) > OPEN_FILES:
             del self._open[next(iter(self._open))]
         return self._open[name]

@@ -5,7 +5,8 @@
 The highest order uses counts, and each lower one the number of distinct words seen before an n-gram, except at the
 start of a text. Below the unigrams lies the uniform distribution over the vocabulary and one unknown word. Spark
 counts every n-gram without pruning, sharded by context, so each shard is estimated alone and written as one sorted
-hash array. Scoring maps those files into memory and shuffles nothing.
+hash array. Scoring maps those files into memory and shuffles nothing, unless the model is too large for one machine:
+then the lookups travel to tasks that each map a few shards.
 """
 
 from __future__ import annotations
@@ -23,16 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.llm.arrays import equal_runs, offsets_of, ranges, split_by
+from sluiceway.functions.sql import literal, quote
+from sluiceway.llm.arrays import equal_runs, offsets_of, owners, ranges, split_by
 from sluiceway.llm.corpus import prepare, text_or_empty
-from sluiceway.llm.hash_arrays import HashArrays, write_hash_array
+from sluiceway.llm.hash_arrays import OPEN_FILES, HashArrays, write_hash_array
 from sluiceway.llm.ngram_counts import PACKETS, STATISTICS, buffered, dealt, hash_of, merged, shard_of, tables_of
-from sluiceway.llm.scratch import Scratch
+from sluiceway.llm.scratch import Scratch, keep
 from sluiceway.llm.text import Words, sliced, slices
 from sluiceway.storage import Storage
 
 _DESCRIPTION = "model.json"
 _BATCH_BYTES = 3 << 20
+_TASKS_PER_SHARD = 64
 
 # The ids that no word has, and the hash that stands for the end of a text.
 _UNKNOWN, _START, _FIRST_WORD = range(3)
@@ -82,23 +85,26 @@ class LanguageModel:
         vocabulary, *orders = (Shards(table["name"], table["count"], tuple(table["empty"])) for table in tables)
         return cls(**saved | {"folder": storage.qualified(folder), "vocabulary": vocabulary, "orders": tuple(orders)})
 
-    def score(self, documents: DataFrame) -> DataFrame:
+    def score(self, documents: DataFrame, max_mapped_files: int = OPEN_FILES) -> DataFrame:
         """Score each whole ``text``: its words with A to Z lower-cased, and then one end token.
 
         Adds ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the log10 probability, within about 0.0004
         per token, as entries have 16 bits), ``perplexity``, and for comparison ``base_score`` under add-one unigrams.
         A null or empty text is the end token alone. Every row is kept, and other columns pass through unless named
-        like these.
+        like these. A model of over ``max_mapped_files`` shards gives the same scores by shuffling its lookups.
         """
-        tables = [shards.name for shards in (self.vocabulary, *self.orders)]
-        files = HashArrays(prepare(documents.sparkSession), self.folder, tables)
+        tables = (self.vocabulary, *self.orders)
+        files = HashArrays(prepare(documents.sparkSession), self.folder, [shards.name for shards in tables])
 
         @F.arrow_udf(_SCORES)
         def text_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = _Reader(self, files)
             return (reader.scores(texts[part]) for texts in batches for part in slices(texts, _BATCH_BYTES))
 
-        scored = documents.withColumn("score", text_scores(text_or_empty()))
+        if sum(shards.count for shards in tables) <= max_mapped_files:
+            scored = documents.withColumn("score", text_scores(text_or_empty()))
+        else:
+            scored = _scored_by_shuffle(self, files, documents)
         scored = scored.withColumns({name: F.col("score")[name] for name in scored.schema["score"].dataType.names})
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -252,6 +258,41 @@ def _entries(hashes: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     return hashes & ~_VALUE_MASK | steps.astype(np.uint16)
 
 
+def _scored_by_shuffle(model: LanguageModel, files: HashArrays, documents: DataFrame) -> DataFrame:
+    """Add the struct ``score`` by sending each distinct text's lookups to their shards and gathering the answers."""
+
+    def ask(batches: Iterator[pa.RecordBatch]):
+        reader = _Reader(model, files)
+        return (lookups for batch in sliced(batches) for lookups in reader.lookups(batch["digest"], batch["text"]))
+
+    def answer(batches: Iterator[pa.RecordBatch]):
+        return map(_Reader(model, files).answers, batches)
+
+    rows = documents.select(F.struct("*").alias("row"), text_or_empty()).withColumn("digest", F.unhex(F.md5("text")))
+    token = "digest binary, position long, count long, n long"
+    lookups = rows.select("digest", "text").distinct().mapInArrow(ask, f"{token}, shard long, context long, gram long")
+    # Any task can map any shard, so the lookups of a frequent context are spread over several.
+    routed = lookups.repartition("n", "shard", F.pmod(F.xxhash64("digest", "position"), F.lit(_TASKS_PER_SHARD)))
+    answers = routed.sortWithinPartitions("n", "shard").mapInArrow(answer, f"{token}, share double, backoff double")
+    uniform = literal(model.uniform_weight / (model.n_words + 1))
+    interpolated = f"aggregate(orders, {uniform}, (lower, own) -> own.share + own.backoff * lower)"
+    scores = (
+        answers.groupBy("digest", "position", "count")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "share", "backoff"))).alias("orders"))
+        .groupBy("digest")
+        .agg(
+            F.struct(
+                F.count("*").alias("n_tokens"),
+                F.count_if(F.col("count") > 0).alias("n_known"),
+                F.sum(F.log10((F.col("count") + 1) / (model.n_tokens + model.n_words + 1))).alias("base_score"),
+                F.sum(F.log10(F.expr(interpolated))).alias("score"),
+            ).alias("score")
+        )
+    )
+    others = (f"row.{quote(name)}" for name in documents.columns if name.lower() != "score")
+    return rows.join(keep(scores, "text-scores"), "digest").select(*others, "score")
+
+
 class _Reader:
     """A model's files as one task sees them."""
 
@@ -284,16 +325,41 @@ class _Reader:
         for n, shards in enumerate(model.orders, 1):
             contexts, whole = _context_hashes(grams[-n:]), hash_of(grams[-n:], _GRAM_SALT)
             for shard, tokens in shards.split(contexts):
-                lower = probabilities[tokens]
-                if n > 1:
-                    backoff = self._look_up(shards.file(shard), contexts[tokens])
-                    lower = np.where(backoff > 0, backoff * lower, lower)
-                probabilities[tokens] = self._look_up(shards.file(shard), whole[tokens]) + lower
+                share, backoff = self._terms(n, shard, contexts[tokens], whole[tokens])
+                probabilities[tokens] = share + backoff * probabilities[tokens]
         base = (counts + 1) / (model.n_tokens + model.n_words + 1)
         per_token = ((counts > 0).astype(np.int64), np.log10(base), np.log10(probabilities))
         sums = [np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in per_token]
         return pa.StructArray.from_arrays([lengths, *sums], ["n_tokens", "n_known", "base_score", "score"])
 
+    def lookups(self, digests: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        """Per order, the shard and the two hashes under which each token of each text is looked up."""
+        hashes, lengths = _token_hashes(texts)
+        ids, counts = self.words(hashes)
+        grams = _grams(ids, lengths, len(self._model.orders))
+        tokens = {"digest": digests.take(owners(lengths)), "position": ranges(0 * lengths, lengths), "count": counts}
+        for n, shards in enumerate(self._model.orders, 1):
+            contexts, whole = _context_hashes(grams[-n:]), hash_of(grams[-n:], _GRAM_SALT)
+            place = {"n": np.full(len(ids), n), "shard": shard_of(contexts, shards.count)}
+            yield pa.record_batch(tokens | place | {"context": contexts.view(np.int64), "gram": whole.view(np.int64)})
+
+    def answers(self, lookups: pa.RecordBatch) -> pa.RecordBatch:
+        """The ``share`` and ``backoff`` for lookups that are sorted by order and shard."""
+        asked = ["shard", "context", "gram"]
+        orders, shards, contexts, grams = (lookups[name].to_numpy().view(np.uint64) for name in ("n", *asked))
+        share, backoff = np.zeros(len(lookups)), np.ones(len(lookups))
+        for start, length in zip(*equal_runs(orders, shards)):
+            n, shard, run = int(orders[start]), int(shards[start]), slice(start, start + length)
+            if shard not in self._model.orders[n - 1].empty:
+                share[run], backoff[run] = self._terms(n, shard, contexts[run], grams[run])
+        return lookups.drop_columns(asked).append_column("share", share).append_column("backoff", backoff)
+
+    def _terms(self, n: int, shard: int, contexts: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's share and its context's backoff weight, which is 1 for a context that was never seen."""
+        file = self._model.orders[n - 1].file(shard)
+        backoff = self._look_up(file, contexts) if n > 1 else np.zeros(1)
+        return self._look_up(file, grams), np.where(backoff > 0, backoff, 1)
+
     def _look_up(self, file: str, hashes: np.ndarray) -> np.ndarray:
         """The probability stored under each hash, or 0."""
         array, wanted = self._files[file], hashes & ~_VALUE_MASK

@@ -16,7 +16,9 @@ _BLOCKS = _CONTAINERS | frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NOT_MARKUP = frozenset("iframe noframes noscript script style textarea title".split())
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer header menu nav object select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer header menu nav object select svg template video".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -165,7 +167,7 @@ class _Parser:
     def _end_block(self) -> None:
         if text := "".join(self._pieces).strip():
             container = self._stack[-1].container
-            # Prose counts for a container. A block that is nearly all links counts against it, and outside any is a menu.
+            # Prose counts for a container. A block of links counts against it, and outside any is a menu.
             weight = len(text) - 1.25 * self._linked
             if weight > 0 or container.parent:
                 self._page.blocks.append((container, text))

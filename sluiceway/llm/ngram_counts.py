@@ -69,7 +69,7 @@ def dealt(table: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """One packet for each shard that has n-grams in ``table``."""
     parts = split_by(shards)
     packets = [pack(table.take(columns, axis=1)) for _, columns in parts]
-    return pa.record_batch([pa.array([shard for shard, _ in parts], pa.int64()), pa.array(packets, pa.binary())], ["shard", "packet"])
+    return pa.record_batch({"shard": [shard for shard, _ in parts], "packet": packets})
 
 
 def merged(packets: DataFrame) -> DataFrame:

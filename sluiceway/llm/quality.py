@@ -150,7 +150,8 @@ def train_quality_model(
         return pa.table({"column": seen, "z": z[seen], "curvature": curvature[seen]})
 
     with Scratch(documents.sparkSession, "quality-examples") as scratch:
-        sample = Corpus.of(scratch.store(documents.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")))
+        labelled = documents.select("doc_id", text_or_empty()).join(F.broadcast(chosen), "doc_id")
+        sample = Corpus.of(scratch.store(labelled))
         summed = (
             sample.rows.withColumn("turn", F.xxhash64("doc_id"))
             .groupBy(F.pmod("turn", F.lit(sample.parts_of(_SHARD_BYTES))))

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from sluiceway.llm.arrays import GOLDEN, combine, equal_runs, mix, offsets_of
+from sluiceway.llm.arrays import GOLDEN, combine, equal_runs, offsets_of
 
 # The arrays made from this much text fit a processor's cache.
 SLICE_BYTES = 512 << 10

@@ -28,7 +28,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, samples, clean, tm
         f"{clean(5)} {item} {clean(6)}",
         clean(7),
     ]
-    extras = {"n_chars": F.length("text").cast("long"), **{name: F.lit(1) for name in ("score", "row", "n_words", "a.b")}}
+    extras = {"n_chars": F.length("text").cast("long")} | dict.fromkeys(["score", "row", "n_words", "a.b"], F.lit(1))
     docs = documents(spark, list(enumerate(texts))).withColumns(extras)
     columns, survivors = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
@@ -38,7 +38,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, samples, clean, tm
         docs = spark.read.parquet(str(tmp_path / name))
         survivors.append({row.doc_id for row in docs.collect()})
     assert survivors == [{0, 2, 3, 4, 5, 6}, {0, 3, 4, 5, 6}, {0, 3, 5, 6}, {0, 3, 6}, {0, 3, 6}]
-    assert left == {key: (text, len(text)) for key, text in {0: texts[0], 3: f"{clean(3)} {clean(4)}", 6: texts[6]}.items()}
+    expected = {0: texts[0], 3: f"{clean(3)} {clean(4)}", 6: texts[6]}
+    assert left == {doc_id: (text, len(text)) for doc_id, text in expected.items()}
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -63,7 +63,8 @@ def test_case_white_space_and_odd_rows(spark):
     matches = benchmark_matches(documents(spark, rows), benchmark, block_chars=100).collect()
     size = len(QUESTION)
     assert len(matches) == 4
-    assert set(matches) == {match for item in (1, None) for match in [(1, item, len(leaked), size, 0), (2, item, size, size, 3)]}
+    for item in (1, None):
+        assert {(1, item, len(leaked), size, 0), (2, item, size, size, 3)} <= set(matches)
 
     clashing = documents(spark, rows).withColumns({"contaminated": F.lit("x"), "found": F.lit("y")})
     flagged = flag_contamination(clashing, benchmark).collect()
@@ -77,7 +78,8 @@ def test_empty_tables(spark):
 
 
 def test_job_on_the_samples(spark, samples, sample_texts):
-    items = [" ".join(text.lower().split()) for text in pq.read_table(f"{samples}/benchmark.parquet")["text"].to_pylist()]
+    benchmark = pq.read_table(f"{samples}/benchmark.parquet")
+    items = [" ".join(text.lower().split()) for text in benchmark["text"].to_pylist()]
     folded = {doc_id: " ".join(text.lower().split()) for doc_id, text in sample_texts.items()}
     expected = {doc_id: any(item in text for item in items) for doc_id, text in folded.items()}
     assert dict(benchmark_contamination(spark, samples).collect()) == expected

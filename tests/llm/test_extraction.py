@@ -29,7 +29,7 @@ def alone(source):
         ("<P>a<B>b\n\t c<br>d<p>e &amp;amp; &#x263A;<ul><li>f<li>g</ul>", "ab c d\ne &amp; ☺\nf\ng"),
         ("<script>'</p>'</script ><!-- <p>no --><style>p{}</style><p title='a>b'>yes<p>cut <a hr", "yes\ncut"),
         (f"<article><header><h1>T</h1><p>By X</header><p>a<aside>{LONG}</aside><p>b</article>", "T\na\nb"),
-        (f"<main><p>a</p><div id=comments><article><p>{LONG[:200]}</article></div><p>{'b' * 80}</main>", f"a\n{'b' * 80}"),
+        (f"<main><p>a<div id=comments><article><p>{LONG[:200]}</article></div><p>{'b' * 80}</main>", f"a\n{'b' * 80}"),
         ("<div class='post has-sidebar'>a<form>Sign up</form><p hidden>h<p class=share>s<p>b</div>", "a\nb"),
         ("<form><div class=menu>m</div><div class=content><p>a<p>b</div></form>", "a\nb"),
         ("<div><div><a href=/>Home page link</a></div><div><p>a <a href=x>b</a> c</div></div>", "a b c"),

@@ -11,6 +11,7 @@ from sluiceway.llm.hash_arrays import HashArray, write_hash_array
 from sluiceway.llm.kneser_ney import LanguageModel, discounts, train_language_model
 from sluiceway.llm.ngram_counts import summed
 from sluiceway.llm.queries import language_model_scores
+from tests.expected import assert_same_rows, rows_of
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, overlapping_corpus, prose, words_of
 
 START, END = " start", " end"
@@ -68,6 +69,12 @@ def test_agrees_with_the_textbook_model(spark, out, order):
         assert row.score == pytest.approx(expected, abs=1.3e-4 * order * len(grams))
 
 
+def test_a_model_too_large_to_map_gives_the_same_scores(spark, out):
+    model = train_language_model(documents(spark, overlapping_corpus(1, 20)), out, shard_bytes=100)
+    rows = documents(spark, [*overlapping_corpus(1, 30), *ODD_ROWS]).withColumn("digest", F.lit("x"))
+    assert_same_rows(rows_of(model.score(rows, max_mapped_files=0)), rows_of(model.score(rows)))
+
+
 def test_discounts():
     assert discounts(60, 20, 10, 5) == pytest.approx((0.6, 1.1, 1.8))
     assert discounts(5, 0, 0, 0) == discounts(1, 1, 50, 1) == (0.5, 1.0, 1.5)

@@ -37,8 +37,8 @@ def test_best_fit_agrees_with_brute_force():
     residuals, expected = {}, []
     for piece, length in enumerate(lengths):
         demand = np.array([length, 1, length**2]) / capacity.limits
-        fitting = [first for first, left in residuals.items() if (left >= demand).all()]
-        first = min(fitting, key=lambda first: np.dot(capacity.weights, (residuals[first] - demand) ** 2), default=piece)
+        fitting = {first: left - demand for first, left in residuals.items() if (left >= demand).all()}
+        first = min(fitting, key=lambda first: np.dot(capacity.weights, fitting[first] ** 2), default=piece)
         residuals[first] = residuals.get(first, 1) - demand
         expected.append(first)
     assert best_fit(lengths, capacity)[0].tolist() == expected

@@ -40,7 +40,8 @@ def test_keeps_layout_and_other_columns(spark):
     rows = documents(spark, [(1, "a b c"), (2, "x\n\ny a\tb c z\n")])
     clashing = rows.withColumns({name: F.lit(name) for name in ("n_words", "shard", "others", "a.b")})
     last = remove_repeated_passages(clashing, 3).where("doc_id = 2").first()
-    assert (last.text, last.n_words, last.shard, last.others, last["a.b"]) == ("x\n\ny z\n", 6, "shard", "others", "a.b")
+    assert (last.text, last.n_words) == ("x\n\ny z\n", 6)
+    assert (last.shard, last.others, last["a.b"]) == ("shard", "others", "a.b")
 
 
 def test_empty_table(spark):

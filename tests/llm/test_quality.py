@@ -56,4 +56,5 @@ def test_held_out_accuracy_on_the_samples(spark, samples, sample_texts):
     }
     labels = [row for row in pq.read_table(f"{samples}/labels.parquet").to_pylist() if scored[row["doc_id"]].held_out]
     for quality, least in ((1, 0.98), (0, 0.8)):
-        assert np.mean([scored[row["doc_id"]].predicted == quality for row in labels if row["quality"] == quality]) >= least
+        predictions = [scored[row["doc_id"]].predicted for row in labels if row["quality"] == quality]
+        assert predictions.count(quality) >= least * len(predictions)

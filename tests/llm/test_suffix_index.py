@@ -14,7 +14,10 @@ from tests.llm.support import ODD_ROWS, documents, overlapping_corpus, prose, se
 def brute_force(texts, window):
     """Per document its remaining bytes and its maximal removed spans."""
     contents = {doc_id: text.encode() for doc_id, text in texts.items()}
-    windows = {key: [hash(data[at : at + window]) for at in range(len(data) - window + 1)] for key, data in contents.items()}
+    windows = {
+        doc_id: [hash(data[at : at + window]) for at in range(len(data) - window + 1)]
+        for doc_id, data in contents.items()
+    }
     counts, results = Counter(each for own in windows.values() for each in own), {}
     for doc_id, data in contents.items():
         gone = np.zeros(len(data), bool)
@@ -29,13 +32,15 @@ def brute_force(texts, window):
 @pytest.mark.parametrize(("window", "crowd"), [(8, 10**6), (40, 2), (110, 10**6)])
 def test_agrees_with_brute_force(spark, window, crowd):
     long = " ".join(prose(random.Random(2), 30_000, 10**6))
-    extra = [(5000, long), (5001, long[40_000:70_000]), (5002, "a" * window), (5003, "b" * (window + 1)), (5004, "\0" * 300)]
+    extra = enumerate([long, long[40_000:70_000], "a" * window, "b" * (window + 1), "\0" * 300], 5000)
     rows = [*overlapping_corpus(window, 150), *ODD_ROWS, *extra]
     clashing = documents(spark, rows).withColumns({name: F.lit(name) for name in ("removed", "seed", "others")})
     result = remove_repeated_strings(clashing, window, crowd=crowd).collect()
-    assert len(result) == len(settled(rows))
-    assert {row.doc_id: (row.kept, list(map(tuple, row.removed))) for row in result} == brute_force(settled(rows), window)
-    assert all((row.n_bytes - row.n_removed, row.seed, row.others) == (len(row.kept), "seed", "others") for row in result)
+    expected = brute_force(settled(rows), window)
+    assert len(result) == len(expected)
+    assert {row.doc_id: (row.kept, list(map(tuple, row.removed))) for row in result} == expected
+    for row in result:
+        assert (row.n_bytes - row.n_removed, row.seed, row.others) == (len(row.kept), "seed", "others")
 
 
 def test_levels_merge_like_a_counter_and_survive_reopening(spark, out):

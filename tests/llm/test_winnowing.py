@@ -21,7 +21,8 @@ def winnow(text, k, window):
 @pytest.mark.parametrize(("k", "window"), [(1, 1), (3, 6), (5, 12)])
 def test_agrees_with_brute_force_without_python_or_a_shuffle(spark, k, window):
     rows = [*overlapping_corpus(k), *ODD_ROWS, (1, "Tie tie " * 20), (2, " ".join(prose(random.Random(0), 100_000)))]
-    marked = add_fingerprints(documents(spark, rows).withColumns({"marks": F.lit(1), "at": F.lit(2)}), Winnowing(k, window))
+    clashing = documents(spark, rows).withColumns({"marks": F.lit(1), "at": F.lit(2)})
+    marked = add_fingerprints(clashing, Winnowing(k, window))
     assert [row.marks for row in marked.collect()] == [winnow(text, k, window) for _, text in rows]
     plan = marked._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
@@ -31,14 +32,16 @@ def test_a_shared_run_of_the_guaranteed_length_is_located(spark):
     rng, winnowing = random.Random(0), Winnowing()
     source = [f"s{i}" for i in range(300)]
     starts = {doc_id: rng.randrange(280) for doc_id in range(1, 60)}
-    quoting = [(key, " ".join([f"own{key}"] * key + source[at : at + winnowing.guarantee])) for key, at in starts.items()]
+    length = winnowing.guarantee
+    quoting = [(key, " ".join([f"own{key}"] * key + source[at : at + length])) for key, at in starts.items()]
     rows = [(0, " ".join(source)), *quoting, (99, "s1 s2 apart s3 s4"), (None, " ".join(source))]
     matches = earlier_matches(add_fingerprints(documents(spark, rows), winnowing)).where("source_id = 0").collect()
     assert {(row.doc_id, row.source_position - row.position + row.doc_id) for row in matches} == set(starts.items())
 
 
 def test_likeness(spark):
-    pairs = spark.createDataFrame([("a b c", "b c d"), ("", None), ("a", ""), ("A  b", "a\nb")], "one string, two string")
+    texts = [("a b c", "b c d"), ("", None), ("a", ""), ("A  b", "a\nb")]
+    pairs = spark.createDataFrame(texts, "one string, two string")
     marked = pairs.select(*(Winnowing(1, 1).marks(name).alias(name) for name in pairs.columns))
     assert [row[0] for row in marked.select(likeness("one", "two")).collect()] == [0.5, 1.0, 0.0, 1.0]
 
