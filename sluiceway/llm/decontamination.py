@@ -24,6 +24,7 @@ from sluiceway.llm.arrays import GOLDEN, equal_runs, offsets_of, owners, ranges
 from sluiceway.llm.corpus import prepare, text_or_empty
 from sluiceway.llm.scratch import keep
 from sluiceway.llm.text import eight_bytes_at, sliced
+from sluiceway.operators.relations import broadcast_if_small
 
 _MATCHES = "doc_id long, item_id long, end long, length long, edits long"
 _MOST_HITS = 1 << 20
@@ -90,7 +91,7 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, budget: EditB
     Every row is kept, and rows without an id are judged together. A column named ``contaminated`` is replaced.
     """
     found = keep(benchmark_matches(documents, benchmark, budget).select("doc_id").distinct(), "contaminated")
-    found = found.select("doc_id", F.lit(True).alias("found"))
+    found = broadcast_if_small(found.select("doc_id", F.lit(True).alias("found")))
     joined = documents.join(found, documents["doc_id"].eqNullSafe(found["doc_id"]), "left")
     flagged = joined.withColumn("contaminated", found["found"].isNotNull())
     return flagged.drop(found["doc_id"], found["found"])
@@ -130,7 +131,7 @@ class _Folded:
         return cls(codes, raw_offsets - np.searchsorted(dropped, raw_offsets), dropped, raw_offsets)
 
     def grams(self, q: int) -> np.ndarray:
-        """The q-gram at each position, from one byte per character. Equal q-grams are equal; alignment does the rest."""
+        """The q-gram at each position, from one byte per character, which can only add hits."""
         folded = np.append((self.codes ^ self.codes >> 7).astype(np.uint8), np.zeros(8 - q, np.uint8))
         return eight_bytes_at(folded) << 8 * (8 - q)
 

@@ -17,6 +17,7 @@ from sluiceway.functions.sql import quote
 from sluiceway.llm.corpus import prepare, text_or_empty
 from sluiceway.llm.markup import Page
 from sluiceway.llm.scratch import keep
+from sluiceway.operators.relations import broadcast_if_small
 
 
 def winning_paths(pages: DataFrame, min_votes: int = 2, max_paths: int = 8) -> DataFrame:
@@ -56,8 +57,7 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, max_paths: int = 8)
     Null or empty HTML, or a page of furniture alone, gives an empty text. Every row is kept, repeated ones too, and
     each votes. Other columns pass through unless named ``text`` or ``path``. An empty table stays empty.
     """
-    # Stored, the winners have a known size, and Spark broadcasts them only if that is small.
-    winners = keep(winning_paths(pages, min_votes, max_paths), "host-paths")
+    winners = broadcast_if_small(keep(winning_paths(pages, min_votes, max_paths), "host-paths"))
 
     @F.arrow_udf("text string, path string")
     def main_text(htmls: pa.Array, paths: pa.Array) -> pa.Array:
