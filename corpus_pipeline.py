@@ -19,6 +19,7 @@ from sluiceway.llm.quality import train_quality_model
 from sluiceway.llm.queries import END_ID, LEAST_QUALITY, VOCABULARY, read_table
 from sluiceway.llm.scratch import keep
 from sluiceway.llm.tokens import tokenizer_file
+from sluiceway.operators.relations import broadcast_if_small
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     become one.
     """
     groups = jaccard_components(docs, shingle_words=5, threshold=0.8)
-    copies = keep(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    copies = broadcast_if_small(keep(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates"))
     return Corpus.of(docs).rows.join(copies, "doc_id", "anti").select(*map(quote, docs.columns))
 
 
