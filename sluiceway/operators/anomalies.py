@@ -12,10 +12,12 @@ from sluiceway.operators.relations import broadcast_if_small
 from sluiceway.operators.reshape import aggregate
 from sluiceway.operators.timeseries import TAG
 
-# For normal noise, the 90th percentile of the absolute deviation is this many standard deviations.
+# For normal noise, in standard deviations: the median and the 90th percentile of the absolute deviation, and the
+# width of the shortest range that holds seven tenths of the values.
+_DEVIATIONS_AT_50 = 0.6745
 _DEVIATIONS_AT_90 = 1.6449
+_DEVIATIONS_IN_70 = 2.073
 
-_MIN_TRAINING_POINTS = 20
 _NEIGHBOURING_CELLS = 2
 
 
@@ -33,25 +35,46 @@ def with_expected(points: DataFrame, cell: timedelta = timedelta(minutes=2)) ->
 
 
 def learn_noise(tracked: DataFrame) -> DataFrame:
-    """The model: per tag, a robust standard deviation of its points around :func:`with_expected`.
+    """The model: per tag, however few its points, its ``noise``, its usual ``level`` and its ``swing`` around that.
 
-    A switch or a set point rests exactly on its level, so its noise is taken from the range of the levels it
-    holds, and a change of state is no anomaly. Tags with too few points get no model.
+    Noise is a robust standard deviation around :func:`with_expected`. A switch or a set point rests exactly on its
+    level, so its noise is taken from the range of the levels it holds, and a change of state is no anomaly. Level and
+    swing ignore a fault that lasts for up to three tenths of the points.
     """
+    twentieths = ", ".join(str(step / 20) for step in range(21))
     figures = {
         "training_points": "count(*)",
-        "spread": f"percentile_approx(abs(value - expected), 0.9, 1000) / {_DEVIATIONS_AT_90}",
+        "deviations": "percentile_approx(abs(value - expected), array(0.5, 0.9), 1000)",
+        "quantiles": f"percentile_approx(value, array({twentieths}), 1000)",
         "level_range": "max(expected) - min(expected)",
         "magnitude": "avg(abs(expected))",
     }
-    fitted = aggregate(tracked, [TAG], figures).where(f"training_points >= {_MIN_TRAINING_POINTS}")
-    noise = "greatest(IF(spread > 0, spread, level_range / 3), magnitude * 1e-4, 1e-9)"
-    return fitted.selectExpr(TAG, "training_points", f"{noise} AS noise")
+    # Among few points the 90th percentile is a spike itself, so the median bounds it.
+    spread = f"least(deviations[1] / {_DEVIATIONS_AT_90}, 3 * nullif(deviations[0], 0) / {_DEVIATIONS_AT_50})"
+    noise = f"greatest(IF({spread} > 0, {spread}, level_range / 3), magnitude * 1e-4, 1e-9)"
+    shortest = "array_min(transform(sequence(0, 6), low -> quantiles[low + 14] - quantiles[low]))"
+    return aggregate(tracked, [TAG], figures).selectExpr(
+        TAG,
+        "training_points",
+        f"{noise} AS noise",
+        "quantiles[10] AS level",
+        f"greatest({shortest} / {_DEVIATIONS_IN_70}, {noise}) AS swing",
+    )
 
 
 def flag_anomalies(tracked: DataFrame, model: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """The points that lie more than ``threshold`` times their tag's noise from the expected value."""
-    scored = tracked.join(broadcast_if_small(model), TAG).selectExpr(
-        TAG, "ts", "value", "expected", "noise", "abs(value - expected) / noise AS score"
+    """The points that lie more than ``threshold`` deviations from what their tag's model expects.
+
+    A ``spike`` stands out from its neighbours. An ``excursion`` agrees with them, but lies far from the usual level.
+    """
+    is_spike = f"abs(value - expected) / noise > {threshold}"
+    judged = tracked.join(broadcast_if_small(model), TAG).selectExpr(
+        TAG,
+        "ts",
+        "value",
+        f"IF({is_spike}, 'spike', 'excursion') AS kind",
+        f"IF({is_spike}, expected, level) AS expected",
+        f"IF({is_spike}, noise, swing) AS noise",
     )
+    scored = judged.selectExpr("*", "abs(value - expected) / noise AS score")
     return scored.where(f"score > {threshold}").selectExpr("*", "IF(value > expected, 'high', 'low') AS direction")

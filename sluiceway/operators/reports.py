@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from sluiceway.functions.sql import aliased, literal, one_of, quote
 from sluiceway.operators.reshape import aggregate, explode_range
-from sluiceway.operators.sessions import FIRST_TOUCH, SESSION_INPUTS, distinct_hits, sessionize
+from sluiceway.operators.sessions import FIRST_TOUCH, SESSION_INPUTS, distinct_hits, sessionize, with_visitor_type
 
 Grain = Literal["item", "hit", "session", "user"]
 
@@ -28,7 +28,7 @@ _VISIT_KEYS = {"session": ("user_id", "session_no"), "user": ("user_id",)}
 class Metric:
     """The sum of an expression that counts once per item, hit, session or user of a report row.
 
-    Expressions see a hit's columns, an ``item`` if the grain is that, and those of
+    Expressions see a hit's columns and ``visitor_type``, an ``item`` if the grain is that, and those of
     :func:`~sluiceway.operators.sessions.sessionize` if the grain is the session or ``needs_sessions`` is set.
     """
 
@@ -52,7 +52,7 @@ def _quantity(event: str) -> Metric:
 
 METRICS: Mapping[str, Metric | Ratio] = {
     "active_users": Metric("user", "int(user_id IS NOT NULL)"),
-    "new_users": Metric("user", "int(visitor_type = 'new')", needs_sessions=True),
+    "new_users": Metric("user", "int(visitor_type = 'new')"),
     "sessions": Metric("session", "1"),
     "engaged_sessions": Metric("session", "int(engaged)"),
     "bounces": Metric("session", "int(NOT engaged)"),
@@ -77,12 +77,11 @@ METRICS: Mapping[str, Metric | Ratio] = {
 
 _HIT_DIMENSIONS = """event_name page_path page_title traffic_source medium channel_group country lang
     device_category browser operating_system audience""".split()
-_SESSION_DIMENSIONS = (*FIRST_TOUCH, "visitor_type")
 _ITEM_DIMENSIONS = ("item_id", "item_name", "promotion_name")
 
 DIMENSIONS: Mapping[str, str] = {
     "report_date": "to_date(ts)",
-    **{name: name for name in (*_HIT_DIMENSIONS, *_SESSION_DIMENSIONS)},
+    **{name: name for name in (*_HIT_DIMENSIONS, *FIRST_TOUCH, "visitor_type")},
     **{name: f"item.{name}" for name in _ITEM_DIMENSIONS},
 }
 
@@ -122,13 +121,16 @@ class Report:
         return ["property_id", *self.dimensions]
 
     def needs_sessions(self) -> bool:
-        by_session = any(name in _SESSION_DIMENSIONS for name in self.dimensions)
+        by_session = any(name in FIRST_TOUCH for name in self.dimensions)
         return by_session or any(metric.grain == "session" or metric.needs_sessions for metric in self._sums().values())
 
     def run(self, hits: DataFrame) -> DataFrame:
         """The report over raw hits."""
-        hits = distinct_hits(hits, self._columns_used(hits.columns))
-        return self.summarize(sessionize(hits) if self.needs_sessions() else hits)
+        used = self._columns_used([*hits.columns, "visitor_type"])
+        distinct = distinct_hits(hits, [name for name in used if name in hits.columns])
+        if self.needs_sessions():
+            return self.summarize(sessionize(distinct))
+        return self.summarize(with_visitor_type(distinct, hits) if "visitor_type" in used else distinct)
 
     def summarize(self, hits: DataFrame) -> DataFrame:
         """The report over hits that are already distinct and, if need be, sessionized."""
@@ -153,19 +155,19 @@ class Report:
 
     def _columns_used(self, columns: Sequence[str]) -> Sequence[str]:
         """The columns that the report's expressions name; all of them if a filter cannot be looked into."""
-        if isinstance(self.dimension_filter, Column):
-            return columns
+        opaque = isinstance(self.dimension_filter, Column)
+        named = " ".join(set(columns) - {"visitor_type"}) if opaque else self.dimension_filter or ""
         sums, dimensions = self._sums().values(), {**DIMENSIONS, **self.custom_dimensions}
         expressions = [dimensions[name] for name in self.dimensions] + [metric.value for metric in sums]
-        used = {"property_id", "ts", *re.findall(r"\w+", " ".join([*expressions, self.dimension_filter or ""]).lower())}
+        used = {"property_id", "ts", *re.findall(r"\w+", " ".join([*expressions, named]).lower())}
         used |= {column for derived, column in {**FIRST_TOUCH, "audience": "audiences"}.items() if derived in used}
         if self.needs_sessions():
             used |= set(SESSION_INPUTS)
         if self._needs_items():
             used.add("item_list")
-        if any(metric.grain == "user" for metric in sums):
+        if "visitor_type" in used or any(metric.grain == "user" for metric in sums):
             used.add("user_id")
-        return [name for name in columns if name.lower() in used]
+        return [name for name in columns if name.lower() in used or (opaque and name != "visitor_type")]
 
     def _facts(self, hits: DataFrame) -> DataFrame:
         if self.since:

@@ -30,6 +30,8 @@ FIRST_TOUCH = {"landing_page": "page_path", "session_source": "traffic_source",
 SESSION_SECONDS = seconds_between("session_start", "session_end")
 IS_ENGAGED = f"({SESSION_SECONDS} >= 10 OR page_views >= 2 OR key_events > 0)"
 
+_VISITOR_TYPE = "IF(to_date(ts) = to_date(first_seen), 'new', 'returning') AS visitor_type"
+
 _COUNTS = {
     "hit_count": "count(*)",
     "page_views": "count_if(event_name = 'page_view')",
@@ -42,6 +44,12 @@ def distinct_hits(hits: DataFrame, columns: Iterable[str]) -> DataFrame:
     return distinct_rows(hits.select(*dict.fromkeys(["hit_id", *columns])))
 
 
+def with_visitor_type(hits: DataFrame, history: DataFrame) -> DataFrame:
+    """The hits of known visitors, marked ``new`` on the date of their first hit in ``history``, else ``returning``."""
+    firsts = aggregate(history, VISITOR, {"first_seen": "min(ts)"})
+    return hits.join(firsts, list(VISITOR)).selectExpr("*", _VISITOR_TYPE).drop("first_seen")
+
+
 def spans(hits: DataFrame, gap: timedelta = SESSION_GAP, first_touch: Mapping[str, str] = FIRST_TOUCH) -> DataFrame:
     """Distinct hits of known visitors, summed up per ``cell`` in the shape of sessions."""
     figures = {
@@ -75,6 +83,8 @@ def sessionize(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     Adds ``session_no`` and ``hit_no`` (from 1), ``session_start``, ``session_seconds``, ``engaged``, the
     :data:`FIRST_TOUCH` columns, and a ``visitor_type`` that is ``new`` on the date of the visitor's first hit.
     """
+    # Spark would infer these conditions for one side of the join only. With them stated, both share one scan.
+    hits = hits.where(" AND ".join(f"{value} IS NOT NULL" for value in (*VISITOR, "ts", Grid(gap).floor("ts"))))
     first_touch = {name: column for name, column in FIRST_TOUCH.items() if column in hits.columns}
     session, in_time = [*VISITOR, "session_no"], ["session_start"]
     whole = over(session, in_time, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
@@ -103,7 +113,7 @@ def sessionize(hits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         .selectExpr(
             "*",
             f"hits_before + row_number() {over([*VISITOR, 'cell'], ['ts', 'hit_id'])} AS hit_no",
-            "IF(to_date(ts) = to_date(first_seen), 'new', 'returning') AS visitor_type",
+            _VISITOR_TYPE,
         )
         .drop("cell", "first_seen", "hits_before")
     )
