@@ -16,6 +16,8 @@ from sluiceway.functions.sql import filtered, function, let, literal, one_of, st
 
 # The deepest nesting that Spark's JSON parser accepts.
 _MAX_NESTING = 1000
+# Below this size a document exceeds neither the parser's longest string nor the largest variant.
+_SAFE_BYTES = 16 * 2**20
 
 _PLAIN_KEY = re.compile(r"[\w$@. -]+")
 
@@ -30,6 +32,21 @@ def parse(document: str) -> str:
     return let(padded.elements(), lambda pair: f"CASE WHEN size({pair}) = 2 THEN {pair}[0] END")
 
 
+def is_beyond_parser(document: str) -> str:
+    """Whether text that :func:`parse` refused has balanced brackets, but is too deep or too long for Spark."""
+    brackets = f"""regexp_replace({document}, {literal(r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++')}, '')"""
+
+    def step(seen: str, bracket: str) -> str:
+        depth = f"{seen}.depth + IF({bracket} IN ('[', '{{'), 1, -1)"
+        return struct({"depth": depth, "deepest": f"greatest({seen}.deepest, {depth})"})
+
+    def judge(seen: str) -> str:
+        return f"{seen}.depth = 0 AND ({seen}.deepest >= {_MAX_NESTING} OR octet_length({document}) > {_SAFE_BYTES})"
+
+    start = struct({"depth": "0", "deepest": "0"})
+    return f"aggregate(split({brackets}, ''), {start}, {function(step, 2)}, {function(judge)})"
+
+
 @dataclass(frozen=True)
 class Json:
     """A place inside a variant expression. Methods that read a value return Spark SQL text."""

@@ -6,9 +6,10 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 
-from sluiceway.functions.sql import literal
+from sluiceway.functions.json import Json
+from sluiceway.functions.sql import function, literal
 from sluiceway.functions.text import from_utf8
-from sluiceway.operators.conform import Rules
+from sluiceway.operators.conform import Convert, Rules
 from sluiceway.operators.relations import enrich
 from sluiceway.operators.reshape import aggregate, child_rows, grid_cells
 from sluiceway.plans.readers import from_scope
@@ -29,6 +30,13 @@ def _files(name: str, kind: str, finish: Step = lambda files: files) -> SourceTa
     return SourceTable(name, _FILE, ("id",), endpoint="files", derive=of_kind)
 
 
+def _written_cells(sheet: Json, convert: Convert) -> str:
+    """Cells are read from the page's text, where ``1.0`` is still ``1.0``, unless a row is no list."""
+    written = "from_json(_raw, '`values` array<array<string>>').`values`"
+    is_list = function(lambda row: f"{Json(row).elements()} IS NOT NULL")
+    return f"IF(forall({sheet['values'].elements()}, {is_list}), {written}, {convert(sheet['values'])})"
+
+
 SPREADSHEETS = _files("spreadsheets", "spreadsheet")
 
 # Each spreadsheet's last landed grid, as rows of text cells.
@@ -38,12 +46,12 @@ GRIDS = SourceTable(
     ("spreadsheet_id",),
     mode=Mode.CDC,
     endpoint="values",
-    rules=Rules({"spreadsheet_id": from_scope(), "grid": "values"}),
+    rules=Rules({"spreadsheet_id": from_scope(), "grid": _written_cells}),
 )
 
 SERVICE = Service(
     "drive",
-    Envelope(BODY["files"].elements(), singles={"values": BODY}),
+    Envelope(BODY["files"].elements(), singles={"values": BODY}, texts="IF(endpoint = 'values', array(body), NULL)"),
     [SPREADSHEETS, _files("documents", "document"), GRIDS],
 )
 

@@ -6,6 +6,11 @@ computes them from the recorded ones.
 
 from __future__ import annotations
 
+import itertools
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import text
@@ -13,12 +18,21 @@ from sluiceway.functions.json import Json
 from sluiceway.functions.sql import function, let, literal, one_of, struct, unfold
 from sluiceway.operators.conform import Convert, Reader, Rules
 from sluiceway.operators.ordered import with_running_total
-from sluiceway.operators.reshape import aggregate
-from sluiceway.plans.readers import computed, empty_if_absent, first_of, first_text, from_scope, pascal_case
+from sluiceway.operators.reshape import aggregate, union_all
+from sluiceway.plans.readers import (
+    computed,
+    empty_if_absent,
+    first_of,
+    first_text,
+    from_scope,
+    pascal_case,
+    written_entries,
+)
 from sluiceway.plans.service import Service
 from sluiceway.plans.table import Mode, SourceTable
+from sluiceway.sources.large_json import parse_deep
 from sluiceway.sources.pages import BODY, Envelope
-from sluiceway.sources.records import RECORD, nested_records
+from sluiceway.sources.records import INVALID_JSON, ORIGIN, PARSER_LIMIT, RECORD, nested_records, parse_raw
 
 _NAMED = "webid string, name string, description string, path string, links map<string, string>"
 _ATTRIBUTE = "type string, default_units_name string, data_reference_plugin string, is_configuration_item boolean"
@@ -79,7 +93,38 @@ def _nodes(roots: DataFrame) -> DataFrame:
     root = struct({"_record": "_record", "_position": "_position", "_parent": "''"})
     start = f"CAST(array({root}) AS array<struct<_record variant, _position array<int>, _parent string>>)"
     kept = [name for name in roots.columns if name not in ("_record", "_position")]
-    return roots.selectExpr(*kept, f"inline({unfold(start, children, RECORD.depth_bound())})")
+    too_deep = f"_problem <=> '{PARSER_LIMIT}'"
+    nodes = unfold(start, children, RECORD.depth_bound())
+    parsed = roots.where(f"NOT {too_deep}").selectExpr(*kept, f"inline({nodes})")
+    pages = roots.where(too_deep).selectExpr(*ORIGIN, "_position", "'' AS _parent", "_problem", "_raw")
+    return union_all([parsed, parse_raw(pages.mapInArrow(_deep_nodes, pages.schema))])
+
+
+def _deep_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes, without their children, of pages whose trees are deeper than Spark's parser goes."""
+
+    def listed(value) -> list:
+        return value if isinstance(value, list) else [] if value is None else [value]
+
+    def nodes(page: dict) -> Iterator[dict]:
+        try:
+            body = parse_deep(page["_raw"])
+        except ValueError:
+            yield page | {"_problem": INVALID_JSON}
+            return
+        roots = body.get("Items") if isinstance(body, dict) else None
+        pending = [(root, [index], "") for index, root in enumerate(roots if isinstance(roots, list) else [])]
+        while pending:
+            node, position, parent = pending.pop()
+            below = listed(node.pop("Elements", None)) if isinstance(node, dict) else []
+            yield page | {"_position": position, "_parent": parent, "_problem": None, "_raw": json.dumps(node)}
+            if below and (webid := node.get("WebId")) not in (None, ""):
+                webid = webid if isinstance(webid, str) else json.dumps(webid, separators=(",", ":"))
+                pending += [(child, [*position, index], webid) for index, child in enumerate(below)]
+
+    for batch in batches:
+        found = (node for page in batch.to_pylist() for node in nodes(page))
+        yield from (pa.RecordBatch.from_pylist(list(rows), batch.schema) for rows in itertools.batched(found, 1024))
 
 
 def _directory(name: str, columns: str = "", parent: str | None = None) -> SourceTable:
@@ -103,7 +148,10 @@ def _frame_notes(name: str, prefix: str, author: str, **content: Reader) -> Sour
 # The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "historian",
-    Envelope(BODY["Items"].elements()),
+    Envelope(
+        BODY["Items"].elements(),
+        texts="IF(endpoint = 'table_rows', from_json(body, 'Items array<string>').Items, NULL)",
+    ),
     [
         SourceTable(
             "timeseries",
@@ -163,7 +211,13 @@ SERVICE = Service(
             "table_rows",
             "table_webid string, row_index bigint, columns map<string, string>",
             ("table_webid", "row_index"),
-            rules=_RULES.with_sources({"table_webid": from_scope(), "row_index": "Index"}),
+            rules=_RULES.with_sources(
+                {
+                    "table_webid": from_scope(),
+                    "row_index": "Index",
+                    "columns": computed(written_entries(RECORD, "Columns")),
+                }
+            ),
         ),
         SourceTable(
             "point_attributes",

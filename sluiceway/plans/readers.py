@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from sluiceway.functions import text
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import first_filled
+from sluiceway.functions.sql import first_filled, function, let, literal, quote
 from sluiceway.operators.conform import Reader
 from sluiceway.operators.relations import enrich
 from sluiceway.operators.reshape import with_columns
 from sluiceway.sources.records import UNLISTED_PARENT
 
+_WHOLE_FRACTION = r"\.0+\s*[,}\]]"
+
 
 def camel_case(name: str) -> str:
     """``body_site`` as ``bodySite``."""
@@ -62,6 +64,21 @@ def as_json(path: str | None = None) -> Reader:
     return lambda record, _convert: (record.at(path) if path else record).json()
 
 
+def written_entries(record: Json, key: str) -> str:
+    """The object under a record's ``key`` as a map of texts in which ``1.0`` stays ``1.0`` and keys keep their order.
+
+    A variant loses both, so where that may show, the entries are read from the record's ``_raw`` text.
+    """
+    written = f"from_json(_raw, {literal(f'{quote(key)} map<string, string>')}).{quote(key)}"
+    has_object = function(lambda value: f"contains({value}, '{{')")
+
+    def choose(parsed: str) -> str:
+        altered = f"exists(map_values({parsed}), {has_object}) OR _raw RLIKE {literal(_WHOLE_FRACTION)}"
+        return f"coalesce(IF({altered}, map_from_entries(map_entries({written})), NULL), {parsed})"
+
+    return let(record[key].cast("map<string, string>"), choose)
+
+
 def listed_parent(
     on: Mapping[str, str], columns: Mapping[str, str]
 ) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import posixpath
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -12,7 +11,7 @@ from pyspark.sql import types as T
 
 from sluiceway.operators.changes import keep_last
 from sluiceway.sources.exports import IS_GOOD_FILE
-from sluiceway.storage import task_file_system
+from sluiceway.storage import write_in_task
 
 
 def best_downloads(files: DataFrame, prefer: Sequence[str] = ()) -> DataFrame:
@@ -37,25 +36,18 @@ def fetch_content(rows: DataFrame, locator: str, fetch: Callable[[str], bytes |
 def save_files(rows: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to its relative ``file_path`` under a shared folder, on the executors.
 
-    Returns the rows with ``saved`` in place of the content. It is false without content, if writing failed,
-    or if the path could lead out of the folder. Paths are fixed, so a retried task writes the same files.
+    Returns the rows with ``saved`` in place of the content. It is false without content, or if the path could lead
+    out of the folder. A file that cannot be stored fails the task. Files appear whole, under fixed paths, so a
+    retried task writes the same ones.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = task_file_system(folder)
-
-        def save(path: str, content: bytes) -> bool:
-            target = posixpath.join(root, path)
-            system.create_dir(posixpath.dirname(target))
-            with system.open_output_stream(target, compression=None) as stream:
-                stream.write(content)
-            return True
-
         for batch in batches:
             saved = []
             for path, content in zip(batch.column("file_path").to_pylist(), batch.column("content")):
-                can_save = content.is_valid and _is_safe(path)
-                saved.append(can_save and bool(_attempt(save, path, content.as_py())))
+                saved.append(content.is_valid and _is_safe(path))
+                if saved[-1]:
+                    write_in_task(f"{folder}/{path}", content.as_py())
             yield batch.drop_columns("content").append_column("saved", pa.array(saved, pa.bool_()))
 
     return rows.mapInArrow(write, T.StructType([*rows.drop("content").schema, T.StructField("saved", T.BooleanType())]))
@@ -65,9 +57,9 @@ def _is_safe(path: str | None) -> bool:
     return path is not None and all(piece.strip(".") for piece in path.split("/"))
 
 
-def _attempt(action: Callable, subject: str, *arguments):
+def _attempt(fetch: Callable[[str], bytes | None], locator: str) -> bytes | None:
     try:
-        return action(subject, *arguments)
+        return fetch(locator)
     except Exception as error:
-        logging.getLogger(__name__).warning("skipping %s: %s", subject, error)
+        logging.getLogger(__name__).warning("skipping %s: %s", locator, error)
         return None

@@ -8,14 +8,15 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions import text
-from sluiceway.functions.json import Json, parse
-from sluiceway.functions.sql import function, let, literal, quote
-from sluiceway.operators.reshape import evaluate_once, with_columns
+from sluiceway.functions.sql import function, let, literal
+from sluiceway.operators.reshape import evaluate_once
+from sluiceway.sources.large_json import listed_texts
 from sluiceway.sources.records import HTTP_ERROR, INVALID_JSON, ORIGIN, parse_raw
 
 IS_GOOD_FILE = "(http_status <=> 200 AND content IS NOT NULL)"
@@ -29,6 +30,8 @@ _CELL = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _CSV_ROW = rf"(?![\r\n]|\z){_CELL}(?:,{_CELL})*+"
 _BYTE_ORDER_MARK = "\ufeff"
 
+_BATCH_CHARACTERS = 4 * 2**20
+
 
 def read_export_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """Loose files under a folder in the ``export_files`` shape, ordered by their modification time.
@@ -36,17 +39,17 @@ def read_export_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame
     A file's ``parent_path`` is the subfolder that holds it.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    top = folder.rstrip("/").rpartition("/")[2]
-    relative = f"substring_index(path, {literal(f'/{top}/')}, -1)"
-    return files.selectExpr(
-        "shiftleft(unix_millis(modificationTime), 20) + pmod(xxhash64(path), 1048576) AS file_id",
-        f"{literal(kind)} AS kind",
-        f"nullif(regexp_extract({relative}, '(.*)/', 1), '') AS parent_path",
-        "substring_index(path, '/', -1) AS file_name",
-        "modificationTime AS fetched_at",
-        "200 AS http_status",
-        "content",
-    )
+    return files.selectExpr(*_file_columns(folder, kind), "content")
+
+
+def read_jsonl_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The records of loose JSON-lines files, as :func:`jsonl_records` gives them. Several tasks share a large file."""
+    lines = spark.read.options(recursiveFileLookup="true", lineSep="\n").text(folder)
+    # A task numbers its lines in order, and the part of the file that it reads comes first in a position.
+    parts = ("_metadata.file_block_start div 1024", "monotonically_increasing_id() % 2147483648")
+    position = f"array({', '.join(f'int({part})' for part in parts)}) AS _position"
+    opened = _opened(lines.selectExpr(*_file_columns(folder, kind), "binary(value) AS content", position), "_position")
+    return _parsed_lines(opened.selectExpr(*ORIGIN, "_problem", "_position", f"{text.from_utf8('content')} AS _raw"))
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -71,26 +74,39 @@ def csv_records(files: DataFrame) -> DataFrame:
 
 def jsonl_records(files: DataFrame) -> DataFrame:
     """One record per line. Only line feeds end lines; blank lines are passed over."""
-    lines = _one_row_per_text(_opened(files), f"split({text.from_utf8('content')}, '\\n')")
-    has_text = literal(r"\S")
-    return parse_raw(lines.where(f"_problem IS NOT NULL OR _raw RLIKE {has_text}"))
+    return _parsed_lines(_one_row_per_text(_opened(files), f"split({text.from_utf8('content')}, '\\n')"))
 
 
 def zip_records(files: DataFrame, list_key: str) -> DataFrame:
-    """The records listed under ``list_key`` in the first ``.json`` member of each archive."""
+    """The records listed under ``list_key`` in the first ``.json`` member of each archive.
+
+    A member of any size is unpacked as a stream, and each record is parsed alone. A damaged member gives none.
+    """
     archives = _opened(files)
-    members = archives.mapInArrow(_unpack_first_json, archives.schema)
-    document = text.from_utf8("content")
-    checked = evaluate_once(members, {"_document": parse(document)})
-    problem = f"CASE WHEN content IS NULL THEN '{BAD_ARCHIVE}' WHEN _document IS NULL THEN '{INVALID_JSON}' END"
-    flagged = with_columns(checked, {"_problem": f"coalesce(_problem, {problem})"})
-    # Each record is cut out as text, because the written order of its keys can matter.
-    listed = f"from_json({document}, {literal(f'{quote(list_key)} array<string>')}).{quote(list_key)}"
-    is_list = f"{Json('_document')[list_key].cast('array<struct<>>')} IS NOT NULL"
-    return parse_raw(_one_row_per_text(flagged, f"CASE WHEN {is_list} THEN {listed} END"))
-
-
-def _opened(files: DataFrame) -> DataFrame:
+    schema = archives.drop("content").selectExpr("*", "int(NULL) AS _index", "string(NULL) AS _raw").schema
+    return parse_raw(_spread(archives.mapInArrow(partial(_unzip, list_key), schema), [*ORIGIN, "_problem"]))
+
+
+def _file_columns(folder: str, kind: str) -> list[str]:
+    top = folder.rstrip("/").rpartition("/")[2]
+    path, modified = "_metadata.file_path", "_metadata.file_modification_time"
+    relative = f"url_decode(replace(substring_index({path}, {literal(f'/{top}/')}, -1), '+', '%2B'))"
+    return [
+        f"shiftleft(unix_millis({modified}), 20) + pmod(xxhash64({path}), 1048576) AS file_id",
+        f"{literal(kind)} AS kind",
+        f"nullif(regexp_extract({relative}, '(.*)/', 1), '') AS parent_path",
+        f"substring_index({relative}, '/', -1) AS file_name",
+        f"{modified} AS fetched_at",
+        "200 AS http_status",
+    ]
+
+
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    has_text = literal(r"\S")
+    return parse_raw(lines.where(f"_problem IS NOT NULL OR _raw RLIKE {has_text}"))
+
+
+def _opened(files: DataFrame, *keep: str) -> DataFrame:
     problem = f"CASE WHEN {IS_GOOD_FILE} THEN NULL WHEN http_status = 200 THEN '{NO_CONTENT}' ELSE '{HTTP_ERROR}' END"
     return files.selectExpr(
         "kind AS _endpoint",
@@ -101,6 +117,7 @@ def _opened(files: DataFrame) -> DataFrame:
         "false AS _is_delete",
         f"{problem} AS _problem",
         f"CASE WHEN {IS_GOOD_FILE} THEN content END AS content",
+        *keep,
     )
 
 
@@ -108,9 +125,14 @@ def _one_row_per_text(files: DataFrame, texts: str, *keep: str) -> DataFrame:
     carried = [*ORIGIN, "_problem", *keep]
     listed = files.selectExpr(*carried, f"{texts} AS _texts")
     exploded = listed.selectExpr(*carried, "posexplode_outer(_texts) AS (_index, _raw)")
-    found = exploded.where("_index IS NOT NULL OR _problem IS NOT NULL")
-    # One export can hold a large share of all records, so they are spread out before they are parsed.
-    spread = found.repartition(files.sparkSession.sparkContext.defaultParallelism, "_landing_id", "_index")
+    return _spread(exploded.where("_index IS NOT NULL OR _problem IS NOT NULL"), carried)
+
+
+def _spread(texts: DataFrame, carried: list[str]) -> DataFrame:
+    """One export can hold a large share of all records, so they are spread out before they are parsed."""
+    spark = texts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spread = texts.repartition(tasks, "_landing_id", "_index")
     return spread.selectExpr(*carried, "array(_index) AS _position", "_raw")
 
 
@@ -122,19 +144,44 @@ def _cells(line: str) -> str:
     return f"transform(regexp_extract_all(concat(',', {line}), {literal(f',({_CELL})')}, 1), {function(unquote)})"
 
 
-def _unpack_first_json(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        index = batch.schema.get_field_index("content")
-        field = batch.schema.field(index)
-        members = pa.array((_first_json_member(archive.as_py()) for archive in batch.column(index)), field.type)
-        yield batch.set_column(index, field, members)
+def _unzip(list_key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_batch(archives: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        rows, problems, indexes, texts = zip(*found)
+        own = [pa.array(problems, pa.string()), pa.array(indexes, pa.int32()), pa.array(texts, pa.string())]
+        origins = archives.select(ORIGIN).take(list(rows))
+        return pa.record_batch(origins.columns + own, [*ORIGIN, "_problem", "_index", "_raw"])
 
+    for batch in batches:
+        found, characters = [], 0
+        for row, (problem, content) in enumerate(zip(batch["_problem"].to_pylist(), batch["content"])):
+            for entry in [(problem, None, None)] if problem else _member_records(content.as_py(), list_key):
+                found.append((row, *entry))
+                characters += len(entry[-1] or "")
+                if characters >= _BATCH_CHARACTERS:
+                    yield as_batch(batch, found)
+                    found, characters = [], 0
+        if found:
+            yield as_batch(batch, found)
+
+
+def _member_records(content: bytes, list_key: str) -> Iterator[tuple[str | None, int | None, str | None]]:
+    """The problem, or else the number and text of each record. A first pass proves the whole member sound."""
+
+    def texts() -> Iterator[str | None]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            member = [info for info in archive.infolist() if info.filename.endswith(".json")][0]
+            yield from listed_texts(io.TextIOWrapper(archive.open(member), "utf-8", "replace", newline=""), list_key)
 
-def _first_json_member(content: bytes | None) -> bytes | None:
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            member = next((info for info in archive.infolist() if info.filename.endswith(".json")), None)
-            return archive.read(member) if member else None
-    except Exception:
+        lists_left = sum(record is None for record in texts())
+    except MemoryError:
+        raise
+    except Exception as error:
         # Every compression method reports damage with an error type of its own.
-        return None
+        yield (INVALID_JSON if isinstance(error, ValueError) else BAD_ARCHIVE), None, None
+        return
+    # Of a key that is written twice, the last holds.
+    records = texts()
+    while lists_left:
+        lists_left -= next(records) is None
+    yield from ((None, index, record) for index, record in enumerate(records))

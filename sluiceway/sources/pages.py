@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from sluiceway.functions.json import Json, parse
 from sluiceway.functions.sql import aliased, function, literal, one_of
 from sluiceway.operators.reshape import aggregate, evaluate_once
-from sluiceway.sources.records import HTTP_ERROR, INVALID_JSON, NOT_OBJECT, ORIGIN
+from sluiceway.sources.records import HTTP_ERROR, NOT_OBJECT, ORIGIN, why_unparsed
 
 BODY = Json("_body")
 IS_GOOD_PAGE = "_body IS NOT NULL"
@@ -55,7 +55,7 @@ def parse_pages(pages: DataFrame, body: str = "body") -> DataFrame:
 def page_records(pages: DataFrame, envelope: Envelope) -> DataFrame:
     """The records of one service's pages, as described in :mod:`sluiceway.sources.records`."""
     opened = evaluate_once(parse_pages(pages, envelope.body), envelope.context)
-    failure = f"IF(http_status = 200, '{INVALID_JSON}', '{HTTP_ERROR}')"
+    failure = f"IF(http_status = 200, {why_unparsed('body')}, '{HTTP_ERROR}')"
     page_columns = {
         "_endpoint": "endpoint",
         "_scope": "parent_path",

@@ -20,7 +20,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from sluiceway.functions.json import Json, parse
+from sluiceway.functions.json import Json, is_beyond_parser, parse
 from sluiceway.functions.sql import literal
 from sluiceway.operators.reshape import evaluate_once, with_columns
 
@@ -30,6 +30,7 @@ LANDING_ORDER = ("_landing_id", "_position")
 
 HTTP_ERROR = "http_error"
 INVALID_JSON = "invalid_json"
+PARSER_LIMIT = "parser_limit"
 NOT_OBJECT = "not_object"
 UNLISTED_PARENT = "unlisted_parent"
 
@@ -44,10 +45,15 @@ _IN_QUARANTINE = {
 }
 
 
+def why_unparsed(document: str) -> str:
+    """The problem of a text that could not be parsed."""
+    return f"IF({is_beyond_parser(document)}, '{PARSER_LIMIT}', '{INVALID_JSON}')"
+
+
 def parse_raw(rows: DataFrame) -> DataFrame:
     """Complete rows that have everything but ``_record`` by parsing their ``_raw`` text."""
     parsed = evaluate_once(rows, {"_record": f"CASE WHEN _problem IS NULL THEN {parse('_raw')} END"})
-    problem = f"CASE WHEN _record IS NULL THEN '{INVALID_JSON}' WHEN NOT {RECORD.is_object()} THEN '{NOT_OBJECT}' END"
+    problem = f"IF({RECORD.is_object()}, NULL, IF(_record IS NULL, {why_unparsed('_raw')}, '{NOT_OBJECT}'))"
     return with_columns(parsed, {"_problem": f"coalesce(_problem, {problem})"})
 
 
@@ -68,13 +74,14 @@ def feed_records(feed: DataFrame) -> DataFrame:
     )
 
 
-def as_rejects(records: DataFrame, table_name: str) -> DataFrame:
-    """Records that a table could not take, in the shape of a quarantine."""
+def as_rejects(records: DataFrame, table_name: str, *further: str) -> DataFrame:
+    """Records that a table could not take, in the shape of a quarantine, with any ``further`` columns."""
     return records.selectExpr(
         f"{literal(table_name)} AS table_name",
         *(f"{column} AS {name}" for column, name in _IN_QUARANTINE.items()),
         "_problem AS reason",
         "coalesce(_raw, to_json(_record)) AS payload",
+        *further,
     )
 
 
