@@ -63,7 +63,7 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 def _list_tables(_options: argparse.Namespace) -> None:
     for service in SERVICES.values():
-        for table in service.tables:
+        for table in service.offered():
             print(f"{service.name:12} {table.name:32} {table.mode:17} {', '.join(table.keys)}")
 
 
@@ -83,7 +83,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _sync_service(options: argparse.Namespace) -> None:
     service = SERVICES[options.service]
-    if not service.tables:
+    if not service.offered():
         raise SystemExit(f"{service.name} takes its tables from the catalogue; run ingest_configured_services")
     sync = service.sync(Landing(_session(), options.data_dir), options.out, *options.tables)
     row_counts({name: sync.read(name) for name in sync.tables}).show(len(sync.tables), truncate=False)

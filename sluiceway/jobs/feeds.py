@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +12,20 @@ from sluiceway.functions.fields import Field
 from sluiceway.functions.json import Json
 from sluiceway.functions.sql import literal, one_of
 from sluiceway.operators import audit
-from sluiceway.operators.conform import BAD_FIELDS, as_type, conform
-from sluiceway.operators.reshape import evaluate_once
+from sluiceway.operators.conform import BAD_FIELDS, Rules, as_type, conform
+from sluiceway.operators.ordered import as_of_join
+from sluiceway.operators.reshape import evaluate_once, union_all
 from sluiceway.plans import catalog
-from sluiceway.plans.ingest import ingest, summarize
+from sluiceway.plans.ingest import follow_discovered, ingest, ingest_tables, summarize
+from sluiceway.plans.readers import computed
 from sluiceway.plans.sync import Sync
 from sluiceway.plans.table import Mode, SourceTable
-from sluiceway.session import work_folder
+from sluiceway.session import empty_frame, work_folder
 from sluiceway.sources.connector import Connection
 from sluiceway.sources.landing import Landing
 from sluiceway.sources.records import RECORD, feed_records
 from sluiceway.sources.replay import FeedConnector
-from sluiceway.tables import Table
+from sluiceway.tables import Table, open_table
 
 USERS = SourceTable(
     "users",
@@ -61,7 +64,38 @@ def ingest_configured_tables(spark: SparkSession, data_dir: str, out: str | None
     landing = Landing(spark, data_dir)
     feed, stream = landing.read("feed_records"), landing.stream("feed_records")
     destinations = ingest(landing.read("sync_tables"), "shop", feed, stream, out or work_folder(spark, "shop"))
-    return summarize(spark, destinations)
+    return summarize(spark, destinations).drop("destination", "problem")
+
+
+def ingest_and_query_by_name(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Sync orders and user history to named destinations, then give each live order its user as of the order's time."""
+    feed = Landing(spark, data_dir).stream("feed_records")
+    records = feed_records(feed.where("table_name = 'orders' OR (table_name = 'users' AND NOT is_delete)"))
+    tables = [replace(ORDERS, name="spark_catalog.sales.orders"), replace(USERS, name="buyer_history", history=True)]
+    ingest_tables(records, tables, out)
+
+    orders = spark.table("spark_catalog.sales.orders").select("order_id", "user_id", "amount", "updated_at")
+    buyers = spark.table("buyer_history").selectExpr(
+        "user_id", "email AS user_email", "status AS user_status", "valid_from AS user_valid_from"
+    )
+    return as_of_join(orders, buyers, ["user_id"], "updated_at", "user_valid_from")
+
+
+def ingest_schema_change(spark: SparkSession, data_dir: str, out: str | None = None, changed_in: int = 4) -> DataFrame:
+    """Keep one users table while its source, from run ``changed_in`` on, drops one field and declares two new ones."""
+    lasting = "user_id string, email string, updated_at timestamp, sync_run bigint"
+    lost, gained = "display_name string", "plan string, address struct<city string>"
+
+    def discover(run: int) -> SourceTable:
+        columns = f"{lasting}, {gained if run >= changed_in else lost}"
+        return replace(USERS, columns=columns, rules=Rules({"sync_run": computed("_run")}))
+
+    root = out or work_folder(spark, "users")
+    follow_discovered(feed_records(_arrivals(Landing(spark, data_dir), USERS)), discover, root)
+    every_column = empty_frame(spark, f"{lasting}, {lost}, {gained}")
+    return union_all([every_column, open_table(spark, f"{root}/{USERS.name}").read()]).selectExpr(
+        "user_id", "email", "display_name", "updated_at", "plan", "address.city AS address_city", "sync_run"
+    )
 
 
 def ingest_users_latest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -139,7 +173,7 @@ def validate_feed_rejects(spark: SparkSession, data_dir: str, out: str | None =
     source_columns += ["_run AS sync_run", "_landed_at AS landed_at", "_raw AS payload"]
     checked = evaluate_once(feed_records(landing.read("feed_records")), {"problems": problems}, source_columns)
 
-    table = Table(spark, out or work_folder(spark, "validated-feed"), partition_by=["verdict"])
+    table = Table(spark, out or work_folder(spark, "validated-feed"), split_by="verdict")
     table.replace(checked.selectExpr("*", "IF(size(problems) = 0, 'clean', 'quarantine') AS verdict"))
     return table.read().where("verdict = 'quarantine'").selectExpr("record_id", "inline(problems)", "table_name")
 

@@ -11,7 +11,6 @@ from sluiceway.operators.reshape import aggregate, consolidate
 from sluiceway.packs import clinical, imaging
 from sluiceway.packs.clinical import concept_code
 from sluiceway.session import work_folder
-from sluiceway.sources.content import best_downloads, save_files
 from sluiceway.sources.landing import Landing
 from sluiceway.tables import Table
 
@@ -191,7 +190,7 @@ def imaging_series_sync(spark: SparkSession, data_dir: str, out: str | None = No
 
 def imaging_instances_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sync imaging instances with inherited parent fields; two tags are read back from their stored metadata."""
-    instances = imaging.sync_instances(Landing(spark, data_dir), out).read("instances")
+    instances = imaging.SERVICE.sync(Landing(spark, data_dir), out, "instances").read("instances")
     return instances.selectExpr(
         "sop_instance_uid AS instance_uid",
         "series_instance_uid AS series_uid",
@@ -222,26 +221,25 @@ def imaging_files_download(spark: SparkSession, data_dir: str, out: str | None =
     A DICOM file is preferred to a rendered image. Instances that could not be fetched keep a row of nulls.
     """
     landing, root = Landing(spark, data_dir), out or work_folder(spark, "imaging-files")
-    images = landing.read("export_files").where("kind = 'image' AND right(file_name, 4) IN ('.dcm', '.jpg')")
-    fetched = enrich(
-        imaging.instance_paths(landing.read("api_pages")),
-        best_downloads(images, prefer=["endswith(file_name, '.dcm')"]),
-        {"instance_path": "parent_path"},
-        {
-            "file_path": "concat(parent_path, right(file_name, 4))",
-            "byte_count": "bigint(length(content))",
-            "sha256": "sha2(content, 256)",
-            "content": "content",
-        },
-    )
-    described = (f"CASE WHEN saved THEN {name} END AS {name}" for name in ("file_path", "byte_count", "sha256"))
-    manifest = Table(spark, f"{root}/manifest")
-    # Writing costs per file rather than per byte, so even few bytes are spread over all cores.
-    saved = save_files(fetched.repartition(spark.sparkContext.defaultParallelism, "instance_path"), f"{root}/files")
-    manifest.replace(saved.selectExpr("instance_path", *described))
+    files, manifest = landing.read("export_files"), Table(spark, f"{root}/manifest")
+    wanted = imaging.with_best_image(imaging.instance_paths(landing.read("api_pages")), files)
+    saved = imaging.save_images(wanted, files, f"{root}/files")
+    manifest.replace(saved.select("instance_path", "file_path", "byte_count", "sha256"))
     return manifest.read()
 
 
+def imaging_archive_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Mirror an imaging archive: sync its instances, save their files under ``files``, and keep the paths on them."""
+    return imaging.sync_archive(Landing(spark, data_dir), out).read("instances").selectExpr(
+        "sop_instance_uid AS instance_uid",
+        "series_instance_uid AS series_uid",
+        "study_instance_uid AS study_uid",
+        "study_date",
+        "file_path",
+        "sha256",
+    )
+
+
 def _sync_resource(spark: SparkSession, data_dir: str, out: str | None, resource_type: str) -> DataFrame:
     return clinical.SERVICE.sync(Landing(spark, data_dir), out, resource_type).read(resource_type)
 

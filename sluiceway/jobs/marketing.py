@@ -91,14 +91,14 @@ def ad_daily_levels(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def attribution_reports_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load overlapping CSV exports of many apps into keyed install, in-app event and uninstall tables."""
-    reports = attribution.sync_reports(Landing(spark, data_dir), out).read("reports")
+    reports = attribution.SERVICE.sync(Landing(spark, data_dir), out, "reports").read("reports")
     columns = ["report", "install_id", "event_time", "event_name", "app_id", "install_time", "media_source", "campaign"]
     return reports.select(*columns, "country_code", "event_value", "event_revenue", "is_retargeting")
 
 
 def product_events_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Stream JSON-lines event exports into a deduplicated table with standard and custom properties apart."""
-    events = product.sync_events(Landing(spark, data_dir), out).read("events")
+    events = product.SERVICE.sync(Landing(spark, data_dir), out, "events").read("events")
     return events.selectExpr(
         "`$insert_id` AS insert_id",
         "event AS event_name",
@@ -128,9 +128,12 @@ def product_cohort_members(spark: SparkSession, data_dir: str, out: str | None =
 def web_report_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Consolidate positional report pages of all properties into one typed table, replacing restated days."""
     landing = Landing(spark, data_dir)
-    metrics = web_report.metric_types(
-        landing.read("api_pages"), ["sessions", "loadTime", "engagementRate", "totalRevenue"]
-    )
+    metrics = {
+        "sessions": "TYPE_INTEGER",
+        "loadTime": "TYPE_MILLISECONDS",
+        "engagementRate": "TYPE_FLOAT",
+        "totalRevenue": "TYPE_CURRENCY",
+    }
     table = web_report.report_table("report", ["date", "city", "deviceCategory"], metrics)
     rows = web_report.SERVICE.sync(landing, out, table, run_by_run=True).read("report")
     return rows.selectExpr(

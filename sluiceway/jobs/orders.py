@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.grid import Grid
 from sluiceway.functions.sql import is_finite, literal, micros
-from sluiceway.jobs.support import PERIOD_END, PERIOD_START, REPLAY_BATCHES, utc
+from sluiceway.jobs.support import PERIOD_END, PERIOD_START, STEPS, utc
 from sluiceway.operators import audit
 from sluiceway.operators.changes import IS_DELETE, apply_changes, merge_outcomes, states_on_grid
 from sluiceway.operators.incremental import next_batch, read_since
-from sluiceway.operators.reshape import aggregate
+from sluiceway.operators.reshape import aggregate, consolidate
 from sluiceway.plans.backfill import Backfill
-from sluiceway.plans.connection import TableSpec, ingest_connection
+from sluiceway.plans.catalog import TableSpec
+from sluiceway.plans.connection import ingest_connection, ingest_sources, work_off_backlog
 from sluiceway.session import work_folder
 from sluiceway.sources.connector import Connection
-from sluiceway.sources.landing import SCHEMAS, Landing
-from sluiceway.sources.replay import ArrivalConnector
+from sluiceway.sources.landing import MAX_BATCH_BYTES, SCHEMAS, Landing, version_of
+from sluiceway.sources.plain import FrameSource, RegisteredSource, marked
+from sluiceway.sources.replay import ArrivalConnector, LandedFiles
 from sluiceway.streaming.changes import stream_changes
-from sluiceway.streaming.runner import catch_up, record_run_start
+from sluiceway.streaming.runner import catch_up, planned_offsets
 from sluiceway.tables import CurrentTable, HistoryTable, KeyedTable, Table
 
 _ORDERING = {"keys": ["order_id"], "sequence_by": "updated_at", "tie_break": ["change_id"]}
@@ -32,16 +35,22 @@ _STORED_CURSOR = utc("2025-03-20")
 _AUDIT_CUT_OFF = utc("2025-03-24")
 
 
-def stream_changes_latest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_changes_latest(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: int = STEPS, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Apply the change stream, with its deletes and late rows, to a current table."""
     table = CurrentTable(spark, out or work_folder(spark, "orders"), **_ORDERING)
-    return _stream_into(table, data_dir).select("order_id", *_VALUES, "updated_at")
+    _stream_into(table, data_dir, steps, batch_bytes)
+    return table.read().select("order_id", *_VALUES, "updated_at")
 
 
-def stream_changes_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_changes_history(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: int = STEPS, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Apply the change stream to a history table, where late changes split closed versions."""
     table = HistoryTable(spark, out or work_folder(spark, "order-history"), **_ORDERING)
-    return _stream_into(table, data_dir).select("order_id", "valid_from", "valid_to", *_VALUES)
+    _stream_into(table, data_dir, steps, batch_bytes)
+    return table.read().select("order_id", "valid_from", "valid_to", *_VALUES)
 
 
 def orders_rebuild_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,24 +69,67 @@ def custom_source_stream_read(
     data_dir: str,
     out: str | None = None,
     run_starts: Sequence[datetime] = (utc("2025-03-16"), PERIOD_END),
+    batch_days: int = 7,
 ) -> DataFrame:
-    """Append the feed through a registered connector in several runs; each stops at its own start time."""
-    connection, table = _connection(spark, data_dir), Table(spark, out or work_folder(spark, "order-log"))
+    """Append the feed through a registered connector in bounded batches; each run stops at its own start time."""
+    connection = _connection(spark, data_dir, batch_seconds=str(timedelta(days=batch_days).total_seconds()))
+    table = Table(spark, out or work_folder(spark, "order-log"))
+    checkpoint = f"{table.path}/_checkpoint"
     for run_start in run_starts:
-        until = record_run_start(spark, f"{table.path}/_runs", run_start)
-        arrivals = connection.stream("order_changes", until=until.isoformat())
-        catch_up(arrivals, table.append, f"{table.path}/_checkpoint")
+        arrivals = connection.stream("order_changes", *planned_offsets(spark, checkpoint), until=run_start.isoformat())
+        catch_up(arrivals, table.append, checkpoint)
     return table.read()
 
 
+def custom_source_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    run_start: datetime = utc("2025-04-08"),
+    batch_days: int = 7,
+) -> DataFrame:
+    """Work off a connector's backlog into a current table in bounded batches, and return the log of the progress."""
+    bounds = {"until": run_start.isoformat(), "batch_seconds": str(timedelta(days=batch_days).total_seconds())}
+    connection = _connection(spark, data_dir, delete_flag="is_delete", **bounds)
+    orders = CurrentTable(spark, out or work_folder(spark, "orders"), **_ORDERING)
+    log = work_off_backlog(connection, "order_changes", orders, required=["order_id", "updated_at"])
+    offsets = (f"timestamp(get_json_object({name}, '$.arrival')) AS {name}" for name in ("start_offset", "end_offset"))
+    return log.read().selectExpr("batch_no", *offsets, "row_count", "rejected_rows", "live_rows AS live_orders")
+
+
+def ingest_spark_sources(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep two histories in one call: of orders as a plain data source delivered them, and of a caller's own stream."""
+    landing = Landing(spark, data_dir)
+    spark.dataSource.register(LandedFiles)
+    columns = marked(SCHEMAS["order_changes"], ["change_id"], "updated_at", delete_flag="is_delete").json()
+    sources = {
+        "shop": RegisteredSource(spark, LandedFiles.name(), location=landing.path("order_changes"), columns=columns),
+        "polls": FrameSource(landing.stream("poll_responses")),
+    }
+    history = partial(TableSpec, scd_type="SCD_TYPE_2")
+    by_response = {"keys": ["survey_id", "response_id"], "sequence_by": "date_modified", "tie_break": ["landing_id"]}
+    specs = [
+        history("orders", source_name="shop", keys=["order_id"], sequence_by="landed_at", tie_break=["change_id"]),
+        history("responses", source_name="polls", **by_response),
+    ]
+    tables = ingest_sources(sources, specs, out or work_folder(spark, "spark-sources"))
+
+    def versions(name: str, *identity: str) -> DataFrame:
+        rows = tables[name].read().select(*identity, "valid_from", "valid_to")
+        return rows.toDF("row_id", "entity_id", "status", "valid_from", "valid_to")
+
+    orders = versions("orders", "change_id", "order_id", "status")
+    responses = versions("responses", "landing_id", "response_id", "response_status")
+    return consolidate({"orders": orders, "responses": responses}, "destination")
+
+
 def custom_source_ingest(
     spark: SparkSession, data_dir: str, out: str | None = None, run_start: datetime = PERIOD_END
 ) -> DataFrame:
     """Keep the order history straight from a connector that describes its table and streams its tombstones apart."""
     root = out or work_folder(spark, "connection")
-    until = record_run_start(spark, f"{root}/_runs", run_start)
-    described = {"keys": "order_id", "cursor": "updated_at", "delete_flag": "is_delete"}
-    connection = _connection(spark, data_dir, until=until.isoformat(), **described)
+    described = {"keys": "order_id", "cursor": "updated_at", "delete_flag": "is_delete", "deletes_apart": "true"}
+    connection = _connection(spark, data_dir, until=run_start.isoformat(), **described)
     spec = TableSpec("order_changes", "order_history", scd_type="SCD_TYPE_2", tie_break=["change_id"])
     history = ingest_connection(connection, [spec], root)["order_history"]
     return history.read().where("order_id IS NOT NULL").select("order_id", "valid_from", "valid_to", *_VALUES)
@@ -90,7 +142,8 @@ def merge_change_batch(
     changes = _changes(spark, data_dir, "landed_at")
     is_old = f"landed_at < {literal(batch_start)}"
     table = CurrentTable(spark, out or work_folder(spark, "orders"), **_ORDERING)
-    existing, batch = f"before.{micros(batch_start)}", f"from.{micros(batch_start)}"
+    # The labels name the input, so a call after more has landed merges again, which changes nothing twice.
+    existing, batch = (f"{part}.{micros(batch_start)}.{version_of(changes)}" for part in ("before", "from"))
     table.merge(changes.where(is_old).drop("landed_at"), existing)
     table.merge(changes.where(f"NOT ({is_old})").drop("landed_at"), batch)
     return merge_outcomes(table.written_by(existing), table.written_by(batch), table.keys, table.order).selectExpr(
@@ -178,11 +231,9 @@ def _connection(spark: SparkSession, data_dir: str, **options: str) -> Connectio
     return Connection(spark, "landed_arrivals", ArrivalConnector, arrival="landed_at", **served, **options)
 
 
-def _stream_into(table: KeyedTable, data_dir: str) -> DataFrame:
-    columns = ["order_id", *_VALUES, "updated_at", "is_delete"]
-    stream = Landing(table.spark, data_dir).replay("order_changes", REPLAY_BATCHES, f"{table.path}/pieces", columns)
-    stream_changes(stream.withColumnRenamed("is_delete", IS_DELETE), table, required=["order_id", "updated_at"])
-    return table.read()
+def _stream_into(table: KeyedTable, data_dir: str, steps: int, batch_bytes: int) -> None:
+    stream = Landing(table.spark, data_dir).stream("order_changes", batch_bytes)
+    stream_changes(stream.withColumnRenamed("is_delete", IS_DELETE), table, ["order_id", "updated_at"], steps=steps)
 
 
 def _reconciled(spark: SparkSession, data_dir: str, cut_off: datetime) -> DataFrame:

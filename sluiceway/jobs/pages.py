@@ -14,6 +14,7 @@ from sluiceway.operators.incremental import advance_marks
 from sluiceway.operators.reshape import aggregate, consolidate, union_all
 from sluiceway.packs import SERVICES, chat, code, crm, historian, mail, salesdesk
 from sluiceway.packs.directories import sync_directories
+from sluiceway.plans.catalog import TableSpec
 from sluiceway.plans.ingest import ingest_services, summarize
 from sluiceway.session import work_folder
 from sluiceway.sources import paging
@@ -35,10 +36,28 @@ _DELETE_SIGNALS = {
 
 
 def ingest_configured_services(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Sync every configured table of the paged services with the caller's overrides; return modes and row counts."""
+    """Sync every configured table of the services with the caller's overrides; return row counts or why not."""
     return summarize(spark, ingest_services(Landing(spark, data_dir), SERVICES, out or work_folder(spark, "services")))
 
 
+def ingest_across_connectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Sync a paged, a derived, a report-shaped and three exported tables in one call; return their live row counts."""
+    report = {
+        "dimensions": "date, city, deviceCategory",
+        "metrics": "sessions:TYPE_INTEGER, loadTime:TYPE_MILLISECONDS, engagementRate, totalRevenue",
+    }
+    specs = [
+        TableSpec("Practitioner", "practitioners", source_name="clinical"),
+        TableSpec("events", source_name="product"),
+        TableSpec("installs", source_name="attribution"),
+        TableSpec("report", options=report, source_name="web_report"),
+        TableSpec("survey_responses", "responses", source_name="survey"),
+        TableSpec("threads", source_name="mail"),
+    ]
+    destinations = ingest_services(Landing(spark, data_dir), SERVICES, out or work_folder(spark, "services"), specs)
+    return summarize(spark, destinations).select("destination", "current_rows")
+
+
 def landed_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open every page's envelope and count pages and records per source, endpoint and run."""
     envelopes = {name: service.envelope for name, service in SERVICES.items()}

@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.grid import Grid, seconds_between
-from sluiceway.jobs.support import PERIOD_END, REPLAY_BATCHES, utc
+from sluiceway.jobs.support import PERIOD_END, STEPS, utc
 from sluiceway.operators import anomalies, timeseries
 from sluiceway.session import materialize, work_folder
-from sluiceway.sources.landing import Landing
-from sluiceway.streaming.sensors import READING_COLUMNS, EventWeightedSummary, TimeWeightedSummary
+from sluiceway.sources.landing import MAX_BATCH_BYTES, Landing
+from sluiceway.streaming.sensors import EventWeightedSummary, TimeWeightedSummary
 from sluiceway.tables import Table
 
 _MINUTES = Grid(timedelta(minutes=1))
@@ -91,17 +91,21 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.where("outage_seconds > 1800")
 
 
-def sensor_stream_hourly_totals(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def sensor_stream_hourly_totals(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: int = STEPS, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep hourly time-weighted totals current from a stream with late and corrected readings."""
     hourly = TimeWeightedSummary(spark, out or work_folder(spark, "hourly-totals"))
-    hourly.follow(_replayed(spark, data_dir, hourly.root))
+    hourly.follow(Landing(spark, data_dir).stream("sensor_readings", batch_bytes), steps)
     return hourly.read()
 
 
-def sensor_stream_hourly_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def sensor_stream_hourly_stats(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: int = STEPS, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep hourly event-weighted statistics current from a stream with late and corrected readings."""
     hourly = EventWeightedSummary(spark, out or work_folder(spark, "hourly-stats"))
-    hourly.follow(_replayed(spark, data_dir, hourly.root))
+    hourly.follow(Landing(spark, data_dir).stream("sensor_readings", batch_bytes), steps)
     return hourly.read()
 
 
@@ -119,7 +123,3 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.usable(_readings(spark, data_dir))
-
-
-def _replayed(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    return Landing(spark, data_dir).replay("sensor_readings", REPLAY_BATCHES, f"{root}/pieces", READING_COLUMNS)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from sluiceway.operators.reshape import consolidate
 from sluiceway.plans.sync import Sync
 
-# Streams that replay a landed table take this many batches.
-REPLAY_BATCHES = 3
+# In how many steps, by time of arrival, the stream jobs apply each batch of landed files.
+STEPS = 3
 
 
 def utc(iso_time: str) -> datetime:

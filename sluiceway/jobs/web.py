@@ -8,15 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.sql import literal
-from sluiceway.jobs.support import REPLAY_BATCHES, utc
+from sluiceway.jobs.support import STEPS, utc
 from sluiceway.operators.reports import Report, preset, rolling_active_users
 from sluiceway.operators.reshape import consolidate
 from sluiceway.operators.sessions import SESSION_INPUTS, distinct_hits, sessionize
 from sluiceway.plans.backfill import StoredReport
 from sluiceway.session import cached, run_together, work_folder
-from sluiceway.sources.landing import Landing
-from sluiceway.streaming.runner import drain
-from sluiceway.streaming.sessions import HIT_COLUMNS, SessionTable
+from sluiceway.sources.landing import MAX_BATCH_BYTES, Landing, version_of
+from sluiceway.streaming.runner import drain, in_steps
+from sluiceway.streaming.sessions import SessionTable
 from sluiceway.tables import AppendOnceTable, KeyedTable
 
 _BREAKDOWNS = ("device_breakdown", "tech_details", "demographic_details", "user_retention")
@@ -105,12 +105,15 @@ def web_visitor_breakdowns(spark: SparkSession, data_dir: str, out: str | None =
 def web_report_restate(
     spark: SparkSession, data_dir: str, out: str | None = None, first_run: datetime = utc("2025-03-25")
 ) -> DataFrame:
-    """Store a daily report as of ``first_run``, then refresh it by recomputing its last three days and what is new."""
+    """Store a daily report as of ``first_run``, then refresh it by recomputing its last three days and what is new.
+
+    A later call is a further run if more hits have landed, and otherwise changes nothing.
+    """
     hits = Landing(spark, data_dir).read("web_hits")
     report = Report(["report_date", "country"], ["active_users", "new_users", "event_count"])
     stored = StoredReport(spark, out or work_folder(spark, "web-report"), report, lookback_days=3)
-    stored.refresh(hits.where(f"received_at < {literal(first_run)}"), run_no=1)
-    stored.refresh(hits, run_no=2)
+    stored.refresh(hits.where(f"received_at < {literal(first_run)}"), "first")
+    stored.refresh(hits, version_of(hits))
     return stored.read()
 
 
@@ -120,18 +123,23 @@ def web_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sessionized(spark, data_dir, "page_path").select("hit_id", "property_id", "user_id", *placed)
 
 
-def web_sessions_stream(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def web_sessions_stream(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: int = STEPS, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Keep a session table current from a hit stream, where late hits extend or join sessions."""
     sessions = SessionTable(spark, out or work_folder(spark, "web-sessions"))
-    sessions.follow(Landing(spark, data_dir).replay("web_hits", REPLAY_BATCHES, f"{sessions.root}/pieces", HIT_COLUMNS))
+    sessions.follow(Landing(spark, data_dir).stream("web_hits", batch_bytes), steps)
     return sessions.read()
 
 
-def stream_append_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_append_dedup(
+    spark: SparkSession, data_dir: str, out: str | None = None, steps: int = STEPS, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Append a hit stream whose overlapping reads deliver rows again, storing each hit once however late."""
-    table = AppendOnceTable(spark, out or work_folder(spark, "web-hits"), ["hit_id"])
-    hits = Landing(spark, data_dir).replay("web_hits", REPLAY_BATCHES, f"{table.path}/pieces")
-    drain(hits, table.append, f"{table.path}/_checkpoint")
+    # Copies of a hit share its time, so a batch looks only at the stored hits of its own period.
+    table = AppendOnceTable(spark, out or work_folder(spark, "web-hits"), ["ts", "hit_id"])
+    hits = Landing(spark, data_dir).stream("web_hits", batch_bytes)
+    drain(hits, in_steps(table.append, "received_at", steps), f"{table.path}/_checkpoint")
     return table.read().select("hit_id", "property_id", "user_id", "ts", "event_name", "page_path", "revenue")
 
 

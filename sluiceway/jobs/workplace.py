@@ -13,7 +13,7 @@ from sluiceway.operators.ordered import top
 from sluiceway.operators.relations import enrich, matching
 from sluiceway.operators.reshape import aggregate, consolidate
 from sluiceway.packs import chat, code, drive, helpdesk, mail
-from sluiceway.session import work_folder
+from sluiceway.session import materialize, work_folder
 from sluiceway.sources.landing import Landing
 from sluiceway.streaming.tokens import TokenTable
 from sluiceway.tables import Table
@@ -141,14 +141,15 @@ def chat_newest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshness check: the ten most recently modified messages and replies, with each table's row count."""
     pages = Landing(spark, data_dir).read("api_pages")
 
-    def newest(table: str) -> DataFrame:
-        rows = chat.SERVICE.read(pages, table, "channel_id", "body.content").selectExpr(
+    def posts(table: str) -> DataFrame:
+        return chat.SERVICE.read(pages, table, "channel_id", "body.content").selectExpr(
             "id", "channel_id", "left(body.content, 100) AS preview", "lastModifiedDateTime AS modified_at"
         )
-        table_rows = rows.selectExpr("count(*)").scalar()
-        return top(rows, ["modified_at DESC", "id"], 10, "rank_no").withColumn("table_rows", table_rows)
 
-    return consolidate({table: newest(table) for table in ("messages", "replies")}, "endpoint")
+    # Ranks and counts both read these few columns, so the pages are parsed once.
+    rows = materialize(consolidate({table: posts(table) for table in ("messages", "replies")}, "endpoint"), "posts")
+    newest = top(rows, ["modified_at DESC", "id"], 10, "rank_no", per=["endpoint"])
+    return newest.join(aggregate(rows, ["endpoint"], {"table_rows": "count(*)"}), "endpoint")
 
 
 def helpdesk_tickets_sync(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -5,16 +5,17 @@ Files are downloaded per ``<app>/<report>``. Each report, paid or organic, gets
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import first_filled
+from sluiceway.functions.sql import first_filled, literal
 from sluiceway.functions.text import path_piece
 from sluiceway.operators.conform import Convert, Rules
 from sluiceway.plans.readers import computed, first_of, from_scope
-from sluiceway.plans.service import Service
-from sluiceway.plans.sync import Sync
+from sluiceway.plans.service import Export, Service
 from sluiceway.plans.table import Mode, SourceTable
 from sluiceway.sources.exports import csv_records
-from sluiceway.sources.landing import Landing
 from sluiceway.sources.pages import BODY, Envelope
 
 _REPORT = path_piece("_scope", 1)
@@ -48,7 +49,10 @@ def _event_key(record: Json, _convert: Convert) -> str:
 
 
 def reports_table(install_id: str = "install_id") -> SourceTable:
-    """All reports as one split table; ``install_id`` is the export's name for the installation's id."""
+    """All reports as one split table; ``install_id`` is the export's name for the installation's id.
+
+    The last landed row of an event counts.
+    """
     return SourceTable(
         "reports",
         f"report string, event_key string, {_EXPORT_COLUMNS}",
@@ -67,11 +71,12 @@ def reports_table(install_id: str = "install_id") -> SourceTable:
     )
 
 
-def sync_reports(landing: Landing, root: str | None, install_id: str = "install_id") -> Sync:
-    """Apply the CSV files that have landed since the last call. The last landed row of an event counts."""
-    sync = Sync(landing.spark, root, [reports_table(install_id)])
-    sync.follow(csv_records(landing.stream("export_files").where("kind = 'attribution_csv'")))
-    return sync
+def _single_report(name: str, options: Mapping[str, str]) -> SourceTable | None:
+    """One report as a table by itself. The option ``install_id`` is as in :func:`reports_table`."""
+    if name.removeprefix("organic_") not in ("installs", "in_app_events", "uninstall_events"):
+        return None
+    table = reports_table(options.get("install_id", "install_id"))
+    return replace(table, name=name, split_by=None, prepare=lambda rows: rows.where(f"{_REPORT} = {literal(name)}"))
 
 
 # The service's tables, each with the fields that its API returns.
@@ -97,4 +102,6 @@ SERVICE = Service(
             ),
         )
     ],
+    exports=[Export(reports_table(), csv_records)],
+    declare=_single_report,
 )

@@ -279,4 +279,5 @@ SERVICE = Service(
         texts="from_json(body, 'entry array<struct<resource string>>').entry.resource",
     ),
     [resource_table(resource_type) for resource_type in BASE_R4],
+    declare=lambda resource_type, _options: resource_table(resource_type),
 )

@@ -1,26 +1,30 @@
 """Medical imaging: DICOM JSON search results for studies, their series and their instances.
 
 The cursor is the study date, so most changes tie on it and the last landed one counts. Children often omit
-their parents' tags and inherit them when they are synced.
+their parents' tags and inherit them, again whenever their study lands with a later date.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from sluiceway.functions.json import Json
-from sluiceway.functions.sql import first_filled
+from sluiceway.functions.sql import first_filled, literal
 from sluiceway.functions.text import path_piece
-from sluiceway.operators.changes import IS_DELETE
 from sluiceway.operators.conform import Convert, Reader, Rules
 from sluiceway.operators.relations import KeySet, enrich, inherit
+from sluiceway.operators.reshape import with_columns
 from sluiceway.plans.readers import computed
 from sluiceway.plans.service import Service
 from sluiceway.plans.sync import Sync
 from sluiceway.plans.table import Mode, SourceTable
+from sluiceway.sources.content import best_downloads, save_files
 from sluiceway.sources.landing import Landing
 from sluiceway.sources.pages import Envelope
-from sluiceway.sources.records import RECORD
+from sluiceway.sources.records import RECORD, as_rejects, from_rejects
+from sluiceway.tables import Table
 
 # DICOM attribute tags.
 SOP_CLASS_UID = "00080016"
@@ -46,6 +50,9 @@ INSTANCE_NUMBER = "00200013"
 STUDY_RELATED_SERIES = "00201206"
 STUDY_RELATED_INSTANCES = "00201208"
 
+# Per endpoint of children, the study whose children a page lists.
+_STUDY_ASKED_FOR = {"series": "_scope", "instances": path_piece("_scope", 0)}
+
 
 def tag_values(dataset: Json, tag: str) -> Json:
     """An attribute's ``Value`` list, whether its tag is written in upper or lower case."""
@@ -71,8 +78,9 @@ def _patient_name(dataset: Json, _convert: Convert) -> str:
     return f"IF({name.is_object()}, {written}, {name.text()})"
 
 
-def _inherit_study_date(study: str):
-    return lambda children, studies: inherit(children, studies, {study: "study_instance_uid"}, ["study_date"])
+def _inherit_study_date(endpoint: str):
+    on = {_STUDY_ASKED_FOR[endpoint]: "study_instance_uid"}
+    return lambda children, studies: inherit(children, studies, on, ["study_date"])
 
 
 def _attach_metadata(instances: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ SERIES = SourceTable(
             "series_date": _first(SERIES_DATE),
         }
     ),
-    parents={"studies": _inherit_study_date("_scope")},
+    parents={"studies": _inherit_study_date("series")},
 )
 
 METADATA = SourceTable(
@@ -151,25 +159,85 @@ INSTANCES = SourceTable(
             "metadata": computed("NULL"),
         }
     ),
-    parents={"studies": _inherit_study_date(path_piece("_scope", 0)), "metadata": _attach_metadata},
+    parents={"studies": _inherit_study_date("instances"), "metadata": _attach_metadata},
 )
 
-SERVICE = Service("imaging", Envelope(), [STUDIES, SERIES, METADATA, INSTANCES])
-
-
-def sync_instances(landing: Landing, root: str | None) -> Sync:
-    """Sync instances with their studies and metadata. Metadata that lands after its instance still reaches it."""
-    sync = Sync(landing.spark, root, [STUDIES, METADATA, INSTANCES])
-    instances, metadata = sync.targets["instances"], sync.targets["metadata"]
+# Instances with the saved file of each, and the download that it came from.
+ARCHIVED_INSTANCES = replace(
+    INSTANCES,
+    columns=f"{INSTANCES.columns}, file_id bigint, file_path string, sha256 string",
+    rules=INSTANCES.rules.with_sources(
+        {"file_id": computed("bigint(NULL)"), "file_path": computed("string(NULL)"), "sha256": computed("string(NULL)")}
+    ),
+)
 
-    def attach_late_metadata(_records: DataFrame, label: str) -> None:
-        if len(instances.commits()) > 1:
-            described = KeySet.of(metadata.written_by(label), ["sop_instance_uid"])
-            stored = instances.state(described)
-            refreshed = _attach_metadata(stored, metadata.read(described)).select(*stored.columns)
-            instances.append(refreshed.drop(IS_DELETE), f"{label}.metadata")
 
-    SERVICE.update(landing, sync, attach_late_metadata)
+def _revisit_children(sync: Sync, records: DataFrame, label: str) -> None:
+    """Let what a batch says about studies and metadata reach the children that were synced before it."""
+    for table in sync.tables.values():
+        if table.parents and table.mode is Mode.CDC:
+            _pass_on_study_dates(sync, table, records, label)
+            if "metadata" in table.parents:
+                _pass_on_metadata(sync, table, label)
+
+
+def _pass_on_study_dates(sync: Sync, table: SourceTable, records: DataFrame, label: str) -> None:
+    """Keep the records without a date of their own, and apply those of touched studies again. Dates only ever rise."""
+    undated = Table(sync.spark, f"{sync.path(table.name)}/_undated", sort_by=["study_instance_uid"])
+    if undated.exists():
+        touched = KeySet.of(sync.targets["studies"].written_by(label), ["study_instance_uid"])
+        parents = {name: sync.read(name) for name in table.parents}
+        again = table.changes(from_rejects(touched.pick(undated.read())), parents)
+        sync.targets[table.name].merge(again, f"{label}.dates")
+    own_date = f"coalesce({tag_values(RECORD, STUDY_DATE)[0].text()}, '')"
+    heirs = records.where(f"_endpoint = {literal(table.endpoint)} AND _problem IS NULL AND {own_date} = ''")
+    undated.append(as_rejects(heirs, table.name, f"{_STUDY_ASKED_FOR[table.endpoint]} AS study_instance_uid"), label)
+
+
+def _pass_on_metadata(sync: Sync, table: SourceTable, label: str) -> None:
+    instances, metadata = sync.targets[table.name], sync.targets["metadata"]
+    if len(instances.commits()) > 1:
+        described = KeySet.of(metadata.written_by(label), ["sop_instance_uid"])
+        stored = instances.state(described) if "sop_instance_uid" in table.keys else described.pick(instances.state())
+        refreshed = _attach_metadata(stored, metadata.read(described)).select(*stored.columns)
+        instances.append(refreshed, f"{label}.metadata")
+
+
+SERVICE = Service("imaging", Envelope(), [STUDIES, SERIES, METADATA, INSTANCES], upkeep=_revisit_children)
+
+
+def with_best_image(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``image_id`` and ``image_path`` of the file for each ``instance_path``: DICOM, else a rendered image.
+
+    Both are null without a good download, or if a piece of the path is empty or only dots.
+    """
+    images = files.where("kind = 'image' AND right(file_name, 4) IN ('.dcm', '.jpg')")
+    safe = images.where(f"NOT parent_path RLIKE {literal(r'(\A|/)\.*(/|\z)')}")
+    # The choice is made without the bytes, which only the chosen files then carry through a join.
+    best = best_downloads(with_columns(safe, {"content": "left(content, 0)"}), prefer=["endswith(file_name, '.dcm')"])
+    chosen = {"image_id": "file_id", "image_path": "concat(parent_path, right(file_name, 4))"}
+    return enrich(rows, best, {"instance_path": "parent_path"}, chosen)
+
+
+def save_images(rows: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Save what :func:`with_best_image` chose, and set each row's ``file_path``, ``byte_count`` and ``sha256``."""
+    fetched = enrich(rows, files.where("kind = 'image'"), {"image_id": "file_id"}, {"content": "content"})
+    described = {"file_path": "image_path", "byte_count": "bigint(length(content))", "sha256": "sha2(content, 256)"}
+    # Writing costs per file rather than per byte, so even few bytes are spread over all cores.
+    spread = fetched.repartition(rows.sparkSession.sparkContext.defaultParallelism, "instance_path")
+    return save_files(with_columns(spread, described), folder)
+
+
+def sync_archive(landing: Landing, root: str | None) -> Sync:
+    """Sync instances and save their files under ``files``. Only files that are new or better are written."""
+    sync = SERVICE.sync(landing, root, ARCHIVED_INSTANCES)
+    instances, files = sync.targets["instances"], landing.read("export_files")
+    stored, uids = instances.state(), "study_instance_uid, '/', series_instance_uid, '/', sop_instance_uid"
+    path = f"IF(array_size(split(concat({uids}), '/')) = 3, concat({uids}), NULL) AS instance_path"
+    wanted = with_best_image(stored.selectExpr("sop_instance_uid", "file_id", path), files)
+    saved = save_images(wanted.where("NOT file_id <=> image_id"), files, sync.path("files"))
+    news = saved.selectExpr("sop_instance_uid", "image_id AS file_id", "file_path", "sha256")
+    instances.append(stored.drop(*news.columns[1:]).join(news, "sop_instance_uid").select(*stored.columns))
     return sync
 
 

@@ -13,7 +13,7 @@ from sluiceway.operators.conform import Rules
 from sluiceway.operators.relations import KeySet
 from sluiceway.operators.reshape import aggregate
 from sluiceway.plans.readers import computed, from_scope
-from sluiceway.plans.service import Service
+from sluiceway.plans.service import Derived, Service
 from sluiceway.plans.sync import Sync
 from sluiceway.plans.table import Mode, SourceTable, delete_feed
 from sluiceway.sources.landing import Landing
@@ -97,6 +97,11 @@ def _directory(name: str, columns: str, key: str) -> SourceTable:
 # Every message as it was last fetched, and the same without those that have since been deleted.
 FETCHED_MESSAGES = SourceTable("messages", f"{_MESSAGE}, mailbox string", ("id",), "historyId", rules=_RULES)
 MESSAGES = replace(FETCHED_MESSAGES, mode=Mode.CDC_WITH_DELETES, deletes=history_entries("messagesDeleted"))
+THREADS = SourceTable(
+    "threads",
+    "thread_id string, message_ids array<string>, message_count bigint, history_id bigint, snippet string",
+    ("thread_id",),
+)
 
 # The service's tables, each with the fields that its API returns.
 SERVICE = Service(
@@ -159,4 +164,5 @@ SERVICE = Service(
             derive=_one_row_per_mailbox,
         ),
     ],
+    derived=[Derived(THREADS, sync_threads)],
 )

@@ -7,16 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from sluiceway.functions.json import Json
 from sluiceway.functions.sql import function, one_of, quote
-from sluiceway.operators.conform import Convert, Reader, Rules
-from sluiceway.plans.readers import computed, first_text, listed_parent
-from sluiceway.plans.service import Service
-from sluiceway.plans.sync import Sync
+from sluiceway.operators.conform import Reader, Rules
+from sluiceway.plans.readers import computed, first_text, listed_parent, written_entries
+from sluiceway.plans.service import Export, Service
 from sluiceway.plans.table import SourceTable
 from sluiceway.sources.exports import jsonl_records
-from sluiceway.sources.landing import Landing
 from sluiceway.sources.pages import BODY, Envelope
+from sluiceway.sources.records import RECORD
 
 # The standard properties of an event and of a profile, with their types.
 EVENT_PROPERTIES = {
@@ -63,12 +61,9 @@ def _properties(standard: Mapping[str, str]) -> str:
     return f"struct<{fields}, custom_properties map<string, string>>"
 
 
-def _all_but(standard: Mapping[str, str]) -> Reader:
-    def read(properties: Json, _convert: Convert) -> str:
-        is_custom = function(lambda key, _: f"NOT {one_of(key, standard)}", 2)
-        return f"map_filter({properties.cast('map<string, string>')}, {is_custom})"
-
-    return read
+def _all_but(standard: Mapping[str, str], key: str) -> Reader:
+    is_custom = function(lambda name, _: f"NOT {one_of(name, standard)}", 2)
+    return computed(f"map_filter({written_entries(RECORD, key)}, {is_custom})")
 
 
 EVENTS = SourceTable(
@@ -80,25 +75,19 @@ EVENTS = SourceTable(
     rules=Rules(
         {
             "$insert_id": "properties.$insert_id",
-            "custom_properties": _all_but(EVENT_PROPERTIES),
+            "custom_properties": _all_but(EVENT_PROPERTIES, "properties"),
             "loaded_at": computed("current_timestamp()"),
         }
     ),
 )
 
-
-def sync_events(landing: Landing, root: str | None) -> Sync:
-    """Apply the event exports that have landed since the last call. Malformed lines are quarantined."""
-    sync = Sync(landing.spark, root, [EVENTS])
-    sync.follow(jsonl_records(landing.stream("export_files").where("kind = 'events_jsonl'")))
-    return sync
-
-
 # The service's tables, each with the fields that its API returns.
 SERVICE = Service(
     "product",
     Envelope(
-        BODY["results"].elements(), lists={"cohorts": f"coalesce({BODY['cohorts'].elements()}, {BODY.elements()})"}
+        BODY["results"].elements(),
+        lists={"cohorts": f"coalesce({BODY['cohorts'].elements()}, {BODY.elements()})"},
+        texts="IF(endpoint = 'engage', from_json(body, 'results array<string>').results, NULL)",
     ),
     [
         SourceTable(
@@ -106,7 +95,7 @@ SERVICE = Service(
             f"`$distinct_id` string, `$properties` {_properties(PROFILE_PROPERTIES)}",
             ("$distinct_id",),
             "$properties.$last_seen",
-            rules=Rules({"custom_properties": _all_but(PROFILE_PROPERTIES)}),
+            rules=Rules({"custom_properties": _all_but(PROFILE_PROPERTIES, "$properties")}),
         ),
         SourceTable(
             "cohorts",
@@ -122,4 +111,5 @@ SERVICE = Service(
             parents={"cohorts": listed_parent({"_scope": "string(id)"}, {"cohort_id": "id", "cohort_name": "name"})},
         ),
     ],
+    exports=[Export(EVENTS, jsonl_records)],
 )

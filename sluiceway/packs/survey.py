@@ -5,18 +5,17 @@ The service writes camel case, and the tables are in snake case.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from sluiceway.functions import text
-from sluiceway.functions.json import Json
+from sluiceway.functions.json import Json, parse
 from sluiceway.functions.sql import filtered, first_filled, let, one_of, quote, struct, transform
 from sluiceway.operators.conform import Convert, Reader, Rules
 from sluiceway.operators.reshape import aggregate, evaluate_once
 from sluiceway.plans.readers import as_json, camel_case, computed, from_scope, pascal_case
-from sluiceway.plans.service import Service
+from sluiceway.plans.service import Export, Service
 from sluiceway.plans.sync import Sync
 from sluiceway.plans.table import Mode, SourceTable
 from sluiceway.sources.exports import zip_records
@@ -132,9 +131,7 @@ def export_records(files: DataFrame) -> DataFrame:
 
 def answers(files: DataFrame) -> DataFrame:
     """One uniform row per response and question, from each response's first landed copy."""
-    response_id = _first_id(RECORD["responseId"], _among_values("responseId"), _among_values("_recordId"))
-    table = replace(RESPONSES, rules=RESPONSES.rules.with_sources({"response_id": response_id}))
-    responses = table.narrowed("survey_id", "values").evaluate(export_records(files))
+    responses = RESPONSES.narrowed("survey_id", "values").evaluate(export_records(files))
     exploded = responses.selectExpr("response_id", "survey_id", "explode(`values`) AS (question, answer)")
     return exploded.select("response_id", "question", "survey_id", "answer.*")
 
@@ -156,10 +153,22 @@ def sync_responses(landing: Landing, root: str | None) -> Sync:
         marks = aggregate(checked, ["_scope AS survey_id"], figures)
         cursors.merge(marks.where("NOT failed").drop("failed"), label)
 
-    sync.follow(export_records(landing.stream("export_files")), advance_cursors)
+    SERVICE.update(landing, sync, advance_cursors)
     return sync
 
 
+def _in_snake_case(mailings: DataFrame) -> DataFrame:
+    """Rename every key of each record, in its text, which alone has their order. The original stays as ``_written``."""
+    renamed = parse(text.rename_json_keys("_raw", text.snake_case))
+    written = mailings.withColumnRenamed("_record", "_written")
+    return evaluate_once(written, {"_record": f"IF(_problem IS NULL, {renamed}, _written)"})
+
+
+def _as_written(key: str) -> Reader:
+    """A field that identifies or orders records, and so must not be taken from a key that is renamed alike."""
+    return lambda _record, convert: convert(Json("_written")[key])
+
+
 def _definition_key(column: str) -> str:
     return pascal_case(column).replace("Id", "ID").replace("Url", "URL")
 
@@ -179,8 +188,8 @@ SERVICE = Service(
     Envelope(
         BODY.at("result.elements").elements(),
         singles={"definitions": BODY["result"]},
-        # Mailings have free-form keys, which only renaming the page's text reaches.
-        body=f"IF(endpoint = 'distributions', {text.rename_json_keys('body', text.snake_case)}, body)",
+        texts="IF(endpoint = 'distributions', from_json(body, 'result struct<elements array<string>>'), NULL)"
+        ".result.elements",
     ),
     [
         SourceTable(
@@ -207,7 +216,14 @@ SERVICE = Service(
             document variant""",
             ("id",),
             "modified_date",
-            rules=Rules({"document": computed("_record")}),
+            prepare=_in_snake_case,
+            rules=Rules(
+                {
+                    ".id": _as_written("id"),
+                    "modified_date": _as_written("modifiedDate"),
+                    "document": computed("_record"),
+                }
+            ),
         ),
         _directory(
             "surveys",
@@ -245,4 +261,5 @@ SERVICE = Service(
             ("id",),
         ),
     ],
+    exports=[Export(RESPONSES, export_records)],
 )

@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
-
 from sluiceway.functions import text
 from sluiceway.functions.json import Json
 from sluiceway.functions.sql import literal, one_of, quote
 from sluiceway.operators.conform import Convert, Reader, Rules
-from sluiceway.operators.reshape import aggregate
-from sluiceway.plans.readers import from_scope
+from sluiceway.plans.readers import computed, from_scope
 from sluiceway.plans.service import Service
 from sluiceway.plans.table import Mode, SourceTable
-from sluiceway.sources.pages import BODY, Envelope, parse_pages
+from sluiceway.sources.pages import BODY, Envelope
 
 # Dimensions that are written YYYYMMDD, and metric types that are whole numbers.
 DATE_DIMENSIONS = ("date", "firstSessionDate")
@@ -22,23 +19,6 @@ WHOLE_METRIC_TYPES = ("TYPE_INTEGER", "TYPE_MILLISECONDS")
 
 _HEADERS = "array<struct<name string, type string>>"
 
-SERVICE = Service(
-    "web_report",
-    Envelope(
-        BODY["rows"].elements(),
-        context={f"_{part}_names": f"{BODY[f'{part}Headers'].cast(_HEADERS)}.name" for part in ("dimension", "metric")},
-    ),
-)
-
-
-def metric_types(pages: DataFrame, metrics: Sequence[str], endpoint: str = "report") -> dict[str, str | None]:
-    """Each metric's type according to the last landed header that states one."""
-    headers = parse_pages(SERVICE.pages(pages, [endpoint])).selectExpr(
-        "page_id", f"inline({BODY['metricHeaders'].cast(_HEADERS)})"
-    )
-    stated = headers.where(f"{one_of('name', metrics)} AND type IS NOT NULL")
-    return {**dict.fromkeys(metrics), **dict(aggregate(stated, ["name"], {"type": "max_by(type, page_id)"}).collect())}
-
 
 def report_table(name: str, dimensions: Sequence[str], metrics: Mapping[str, str | None]) -> SourceTable:
     """One report of all properties, keyed by property and dimensions; null is a value of its own.
@@ -46,18 +26,21 @@ def report_table(name: str, dimensions: Sequence[str], metrics: Mapping[str, str
     With a ``date`` dimension a day that comes again replaces its figures. Without one, each run's report
     replaces the table.
 
-    :param metrics: each metric with its header type.
+    :param metrics: each metric with the header type that fixes its column, whatever single pages say. A metric without
+        one is a double, and each cell is read under its own page's header. Rows keep those as ``metric_types``.
     """
     if not metrics:
         raise ValueError("a report needs at least one metric")
-    columns, sources = ["property_id string"], {"property_id": from_scope()}
+    columns = ["property_id string", "metric_types map<string, string>"]
+    stated = computed("map_from_entries(filter(_metric_headers, header -> header.name IS NOT NULL))")
+    sources = {"property_id": from_scope(), "metric_types": stated}
     for column in (*dimensions, *metrics):
         if column in metrics:
             part, sql_type = "metric", "bigint" if metrics[column] in WHOLE_METRIC_TYPES else "double"
         else:
             part, sql_type = "dimension", "date" if column in DATE_DIMENSIONS else "string"
         columns.append(f"{quote(column)} {sql_type}")
-        sources[column] = _cell(part, column, sql_type)
+        sources[column] = _cell(part, column, None if part == "metric" and not metrics[column] else sql_type)
     by_date = "date" in dimensions
     return SourceTable(
         name,
@@ -77,12 +60,32 @@ def _compact_date(value: str) -> str:
 _PARSERS = {"string": str, "date": _compact_date, "bigint": text.to_whole_number, "double": text.to_double}
 
 
-def _cell(part: str, name: str, sql_type: str) -> Reader:
+def _cell(part: str, name: str, sql_type: str | None) -> Reader:
     """The value at the position that the row's own page gives a dimension or metric."""
 
     def read(row: Json, _convert: Convert) -> str:
-        position = f"int(array_position(_{part}_names, {literal(name)})) - 1"
-        cell = Json(f"get({row[f'{part}Values'].as_list()}, {position})")
-        return _PARSERS[sql_type](cell["value"].text())
+        position = f"int(array_position(_{part}_headers.name, {literal(name)})) - 1"
+        cell = Json(f"get({row[f'{part}Values'].as_list()}, {position})")["value"].text()
+        if sql_type:
+            return _PARSERS[sql_type](cell)
+        is_whole = one_of(f"get(_metric_headers, {position}).type", WHOLE_METRIC_TYPES)
+        return f"IF({is_whole}, double({text.to_whole_number(cell)}), {text.to_double(cell)})"
 
     return read
+
+
+def _declared(name: str, options: Mapping[str, str]) -> SourceTable | None:
+    """The report of the options ``dimensions`` and ``metrics``: lists parted by commas, a metric as ``name[:type]``."""
+    dimensions, metrics = (options.get(part, "").replace(",", " ").split() for part in ("dimensions", "metrics"))
+    typed = {metric: kind or None for metric, _, kind in (entry.partition(":") for entry in metrics)}
+    return report_table(name, dimensions, typed) if typed else None
+
+
+SERVICE = Service(
+    "web_report",
+    Envelope(
+        BODY["rows"].elements(),
+        context={f"_{part}_headers": BODY[f"{part}Headers"].cast(_HEADERS) for part in ("dimension", "metric")},
+    ),
+    declare=_declared,
+)

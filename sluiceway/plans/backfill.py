@@ -58,16 +58,19 @@ class StoredReport:
             raise ValueError("only a report by report_date can be restated")
         self.report = report
         self.lookback = timedelta(days=lookback_days)
-        self.table = KeyedTable(spark, path, report.keys)
+        self.table = KeyedTable(spark, path, report.keys, sort_by=["report_date"])
 
-    def refresh(self, hits: DataFrame, run_no: int) -> None:
-        """Replace the dates from the last stored one minus the lookback; at first, all. A run applies once.
+    def refresh(self, hits: DataFrame, run: str) -> None:
+        """Replace the dates from the last stored one minus the lookback; at first, all.
 
-        Rows carry the ``run_no`` that wrote them, and restated dates that are now empty are cleared.
+        Each ``run``, a name for the hits that it sees, applies once. Rows carry the ``run_no``, from 1, that wrote
+        them, and restated dates that are now empty are cleared.
         """
-        label = f"run.{run_no}"
-        if self.table.has(label):
+        done = [commit.label.split(".", 1) for commit in self.table.commits() if commit.label]
+        if any(name == run for _, name in done):
             return
+        run_no = int(done[-1][0]) + 1 if done else 1
+        label = f"{run_no}.{run}"
         last_date = self.table.read().selectExpr("max(report_date)").first()[0] if self.table.exists() else None
         since = last_date - self.lookback if last_date else self.report.since
         rows = replace(self.report, since=since).run(hits).selectExpr("*", f"{literal(run_no)} AS run_no")

@@ -2,19 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from sluiceway.functions.fields import Field
 from sluiceway.functions.sql import literal, one_of
+from sluiceway.operators.conform import as_schema
 from sluiceway.operators.reshape import with_columns
 from sluiceway.plans.table import Mode
 from sluiceway.session import collect_bounded
+from sluiceway.sources.connector import TableInfo
+from sluiceway.sources.landing import SCHEMAS
 
 SCD_TYPES = ("SCD_TYPE_1", "SCD_TYPE_2", "APPEND_ONLY")
 
 _MAX_CONFIGURED_TABLES = 10_000
 
 
+@dataclass(frozen=True)
+class TableSpec:
+    """How the caller wants one of a source's tables kept. What is left out comes from the source.
+
+    :param scd_type: ``SCD_TYPE_1``, ``SCD_TYPE_2`` or ``APPEND_ONLY``, in any case.
+    :param tie_break: for a source of typed rows, columns that decide between upserts of equal key and sequence.
+    :param options: handed to the source with every read of this table.
+    :param source_name: which source has the table, where a call is given several.
+    """
+
+    table_name: str
+    dest_table: str | None = None
+    dest_catalog: str | None = None
+    dest_schema: str | None = None
+    scd_type: str | None = None
+    keys: Sequence[str] = ()
+    sequence_by: str | None = None
+    tie_break: Sequence[str] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+    source_name: str | None = None
+
+
+def catalog_of(spark: SparkSession, specs: Sequence[TableSpec], infos: Sequence[TableInfo] = ()) -> DataFrame:
+    """Specifications, with what their sources say if that is given, as catalogue rows numbered from 0."""
+    rows = [vars(spec) | {"spec_id": number, "key_override": list(spec.keys)} for number, spec in enumerate(specs)]
+    for row, info in zip(rows, infos):
+        row |= {"primary_keys": list(info.keys), "cursor_field": info.cursor, "ingestion_type": info.mode}
+    schema = as_schema(SCHEMAS["sync_tables"])
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def resolve(catalog: DataFrame) -> DataFrame:
     """Add each configuration's effective settings, and its first ``problem`` if it is invalid.
 

@@ -1,110 +1,120 @@
-"""One call that syncs tables straight from a caller-supplied connector."""
+"""Syncing tables straight from caller-supplied sources: connectors, Spark data sources and DataFrames."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from sluiceway.functions.sql import aliased, literal
+from sluiceway.functions.sql import literal
 from sluiceway.operators.audit import bad_values, first_missing
-from sluiceway.operators.changes import with_deletes
+from sluiceway.operators.changes import IS_DELETE, with_deletes
 from sluiceway.operators.conform import BAD_FIELDS
-from sluiceway.operators.reshape import union_all
-from sluiceway.plans.catalog import configurations, resolve
+from sluiceway.plans.catalog import TableSpec, catalog_of, configurations, resolve
 from sluiceway.plans.sync import folder_name
 from sluiceway.plans.table import Mode
 from sluiceway.session import materialize, run_together
-from sluiceway.sources.connector import Connection
+from sluiceway.sources.connector import Connection, Source, TableInfo
 from sluiceway.streaming.changes import quarantine_of, screened
-from sluiceway.streaming.runner import BatchHandler, catch_up
-from sluiceway.tables import CurrentTable, HistoryTable, SnapshotHistoryTable, SnapshotTable, Table
+from sluiceway.streaming.runner import BatchHandler, catch_up, planned_offsets
+from sluiceway.tables import CurrentTable, HistoryTable, KeyedTable, SnapshotHistoryTable, SnapshotTable, Table, publish
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """How the caller wants one of a connection's tables kept. What is left out comes from the source.
+def ingest_sources(sources: Mapping[str | None, Source], specs: Sequence[TableSpec], root: str) -> dict[str, Table]:
+    """Sync the specified tables under ``root``, publish them by name, and return them by destination.
 
-    :param scd_type: ``SCD_TYPE_1``, ``SCD_TYPE_2`` or ``APPEND_ONLY``, in any case.
-    :param tie_break: columns that decide between upserts of equal key and sequence.
-    :param options: handed to the connector with every read of this table.
+    Nothing is read or written if any specification is invalid. Call it again to bring the tables up to date.
     """
+    spark = next(iter(sources.values())).spark
+    infos = [sources[spec.source_name].describe(spec.table_name, **spec.options) for spec in specs]
+    rows = configurations(resolve(catalog_of(spark, specs, infos)))
+    if problems := {row.destination: row.problem for row in rows if row.problem}:
+        raise ValueError(f"invalid table specifications: {problems}")
+    if len({row.destination for row in rows}) < len(rows):
+        raise ValueError("two table specifications have the same destination")
 
-    table_name: str
-    dest_table: str | None = None
-    dest_catalog: str | None = None
-    dest_schema: str | None = None
-    scd_type: str | None = None
-    keys: Sequence[str] = ()
-    sequence_by: str | None = None
-    tie_break: Sequence[str] = ()
-    options: Mapping[str, str] = field(default_factory=dict)
-
+    def sync(row: Row, spec: TableSpec, info: TableInfo) -> tuple[str, Table]:
+        source, path = sources[spec.source_name], f"{root}/{folder_name(row.destination)}"
+        if row.mode == Mode.SNAPSHOT:
+            target = _load_snapshot(source, row, spec, path)
+        else:
+            target = _follow_stream(source, row, spec, info, path)
+        if target.exists():
+            publish(target, row.destination)
+        return row.destination, target
 
-def catalog_of(connection: Connection, specs: Sequence[TableSpec]) -> DataFrame:
-    """The specifications joined with what the source says, as catalogue rows numbered from 0."""
+    return dict(run_together(spark, (partial(sync, *each) for each in zip(rows, specs, infos))))
 
-    def entry(number: int, spec: TableSpec) -> DataFrame:
-        info = connection.describe(spec.table_name, **spec.options)
-        texts = {name: value for name, value in vars(spec).items() if name not in ("keys", "tie_break", "options")}
-        texts |= {"source_name": connection.name, "cursor_field": info.cursor, "ingestion_type": info.mode}
-        columns = {name: f"string({literal(value)})" for name, value in texts.items()}
-        for name, keys in (("primary_keys", info.keys), ("key_override", spec.keys)):
-            columns[name] = f"CAST(array({', '.join(map(literal, keys))}) AS array<string>)"
-        return connection.spark.range(1, numPartitions=1).selectExpr(f"{number}L AS spec_id", *aliased(columns))
 
-    return union_all(entry(number, spec) for number, spec in enumerate(specs))
+def ingest_connection(connection: Connection, specs: Sequence[TableSpec], root: str) -> dict[str, Table]:
+    """:func:`ingest_sources` for tables of one connection."""
+    return ingest_sources({None: connection, connection.name: connection}, specs, root)
 
 
-def ingest_connection(connection: Connection, specs: Sequence[TableSpec], root: str) -> dict[str, Table]:
-    """Sync the specified tables under ``root`` and return them by destination. Call it again to update them.
+def work_off_backlog(connection: Connection, table: str, target: KeyedTable, required: Sequence[str]) -> Table:
+    """Apply a connector's stream to ``target`` in the batches that the connector chooses, and log each.
 
-    Nothing is read or written if any specification is invalid.
+    The returned log has ``batch_no`` (from 1), ``start_offset`` and ``end_offset`` as JSON, ``row_count``,
+    ``rejected_rows`` and the target's ``live_rows`` afterwards. After a stop only the unfinished batch is read again.
     """
-    rows = configurations(resolve(catalog_of(connection, specs)))
-    if problems := {row.destination: row.problem for row in rows if row.problem}:
-        raise ValueError(f"invalid table specifications: {problems}")
-    if len({row.destination for row in rows}) < len(rows):
-        raise ValueError("two table specifications have the same destination")
-    syncs = (
-        partial(
-            _load_snapshot if row.mode == Mode.SNAPSHOT else _follow_stream,
-            connection,
-            row,
-            specs[row.spec_id],
-            f"{root}/{folder_name(row.destination)}",
-        )
-        for row in rows
-    )
-    return dict(zip((row.destination for row in rows), run_together(connection.spark, syncs)))
-
-
-def _load_snapshot(connection: Connection, row: Row, spec: TableSpec, path: str) -> Table:
+    spark, checkpoint, log = target.spark, f"{target.path}/_checkpoint", Table(target.spark, f"{target.path}/_progress")
+
+    def handle(fetched: DataFrame, label: str) -> None:
+        batch, reason = materialize(fetched, "fetched"), first_missing(required)
+        screened(target.merge, quarantine_of(target), reason)(batch, label)
+        start, end = (json.dumps((planned_offsets(spark, checkpoint, back) or [{}])[0]) for back in (1, 0))
+        entry = batch.selectExpr(
+            f"{literal(log.read().count() + 1 if log.exists() else 1)} AS batch_no",
+            f"{literal(start)} AS start_offset",
+            f"{literal(end)} AS end_offset",
+            "count(*) AS row_count",
+            f"count({reason}) AS rejected_rows",
+        ).withColumn("live_rows", target.read().selectExpr("count(*)").scalar())
+        # Spark opens a stream with an empty batch if there is nothing to read.
+        log.append(entry.limit(int(start != end)), label)
+
+    catch_up(_changes(connection, TableSpec(table), connection.describe(table), checkpoint), handle, checkpoint)
+    return log
+
+
+def _load_snapshot(source: Source, row: Row, spec: TableSpec, path: str) -> Table:
     kind = SnapshotHistoryTable if row.scd == "SCD_TYPE_2" else SnapshotTable
-    target = kind(connection.spark, path, row.key_columns)
+    target = kind(source.spark, path, row.key_columns)
     version = (target.last_version() or 0) + 1
     load = _checked(lambda extract, _label: target.apply(extract, version), target, required=[])
-    load(connection.read(spec.table_name, **spec.options), str(version))
+    load(source.read(spec.table_name, **spec.options), str(version))
     return target
 
 
-def _follow_stream(connection: Connection, row: Row, spec: TableSpec, path: str) -> Table:
-    stream = connection.stream(spec.table_name, **spec.options)
-    if row.mode == Mode.CDC_WITH_DELETES:
-        stream = with_deletes(stream, connection.stream(spec.table_name, **spec.options, deletes="true"))
+def _follow_stream(source: Source, row: Row, spec: TableSpec, info: TableInfo, path: str) -> Table:
+    changes = _changes(source, spec, info._replace(mode=row.mode), f"{path}/_checkpoint")
     if row.mode == Mode.APPEND:
-        target = Table(connection.spark, path)
+        target, changes = Table(source.spark, path), with_deletes(changes).where(f"NOT {IS_DELETE}").drop(IS_DELETE)
         handle = _checked(target.append, target, required=[])
     else:
         kind = HistoryTable if row.scd == "SCD_TYPE_2" else CurrentTable
-        target = kind(connection.spark, path, row.key_columns, row.sequence_column, spec.tie_break)
-        handle = _checked(target.merge, target, required=[row.sequence_column])
-    catch_up(stream, handle, f"{path}/_checkpoint")
+        target = kind(source.spark, path, row.key_columns, row.sequence_column, spec.tie_break)
+        handle = _checked(target.merge, target, required=[*row.key_columns, row.sequence_column])
+    if changes.isStreaming:
+        catch_up(changes, handle, f"{path}/_checkpoint")
+    else:
+        handle(changes, "")
     return target
 
 
+def _changes(source: Source, spec: TableSpec, info: TableInfo, checkpoint: str) -> DataFrame:
+    """A table's upserts and tombstones as one stream that resumes from ``checkpoint``."""
+    offsets = iter(planned_offsets(source.spark, checkpoint))
+    changes = source.stream(spec.table_name, next(offsets, None), **spec.options)
+    if info.delete_flag:
+        return changes.withColumnRenamed(info.delete_flag, IS_DELETE)
+    if info.mode != Mode.CDC_WITH_DELETES:
+        return changes
+    return with_deletes(changes, source.stream(spec.table_name, next(offsets, None), **spec.options, deletes="true"))
+
+
 def _checked(write: BatchHandler, target: Table, required: Sequence[str]) -> BatchHandler:
     def write_accepted(rows: DataFrame, label: str) -> None:
         write(rows.drop(BAD_FIELDS), label)

@@ -1,12 +1,13 @@
-"""One call that syncs every configured table, of a generic JSON feed or of the paged services.
+"""One call that syncs every configured table, of a generic JSON feed or of the services of the packs.
 
 Every configuration is validated before anything is written, and an invalid one stops no other. Each
-destination has its own position and quarantine, so one that is added later is filled from the start.
+destination has its own position and quarantine, so one that is added later is filled from the start, and
+any Spark query can read it under its :func:`~sluiceway.tables.view_name`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -14,15 +15,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from sluiceway.functions.fields import nested_columns
-from sluiceway.functions.sql import literal, one_of
+from sluiceway.functions.sql import literal, one_of, quote_path
+from sluiceway.operators.changes import keep_last
 from sluiceway.operators.reshape import aggregate, union_all
-from sluiceway.plans.catalog import configurations, fields_of, resolve
-from sluiceway.plans.service import Service
-from sluiceway.plans.sync import Sync, folder_name
+from sluiceway.plans.catalog import TableSpec, catalog_of, configurations, fields_of, resolve
+from sluiceway.plans.service import Derived, Service
+from sluiceway.plans.sync import Sync, each_run, folder_name
 from sluiceway.plans.table import Mode, SourceTable
-from sluiceway.session import empty_frame, run_together
+from sluiceway.session import cached, empty_frame, run_together
 from sluiceway.sources.landing import Landing
 from sluiceway.sources.records import feed_records
+from sluiceway.streaming.runner import drain
+from sluiceway.tables import SnapshotHistoryTable, SnapshotTable, Table, publish
 
 # A feed's type names that are not text.
 FEED_TYPES = {
@@ -40,27 +44,30 @@ FEED_TYPES = {
     "variant": "variant",
 }
 
+_SUMMARY = "spec_id bigint, destination string, mode string, problem string, current_rows bigint, rejected_rows bigint"
+
 
 @dataclass(frozen=True)
 class Destination:
-    """What became of one configuration: a ``sync``, or the ``problem`` for which nothing was written."""
+    """What became of one configuration: a ``table`` and its ``quarantine``, or the ``problem`` that refused it."""
 
     spec_id: int
     name: str
     mode: str
     problem: str | None = None
-    sync: Sync | None = None
+    table: Table | None = None
+    quarantine: Table | None = None
+    has_history: bool = False
 
     def read(self) -> DataFrame:
         """The destination's rows; all versions under SCD type 2."""
-        if self.sync is None:
+        if self.table is None:
             raise ValueError(f"configuration {self.spec_id} is invalid: {self.problem}")
-        return self.sync.read(self.name)
+        return self.table.read()
 
     def current(self) -> DataFrame:
         """The destination's current rows."""
-        rows = self.read()
-        return rows.where("valid_to IS NULL") if self.sync.tables[self.name].history else rows
+        return self.read().where("valid_to IS NULL") if self.has_history else self.read()
 
 
 def ingest(catalog: DataFrame, source_name: str, feed: DataFrame, stream: DataFrame, root: str) -> list[Destination]:
@@ -69,68 +76,123 @@ def ingest(catalog: DataFrame, source_name: str, feed: DataFrame, stream: DataFr
     :param feed: the landed feed, from which snapshot tables take their newest run.
     :param stream: the same feed as a stream, for all other tables.
     """
-    spark, rows = catalog.sparkSession, configurations(resolve(catalog), source_name)
-    destinations, jobs = [], []
-    for row in rows:
-        if problem := row.problem or _undeclared(row):
-            destinations.append(Destination(row.spec_id, row.destination, row.mode, problem))
-            continue
-        name = _free_name(row, destinations)
-        sync = Sync(spark, root, [_declare(row, name)], quarantine=f"_quarantine_{folder_name(name)}")
-        destinations.append(Destination(row.spec_id, name, row.mode, sync=sync))
-        if row.mode == Mode.SNAPSHOT:
-            jobs.append(partial(_load_newest_run, sync, feed, row))
+    spark = catalog.sparkSession
+
+    def sync_one(row: Row, name: str) -> Destination:
+        table = _declare(row, name)
+        sync = Sync(spark, root, [table], quarantine=f"_quarantine_{folder_name(name)}")
+        if table.mode is Mode.SNAPSHOT:
+            _load_newest_run(sync, feed, row)
         else:
-            jobs.append(partial(_follow, sync, stream, row))
-    run_together(spark, jobs)
-    return destinations
+            sync.follow(_records(stream, row))
+        return Destination(row.spec_id, name, table.mode, None, sync.targets[name], sync.quarantine, table.history)
 
+    rows = configurations(resolve(catalog), source_name)
+    return _sync_valid(spark, rows, lambda row: row.problem or _undeclared(row), sync_one)
 
-def ingest_services(landing: Landing, services: Mapping[str, Service], root: str) -> list[Destination]:
-    """Sync the configured tables of paged services, each in a folder of its own under ``root``.
+
+def ingest_services(
+    landing: Landing, services: Mapping[str, Service], root: str, specs: Sequence[TableSpec] | None = None
+) -> list[Destination]:
+    """Sync tables of services, be they paged, exported or derived, each in a folder of its own under ``root``.
 
     A table's keys, cursor and mode are those of its pack unless the caller overrides them.
+
+    :param specs: the tables wanted; by default those that the landed catalogue lists for these services.
     """
-    destinations, jobs = [], []
-    for row in configurations(resolve(landing.read("sync_tables").where(one_of("source_name", services)))):
-        service = services[row.source_name]
-        table = _offered(service, row)
-        if problem := _unsuitable(table, row):
-            destinations.append(Destination(row.spec_id, row.destination, row.mode, problem))
-            continue
-        table = replace(_overridden(table, row), name=_free_name(row, destinations))
-        sync = Sync(landing.spark, f"{root}/{folder_name(table.name)}", service.with_parents([table]))
-        destinations.append(Destination(row.spec_id, table.name, table.mode, sync=sync))
-        jobs.append(partial(service.update, landing, sync))
-    run_together(landing.spark, jobs)
-    return destinations
+    spark = landing.spark
+
+    def offered(row: Row) -> SourceTable | None:
+        service, options = services.get(row.source_name), specs[row.spec_id].options if specs else {}
+        return service and _offered(service, row, options)
+
+    def sync_one(row: Row, name: str) -> Destination:
+        service, folder = services[row.source_name], f"{root}/{folder_name(name)}"
+        table = replace(_overridden(offered(row), row), name=name)
+        if derived := next((each for each in service.derived if each.table.name == row.table_name), None):
+            target = _sync_derived(landing, derived, table, folder)
+        else:
+            target = service.sync(landing, folder, table).targets[name]
+        quarantine = Table(spark, f"{folder}/_quarantine")
+        return Destination(row.spec_id, name, table.mode, None, target, quarantine, table.history)
+
+    if specs is None:
+        catalog = landing.read("sync_tables").where(one_of("source_name", services))
+    else:
+        catalog = catalog_of(spark, specs)
+    return _sync_valid(spark, configurations(resolve(catalog)), lambda row: _unsuitable(offered(row), row), sync_one)
+
+
+def ingest_tables(records: DataFrame, tables: Sequence[SourceTable], root: str | None) -> Sync:
+    """Drain a stream of records into tables that are declared in code, and publish each under its name."""
+    sync = Sync(records.sparkSession, root, tables)
+    sync.follow(records)
+    for name, target in sync.targets.items():
+        publish(target, name)
+    return sync
+
+
+def follow_discovered(records: DataFrame, discover: Callable[[int], SourceTable], root: str) -> None:
+    """Drain a stream of records into a table whose source declares it anew, by ``discover``, for each sync run.
+
+    Columns that a run adds are null in earlier rows, and those that it loses stay, null in its own rows. No earlier
+    run is read or written again. The table's name, keys and cursor, and each column's type, must stay the same.
+    """
+
+    def handle(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            for run, own, step in each_run(batch, label):
+                Sync(batch.sparkSession, root, [discover(run or 0)]).apply(own, step)
+
+    drain(records, handle, f"{root}/_checkpoint")
 
 
 def summarize(spark: SparkSession, destinations: list[Destination]) -> DataFrame:
-    """Per configuration its mode and its numbers of current and rejected rows, which are null if it is invalid."""
-    parts = [empty_frame(spark, "spec_id bigint, mode string, current_rows bigint, rejected_rows bigint")]
-    for destination in destinations:
-        label = f"{literal(destination.spec_id)} AS spec_id", f"{literal(destination.mode)} AS mode"
-        if destination.sync is None:
+    """Per configuration its destination and mode, and its numbers of current and rejected rows or its ``problem``."""
+    described = ["spec_id", "destination", "mode", "problem"]
+    parts = [empty_frame(spark, _SUMMARY)]
+    for each in destinations:
+        values = (each.spec_id, each.name, each.mode, each.problem)
+        label = [f"{literal(value)} AS {name}" for name, value in zip(described, values)]
+        if each.problem:
             parts.append(spark.sql(f"SELECT {', '.join(label)}"))
             continue
         parts.append(spark.sql(f"SELECT {', '.join(label)}, 0L AS current_rows, 0L AS rejected_rows"))
-        parts.append(destination.current().selectExpr(*label, "1L AS current_rows"))
-        parts.append(destination.sync.quarantine.read().selectExpr(*label, "1L AS rejected_rows"))
-    sums = {name: f"sum({name})" for name in ("current_rows", "rejected_rows")}
-    return aggregate(union_all(parts), ["spec_id", "mode"], sums)
-
-
-def _free_name(row: Row, earlier: list[Destination]) -> str:
-    """The first valid configuration keeps a destination that several name; the others add their id."""
-    is_taken = any(destination.sync and destination.name == row.destination for destination in earlier)
-    return f"{row.destination}__{row.spec_id}" if is_taken else row.destination
+        parts.append(each.current().selectExpr(*label, "1L AS current_rows"))
+        parts.append(each.quarantine.read().selectExpr(*label, "1L AS rejected_rows"))
+    return aggregate(union_all(parts), described, {name: f"sum({name})" for name in ("current_rows", "rejected_rows")})
+
+
+def _sync_valid(
+    spark: SparkSession,
+    rows: Sequence[Row],
+    problem_of: Callable[[Row], str | None],
+    sync_one: Callable[[Row, str], Destination],
+) -> list[Destination]:
+    """Validate all configurations, then sync and publish the valid ones side by side."""
+
+    def sync_and_publish(row: Row, name: str) -> Destination:
+        destination = sync_one(row, name)
+        if destination.table.exists():
+            publish(destination.table, name)
+        return destination
+
+    refused, jobs = [], {}
+    for row in rows:
+        if problem := problem_of(row):
+            refused.append(Destination(row.spec_id, row.destination, row.mode, problem))
+        else:
+            # The first valid configuration keeps a destination that several name; the others add their id.
+            name = f"{row.destination}__{row.spec_id}" if row.destination in jobs else row.destination
+            jobs[name] = partial(sync_and_publish, row, name)
+    return sorted([*refused, *run_together(spark, jobs.values())], key=lambda destination: destination.spec_id)
 
 
-def _offered(service: Service, row: Row) -> SourceTable | None:
+def _offered(service: Service, row: Row, options: Mapping[str, str]) -> SourceTable | None:
     if service.discover and fields_of(row):
         return service.discover(row.table_name, fields_of(row), [key for key in row.primary_keys or [] if key])
-    return next((table for table in service.tables if row.table_name in (table.name, table.endpoint)), None)
+    found = next((table for table in service.offered() if row.table_name in (table.name, table.endpoint)), None)
+    return found or (service.declare and service.declare(row.table_name, options))
 
 
 def _unsuitable(table: SourceTable | None, row: Row) -> str | None:
@@ -141,12 +203,30 @@ def _unsuitable(table: SourceTable | None, row: Row) -> str | None:
         return "unknown_table"
     if not all(_has_field(table.schema, path) for path in chosen):
         return "undeclared_field"
-    # Tombstones carry only the pack's key and cursor, and a reshaped snapshot no longer has its records' key.
-    if (chosen and table.mode is Mode.CDC_WITH_DELETES) or (table.derive and (chosen or row.scd != "SCD_TYPE_1")):
+    tombstones = None if row.scd == "APPEND_ONLY" else table.deletes
+    if tombstones and not all(_has_field(tombstones.schema, path) for path in chosen):
+        return "tombstones_lack_field"
+    # A reshaped snapshot no longer has the key of its records.
+    if table.derive and (chosen or row.scd != "SCD_TYPE_1"):
         return "unsupported_override"
     return None
 
 
+def _sync_derived(landing: Landing, derived: Derived, wanted: SourceTable, folder: str) -> Table:
+    """A derived table as its pack keeps it. Under other settings, each call takes its rows as one more extract."""
+    kept, path = derived.sync(landing, folder), f"{folder}/extracts"
+    if replace(wanted, name=derived.table.name) == derived.table:
+        return kept
+    if wanted.mode is Mode.APPEND:
+        target = Table(landing.spark, path)
+        target.append(kept.read(), f"extract.{kept.commits()[-1].version}")
+        return target
+    target = (SnapshotHistoryTable if wanted.history else SnapshotTable)(landing.spark, path, wanted.keys)
+    order = [quote_path(column) for column in (wanted.cursor, *derived.table.keys) if column]
+    target.apply(keep_last(kept.read(), wanted.keys, order), kept.commits()[-1].version + 1, allow_empty=True)
+    return target
+
+
 def _overridden(table: SourceTable, row: Row) -> SourceTable:
     if row.scd == "APPEND_ONLY":
         return table.as_log()
@@ -188,10 +268,6 @@ def _records(feed: DataFrame, row: Row) -> DataFrame:
     return feed_records(own if row.mode == Mode.CDC_WITH_DELETES else own.where("NOT is_delete"))
 
 
-def _follow(sync: Sync, stream: DataFrame, row: Row) -> None:
-    sync.follow(_records(stream, row))
-
-
 def _load_newest_run(sync: Sync, feed: DataFrame, row: Row) -> None:
     (run,) = feed.where(f"table_name = {literal(row.table_name)}").selectExpr("coalesce(max(sync_run), 0)").first()
     listing = _records(feed.where(f"sync_run = {literal(run)}"), row)

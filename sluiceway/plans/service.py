@@ -2,43 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.fields import Field
 from sluiceway.functions.sql import literal, one_of
-from sluiceway.operators.reshape import aggregate
+from sluiceway.operators.reshape import aggregate, union_all
 from sluiceway.plans.sync import Sync
 from sluiceway.plans.table import Mode, SourceTable
-from sluiceway.sources.landing import Landing
+from sluiceway.sources.landing import MAX_BATCH_BYTES, Landing
 from sluiceway.sources.pages import Envelope, page_attempts, page_records, parse_pages
 from sluiceway.streaming.runner import BatchHandler
+from sluiceway.tables import Table
 
 
 class BrokenListing(RuntimeError):
     """A page of a full listing never arrived, so applying the listing would drop that page's rows."""
 
 
+class Export(NamedTuple):
+    """A table that comes as downloaded files, whose kind is its endpoint, and what reads their records."""
+
+    table: SourceTable
+    read: Callable[[DataFrame], DataFrame]
+
+
+class Derived(NamedTuple):
+    """A table that is computed from others, and what brings it up to date under a root folder."""
+
+    table: SourceTable
+    sync: Callable[[Landing, str], Table]
+
+
 @dataclass(frozen=True)
 class Service:
     """The tables that a service's landed pages give. ``name`` is the pages' ``source_name``.
 
     :param discover: for a service that describes its own tables, declares one from its name, fields and keys.
+    :param declare: for a service with no fixed list of tables, declares one from its name and the caller's options.
+    :param upkeep: what every sync of the service does after each batch, given the batch's records and label.
     """
 
     name: str
     envelope: Envelope
     tables: Sequence[SourceTable] = ()
     discover: Callable[[str, Sequence[Field], Sequence[str]], SourceTable] | None = None
+    exports: Sequence[Export] = ()
+    derived: Sequence[Derived] = ()
+    declare: Callable[[str, Mapping[str, str]], SourceTable | None] | None = None
+    upkeep: Callable[[Sync, DataFrame, str], None] | None = None
+
+    def offered(self) -> list[SourceTable]:
+        """Every table with a fixed declaration: paged, exported or derived."""
+        return [*self.tables, *(each.table for each in (*self.exports, *self.derived))]
 
     def table(self, table: str | SourceTable) -> SourceTable:
         """A declared table by name; a declaration is returned as it is."""
         if isinstance(table, SourceTable):
             return table
-        declared = {candidate.name: candidate for candidate in self.tables}
+        declared = {own.name: own for own in (*self.tables, *(each.table for each in self.exports))}
         if table not in declared:
             raise KeyError(f"{self.name} has no table {table!r}; it has {sorted(declared)}")
         return declared[table]
@@ -82,7 +108,7 @@ class Service:
         return dict(aggregate(self.pages(pages, endpoints), ["endpoint"], {"run": "max(sync_run)"}).collect())
 
     def sync(self, landing: Landing, root: str | None, *tables: str | SourceTable, **options) -> Sync:
-        """Bring tables under ``root`` up to date; by default all. ``options`` are those of :meth:`update`."""
+        """Bring tables under ``root`` up to date; by default all paged ones. ``options`` go to :meth:`update`."""
         sync = Sync(landing.spark, root, self.with_parents(tables or self.tables))
         self.update(landing, sync, **options)
         return sync
@@ -94,8 +120,9 @@ class Service:
         after_batch: BatchHandler | None = None,
         run_by_run: bool = False,
         whole_listings_only: bool = False,
+        batch_bytes: int = MAX_BATCH_BYTES,
     ) -> None:
-        """Apply the pages that have landed since the last call, and each snapshot's newest listing.
+        """Apply the pages and files that have landed since the last call, and each snapshot's newest listing.
 
         :param whole_listings_only: raise :class:`BrokenListing` instead of applying a listing's good pages.
         """
@@ -103,8 +130,22 @@ class Service:
         streamed = _endpoints(table for table in sync.tables.values() if table.mode is not Mode.SNAPSHOT)
         if snapshots:
             self._load_listings(landing.read("api_pages"), sync, snapshots, whole_listings_only)
-        if streamed:
-            sync.follow(self.records(landing.stream("api_pages"), *streamed), after_batch, run_by_run)
+        exports = {export.table.endpoint: export.read for export in self.exports if export.table.endpoint in streamed}
+        records = [
+            read(landing.stream("export_files", batch_bytes).where(f"kind = {literal(kind)}"))
+            for kind, read in exports.items()
+        ]
+        if paged := set(streamed) - set(exports):
+            records.append(self.records(landing.stream("api_pages", batch_bytes), *paged))
+
+        def follow_up(batch: DataFrame, label: str) -> None:
+            if self.upkeep:
+                self.upkeep(sync, batch, label)
+            if after_batch:
+                after_batch(batch, label)
+
+        if records:
+            sync.follow(union_all(records), follow_up, run_by_run)
 
     def _load_listings(self, pages: DataFrame, sync: Sync, tables: Sequence[SourceTable], whole_only: bool) -> None:
         runs = self.newest_runs(pages, _endpoints(tables))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 
@@ -15,7 +15,7 @@ from sluiceway.operators.changes import IS_DELETE
 from sluiceway.operators.relations import KeySet, not_matching
 from sluiceway.operators.reshape import union_all
 from sluiceway.plans.table import Mode, SourceTable
-from sluiceway.session import cached, collect_bounded, configure, run_together, work_folder
+from sluiceway.session import cached, collect_bounded, configure, empty_frame, run_together, work_folder
 from sluiceway.sources.records import LANDING_ORDER, UNLISTED_PARENT, from_rejects
 from sluiceway.streaming.runner import BatchHandler, drain, stream_of
 from sluiceway.tables import (
@@ -79,6 +79,12 @@ class Sync:
         if keyed := [table for table in streamed if table.keys]:
             self._follow(records, keyed, after_batch, run_by_run)
 
+    def apply(self, records: DataFrame, label: str) -> None:
+        """Apply one batch of records to all tables that are no snapshots. Each ``label`` takes effect once."""
+        tables = [table for table in self.tables.values() if table.mode is not Mode.SNAPSHOT]
+        with cached(records):
+            self._apply(records, tables, partial(self._add_changes, label=label), label)
+
     def load_listings(self, records: DataFrame, runs: Mapping[str, int]) -> None:
         """Replace the snapshot tables with full listings; ``runs`` has each endpoint's listing's sync run.
 
@@ -106,15 +112,11 @@ class Sync:
             if after_batch:
                 after_batch(batch, label)
 
-        def apply_each_run(batch: DataFrame, label: str) -> None:
-            runs = collect_bounded(batch.select("_run").distinct(), _MAX_RUNS_PER_BATCH, "sync runs in a batch")
-            for (run,) in sorted(runs) or [(None,)]:
-                apply(batch.where(f"_run <=> {literal(run)}"), f"{label}.{run}")
-
         def handle(batch: DataFrame, label: str) -> None:
             # The records are parsed once, however many tables read them.
             with cached(batch):
-                (apply_each_run if run_by_run else apply)(batch, label)
+                for _, records, step in each_run(batch, label) if run_by_run else [(None, batch, label)]:
+                    apply(records, step)
 
         drain(records, handle, f"{self.root}/_checkpoints/{_digest(table.name for table in tables)}")
 
@@ -146,7 +148,7 @@ class Sync:
             return table.checked(source, {name: self.read(name) for name in table.parents})
 
         def write_table(table: SourceTable) -> None:
-            write(table, table.accepted(check(table, self._with_orphans(table, records))))
+            write(table, table.accepted(check(table, self._with_orphans(table, records, label))))
 
         def write_quarantine() -> None:
             # Only the columns that can get a record rejected need converting.
@@ -164,13 +166,16 @@ class Sync:
                 waiting = [table for table in waiting if not unwritten.isdisjoint(table.parents)]
                 run_together(self.spark, writes if waiting else [*writes, write_quarantine])
 
-    def _with_orphans(self, table: SourceTable, records: DataFrame) -> DataFrame:
-        """Add the child records that were rejected earlier, since their parent may have landed by now."""
+    def _with_orphans(self, table: SourceTable, records: DataFrame, label: str) -> DataFrame:
+        """Add the child records that were rejected for want of a parent that this batch brings."""
         if not table.parents or table.prepare or table.mode is Mode.SNAPSHOT or not self.quarantine.exists():
             return records
-        own = self.quarantine.read().where(f"table_name = {literal(table.name)}")
-        orphans = own.where(f"reason = '{UNLISTED_PARENT}' OR startswith(reason, 'missing')")
-        return union_all([records, from_rejects(orphans)])
+        orphans = self.quarantine.read().where(f"table_name = {literal(table.name)} AND reason = '{UNLISTED_PARENT}'")
+        waiting = orphans.selectExpr("parent_path AS _scope", "string(NULL) AS _problem", "struct(*) AS _orphan")
+        # Only those whose parent has come are parsed again.
+        waiting = union_all([waiting, empty_frame(self.spark, table.schema)])
+        tried = union_all(join(waiting, self.targets[name].written_by(label)) for name, join in table.parents.items())
+        return union_all([records, from_rejects(tried.where("_problem IS NULL").select("_orphan.*"))])
 
     def _target(self, table: SourceTable) -> Table:
         spark, path = self.spark, self.path(table.name)
@@ -178,12 +183,19 @@ class Sync:
             return SnapshotHistoryTable(spark, path, table.keys) if table.history else Table(spark, path)
         if table.mode is Mode.APPEND:
             return AppendOnceTable(spark, path, table.keys, LANDING_ORDER) if table.keys else Table(spark, path)
-        if table.split_by:
+        if table.split_by and not table.history:
             return SplitTable(spark, path, table.split_by, table.keys, table.sequence, LANDING_ORDER)
         kind = HistoryTable if table.history else CurrentTable
         return kind(spark, path, table.keys, table.sequence, LANDING_ORDER)
 
 
+def each_run(batch: DataFrame, label: str) -> Iterator[tuple[int | None, DataFrame, str]]:
+    """A batch's sync runs in rising order, each with its records and a label of its own."""
+    runs = collect_bounded(batch.select("_run").distinct(), _MAX_RUNS_PER_BATCH, "sync runs in a batch")
+    for (run,) in sorted(runs) or [(None,)]:
+        yield run, batch.where(f"_run <=> {literal(run)}"), f"{label}.{run}"
+
+
 def folder_name(table_name: str) -> str:
     """A table's name as one safe path segment, which differs for different names."""
     safe = re.sub(r"^\.|[^A-Za-z0-9_.-]", "-", table_name)[:_MAX_FOLDER_NAME]

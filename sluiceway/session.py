@@ -18,7 +18,7 @@ import sluiceway
 
 T = TypeVar("T")
 
-# Settings that results or plans depend on. Each can be changed on a running session.
+# Settings that results depend on. Each can be changed on a running session.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of a JSON key that is written twice, the last holds.
@@ -29,6 +29,10 @@ SETTINGS = {
     # Unlike the default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.python.filterPushdown.enabled": "true",
+}
+
+# Settings that suit the library's plans. Only a session that the library starts itself is given them.
+TUNING = {
     # Spark broadcasts a join side only once it has measured it. Its estimates from file sizes miss what
     # compression and exploded lists add.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -61,12 +65,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g", warehouse: str = "spark-warehouse") -> SparkSession:
     """Start a configured single-machine session, for development and tests."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("sluiceway")
+        .config(map=TUNING)
         .config("spark.driver.memory", memory)
+        .config("spark.sql.warehouse.dir", warehouse)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -134,4 +140,4 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

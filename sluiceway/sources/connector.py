@@ -6,9 +6,10 @@ to its end, and a stream's range ``(start, end]`` gives the same slices whenever
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -21,6 +22,8 @@ from sluiceway.session import configure
 
 Offset = dict[str, Any]
 
+_RESUME_FROM = "resume_from"
+
 
 class TableInfo(NamedTuple):
     """What a source says about one of its tables.
@@ -28,12 +31,29 @@ class TableInfo(NamedTuple):
     :param mode: ``snapshot``, ``append``, ``cdc`` or ``cdc_with_deletes``; by default ``cdc`` given a cursor,
         else ``snapshot``. Tombstones are read as the same table with the option ``deletes`` set to ``true``.
     :param payload_schema: for a table that is read as raw JSON in a ``payload`` column, the DDL to type it by.
+    :param delete_flag: for a table whose tombstones come among its upserts instead, the column that marks them.
     """
 
     keys: Sequence[str] = ()
     cursor: str | None = None
     mode: str | None = None
     payload_schema: str | None = None
+    delete_flag: str | None = None
+
+
+class Source(Protocol):
+    """Whatever tables can be ingested from."""
+
+    spark: SparkSession
+
+    def describe(self, table: str, **options: str) -> TableInfo:
+        """A table's keys, cursor and mode."""
+
+    def read(self, table: str, **options: str) -> DataFrame:
+        """A whole table."""
+
+    def stream(self, table: str, resume_from: Offset | None = None, **options: str) -> DataFrame:
+        """A table's changes; ``resume_from`` is the offset in the checkpoint of the query that will read them."""
 
 
 class Connector(ABC):
@@ -62,8 +82,8 @@ class Connector(ABC):
         """A table's keys, cursor and mode."""
         return TableInfo()
 
-    def latest_offset(self, table: str) -> Offset:
-        """How far a stream can read now. Streams begin at ``{}``."""
+    def latest_offset(self, table: str, start: Offset) -> Offset:
+        """Where the batch after ``start`` ends; ``start`` itself if there is nothing more. Streams begin at ``{}``."""
         raise NotImplementedError(f"{type(self).__name__} cannot be read as a stream")
 
     def narrow(self, table: str, filters: Sequence[Filter]) -> None:
@@ -93,9 +113,13 @@ class Connection:
         """A whole table."""
         return self._load(self.spark.read, table, options)
 
-    def stream(self, table: str, **options: str) -> DataFrame:
-        """A table as a stream that resumes from the offset in its query's checkpoint."""
-        return self._load(self.spark.readStream, table, options)
+    def stream(self, table: str, resume_from: Offset | None = None, **options: str) -> DataFrame:
+        """A table as a stream.
+
+        Spark resumes a query from its checkpoint, but does not tell a source where. So a connector that bounds its
+        batches needs that offset as ``resume_from``; see :func:`sluiceway.streaming.runner.planned_offsets`.
+        """
+        return self._load(self.spark.readStream, table, options | {_RESUME_FROM: json.dumps(resume_from or {})})
 
     def _load(self, reader: DataFrameReader | DataStreamReader, table: str, options: dict[str, str]) -> DataFrame:
         schema = self.describe(table, **options).payload_schema
@@ -123,13 +147,18 @@ class _BatchReader(_SliceReader, DataSourceReader):
 
 
 class _StreamReader(_SliceReader, DataSourceStreamReader):
+    def __init__(self, connector: Connector, table: str, position: Offset):
+        super().__init__(connector, table)
+        self.position = position
+
     def initialOffset(self) -> Offset:
         return {}
 
     def latestOffset(self) -> Offset:
-        return self.connector.latest_offset(self.table)
+        return self.connector.latest_offset(self.table, self.position)
 
     def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
+        self.position = end
         return [] if start == end else [InputPartition(part) for part in self.connector.slices(self.table, start, end)]
 
 
@@ -157,6 +186,6 @@ def _data_source(source_name: str, connector_class: type[Connector]) -> type[Dat
             return _BatchReader(self.connector, self.table)
 
         def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-            return _StreamReader(self.connector, self.table)
+            return _StreamReader(self.connector, self.table, json.loads(self.options.get(_RESUME_FROM, "{}")))
 
     return ConnectorSource

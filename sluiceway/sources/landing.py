@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import math
-import time
-import uuid
-from collections.abc import Sequence
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from sluiceway.session import configure
 from sluiceway.storage import Storage
 
 MAX_BATCH_BYTES = 256 * 2**30
 
-# The fewest rows for which a batch of a replayed table gets a further file, and with it a further task.
-_PIECE_ROWS = 50_000
-
 SCHEMAS = {
     "api_pages": """page_id bigint, request_id bigint, source_name string, endpoint string, parent_path string,
         sync_run bigint, page_token string, next_token string, fetched_at timestamp, http_status int, body string""",
@@ -70,38 +63,14 @@ class Landing:
 
     def stream(self, table: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table as a stream of its files. With a checkpoint, each run reads only the files that are new."""
-        return self._file_stream(self.path(table), SCHEMAS[table], maxBytesPerTrigger=max_batch_bytes)
-
-    def replay(self, table: str, batches: int, pieces: str, columns: Sequence[str] = ("*",)) -> DataFrame:
-        """A table as a stream that takes about ``batches`` batches, or more, to deliver what has landed.
-
-        Spark never divides a file between batches, so a table of fewer files than that is first cut up, once,
-        in the folder ``pieces``; should it grow, its rows come again. Any larger table is streamed in place.
-        """
-        path, rows = self.path(table), self.read(table).select(*columns)
-        size, storage = Storage(self.spark, path).size(path), Storage(self.spark, pieces)
-        if not 0 < len(rows.inputFiles()) < batches:
-            return self.stream(table, max(1, min(math.ceil(size / batches), MAX_BATCH_BYTES))).select(*columns)
-        whole = f"{pieces}/of-{size}-bytes"
-        if not storage.exists(whole):
-            draft = f"{pieces}/draft-{uuid.uuid4().hex}"
-            _cut(rows, batches, draft)
-            storage.rename(draft, whole)
-        files = sum(name.endswith(".parquet") for name in storage.names(whole))
-        return self._file_stream(f"{pieces}/of-*", rows.schema, maxFilesPerTrigger=math.ceil(files / batches))
-
-    def _file_stream(self, path: str, schema: str | StructType, **limit: int) -> DataFrame:
+        path = self.path(table)
         if Storage(self.spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return self.spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(path)
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=max_batch_bytes)
+        return reader.schema(SCHEMAS[table]).parquet(path)
 
 
-def _cut(rows: DataFrame, batches: int, folder: str) -> None:
-    spark, per_batch = rows.sparkSession, math.ceil(rows.count() / batches)
-    files_per_batch = max(1, min(per_batch // _PIECE_ROWS, spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(folder)
-    # A stream takes files by age, so their ages are made to follow the order of the rows.
-    storage, now = Storage(spark, folder), time.time()
-    for age, name in enumerate(reversed(storage.names(folder))):
-        storage.set_modified(f"{folder}/{name}", now - age)
+def version_of(landed: DataFrame) -> str:
+    """A label for the files that a read of landed tables covers. It changes whenever another file has landed."""
+    return hashlib.sha256("\n".join(sorted(landed.inputFiles())).encode()).hexdigest()[:16]

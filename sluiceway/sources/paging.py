@@ -98,8 +98,13 @@ def land_pages(drained: DataFrame, landing: Landing, source_name: str, sync_run:
     path = landing.path("api_pages")
     has_pages = Storage(landing.spark, path).exists(path)
     (last_id,) = landing.read("api_pages").selectExpr("max(page_id)").first() if has_pages else (None,)
-    drained.where(f"body IS NOT NULL OR outcome = '{BROKEN}'").selectExpr(
-        f"{(last_id or 0) + 1}L + monotonically_increasing_id() AS page_id",
+    as_landed(drained, source_name, sync_run, (last_id or 0) + 1).write.mode("append").parquet(path)
+
+
+def as_landed(drained: DataFrame, source_name: str, sync_run: int, first_id: int) -> DataFrame:
+    """Drained pages in the shape of ``api_pages``, with ids from ``first_id`` on."""
+    return drained.where(f"body IS NOT NULL OR outcome = '{BROKEN}'").selectExpr(
+        f"{literal(first_id)} + monotonically_increasing_id() AS page_id",
         "bigint(request_id) AS request_id",
         f"{literal(source_name)} AS source_name",
         "endpoint",
@@ -110,7 +115,7 @@ def land_pages(drained: DataFrame, landing: Landing, source_name: str, sync_run:
         "current_timestamp() AS fetched_at",
         "CASE WHEN outcome IS NULL THEN 200 END AS http_status",
         "coalesce(body, error) AS body",
-    ).write.mode("append").parquet(path)
+    )
 
 
 def _follow(

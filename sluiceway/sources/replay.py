@@ -9,16 +9,19 @@ import json
 import math
 import re
 from collections import deque
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timezone
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timedelta, timezone
 from functools import lru_cache
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
 from sluiceway.operators.changes import keep_last
 from sluiceway.session import work_folder
@@ -33,51 +36,69 @@ _INDEX_ROW_GROUP_BYTES = 4 * 2**20
 _CACHED_ROW_GROUPS = 8
 
 
-class RowGroup(NamedTuple):
-    """A Parquet file's row group, or some of its rows, which can be read by itself."""
+class FileSlice(NamedTuple):
+    """One of ``parts`` equal shares of every row group of a Parquet file."""
 
     file: str
-    index: int
-    rows: range
+    part: int = 0
+    parts: int = 1
 
 
 class ParquetFolder:
-    """Row groups of a Parquet file or folder, read without Spark so that a task can use them."""
+    """A Parquet file or folder, read without Spark so that a task can use it."""
 
     def __init__(self, location: str):
         self.system, self.path = task_file_system(location)
 
-    def ranges(self, column: str) -> list[tuple[RowGroup, Any, Any]]:
-        """Every row group with the least and greatest value of a column; None where the file does not say."""
-        found = []
-        for file in self._files():
-            footer = pq.read_metadata(file, filesystem=self.system)
-            position = footer.schema.names.index(column)
-            for index in range(footer.num_row_groups):
-                group = RowGroup(file, index, range(footer.row_group(index).num_rows))
-                statistics = footer.row_group(index).column(position).statistics
-                known = statistics is not None and statistics.has_min_max
-                found.append((group, statistics.min, statistics.max) if known else (group, None, None))
-        return found
-
-    def read(self, group: RowGroup, columns: Sequence[str] | None = None) -> Iterator[pa.RecordBatch]:
-        with pq.ParquetFile(group.file, filesystem=self.system, coerce_int96_timestamp_unit="us") as file:
-            rows = file.read_row_group(group.index, columns, use_threads=False)
-        return iter(rows.slice(group.rows.start, len(group.rows)).to_batches(_BATCH_ROWS))
-
-    def _files(self) -> list[str]:
-        if self.system.get_file_info(self.path).is_file:
-            return [self.path]
+    def files(self) -> list[fs.FileInfo]:
+        if (itself := self.system.get_file_info(self.path)).is_file:
+            return [itself]
         listed = self.system.get_file_info(fs.FileSelector(self.path, recursive=True))
-        files = (info.path for info in listed if info.is_file)
-        return sorted(path for path in files if not re.search("/[_.]", path.removeprefix(self.path)))
+        visible = (info for info in listed if not re.search("/[_.]", info.path.removeprefix(self.path)))
+        return sorted((info for info in visible if info.is_file), key=lambda info: info.path)
+
+    def slices(self) -> list[FileSlice]:
+        """One slice per file, from the listing alone. A few files are divided, so that several tasks share the work."""
+        files = self.files()
+        parts = math.ceil(_MIN_SLICES / max(len(files), 1))
+        return [FileSlice(info.path, part, parts) for info in files for part in range(parts)]
+
+    def ranges(self, file: str, column: str) -> Iterator[tuple[int, Any, Any]]:
+        """A file's row groups with the least and greatest value of a column; None where the file does not say."""
+        footer = pq.read_metadata(file, filesystem=self.system)
+        for index in range(footer.num_row_groups):
+            statistics = footer.row_group(index).column(footer.schema.names.index(column)).statistics
+            known = statistics is not None and statistics.has_min_max
+            yield (index, statistics.min, statistics.max) if known else (index, None, None)
+
+    def groups(self, file: str, column: str, may_hold: Callable[[Any, Any], bool]) -> list[int]:
+        """The row groups whose range of a column may hold what is wanted."""
+        return [index for index, low, high in self.ranges(file, column) if low is None or may_hold(low, high)]
+
+    def read(
+        self, share: FileSlice, groups: Sequence[int] | None = None, columns: Sequence[str] | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """A slice's rows in the types that Spark expects; by default of all row groups and columns."""
+        with pq.ParquetFile(share.file, filesystem=self.system, coerce_int96_timestamp_unit="us") as file:
+            for index in range(file.num_row_groups) if groups is None else groups:
+                rows = file.read_row_group(index, columns, use_threads=False)
+                size = math.ceil(len(rows) / share.parts)
+                schema = pa.schema(field.with_type(_as_spark_expects(field.type)) for field in rows.schema)
+                yield from rows[share.part * size : (share.part + 1) * size].cast(schema).to_batches(_BATCH_ROWS)
+
+    def earliest(self, column: str, after: datetime, until: datetime) -> datetime | None:
+        """The least time in a column that lies after one time, up to and including another."""
+        schema = pa.schema({column: pa.timestamp("us", "UTC")})
+        rows = ds.dataset([info.path for info in self.files()], schema, filesystem=self.system)
+        batches = rows.to_batches(filter=(ds.field(column) > after) & (ds.field(column) <= until))
+        return min((pc.min(batch[column]).as_py() for batch in batches if len(batch)), default=None)
 
 
 class FeedConnector(Connector):
     """Offers a landed feed's upserts as tables of raw JSON payloads.
 
     Options: ``location``; ``tables``, a JSON object of the names on offer with their schemas as DDL; and
-    ``where``, a JSON object of fields with the exact values that a record must have.
+    ``where``, a JSON object of fields with the exact texts that a record must have.
     """
 
     def tables(self) -> list[str]:
@@ -89,27 +110,31 @@ class FeedConnector(Connector):
     def schema(self, table: str) -> str:
         return "record_id bigint, payload string"
 
-    def slices(self, table: str, start: Offset | None = None, end: Offset | None = None) -> list[RowGroup]:
-        ranges = ParquetFolder(self.options["location"]).ranges("table_name")
-        return _divided([group for group, low, high in ranges if low is None or low <= table <= high])
+    def slices(self, table: str, start: Offset | None = None, end: Offset | None = None) -> list[FileSlice]:
+        return ParquetFolder(self.options["location"]).slices()
 
-    def read(self, table: str, part: RowGroup) -> Iterator[pa.RecordBatch]:
-        wanted = json.loads(self.options.get("where", "{}"))
-        columns = ["record_id", "table_name", "is_delete", "payload"]
-        for batch in ParquetFolder(self.options["location"]).read(part, columns):
+    def read(self, table: str, part: FileSlice) -> Iterator[pa.RecordBatch]:
+        folder, wanted = ParquetFolder(self.options["location"]), json.loads(self.options.get("where", "{}"))
+        groups = folder.groups(part.file, "table_name", lambda low, high: low <= table <= high)
+        for batch in folder.read(part, groups, ["record_id", "table_name", "is_delete", "payload"]):
             upserts = batch.filter(pc.and_not(pc.equal(batch["table_name"], table), batch["is_delete"]))
-            if wanted:
-                matches = [_has_values(payload, wanted) for payload in upserts["payload"].to_pylist()]
+            for name, value in wanted.items():
+                # Only a payload that spells the value out, or has an escape, can hold it and needs parsing.
+                spelled, escaped = (pc.match_substring(upserts["payload"], text) for text in (value, "\\"))
+                upserts = upserts.filter(pc.or_(spelled, escaped))
+                matches = [_has_value(payload, name, value) for payload in upserts["payload"].to_pylist()]
                 upserts = upserts.filter(pa.array(matches, pa.bool_()))
-            yield pa.record_batch({"record_id": upserts["record_id"], "payload": upserts["payload"].cast(pa.string())})
+            yield upserts.select(["record_id", "payload"])
 
 
 class ArrivalConnector(Connector):
     """Offers one landed table as a stream whose offset is a time of arrival.
 
     Options: ``location``; ``offers``, the table's name; ``columns``, its DDL; ``arrival``, the time column; and
-    ``until``, an ISO time that the stream does not pass, usually the start of the run. A change table also
-    has ``keys``, separated by commas, a ``cursor`` and, if it holds tombstones, their ``delete_flag`` column.
+    ``until``, an ISO time that the stream does not pass, usually the start of the run. With ``batch_seconds``, a
+    batch ends that long after its earliest arrival. A change table also has ``keys``, separated by commas, a
+    ``cursor`` and, if it holds tombstones, their ``delete_flag`` column. With ``deletes_apart`` they are a stream of
+    their own.
     """
 
     def tables(self) -> list[str]:
@@ -121,29 +146,73 @@ class ArrivalConnector(Connector):
     def describe(self, table: str) -> TableInfo:
         keys = [key for key in self.options.get("keys", "").split(",") if key]
         mode = "cdc_with_deletes" if "delete_flag" in self.options else None
-        return TableInfo(keys, self.options.get("cursor"), mode)
-
-    def latest_offset(self, table: str) -> Offset:
-        return {"arrival": _utc(datetime.fromisoformat(self.options["until"])).isoformat()}
+        flag = None if "deletes_apart" in self.options else self.options.get("delete_flag")
+        return TableInfo(keys, self.options.get("cursor"), mode, delete_flag=flag)
+
+    def latest_offset(self, table: str, start: Offset) -> Offset:
+        end = _utc(datetime.fromisoformat(self.options["until"]))
+        earliest = ParquetFolder(self.options["location"]).earliest(self.options["arrival"], _arrival(start), end)
+        if earliest is None:
+            return start
+        if bound := self.options.get("batch_seconds"):
+            end = min(end, earliest + timedelta(seconds=float(bound)))
+        return {"arrival": end.isoformat()}
 
     def slices(self, table: str, start: Offset | None = None, end: Offset | None = None) -> list[tuple]:
-        after = datetime.fromisoformat(start["arrival"]) if start else _utc(datetime.min)
-        until = datetime.fromisoformat(end["arrival"]) if end else _utc(datetime.max)
-        ranges = ParquetFolder(self.options["location"]).ranges(self.options["arrival"])
-        groups = [group for group, low, high in ranges if low is None or (_utc(high) > after and _utc(low) <= until)]
-        return [(group, after, until) for group in _divided(groups)]
+        until = _arrival(end) if end else _utc(datetime.max)
+        return [(share, _arrival(start), until) for share in ParquetFolder(self.options["location"]).slices()]
 
     def read(self, table: str, part: tuple) -> Iterator[pa.RecordBatch]:
-        group, after, until = part
-        for stored in ParquetFolder(self.options["location"]).read(group):
-            batch = stored.cast(pa.schema(field.with_type(_as_spark_expects(field.type)) for field in stored.schema))
+        (share, after, until), folder = part, ParquetFolder(self.options["location"])
+        groups = folder.groups(
+            share.file, self.options["arrival"], lambda low, high: _utc(high) > after and _utc(low) <= until
+        )
+        for batch in folder.read(share, groups):
             arrival = batch[self.options["arrival"]]
             wanted = pc.and_(pc.greater(arrival, after), pc.less_equal(arrival, until))
-            if flag := self.options.get("delete_flag"):
-                wanted = pc.and_(wanted, pc.equal(batch[flag], self.options.get("deletes") == "true"))
+            if "deletes_apart" in self.options:
+                is_delete = batch[self.options["delete_flag"]]
+                wanted = pc.and_(wanted, pc.equal(is_delete, self.options.get("deletes") == "true"))
             yield batch.filter(wanted)
 
 
+class LandedFiles(DataSource):
+    """A plain Spark data source, and no connector, that streams a landed table's files in order of their age.
+
+    Options: ``location``, and ``columns``, the schema as JSON with any marks of :mod:`sluiceway.sources.plain`.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "landed_files"
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self.options["columns"]))
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _FilesByAge(self.options["location"], schema.names)
+
+
+class _FilesByAge(DataSourceStreamReader):
+    def __init__(self, location: str, columns: list[str]):
+        self._location = location
+        self._columns = columns
+
+    def initialOffset(self) -> Offset:
+        return {"modified": -1}
+
+    def latestOffset(self) -> Offset:
+        return {"modified": max((info.mtime_ns for info in ParquetFolder(self._location).files()), default=-1)}
+
+    def partitions(self, start: Offset, end: Offset) -> list[InputPartition]:
+        files = ParquetFolder(self._location).files()
+        return [InputPartition(info.path) for info in files if start["modified"] < info.mtime_ns <= end["modified"]]
+
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is not None:
+            yield from ParquetFolder(self._location).read(FileSlice(partition.value), columns=self._columns)
+
+
 def recorded_fetch(pages: DataFrame) -> Fetch:
     """A fetch that answers from landed pages, with their ids but no bodies, or raises ``LookupError``.
 
@@ -166,8 +235,13 @@ class _PageIndex:
 
     def __call__(self, request: dict[str, Any], token: str | None) -> Page:
         if self._ranges is None:
-            ranges = ParquetFolder(self._location).ranges("request_id")
-            self._ranges = deque(entry for entry in ranges if entry[0].rows)
+            folder = ParquetFolder(self._location)
+            self._ranges = deque(
+                ((info.path, index), low, high)
+                for info in folder.files()
+                for index, low, high in folder.ranges(info.path, "request_id")
+                if low is not None
+            )
             self._pages_in = lru_cache(_CACHED_ROW_GROUPS)(self._load)
         request_id = request["request_id"]
         # The search starts where the last one succeeded, which is nearly always the right row group.
@@ -177,25 +251,19 @@ class _PageIndex:
                 return page
         raise LookupError(f"request {request_id} has no good page for the token {token!r}")
 
-    def _load(self, group: RowGroup) -> dict[tuple[int, str | None], Page]:
-        batches = ParquetFolder(self._location).read(group)
+    def _load(self, group: tuple[str, int]) -> dict[tuple[int, str | None], Page]:
+        batches = ParquetFolder(self._location).read(FileSlice(group[0]), group[1:])
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         return {(request_id, token): Page(None, following, page_id) for request_id, token, page_id, following in rows}
 
 
-def _divided(groups: Sequence[RowGroup]) -> list[RowGroup]:
-    """The row groups as slices. If there are only a few, each is divided, so that several tasks share the work."""
-    slices = []
-    for group in (group for group in groups if group.rows):
-        size = math.ceil(len(group.rows) / math.ceil(_MIN_SLICES / len(groups)))
-        slices += [group._replace(rows=group.rows[start : start + size]) for start in group.rows[::size]]
-    return slices
+def _arrival(offset: Offset | None) -> datetime:
+    return datetime.fromisoformat(offset["arrival"]) if offset else _utc(datetime.min)
 
 
-def _has_values(payload: str | None, wanted: dict[str, str]) -> bool:
+def _has_value(payload: str, name: str, value: str) -> bool:
     try:
-        record = json.loads(payload)
-        return all(record[name] == value for name, value in wanted.items())
+        return json.loads(payload)[name] == value
     except (TypeError, ValueError, KeyError, RecursionError):
         return False
 

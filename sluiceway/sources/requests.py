@@ -22,7 +22,7 @@ def child_requests(parents: DataFrame, endpoint: str, path: Sequence[str], sync_
 
 
 def since_marks(
-    requests: DataFrame, marks: DataFrame, first_read: datetime, lookback: timedelta = timedelta(0)
+    requests: DataFrame, marks: DataFrame, first_read: datetime | None, lookback: timedelta = timedelta(0)
 ) -> DataFrame:
     """Add where each request starts: ``since`` its stored ``new_mark`` less the lookback, else ``first_read``.
 

@@ -33,12 +33,6 @@ class Storage:
         """The bytes in a file or below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def touch(self, path: str) -> None:
-        self._fs.create(self._path(path), False).close()
-
-    def set_modified(self, path: str, epoch_seconds: float) -> None:
-        self._fs.setTimes(self._path(path), int(epoch_seconds * 1000), -1)
-
     def rename(self, source: str, target: str) -> None:
         destination = self._path(target)
         self._fs.mkdirs(destination.getParent())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from sluiceway.operators.audit import first_missing
 from sluiceway.session import run_together
-from sluiceway.streaming.runner import BatchHandler, drain
+from sluiceway.streaming.runner import BatchHandler, drain, in_steps
 from sluiceway.tables import KeyedTable, Table
 
 
@@ -29,13 +29,19 @@ def screened(write: BatchHandler, quarantine: Table, reason: str) -> BatchHandle
 
 
 def stream_changes(
-    changes: DataFrame, target: KeyedTable, required: Sequence[str], after_batch: BatchHandler | None = None
+    changes: DataFrame,
+    target: KeyedTable,
+    required: Sequence[str],
+    after_batch: BatchHandler | None = None,
+    steps: int = 1,
+    arrival: str = "landed_at",
 ) -> None:
     """Drain a change stream into ``target``, quarantining rows that lack a ``required`` value.
 
     Call it again to resume; the checkpoint lives inside the target's folder.
 
     :param after_batch: maintains derived tables once a batch has been merged.
+    :param steps: in how many stretches of the column ``arrival`` each batch is merged.
     """
 
     def merge(batch: DataFrame, label: str) -> None:
@@ -43,4 +49,5 @@ def stream_changes(
         if after_batch:
             after_batch(batch, label)
 
-    drain(changes, screened(merge, quarantine_of(target), first_missing(required)), f"{target.path}/_checkpoint")
+    handle = screened(in_steps(merge, arrival, steps), quarantine_of(target), first_missing(required))
+    drain(changes, handle, f"{target.path}/_checkpoint")

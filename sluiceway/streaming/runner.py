@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+import json
 from collections.abc import Callable
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from sluiceway.functions.sql import micros
+from sluiceway.functions.sql import quote
 from sluiceway.storage import Storage
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -31,6 +32,32 @@ def start(stream: DataFrame, handle: BatchHandler, checkpoint: str, **trigger) -
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def in_steps(handle: BatchHandler, arrival: str, steps: int) -> BatchHandler:
+    """A handler that applies every batch in ``steps`` equal stretches of its ``arrival`` time, labelled apart.
+
+    Spark never divides a file between batches. This does, at any size, so a stop repeats at most one stretch.
+    """
+
+    def handle_each(batch: DataFrame, label: str) -> None:
+        time = quote(arrival)
+        first, last = batch.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
+        cuts = [] if first == last else [first + (last - first) * step // steps for step in range(1, steps)]
+        reached = ["false", *(f"({time} <= timestamp_micros({cut}L) OR {time} IS NULL)" for cut in cuts), "true"]
+        for step, (before, now) in enumerate(itertools.pairwise(reached), 1):
+            handle(batch.where(f"{now} AND NOT {before}"), f"{label}.{step}of{steps}")
+
+    return handle_each if steps > 1 else handle
+
+
+def planned_offsets(spark: SparkSession, checkpoint: str, back: int = 0) -> list[dict]:
+    """Per source, where the latest batch in a checkpoint ends, or the one ``back`` batches before. Empty if none."""
+    storage, folder = Storage(spark, checkpoint), f"{checkpoint}/offsets"
+    number = max((int(name) for name in storage.names(folder) if name.isdigit()), default=-1) - back
+    # An entry of Spark's offset log is a version line, a line of settings, and a line per source.
+    lines = storage.read_text(f"{folder}/{number}").splitlines()[2:] if number >= 0 else []
+    return [{} if line == "-" else json.loads(line) for line in lines]
+
+
 def stream_of(label: str) -> str:
     """The part of a label that all batches of one stream share."""
     return label.partition(".")[0]
@@ -52,15 +79,3 @@ def catch_up(stream: DataFrame, handle: BatchHandler, checkpoint: str) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
-
-
-def record_run_start(spark: SparkSession, folder: str, run_start: datetime) -> datetime:
-    """Note a run's start in ``folder`` and return the latest one noted.
-
-    A stream that stops at the returned time never has its offset moved back by a repeated, earlier run.
-    """
-    storage = Storage(spark, folder)
-    ahead = max((int(name) - micros(run_start) for name in storage.names(folder)), default=-1)
-    if ahead < 0:
-        storage.touch(f"{folder}/{micros(run_start)}")
-    return run_start + timedelta(microseconds=max(ahead, 0))

@@ -7,18 +7,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.functions.grid import Grid, seconds_between
+from sluiceway.functions.sql import micros
 from sluiceway.operators.changes import IS_DELETE
 from sluiceway.operators.ordered import over
 from sluiceway.operators.relations import KeySet
 from sluiceway.operators.reshape import aggregate, union_all, with_columns
 from sluiceway.operators.timeseries import EDGE_POINTS, EVENT_WEIGHTED, IS_USABLE, TAG, cut_at_grid, settled
 from sluiceway.session import cached, run_together
-from sluiceway.streaming.runner import drain
+from sluiceway.streaming.runner import drain, in_steps
 from sluiceway.tables import KeyedTable, Table
 
 READING_COLUMNS = (TAG, "ts", "value", "good", "ingested_at")
 
 _BUCKET = (TAG, "bucket_start")
+_MARGIN_GROWTH = 24
 
 
 class _BucketSummary:
@@ -27,12 +29,13 @@ class _BucketSummary:
     def __init__(self, spark: SparkSession, root: str, every: timedelta = timedelta(hours=1)):
         self.root = root
         self.grid = Grid(every)
-        self.log = Table(spark, f"{root}/readings")
-        self.buckets = KeyedTable(spark, f"{root}/buckets", _BUCKET)
+        self.every = every
+        self.log = Table(spark, f"{root}/readings", sort_by=["bucket_start"])
+        self.buckets = KeyedTable(spark, f"{root}/buckets", _BUCKET, sort_by=["bucket_start"])
 
-    def follow(self, readings: DataFrame) -> None:
-        """Drain a stream of readings. Call it again to resume."""
-        drain(readings.select(*READING_COLUMNS), self.apply, f"{self.root}/_checkpoint")
+    def follow(self, readings: DataFrame, steps: int = 1) -> None:
+        """Drain a stream of readings, each batch in ``steps`` by time of ingestion. Call it again to resume."""
+        drain(readings.select(*READING_COLUMNS), in_steps(self.apply, "ingested_at", steps), f"{self.root}/_checkpoint")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of readings."""
@@ -77,11 +80,37 @@ class TimeWeightedSummary(_BucketSummary):
 
     def _revise(self, readings: DataFrame, touched: KeySet, label: str) -> None:
         rows = self._inner_parts(readings).selectExpr("*", "true AS is_revised")
-        if self.buckets.exists():
-            rows = union_all([rows, touched.skip(self.buckets.read(touched.part([TAG])))])
-        else:
+        if not self.buckets.exists():
             rows = rows.selectExpr("*", "double(NULL) AS covered_seconds", "double(NULL) AS total")
-        self.buckets.append(self._with_bridges(rows), label)
+            self.buckets.append(self._with_bridges(rows), label)
+            return
+        nearby, limits = self._surroundings(touched)
+        changed = self._with_bridges(union_all([rows, touched.skip(nearby)])).join(limits, TAG, "left")
+        complete = "coalesce(bucket_start > cut_before, true) AND coalesce(bucket_start < cut_after, true)"
+        self.buckets.append(changed.where(complete).drop("cut_before", "cut_after"), label)
+
+    def _surroundings(self, touched: KeySet) -> tuple[DataFrame, DataFrame]:
+        """The stored buckets around a batch, and per tag the outermost occupied ones where its curve goes on beyond.
+
+        A neighbouring bucket is summed up from the bridges on both its sides. So the margin widens until each curve
+        ends within it or has two occupied buckets there.
+        """
+        ends = (f"coalesce(unix_micros({end}(bucket_start)), 0)" for end in ("min", "max"))
+        (low, high), tags, margin = touched.rows.selectExpr(*ends).first(), touched.part([TAG]), micros(self.every)
+        while True:
+            margin *= _MARGIN_GROWTH
+            first, start, end, last = (f"timestamp_micros({at}L)" for at in (low - margin, low, high, high + margin))
+            nearby = self.buckets.read(tags, f"bucket_start >= {first} AND bucket_start <= {last}")
+            occupied = "IF(first_ts IS NULL, NULL, bucket_start)"
+            figures = {
+                "cut_before": f"IF(min(bucket_start) = {first}, min({occupied}), NULL)",
+                "cut_after": f"IF(max(bucket_start) = {last}, max({occupied}), NULL)",
+                "too_narrow": f"""(min(bucket_start) = {first} AND count_if({occupied} < {start}) < 2)
+                    OR (max(bucket_start) = {last} AND count_if({occupied} > {end}) < 2)""",
+            }
+            limits = aggregate(nearby, [TAG], figures)
+            if limits.where("too_narrow").isEmpty():
+                return nearby, limits.drop("too_narrow")
 
     def _with_bridges(self, buckets: DataFrame) -> DataFrame:
         """Add up each bucket's inner part and the bridges across it; return the buckets that this changes."""

@@ -6,40 +6,45 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.functions.sql import micros
 from sluiceway.operators.relations import KeySet
 from sluiceway.operators.sessions import SESSION_GAP, SESSION_INPUTS, VISITOR, merge_spans, spans
-from sluiceway.streaming.runner import drain
+from sluiceway.streaming.runner import drain, in_steps
 from sluiceway.tables import AppendOnceTable, KeyedTable
 
-HIT_COLUMNS = (*SESSION_INPUTS, "page_path")
+HIT_COLUMNS = (*SESSION_INPUTS, "page_path", "received_at")
 
 
 class SessionTable:
     """One row per session. A late hit extends a session or joins two, whose old rows are then removed.
 
     Sessions add up like the spans they are made of, so a batch needs only its own new hits and its
-    visitors' stored sessions, never their earlier hits.
+    visitors' sessions that end at most a gap before it begins, never their earlier hits.
     """
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta = SESSION_GAP):
         self.root = root
         self.gap = gap
-        self.hits = AppendOnceTable(spark, f"{root}/hits", ["hit_id"])
-        self.sessions = KeyedTable(spark, f"{root}/sessions", [*VISITOR, "session_start"])
+        self.hits = AppendOnceTable(spark, f"{root}/hits", ["ts", "hit_id"])
+        self.sessions = KeyedTable(spark, f"{root}/sessions", [*VISITOR, "session_start"], sort_by=["session_end"])
 
-    def follow(self, hits: DataFrame) -> None:
-        """Drain a stream of hits. Call it again to resume."""
-        drain(hits.where("user_id IS NOT NULL").select(*HIT_COLUMNS), self.apply, f"{self.root}/_checkpoint")
+    def follow(self, hits: DataFrame, steps: int = 1) -> None:
+        """Drain a stream of hits, each batch in ``steps`` by time of receipt. Call it again to resume."""
+        known = hits.where("user_id IS NOT NULL").select(*HIT_COLUMNS)
+        drain(known, in_steps(self.apply, "received_at", steps), f"{self.root}/_checkpoint")
 
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one batch of hits; ``label`` must not be empty."""
         self.hits.append(batch, label)
         new_hits = self.hits.written_by(label)
         parts = spans(new_hits, self.gap, {"first_hit_id": "hit_id", "landing_page": "page_path"}).drop("cell")
-        visitors = KeySet.of(new_hits, VISITOR) if self.sessions.exists() else None
-        if visitors:
-            parts = parts.unionByName(self.sessions.read(visitors).drop("engaged"))
-        self.sessions.restate(merge_spans(parts, self.gap), label, scope=visitors)
+        visitors, in_reach = None, None
+        if self.sessions.exists():
+            (earliest,) = new_hits.selectExpr("coalesce(unix_micros(min(ts)), 0)").first()
+            visitors = KeySet.of(new_hits, VISITOR)
+            in_reach = f"session_end >= timestamp_micros({earliest - micros(self.gap)}L)"
+            parts = parts.unionByName(self.sessions.read(visitors, in_reach).drop("engaged"))
+        self.sessions.restate(merge_spans(parts, self.gap), label, scope=visitors, where=in_reach)
 
     def read(self) -> DataFrame:
         return self.sessions.read().drop("key_events", "first_hit_id")

@@ -2,6 +2,7 @@
 
 from sluiceway.tables.folder import Table, TableNotWritten
 from sluiceway.tables.keyed import AppendOnceTable, CurrentTable, HistoryTable, KeyedTable, open_table
+from sluiceway.tables.names import publish, view_name
 from sluiceway.tables.snapshot import EmptyExtract, SnapshotHistoryTable, SnapshotTable
 from sluiceway.tables.split import SplitTable
 
@@ -17,4 +18,6 @@ __all__ = [
     "Table",
     "TableNotWritten",
     "open_table",
+    "publish",
+    "view_name",
 ]

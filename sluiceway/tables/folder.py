@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sluiceway.functions.sql import quote
+from sluiceway.functions.sql import quote, quote_path
 from sluiceway.storage import Storage
 
 # The keys in the names of a commit's folder, and of the folder of one table of a split.
@@ -42,23 +42,35 @@ class Commit:
 
 
 class Table:
-    """A table that is appended to or replaced as a whole."""
+    """A table that is appended to or replaced as a whole.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    :param sort_by: the order within each file. A read of a range of these columns skips the rest of the file.
+    :param split_by: a column whose values each get their own folder within a commit.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = (), split_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.partition_by = tuple(partition_by)
+        self.sort_by = tuple(sort_by)
+        self.split_by = split_by
         self._storage = Storage(spark, self.path)
         self._schema: T.StructType | None = None
         self._complete: set[str] = set()
 
     def commits(self) -> list[Commit]:
         """The complete writes, oldest first."""
-        return self._commits_in(self.path)
+        commits = []
+        for name in self._storage.names(self.path):
+            match, path = _COMMIT_FOLDER.fullmatch(name), f"{self.path}/{name}"
+            if match and (path in self._complete or self._storage.exists(f"{path}/_SUCCESS")):
+                self._complete.add(path)
+                commits.append(Commit(int(match[1]), match[2], match[3], path))
+        return commits
 
     def live_commits(self) -> list[Commit]:
         """The writes that make up the table now."""
-        return since_last_full(self.commits())
+        commits = self.commits()
+        return commits[max((index for index, commit in enumerate(commits) if commit.kind == FULL), default=0) :]
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs, for a retention job to remove once older readers are done."""
@@ -102,19 +114,14 @@ class Table:
         earlier = self.live_commits()
         # Unless this object has seen every live commit, the next read takes the schema from the files.
         known = kind == FULL or not earlier or _same_columns(self._schema, rows.schema)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{next_folder(earlier, kind, label)}")
+        folders = [MEMBER] if self.split_by else []
+        arranged = rows.selectExpr("*", f"string({quote(self.split_by)}) AS {MEMBER}") if folders else rows
+        if self.sort_by:
+            arranged = arranged.sortWithinPartitions(*folders, *map(quote_path, self.sort_by))
+        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*folders).parquet(f"{self.path}/{_next_folder(earlier, kind, label)}")
         self._schema = rows.schema if known else None
 
-    def _commits_in(self, folder: str) -> list[Commit]:
-        commits = []
-        for name in self._storage.names(folder):
-            match, path = _COMMIT_FOLDER.fullmatch(name), f"{folder}/{name}"
-            if match and (path in self._complete or self._storage.exists(f"{path}/_SUCCESS")):
-                self._complete.add(path)
-                commits.append(Commit(int(match[1]), match[2], match[3], path))
-        return commits
-
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             raise TableNotWritten(self.path)
@@ -127,13 +134,7 @@ class Table:
         return reader.schema(schema).parquet(*paths).selectExpr(*map(quote, schema.names))
 
 
-def since_last_full(commits: Sequence[Commit]) -> list[Commit]:
-    """The last full commit and the deltas after it."""
-    start = max((index for index, commit in enumerate(commits) if commit.kind == FULL), default=0)
-    return list(commits[start:])
-
-
-def next_folder(earlier: Sequence[Commit], kind: str, label: str) -> str:
+def _next_folder(earlier: Sequence[Commit], kind: str, label: str) -> str:
     """A name for the next commit that no failed attempt at it can have used."""
     if not _LABEL.fullmatch(label):
         raise ValueError(f"a label may hold letters, digits, dots, dashes and underscores, not {label!r}")

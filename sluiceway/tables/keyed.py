@@ -28,7 +28,7 @@ from sluiceway.operators.relations import KeySet, not_matching
 from sluiceway.operators.reshape import union_all
 from sluiceway.operators.snapshots import diff
 from sluiceway.storage import Storage
-from sluiceway.tables.folder import COMMIT, DELTA, FULL, MEMBER, Commit, Table
+from sluiceway.tables.folder import COMMIT, DELTA, FULL, Commit, Table
 
 # Below this size, shuffling a table is cheaper than the job that would avoid it.
 LARGE_TABLE_BYTES = 128 * 2**20
@@ -53,9 +53,9 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, sort_by)
         self.keys = list(keys)
         self.order = list(order)
         self._defined = False
@@ -64,7 +64,7 @@ class KeyedTable(Table):
         """Each key's winning row, tombstones included.
 
         :param scope: keep only the rows that it picks; it must be made of key columns.
-        :param where: a condition on key columns, which reaches the file scan.
+        :param where: a condition that reaches the file scan. Once true for a key, it must hold for its later rows.
         """
 
         def scan(commits: Sequence[Commit]) -> DataFrame:
@@ -76,8 +76,8 @@ class KeyedTable(Table):
             return keep_last(rows, self.keys, [*self.order, COMMIT])
 
         live = self.live_commits()
-        bases = self._first_commits(live)
-        deltas = [commit for commit in live if commit not in bases]
+        # Every commit by itself is unique by key.
+        bases, deltas = live[:1], live[1:]
         if not deltas:
             return scan(live).drop(COMMIT)
         if scope is None and self._size(bases) > LARGE_TABLE_BYTES:
@@ -128,17 +128,12 @@ class KeyedTable(Table):
             self._compact_if_due()
         super()._commit(rows, kind, label)
 
-    def _first_commits(self, live: Sequence[Commit]) -> list[Commit]:
-        """The oldest live commit of each table folder. Every commit by itself is unique by key."""
-        return list({commit.path.rpartition("/")[0]: commit for commit in reversed(live)}.values())
-
     def _size(self, commits: Sequence[Commit]) -> int:
         return sum(self._storage.size(commit.path) for commit in commits)
 
     def _compact_if_due(self) -> None:
         live = self.live_commits()
-        bases = self._first_commits(live)
-        if len(live) > _COMPACT_AFTER * len(bases) and self._size(live) >= self._size(bases) * (1 + _COMPACT_SHARE):
+        if len(live) > _COMPACT_AFTER and self._size(live[1:]) >= self._size(live[:1]) * _COMPACT_SHARE:
             self.compact()
 
     def _define(self) -> None:
@@ -160,15 +155,9 @@ class CurrentTable(KeyedTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        sequence_by: str,
-        tie_break: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        self, spark: SparkSession, path: str, keys: Sequence[str], sequence_by: str, tie_break: Sequence[str] = ()
     ):
-        super().__init__(spark, path, keys, [quote_path(sequence_by), *_ties(tie_break)], partition_by)
+        super().__init__(spark, path, keys, [quote_path(sequence_by), *_ties(tie_break)])
         self.sequence_by = sequence_by
         self.tie_break = tuple(tie_break)
 
@@ -182,7 +171,7 @@ class HistoryTable(KeyedTable):
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], sequence_by: str, tie_break: Sequence[str] = ()
     ):
-        super().__init__(spark, path, [*keys, VALID_FROM])
+        super().__init__(spark, path, [*keys, VALID_FROM], sort_by=[VALID_TO])
         self.entity_keys = list(keys)
         self.sequence_by = sequence_by
         self.tie_break = tuple(tie_break)
@@ -212,18 +201,12 @@ class AppendOnceTable(Table):
     """An append-only table that stores each key once and never rewrites a row.
 
     Of the rows of a new key, the least in the ``first_by`` expressions is stored; without any, they
-    must be exact copies.
+    must be exact copies. A batch reads only the stored keys within the range of its own, so keys without any order,
+    such as random ids, should be led by the time of the event.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        first_by: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ):
-        super().__init__(spark, path, partition_by)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], first_by: Sequence[str] = ()):
+        super().__init__(spark, path, sort_by=keys[:1])
         self.keys = list(keys)
         self.first_by = list(first_by)
 
@@ -240,11 +223,8 @@ class AppendOnceTable(Table):
 def open_table(spark: SparkSession, path: str) -> Table:
     """Open any table of this library for reading, without knowing how it is kept."""
     storage, path = Storage(spark, path), path.rstrip("/")
-    parent, _, name = path.rpartition("/")
-    # The tables of a split share the definition in the folder above them.
-    for folder in [path, parent] if name.startswith(f"{MEMBER}=") else [path]:
-        if storage.exists(f"{folder}/{_DEFINITION}"):
-            return KeyedTable(spark, path, **json.loads(storage.read_text(f"{folder}/{_DEFINITION}")))
+    if storage.exists(f"{path}/{_DEFINITION}"):
+        return KeyedTable(spark, path, **json.loads(storage.read_text(f"{path}/{_DEFINITION}")))
     return Table(spark, path)
 
 

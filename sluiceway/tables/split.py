@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from sluiceway.functions.sql import quote
-from sluiceway.session import empty_frame, run_together
-from sluiceway.tables.folder import COMMIT, DELTA, MEMBER, Commit, next_folder, since_last_full
+from sluiceway.functions.sql import literal, quote
 from sluiceway.tables.keyed import CurrentTable
 
 
 class SplitTable(CurrentTable):
-    """One current table per value of ``split_by``, in the folder ``<path>/_table=<value>``.
+    """One current table per value of ``split_by``, each in partition folders of its own.
 
-    A single pass over a batch writes them all. Each can be read alone with ``open_table``; this object
-    reads them together.
+    A single pass over a batch writes them all. ``member`` reads one alone, and ``read`` all together.
     """
 
     def __init__(
@@ -34,41 +28,6 @@ class SplitTable(CurrentTable):
         super().__init__(spark, path, list(dict.fromkeys([split_by, *keys])), sequence_by, tie_break)
         self.split_by = split_by
 
-    def member_paths(self) -> list[str]:
-        """The folders of the single tables."""
-        return [f"{self.path}/{name}" for name in self._members_in(self.path)]
-
-    def commits(self) -> list[Commit]:
-        return [commit for member in self.member_paths() for commit in self._commits_in(member)]
-
-    def live_commits(self) -> list[Commit]:
-        return [commit for member in self.member_paths() for commit in since_last_full(self._commits_in(member))]
-
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        raise TypeError("the tables of a split take upserts and deletes only")
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        self._define()
-        if kind == DELTA:
-            self._compact_if_due()
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        first_write = not self.member_paths()
-        rows.selectExpr("*", f"string({quote(self.split_by)}) AS {MEMBER}").write.partitionBy(MEMBER).parquet(staging)
-
-        def publish(member: str) -> None:
-            earlier = self._commits_in(f"{self.path}/{member}")
-            if not (label and any(commit.label == label for commit in earlier)):
-                target = f"{self.path}/{member}/{next_folder(earlier, kind, label)}"
-                self._storage.rename(f"{staging}/{member}", target)
-                self._storage.touch(f"{target}/_SUCCESS")
-
-        run_together(self.spark, (partial(publish, member) for member in self._members_in(staging)))
-        self._schema = rows.schema if first_write or self._schema == rows.schema else None
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        if not commits and self._schema is not None:
-            return empty_frame(self.spark, T.StructType([*self._schema, T.StructField(COMMIT, T.StringType())]))
-        return super()._scan(commits)
-
-    def _members_in(self, folder: str) -> list[str]:
-        return [name for name in self._storage.names(folder) if name.startswith(f"{MEMBER}=")]
+    def member(self, value: str) -> DataFrame:
+        """The live rows of one of the tables."""
+        return self.read(where=f"{quote(self.split_by)} = {literal(value)}")

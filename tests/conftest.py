@@ -8,8 +8,8 @@ from tests.support import GrowingLanding
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return local_session()
+def spark(tmp_path_factory):
+    return local_session(warehouse=str(tmp_path_factory.mktemp("warehouse")))
 
 
 @pytest.fixture(scope="session")

@@ -131,6 +131,25 @@ def clinical_medications_sync(landed):
     return _typed(landed, "MedicationRequest", project)
 
 
+def other_resource_overviews(landed):
+    """The status and main code of each resource of the ten other typed tables."""
+    concepts = {
+        **dict.fromkeys(["Condition", "AllergyIntolerance", "Procedure", "DiagnosticReport"], ["code"]),
+        **dict.fromkeys(["Device", "DocumentReference"], ["type"]),
+        "Immunization": ["vaccineCode"],
+        "Coverage": ["type", "class.0.type"],
+        "CarePlan": ["category.0", "activity.0.detail.code"],
+        "Goal": ["description"],
+    }
+    for row in _current(landed, *concepts):
+        kind, resource = row["type"], row["record"]
+        status = text(resource.get("lifecycleStatus" if kind == "Goal" else "status"))
+        if kind in ("Condition", "AllergyIntolerance"):
+            status = _code(resource.get("clinicalStatus"))
+        concept = next(filter(None, (at(resource, path) for path in concepts[kind])), None)
+        yield (kind, row["id"]), (status, _code(concept))
+
+
 def clinical_blood_pressure(landed):
     surnames = {f"Patient/{row['id']}": text(at(row["record"], "name.0.family")) for row in _current(landed, "Patient")}
     for record in (row["record"] for row in _current(landed, "Observation")):

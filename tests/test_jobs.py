@@ -12,6 +12,8 @@ from sluiceway.cli import all_jobs, main
 from sluiceway.tables import open_table
 from tests import variants
 from tests.expected import assert_same_rows, expected_rows, query, rows_of
+from tests.models.health import other_resource_overviews
+from tests.models.landed import Landed
 from tests.support import plan_of, tuples
 
 JOBS = all_jobs()
@@ -29,9 +31,11 @@ EXACT = sorted(set(JOBS) - set(TESTED_APART))
 # Jobs that keep tables but whose result depends, by design, on what had landed at each call.
 BOUND_TO_THEIR_RUN = (
     "backfill_hour_windows",
+    "chat_fetch_sync",
+    "code_fetch_sync",
+    "custom_source_catch_up",
     "custom_source_ingest",
     "custom_source_stream_read",
-    "merge_change_batch",
     "web_report_restate",
 )
 RESUMABLE = [
@@ -109,11 +113,19 @@ def test_batch_plans_have_no_cross_join_and_no_row_wise_python(spark, sample, na
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if node in plan]
 
 
+def test_sessions_read_the_hits_once(spark, sample):
+    hits = JOBS["web_sessionize"](spark, str(sample))
+    hits.collect()
+    assert plan_of(hits).partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_other_typed_tables_hold_the_current_resources(spark, sample, out):
     rows = rows_of(JOBS["clinical_other_typed_tables"](spark, str(sample), out))
     current = {(row["resource_type"], row["id"]): row for row in expected_rows("clinical_resources_sync", sample)}
     types = {row["resource_type"] for row in rows}
     assert len(types) == 10 and len(rows) == sum(kind in types for kind, _ in current)
+    overviews = {(row["resource_type"], row["id"]): (row["status"], row["code"]) for row in rows}
+    assert overviews == dict(other_resource_overviews(Landed(sample)))
     for row in rows:
         source = current[row["resource_type"], row["id"]]
         resource = json.loads(source["raw_json"])

@@ -74,15 +74,15 @@ def test_callers_own_metrics_dimensions_and_filters(spark):
 
 
 def test_restating_clears_emptied_days_and_spares_older_ones(spark, out):
-    def run(days, run_no):
+    def run(days, name):
         stored = StoredReport(spark, out, Report(["report_date"], ["event_count"]), lookback_days=1)
-        stored.refresh(hits(spark, *({"ts": at(days=day)} for day in days)), run_no)
+        stored.refresh(hits(spark, *({"ts": at(days=day)} for day in days)), name)
         return tuples(stored.read(), "datediff(report_date, DATE '2025-03-30')", "event_count", "run_no")
 
-    assert run([], 0) == []
-    assert run([0, 4, 5], 1) == [(0, 1, 1), (4, 1, 1), (5, 1, 1)]
-    restated = [(0, 1, 1), (5, 2, 2), (9, 1, 2)]
-    assert run([0, 0, 5, 5, 9], 2) == run([0, 0, 5, 5, 9], 2) == restated
+    assert run([], "a") == []
+    assert run([0, 4, 5], "b") == [(0, 1, 2), (4, 1, 2), (5, 1, 2)]
+    restated = [(0, 1, 2), (5, 2, 3), (9, 1, 3)]
+    assert run([0, 0, 5, 5, 9], "c") == run([0, 0, 5, 5, 9], "c") == restated
 
 
 def test_rolling_users_are_within_five_percent_beyond_the_sketchs_exact_range(spark):

@@ -11,7 +11,8 @@ import pytest
 from pyspark import cloudpickle
 
 from sluiceway.packs import helpdesk
-from sluiceway.plans.connection import TableSpec, ingest_connection
+from sluiceway.plans.catalog import TableSpec
+from sluiceway.plans.connection import ingest_connection
 from sluiceway.sources import paging, replay
 from sluiceway.sources.connector import Connection, Connector, TableInfo
 from sluiceway.sources.content import fetch_content, save_files
@@ -80,7 +81,7 @@ def test_fetching_and_saving_go_on_after_failures(spark, tmp_path):
             raise TimeoutError(path)
         return path.encode()
 
-    paths = ["a/b.dcm", "a/b.dcm/under-a-file", "a/lost.dcm", "../outside", "/absolute", "a//b", None]
+    paths = ["a/b.dcm", "a/lost.dcm", "../outside", "/absolute", "a//b", None]
     fetched = fetch_content(
         frame(spark, "file_path string", [(path,) for path in paths]).coalesce(1), "file_path", fetch
     )
@@ -90,6 +91,8 @@ def test_fetching_and_saving_go_on_after_failures(spark, tmp_path):
         assert [(file.name, file.read_bytes()) for file in tmp_path.rglob("*") if file.is_file()] == [
             ("b.dcm", b"a/b.dcm")
         ]
+    with pytest.raises(Exception, match="Cannot create directory"):
+        save_files(fetched, str(tmp_path / "files/a/b.dcm/under-a-file")).collect()
 
 
 def test_requests_end_complete_broken_or_in_a_loop(spark):
@@ -182,7 +185,7 @@ class ShopConnector(Connector):
     def describe(self, table):
         return TableInfo(["id"], "at", "cdc_with_deletes", "id int, at int") if table == "orders" else TableInfo(["id"])
 
-    def latest_offset(self, table):
+    def latest_offset(self, table, start):
         return {"at": int(self.options["now"])}
 
     def narrow(self, table, filters):

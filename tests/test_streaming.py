@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from sluiceway.packs import chat
 from sluiceway.plans.backfill import Backfill
 from sluiceway.streaming.changes import quarantine_of, stream_changes
-from sluiceway.streaming.runner import drain
+from sluiceway.streaming.runner import drain, in_steps
 from sluiceway.streaming.sensors import EventWeightedSummary, TimeWeightedSummary
 from sluiceway.streaming.sessions import SessionTable
 from sluiceway.streaming.tokens import TokenTable
@@ -37,16 +37,14 @@ def test_a_batch_that_fails_after_its_write_is_not_applied_twice(spark, landing,
     assert tuples(table.read(), "change_id") == [(0,), (1,), (2,)]
 
 
-def test_a_single_file_is_replayed_in_several_batches(landing, out):
-    landing.land("order_changes", [change(number, "a", number) for number in range(8)])
+def test_a_single_file_is_applied_in_several_steps(landing, out):
+    arrivals = [None, *(at(hours=hour) for hour in range(7))]
+    landing.land("order_changes", [change(1, "a", 1) | {"landed_at": arrival} for arrival in arrivals])
     sizes = []
+    count = in_steps(lambda batch, _: sizes.append(batch.count()), "landed_at", 3)
     for _ in range(2):
-        drain(
-            landing.replay("order_changes", 3, f"{out}/pieces"),
-            lambda batch, _: sizes.append(batch.count()),
-            f"{out}/position",
-        )
-    assert sizes == [3, 3, 2]
+        drain(landing.stream("order_changes"), count, f"{out}/position")
+    assert sizes == [4, 2, 2]
 
 
 def test_late_changes_split_versions_across_restarts(spark, landing, out):

@@ -130,9 +130,9 @@ def test_late_metadata_reaches_its_instance(landing, out):
     uid = {"00080018": {"Value": ["1.2.3"]}}
     landing.land_page("imaging", "studies", [{"0020000d": {"Value": ["1"]}, "00080020": {"Value": ["20250301"]}}])
     landing.land_page("imaging", "instances", [uid], parent_path="1/1.2")
-    imaging.sync_instances(landing, out)
+    imaging.SERVICE.sync(landing, out, "instances")
     landing.land_page("imaging", "metadata", [uid])
-    instances = imaging.sync_instances(landing, out).read("instances")
+    instances = imaging.SERVICE.sync(landing, out, "instances").read("instances")
     assert tuples(instances, "series_instance_uid", "study_date", "metadata IS NOT NULL") == [("1.2", "20250301", True)]
 
 
@@ -249,7 +249,7 @@ def test_configured_tables_are_validated_then_synced_and_resumed(spark, landing,
         (3, "snapshot", None, None),
         (4, "cdc", None, None),
     ]
-    assert tuples(summarize(spark, synced)) == counts
+    assert tuples(summarize(spark, synced).drop("destination", "problem")) == counts
     assert not Table(spark, f"{out}/never").exists()
 
 
@@ -276,7 +276,7 @@ def test_the_callers_settings_override_a_packs(landing, out):
     assert [destination.problem for destination in synced[4:]] == [
         "undeclared_field",
         "unknown_table",
-        "unsupported_override",
+        "tombstones_lack_field",
     ]
 
 

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 import re
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from sluiceway.tables import (
     TableNotWritten,
     keyed,
     open_table,
+    publish,
 )
 from tests.support import at, frame, order, plan_of, tuples
 
@@ -189,12 +191,12 @@ def test_a_split_keeps_one_table_per_value(spark, out):
         table = SplitTable(spark, out, "kind", ["id"], "seq", ["seq"])
         table.merge(frame(spark, schema, rows), label)
     assert tuples(table.read(), "kind", "id", "seq") == [("007", 1, 2), ("a/b c", 1, 1)]
-    assert [tuples(open_table(spark, path).read(), "kind", "seq") for path in table.member_paths()] == [
-        [("007", 2)],
-        [("a/b c", 1)],
-    ]
+    assert [tuples(table.member(kind), "kind", "seq") for kind in ("007", "a/b c")] == [[("007", 2)], [("a/b c", 1)]]
     table.compact()
-    assert tuples(table.read(), "seq") == [(1,), (2,)] and len(table.live_commits()) == 2
+    assert tuples(open_table(spark, out).read(), "kind", "seq") == [("007", 2), ("a/b c", 1)]
+    assert len(list(Path(table.live_commits()[0].path).glob("_table=*"))) == 2
+    publish(table, "split_kinds")
+    assert tuples(spark.table("split_kinds")) == tuples(table.read())
 
 
 EXTRACT = "id int, price double"
