@@ -3,14 +3,15 @@
 1. Shingles are counted over all documents in a fixed table of hashed counters. A counter is an upper bound, so a
    token that counts as rare is rare, and as a corpus grows more tokens are indexed in combinations.
 2. Each distinct set is indexed under the token combinations of its prefix (see ``prefixes``).
-3. Sets that share a signature are verified by their full intersection. Each is first compared only with the pivot of
-   its signature; after that, only pairs that are not yet connected are looked at. A large group of near copies thus
-   costs about one comparison per member, and no link that would change a group is lost.
+3. Sets that share a signature are verified: by parity sketches, which can only underrate their difference, and then
+   by their full intersection. Each is first compared only with the pivot of its signature; after that, only pairs
+   that are not yet connected are looked at. A large group of near copies thus costs about one comparison per member,
+   and no link that would change a group is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -25,7 +26,9 @@ from sluiceway.llm.components import connected_components
 from sluiceway.llm.corpus import Corpus
 from sluiceway.llm.prefixes import PrefixScheme, distinct_sorted, level_of, shingle_hashes
 from sluiceway.llm.scratch import Scratch, keep
+from sluiceway.llm.skew import per_key
 from sluiceway.llm.text import sliced
+from sluiceway.operators.relations import broadcast_if_small
 from sluiceway.session import empty_frame
 
 _STRIPE_CELLS = 1 << 16
@@ -55,20 +58,25 @@ def jaccard_components(
     scheme = PrefixScheme(least, int(level_of(rare_count)), int(level_of(commonest)))
     sign = partial(_signed, shingle_words, scheme, corpus.spark.sparkContext.broadcast(level_of(counts)))
     signed = corpus.texts.mapInArrow(
-        sign, "doc_id long, size int, digest binary, signatures array<long>, largest array<int>"
+        sign, "doc_id long, size int, digest binary, sketch array<long>, signatures array<long>, largest array<int>"
     )
     with Scratch(corpus.spark, "jaccard") as scratch:
         signed = scratch.store(signed)
         filled = signed.where("size > 0")
         # Equal sets have equal signatures, and the first document stands for all of them.
-        distinct = filled.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("size", "signatures", "largest"))
-        )
-        entries = scratch.store(_shared_entries(distinct))
-        sets = corpus.texts.join(entries.select("doc_id").distinct(), "doc_id", "semi").mapInArrow(
-            partial(_sets, shingle_words), "doc_id long, shingles array<long>"
-        )
-        components = _components(entries, scratch.store(sets), least, scratch)
+        alike = {name: f"first({name})" for name in ("size", "signatures", "largest")}
+        distinct = per_key(filled, "digest", doc_id="min(doc_id)", **alike)
+
+        def links_among(pairs: DataFrame) -> DataFrame:
+            likely = scratch.store(_within_sketch_distance(pairs, signed.select("doc_id", "size", "sketch"), least))
+            if likely.isEmpty():
+                return likely
+            involved = likely.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
+            texts = corpus.texts.join(broadcast_if_small(involved), "doc_id", "semi")
+            sets = scratch.store(texts.mapInArrow(partial(_sets, shingle_words), "doc_id long, shingles array<long>"))
+            return scratch.store(_verified(likely, sets, least))
+
+        components = _components(scratch.store(_shared_entries(distinct)), links_among, scratch)
 
         classes = distinct.select("digest", "doc_id").join(components, "doc_id", "left")
         classes = classes.selectExpr("digest", "coalesce(component_id, doc_id) AS component_id")
@@ -115,12 +123,21 @@ def _signed(shingle_words: int, scheme: PrefixScheme, levels: Broadcast, batches
                 "doc_id": batch["doc_id"],
                 "size": sizes.astype(np.int32),
                 "digest": [digest.tobytes() for digest in digests],
+                "sketch": _parity_sketches(tokens, sizes),
                 "signatures": list_array(signatures.view(np.int64), n_signatures),
                 "largest": list_array(np.minimum(largest, np.iinfo(np.int32).max).astype(np.int32), n_signatures),
             }
         )
 
 
+def _parity_sketches(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per set a power of two of bits, at least one per token, of which each token flips one."""
+    n_bits = np.left_shift(1, np.frexp(np.maximum(sizes, 64) - 1)[1], dtype=np.int64)
+    offsets = offsets_of(n_bits)
+    flipped = np.repeat(offsets[:-1], sizes) + (tokens.view(np.int64) >> 20 & np.repeat(n_bits - 1, sizes))
+    return list_array(np.packbits(np.bincount(flipped, minlength=offsets[-1]) & 1).view(np.int64), n_bits // 64)
+
+
 def _sets(shingle_words: int, batches: Iterator[pa.RecordBatch]):
     for batch in sliced(batches):
         shingles, sizes = distinct_sorted(*shingle_hashes(batch["text"], shingle_words))
@@ -130,22 +147,19 @@ def _sets(shingle_words: int, batches: Iterator[pa.RecordBatch]):
 def _shared_entries(signed: DataFrame) -> DataFrame:
     """The index, without the entries whose signature no set of a fitting size shares."""
     entries = signed.selectExpr("doc_id", "size", "inline(arrays_zip(signatures, largest)) AS (signature, largest)")
-    shared = entries.groupBy("signature").agg(
-        F.count("*").alias("n"), F.min("size").alias("least_size"), F.max("largest").alias("most_size")
-    )
+    shared = per_key(entries, "signature", n="count(*)", least_size="min(size)", most_size="max(largest)")
     fitting = entries.join(shared.where("n > 1"), "signature").where("largest >= least_size AND size <= most_size")
     return fitting.select(entries.columns)
 
 
-def _components(entries: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _components(entries: DataFrame, links_among: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
     """Connect sets through pivots while that halves the open pairs, then verify the pairs that are still open."""
     components = empty_frame(entries.sparkSession, "doc_id long, component_id long")
     entries = entries.withColumn("component_id", F.col("doc_id"))
     n_open, by_pivots = float("inf"), True
     while True:
         pivots = _pivots(entries)
-        pairs = _candidates(entries, pivots if by_pivots else entries.where("stray"))
-        links = scratch.store(_verified(pairs, sets, threshold))
+        links = links_among(_candidates(entries, pivots if by_pivots else entries.where("stray")))
         if not links.isEmpty():
             components = connected_components(components.union(links), scratch)
         if not by_pivots:
@@ -163,28 +177,22 @@ def _components(entries: DataFrame, sets: DataFrame, threshold: Fraction, scratc
 
 def _pivots(entries: DataFrame) -> DataFrame:
     """Per signature, the set that is known to miss the least; among near copies that is their original."""
-    entry = "struct(doc_id, size, largest, component_id)"
-    best = F.expr(f"min_by({entry}, struct(size - largest, doc_id))")
-    return entries.groupBy("signature").agg(best.alias("pivot")).select("signature", "pivot.*")
+    best = "min_by(struct(doc_id, size, largest, component_id), struct(size - largest, doc_id))"
+    return per_key(entries, "signature", best=best).select("signature", "best.*")
 
 
 def _open_entries(entries: DataFrame) -> DataFrame:
     """The entries that fit a set of another component, with ``stray`` for those outside their signature's largest."""
-    parts = entries.groupBy("signature", "component_id").agg(
-        F.count("*").alias("n"), F.min("size").alias("least"), F.max("largest").alias("most")
-    )
-    mixed = parts.groupBy("signature").agg(
-        F.expr("max_by(component_id, struct(n, component_id)) AS main"), F.count("*").alias("n_parts")
-    )
-    bounds = (
-        parts.join(mixed.where("n_parts > 1"), "signature")
-        .groupBy("signature", "main")
-        .agg(
-            F.expr("min(least) AS least"),
-            F.expr("max(most) AS most"),
-            F.expr("min(least) FILTER (WHERE component_id != main) AS least_stray"),
-            F.expr("max(most) FILTER (WHERE component_id != main) AS most_stray"),
-        )
+    parts = per_key(entries, "signature", "component_id", n="count(*)", least="min(size)", most="max(largest)")
+    mixed = per_key(parts, "signature", main="max_by(component_id, struct(n, component_id))", n_parts="count(*)")
+    bounds = per_key(
+        parts.join(mixed.where("n_parts > 1"), "signature"),
+        "signature",
+        main="max(main)",
+        least="min(least)",
+        most="max(most)",
+        least_stray="min(least) FILTER (WHERE component_id != main)",
+        most_stray="max(most) FILTER (WHERE component_id != main)",
     )
     return (
         entries.join(bounds, "signature")
@@ -205,6 +213,24 @@ def _candidates(entries: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
+def _within_sketch_distance(pairs: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that may reach the threshold. Folded to one length, two sketches differ only by unshared tokens."""
+    numerator, denominator = threshold.as_integer_ratio()
+    length = "least(size(sketch), size(other.sketch))"
+
+    def folded(sketch: str) -> str:
+        return f"aggregate(sequence(i, size({sketch}) - 1, {length}), 0L, (bits, j) -> bits ^ {sketch}[j])"
+
+    differing = f"bit_count({folded('sketch')} ^ {folded('other.sketch')})"
+    distance = f"aggregate(sequence(0, {length} - 1), 0L, (n, i) -> n + {differing})"
+    return (
+        pairs.join(sketches, "doc_id")
+        .join(sketches.selectExpr("doc_id AS other_id", "struct(size, sketch) AS other"), "other_id")
+        .where(f"{denominator + numerator}L * {distance} <= {denominator - numerator}L * (size + other.size)")
+        .select("doc_id", "other_id")
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs that reach the threshold. A pivot's set is joined last, when its many pairs show as skew in bytes."""
     numerator, denominator = threshold.as_integer_ratio()
