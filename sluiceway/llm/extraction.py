@@ -51,8 +51,8 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2, max_paths: int = 8)
 
     A page is read at the first of its host's winning paths that it has. If it has none, or its ``url`` is null or
     names no host, it is read at its own best container. Menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts and reader comments are left out. Character references are decoded, white space and line breaks inside a
-    block become one space, and blocks are joined by a line feed.
+    scripts and reader comments are left out. Character references are decoded, white space inside a block becomes one
+    space, and blocks, which ``<br>`` also ends, are joined by a line feed.
 
     Null or empty HTML, or a page of furniture alone, gives an empty text. Every row is kept, repeated ones too, and
     each votes. Other columns pass through unless named ``text`` or ``path``. An empty table stays empty.

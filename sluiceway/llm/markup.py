@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Elements by the part that they play.
 _CONTAINERS = frozenset("article aside center details dialog div footer form header main menu nav section td".split())
@@ -47,12 +48,14 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as ``has-sidebar`` or ``tag-social`` say what goes with an element, not what it is.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_NUMBERED = re.compile(r"(?<![a-z0-9])[a-z]*+[0-9][a-z0-9]*")
+# The parts of a class name that vary from page to page: numbers, and generated names with three digits or more.
+_NUMBERED = re.compile(r"(?<![a-z0-9])(?:[0-9]++(?![a-z])|(?:[a-z]*+[0-9]){3}[a-z0-9]*)")
 
 # A container gets this share of its children's scores, so it beats them only if its text is spread over several.
 _INHERITED_SHARE = 0.6
 _TAG_BONUS = {"article": 2.5, "main": 1.3}
 _NAME_BONUS = 1.3
+_TITLE_BONUS = 1.5
 _SUSPECT_PENALTY = 0.02
 
 
@@ -67,12 +70,22 @@ class Container:
     is_furniture: bool = False
     depth: int = 0
     suspect: bool = False
-    weight: float = 0.0
     titled: bool = False
+    has_prose: bool = False
+    # The worth of all text within, and of that in its own paragraphs, lists and the like.
+    weight: float = 0.0
+    own_prose: float = 0.0
 
     @property
     def score(self) -> float:
-        return self.weight * self.bonus * (_SUSPECT_PENALTY if self.suspect else 1)
+        bonus = self.bonus * (_TITLE_BONUS if self.titled and self.own_prose else 1)
+        return self.weight * bonus * (_SUSPECT_PENALTY if self.suspect else 1)
+
+    @property
+    def is_insert(self) -> bool:
+        """Whether it interrupts the text around it: furniture, links, or a named box of bare text among paragraphs."""
+        is_bare_box = self.step.startswith("div.") and not self.has_prose and self.weight < self.parent.own_prose
+        return self.is_furniture or self.weight < 0 or is_bare_box
 
     @property
     def path(self) -> str:
@@ -83,6 +96,12 @@ class Container:
         return " ".join(reversed(steps))
 
 
+class Block(NamedTuple):
+    container: Container
+    text: str
+    is_title: bool
+
+
 @dataclass(slots=True)
 class _Open:
     tag: str
@@ -90,6 +109,7 @@ class _Open:
     muted: bool = False
     in_link: bool = False
     in_article_header: bool = False
+    in_prose: bool = False
 
 
 @dataclass
@@ -97,14 +117,15 @@ class Page:
     """A parsed page: its containers in document order, and each block of text with the container that holds it."""
 
     containers: list[Container] = field(default_factory=lambda: [Container(None, "body")])
-    blocks: list[tuple[Container, str]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
 
     @classmethod
     def parse(cls, html: str) -> Page:
         page = _Parser(cls()).read(html)
         for container in reversed(page.containers[1:]):
             if not container.is_furniture:
-                container.parent.weight += (1 if container.parent.titled else _INHERITED_SHARE) * container.weight
+                container.parent.weight += _INHERITED_SHARE * container.weight
+                container.parent.has_prose |= container.has_prose
         return page
 
     def best(self) -> Container | None:
@@ -126,12 +147,15 @@ class Page:
         return [each for each in found if (each.parent, each.classes) == (best.parent, best.classes)]
 
     def text_of(self, chosen: list[Container]) -> str:
-        """The blocks inside these containers, one per line, without any furniture or box of links within."""
+        """The blocks inside these containers but no insert, one per line, under any title that stands just above."""
         inside = set(chosen)
         for each in self.containers:
-            if each.parent in inside and not each.is_furniture and each.weight >= 0:
+            if each.parent in inside and not each.is_insert:
                 inside.add(each)
-        return "\n".join(" ".join(text.split()) for container, text in self.blocks if container in inside)
+        numbers = [number for number, block in enumerate(self.blocks) if block.container in inside]
+        if numbers and numbers[0] and not any(each.titled for each in inside) and self.blocks[numbers[0] - 1].is_title:
+            numbers.insert(0, numbers[0] - 1)
+        return "\n".join(" ".join(self.blocks[number].text.split()) for number in numbers)
 
 
 class _Parser:
@@ -166,18 +190,20 @@ class _Parser:
 
     def _end_block(self) -> None:
         if text := "".join(self._pieces).strip():
-            container = self._stack[-1].container
+            top, is_title = self._stack[-1], self._n_open["h1"] > 0
             # Prose counts for a container. A block of links counts against it, and outside any is a menu.
-            weight = len(text) - 1.25 * self._linked
+            container, weight = top.container, len(text) - 1.25 * self._linked
             if weight > 0 or container.parent:
-                self._page.blocks.append((container, text))
+                self._page.blocks.append(Block(container, text, is_title and weight > 0))
                 container.weight += weight
-            container.titled |= self._n_open["h1"] > 0 and not self._linked and container.parent is not None
+                container.own_prose += weight if top.in_prose and not is_title else 0
+                container.has_prose |= top.in_prose
+                container.titled |= is_title
         self._pieces, self._linked = [], 0
 
     def _start(self, tag: str, source: str) -> None:
         if tag == "br":
-            self._text(" ")
+            self._end_block()
         elif tag == "a":
             self._end("a")
         elif tag in _BLOCKS:
@@ -200,6 +226,7 @@ class _Parser:
         hinted = (bool(hints) or tag == "form") and not is_own_header
         in_header = (outer.in_article_header or is_own_header) and tag not in _HEADINGS
         opened = _Open(tag, outer.container, muted, outer.in_link or (tag == "a" and "href" in attributes), in_header)
+        opened.in_prose = tag == "td" or (tag not in _CONTAINERS and (outer.in_prose or tag in _BLOCKS))
         if tag not in _CONTAINERS or is_own_header:
             opened.muted |= hinted
         elif not muted:

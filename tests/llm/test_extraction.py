@@ -1,6 +1,7 @@
 """Every page, host and reader comment here is made up."""
 
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.extraction import extract_main_text
 from sluiceway.llm.markup import Page
 from sluiceway.llm.queries import page_texts
+from tests.llm.support import prose
 
 PAGES = "page_id long, url string, html string"
 LONG = "Some words that go on for a while. " * 20
@@ -26,7 +28,7 @@ def alone(source):
         ("", ""),
         ("bare &lt;text&gt; where 1 < 2", "bare <text> where 1 < 2"),
         ("<nav>menu</nav><footer>legal</footer><div class=ad>buy</div>", ""),
-        ("<P>a<B>b\n\t c<br>d<p>e &amp;amp; &#x263A;<ul><li>f<li>g</ul>", "ab c d\ne &amp; ☺\nf\ng"),
+        ("<P>a<B>b\n\t c<br>d<p>e &amp;amp; &#x263A;<ul><li>f<li>g</ul>", "ab c\nd\ne &amp; ☺\nf\ng"),
         ("<script>'</p>'</script ><!-- <p>no --><style>p{}</style><p title='a>b'>yes<p>cut <a hr", "yes\ncut"),
         (f"<article><header><h1>T</h1><p>By X</header><p>a<aside>{LONG}</aside><p>b</article>", "T\na\nb"),
         (f"<main><p>a<div id=comments><article><p>{LONG[:200]}</article></div><p>{'b' * 80}</main>", f"a\n{'b' * 80}"),
@@ -64,6 +66,41 @@ def test_the_host_outvotes_a_misleading_page(spark):
     assert {row.page_id: row.text for row in result} == dict.fromkeys([0, 1, 2, 3, 7], LONG.strip()) | expected
 
 
+LAYOUTS = [
+    "<header>{menu}</header><div class=cookie-bar>{notice}</div><main><article>{title}{first}<div class=ad>{ad}</div>"
+    "{rest}</article><section id=comments>{comments}</section></main><aside>{side}</aside><footer>{notice}</footer>",
+    "<div class=w0><div class=a1>{menu}</div><div class=b2>{notice}</div><div class='k3 p{number:04}'>{title}{first}"
+    "<div class=q4>{ad}</div>{rest}</div><div class=c5>{comments}</div><div class=s6>{side}</div></div>",
+    "<div>{menu}</div><div class=c>{title}<div class=x>{first}{rest}</div><div class=y>{comments}</div></div>{notice}",
+    "<table><tr><td class=l>{menu}<td class=m>{title}{first}{rest}<td class=r>{side}<tr><td>{notice}</table>",
+]
+
+
+def test_articles_are_found_exactly_in_layouts_with_and_without_telling_names(spark):
+    rng, rows, expected = random.Random(0), [], {}
+
+    def sentences(count, longest):
+        return [" ".join(prose(rng, rng.randrange(8, longest))) for _ in range(count)]
+
+    for number in range(160):
+        title, (first, *rest) = sentences(1, 9)[0], sentences(rng.choice([1, 2, 5, 8, 12]), 80)
+        menu = "<ul>" + "".join(f"<li><a href=/{word}>{word}</a>" for word in prose(rng, 8)) + "</ul>"
+        source = LAYOUTS[number % 4].format(
+            number=number,
+            title=f"<h1>{title}</h1>",
+            first=f"<p>{first}</p>",
+            rest="".join(f"<p>{paragraph}</p>" for paragraph in rest),
+            menu=menu,
+            ad="Buy one now",
+            notice=sentences(1, 40)[0],
+            side=f"<p>{sentences(1, 40)[0]}</p>{menu}",
+            comments="".join(f"<div><b>reader</b><p>{each}</p></div>" for each in sentences(rng.randrange(6), 60)),
+        )
+        rows.append((number, f"https://host{number % 4}.example/{number}", source))
+        expected[number] = "\n".join([title, first, *rest])
+    assert dict(extract_main_text(spark.createDataFrame(rows, PAGES)).select("page_id", "text").collect()) == expected
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 
