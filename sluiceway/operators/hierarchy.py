@@ -45,7 +45,9 @@ def root_paths(nodes: DataFrame, key: str, parent: str, label: str) -> DataFrame
 
 
 def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
-    joined = paths.join(known, F.expr("above = _node"), "left").where("above IS NULL OR _node IS NOT NULL")
+    # A node that has arrived is shuffled by its own id and matches nothing, so that null is no hot key.
+    reaches = F.expr("coalesce(above, node) = _node AND above IS NOT NULL")
+    joined = paths.join(known, reaches, "left").where("above IS NULL OR _node IS NOT NULL")
     return joined.selectExpr(
         "node",
         "parent",

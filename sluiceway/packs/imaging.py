@@ -183,7 +183,7 @@ def _revisit_children(sync: Sync, records: DataFrame, label: str) -> None:
 
 def _pass_on_study_dates(sync: Sync, table: SourceTable, records: DataFrame, label: str) -> None:
     """Keep the records without a date of their own, and apply those of touched studies again. Dates only ever rise."""
-    undated = Table(sync.spark, f"{sync.path(table.name)}/_undated", sort_by=["study_instance_uid"])
+    undated = Table(sync.spark, f"{sync.path(table.name)}/_undated", sort_by=["study_instance_uid", "landing_id"])
     if undated.exists():
         touched = KeySet.of(sync.targets["studies"].written_by(label), ["study_instance_uid"])
         parents = {name: sync.read(name) for name in table.parents}

@@ -58,7 +58,7 @@ class StoredReport:
             raise ValueError("only a report by report_date can be restated")
         self.report = report
         self.lookback = timedelta(days=lookback_days)
-        self.table = KeyedTable(spark, path, report.keys, sort_by=["report_date"])
+        self.table = KeyedTable(spark, path, report.keys, sort_by=["report_date", *report.keys])
 
     def refresh(self, hits: DataFrame, run: str) -> None:
         """Replace the dates from the last stored one minus the lookback; at first, all.

@@ -30,8 +30,8 @@ class _BucketSummary:
         self.root = root
         self.grid = Grid(every)
         self.every = every
-        self.log = Table(spark, f"{root}/readings", sort_by=["bucket_start"])
-        self.buckets = KeyedTable(spark, f"{root}/buckets", _BUCKET, sort_by=["bucket_start"])
+        self.log = Table(spark, f"{root}/readings", sort_by=["bucket_start", TAG, "ts"])
+        self.buckets = KeyedTable(spark, f"{root}/buckets", _BUCKET, sort_by=["bucket_start", TAG])
 
     def follow(self, readings: DataFrame, steps: int = 1) -> None:
         """Drain a stream of readings, each batch in ``steps`` by time of ingestion. Call it again to resume."""

@@ -44,7 +44,7 @@ class Commit:
 class Table:
     """A table that is appended to or replaced as a whole.
 
-    :param sort_by: the order within each file. A read of a range of these columns skips the rest of the file.
+    :param sort_by: the order of each commit. A read of a range of its first column skips the other files and pages.
     :param split_by: a column whose values each get their own folder within a commit.
     """
 
@@ -117,7 +117,8 @@ class Table:
         folders = [MEMBER] if self.split_by else []
         arranged = rows.selectExpr("*", f"string({quote(self.split_by)}) AS {MEMBER}") if folders else rows
         if self.sort_by:
-            arranged = arranged.sortWithinPartitions(*folders, *map(quote_path, self.sort_by))
+            order = [quote_path(column) for column in self.sort_by]
+            arranged = arranged.repartitionByRange(*order).sortWithinPartitions(*folders, *order)
         writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*folders).parquet(f"{self.path}/{_next_folder(earlier, kind, label)}")
         self._schema = rows.schema if known else None

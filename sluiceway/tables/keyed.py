@@ -171,7 +171,7 @@ class HistoryTable(KeyedTable):
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], sequence_by: str, tie_break: Sequence[str] = ()
     ):
-        super().__init__(spark, path, [*keys, VALID_FROM], sort_by=[VALID_TO])
+        super().__init__(spark, path, [*keys, VALID_FROM], sort_by=[VALID_TO, *keys])
         self.entity_keys = list(keys)
         self.sequence_by = sequence_by
         self.tie_break = tuple(tie_break)
@@ -206,7 +206,7 @@ class AppendOnceTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], first_by: Sequence[str] = ()):
-        super().__init__(spark, path, sort_by=keys[:1])
+        super().__init__(spark, path, sort_by=keys)
         self.keys = list(keys)
         self.first_by = list(first_by)
 
