@@ -19,6 +19,7 @@ from sluiceway.llm.corpus import Corpus, prepare
 from sluiceway.llm.scratch import Scratch, keep, write_table
 from sluiceway.llm.skew import per_key
 from sluiceway.llm.suffix_scan import Sampling, scan
+from sluiceway.operators.relations import broadcast_if_small
 from sluiceway.session import empty_frame
 from sluiceway.storage import Storage
 
@@ -141,7 +142,7 @@ def remove_repeated_strings(
             in_batch = f"doc_id >= {start}" if stop is None else f"doc_id >= {start} AND doc_id < {stop}"
             index.add_sampled(corpus.texts.where(in_batch), places.where(in_batch))
         spans = keep(_maximal(index.repeated_spans()), "repeated-spans")
-    return _without_spans(corpus.rows, spans)
+    return _without_spans(corpus.rows, broadcast_if_small(spans))
 
 
 def _level_name(batches: range) -> str:
