@@ -26,6 +26,7 @@ from sluiceway.functions.sql import quote
 from sluiceway.llm.arrays import binary_array, combine, list_array, offsets_of, owners, ranges
 from sluiceway.llm.corpus import Corpus
 from sluiceway.llm.scratch import Scratch, keep
+from sluiceway.llm.skew import per_key
 from sluiceway.llm.text import Segments, Words, run_hashes, sliced, slices
 
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
@@ -85,12 +86,8 @@ def _matches(corpus: Corpus, window: int, shards: _Shards, scratch: Scratch) ->
         partial(_segments, window), "doc_id long, start long, n_windows long, anchor long, digest long"
     )
     segments = scratch.store(segments)
-    recurring = (
-        segments.groupBy("anchor")
-        .agg(F.expr("min(doc_id) < max(doc_id) AS shared"), F.expr("min(digest) < max(digest) AS varies"))
-        .where("shared")
-    )
-    segments = scratch.store(segments.join(recurring.drop("shared"), "anchor").drop("anchor"))
+    anchors = per_key(segments, "anchor", recurs="min(doc_id) < max(doc_id)", varies="min(digest) < max(digest)")
+    segments = scratch.store(segments.join(anchors.where("recurs"), "anchor").drop("anchor", "recurs"))
     segments = scratch.store(_with_first_occurrence(segments))
 
     # Where the segments around an anchor differ, their first occurrences stand for all their copies.
@@ -107,8 +104,7 @@ def _matches(corpus: Corpus, window: int, shards: _Shards, scratch: Scratch) ->
 
 
 def _with_first_occurrence(places: DataFrame) -> DataFrame:
-    firsts = places.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    return places.join(firsts, "digest")
+    return places.join(per_key(places, "digest", first="min(struct(doc_id, start))"), "digest")
 
 
 def _joined(matches: DataFrame, window: int) -> DataFrame:
