@@ -21,7 +21,8 @@ ID_TYPE = np.dtype("<u4")
 _CACHED_PIECES = 600_000
 _LONGEST_CACHED = 40
 _WORDS_PER_CALL = 250
-_SPACED_WORD = re.compile(rb" [A-Za-z0-9\xc3-\xdf][A-Za-z0-9.,\x80-\xdf]*")
+# One white space and then none: printable ASCII, and two-byte characters from U+00C0 on.
+_SPACED_WORD = re.compile(rb"[ \n][!-~\x80-\xbf\xc3-\xdf]+")
 
 # Byte-level pre-tokenization never joins an ASCII character to a following one of a lower kind.
 _UNKNOWN, _SPACE, _PUNCTUATION, _ALPHANUMERIC = range(4)
@@ -75,14 +76,15 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
-        self._added = [token["content"] for token in settings.get("added_tokens", [])]
+        added = settings.get("added_tokens", [])
+        self._added = [token["content"] for token in added]
         self._divisible = (
             not settings.get("normalizer")
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter.get("add_prefix_space")
             and not any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "dropout")))
-            and not any(" " in token.strip() for token in self._added)
+            and all(re.fullmatch("[!-~]+", own["content"]) and not (own["lstrip"] or own["rstrip"]) for own in added)
         )
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level vocabulary writes each byte as one character.
@@ -99,7 +101,7 @@ class Encoder:
         is_separator[np.searchsorted(cuts, texts.ends)] = True
         pieces = pieces.dictionary_encode()
         numbers = pa.array(pieces.indices.to_numpy(), mask=is_separator)
-        encoded = self._encoded(pieces.dictionary.to_pylist()).take(numbers)
+        encoded = self._encoded(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()).take(numbers)
         _, offsets, content = encoded.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(encoded) + 1) // ID_TYPE.itemsize
         counts = offsets[np.searchsorted(cuts, texts.ends)] - offsets[np.searchsorted(cuts, texts.starts)]
@@ -111,8 +113,11 @@ class Encoder:
             content = texts.data.tobytes()
             kinds = np.frombuffer(content.translate(_KINDS), np.uint8)
             cut[1:] = (kinds[1:] < kinds[:-1]) & (kinds[1:] != _UNKNOWN)
-            # A space opens a piece before a two-byte letter too; no white space has such a leading byte.
-            cut[:-1] |= (texts.data[:-1] == 32) & (texts.data[1:] >= 0xC3) & (texts.data[1:] <= 0xDF)
+            # No white space has a leading byte from 0xC3 to 0xDF, and 0xC3 leads letters but for two signs.
+            data, two_bytes = texts.data, texts.data - 0xC3 <= 0xDF - 0xC3
+            cut[:-1] |= (data[:-1] == 32) & ((kinds[1:] > _SPACE) | two_bytes[1:])
+            is_letter = (data[:-2] == 0xC3) & (data[1:-1] | 0x20 != 0xB7)
+            cut[2:] |= is_letter & ((kinds[2:] == _SPACE) | (kinds[2:] == _PUNCTUATION))
             for token in (token for token in self._added if token.encode() in content):
                 for row in pc.indices_nonzero(pc.match_substring(column, token)).to_pylist():
                     cut[texts.starts[row] : texts.ends[row]] = False
@@ -143,7 +148,7 @@ class Encoder:
         return np.array(encoding.ids, ID_TYPE)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Encode pieces that each open with a space as one text, and part the ids by the bytes that they spell."""
+        """Encode pieces that each open with white space as one text, and part the ids by the bytes that they spell."""
         ids = self._encode_whole(b"".join(words))
         spelled, sizes = offsets_of(self._token_bytes[ids]), np.fromiter(map(len, words), np.int64, len(words))
         content, cuts = ids.tobytes(), (np.searchsorted(spelled, offsets_of(sizes)) * ID_TYPE.itemsize).tolist()

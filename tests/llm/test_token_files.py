@@ -16,7 +16,7 @@ from sluiceway.llm.token_files import decode_values, encode_values, read_token_f
 from sluiceway.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import ODD_ROWS, documents, overlapping_corpus, settled
 
-FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 .,!'-_×éÑ漢🙂́", "  ", "'s", "'ll", " the", "ab", "Z", "42", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0 .,!'-_×÷éÑ漢🙂́", "  ", "'s", "'ll", " the", "ab", "Z", "42", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
