@@ -29,6 +29,7 @@ from sluiceway.llm.scratch import Scratch, keep
 from sluiceway.llm.skew import per_key
 from sluiceway.llm.text import sliced
 from sluiceway.operators.relations import broadcast_if_small
+from sluiceway.operators.reshape import aggregate
 from sluiceway.session import empty_frame
 
 _STRIPE_CELLS = 1 << 16
@@ -62,10 +63,10 @@ def jaccard_components(
     )
     with Scratch(corpus.spark, "jaccard") as scratch:
         signed = scratch.store(signed)
-        filled = signed.where("size > 0")
         # Equal sets have equal signatures, and the first document stands for all of them.
-        alike = {name: f"first({name})" for name in ("size", "signatures", "largest")}
-        distinct = per_key(filled, "digest", doc_id="min(doc_id)", **alike)
+        filled = signed.where("size > 0").select("doc_id", "digest")
+        copies = filled.join(per_key(filled, "digest", original="min(doc_id)"), "digest").where("doc_id > original")
+        copies = broadcast_if_small(scratch.store(copies.drop("digest")))
 
         def links_among(pairs: DataFrame) -> DataFrame:
             likely = scratch.store(_within_sketch_distance(pairs, signed.select("doc_id", "size", "sketch"), least))
@@ -76,13 +77,14 @@ def jaccard_components(
             sets = scratch.store(texts.mapInArrow(partial(_sets, shingle_words), "doc_id long, shingles array<long>"))
             return scratch.store(_verified(likely, sets, least))
 
-        components = _components(scratch.store(_shared_entries(distinct)), links_among, scratch)
-
-        classes = distinct.select("digest", "doc_id").join(components, "doc_id", "left")
-        classes = classes.selectExpr("digest", "coalesce(component_id, doc_id) AS component_id")
-        alone = signed.where("size = 0").withColumn("component_id", F.col("doc_id"))
-        grouped = filled.join(classes, "digest").unionByName(alone)
-        return keep(grouped.selectExpr("doc_id", "CAST(size AS long) AS n_shingles", "component_id"), "jaccard-groups")
+        components = _components(_shared_entries(signed.join(copies, "doc_id", "anti"), scratch), links_among, scratch)
+        grouped = (
+            signed.join(copies, "doc_id", "left")
+            .selectExpr("doc_id", "size", "coalesce(original, doc_id) AS original")
+            .join(components.withColumnRenamed("doc_id", "original"), "original", "left")
+            .selectExpr("doc_id", "bigint(size) AS n_shingles", "coalesce(component_id, original) AS component_id")
+        )
+        return keep(grouped, "jaccard-groups")
 
 
 def _shingle_counts(corpus: Corpus, shingle_words: int) -> np.ndarray:
@@ -144,12 +146,13 @@ def _sets(shingle_words: int, batches: Iterator[pa.RecordBatch]):
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": list_array(shingles.view(np.int64), sizes)})
 
 
-def _shared_entries(signed: DataFrame) -> DataFrame:
+def _shared_entries(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """The index, without the entries whose signature no set of a fitting size shares."""
     entries = signed.selectExpr("doc_id", "size", "inline(arrays_zip(signatures, largest)) AS (signature, largest)")
-    shared = per_key(entries, "signature", n="count(*)", least_size="min(size)", most_size="max(largest)")
-    fitting = entries.join(shared.where("n > 1"), "signature").where("largest >= least_size AND size <= most_size")
-    return fitting.select(entries.columns)
+    figures = {"n": "count(*)", "least_size": "min(size)", "most_size": "max(largest)"}
+    shared = scratch.store(aggregate(entries, ["signature"], figures).where("n > 1"))
+    fitting = entries.join(shared, "signature").where("largest >= least_size AND size <= most_size")
+    return scratch.store(fitting.select(entries.columns))
 
 
 def _components(entries: DataFrame, links_among: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
