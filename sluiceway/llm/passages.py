@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.functions.sql import quote
-from sluiceway.llm.arrays import binary_array, combine, list_array, offsets_of, owners, ranges
+from sluiceway.llm.arrays import binary_array, combine, equal_runs, list_array, offsets_of, owners, ranges
 from sluiceway.llm.corpus import Corpus
 from sluiceway.llm.scratch import Scratch, keep
 from sluiceway.llm.skew import per_key
@@ -83,7 +83,7 @@ class _Shards:
 def _matches(corpus: Corpus, window: int, shards: _Shards, scratch: Scratch) -> DataFrame:
     """Runs of ``n_windows`` windows from word ``start`` of ``doc_id`` that an earlier document holds at ``first``."""
     segments = corpus.texts.mapInArrow(
-        partial(_segments, window), "doc_id long, start long, n_windows long, anchor long, digest long"
+        partial(_segments, window), "doc_id long, start long, n_windows long, anchor long, digest long, strand long"
     )
     segments = scratch.store(segments)
     anchors = per_key(segments, "anchor", recurs="min(doc_id) < max(doc_id)", varies="min(digest) < max(digest)")
@@ -94,12 +94,12 @@ def _matches(corpus: Corpus, window: int, shards: _Shards, scratch: Scratch) ->
     variants = segments.where("varies AND doc_id = first.doc_id")
     windows = shards.visit(
         corpus.texts,
-        variants.select(shards.of("doc_id"), "doc_id", "start", "n_windows"),
+        variants.select(shards.of("doc_id"), "doc_id", "start", "n_windows", "strand"),
         partial(_windows, window),
-        "doc_id long, start long, digest long",
+        "doc_id long, strand long, start long, digest long",
     )
     windows = _with_first_occurrence(scratch.store(windows)).withColumn("n_windows", F.lit(1))
-    columns = ["doc_id", "start", "n_windows", "first"]
+    columns = ["doc_id", "strand", "start", "n_windows", "first"]
     return segments.select(columns).union(windows.select(columns)).where("doc_id > first.doc_id")
 
 
@@ -110,17 +110,22 @@ def _with_first_occurrence(places: DataFrame) -> DataFrame:
 def _joined(matches: DataFrame, window: int) -> DataFrame:
     """Join matches that continue each other in both documents into ``length`` words from ``start`` of an ``owner``."""
     matches = matches.selectExpr(
-        "doc_id", "first.doc_id AS owner", "first.start AS start", "start - first.start AS shift", "n_windows"
+        "doc_id", "strand", "first.doc_id AS owner", "first.start AS start", "start - first.start AS shift", "n_windows"
     )
-    along = Window.partitionBy("doc_id", "owner", "shift").orderBy("start")
+    along = Window.partitionBy("doc_id", "strand", "owner", "shift").orderBy("start")
     return (
         matches.withColumn("skipped", F.col("start") + F.col("n_windows") - F.sum("n_windows").over(along))
-        .groupBy("doc_id", "owner", "shift", "skipped", F.expr(f"start div {_PASSAGE_WINDOWS}"))
+        .groupBy("doc_id", "strand", "owner", "shift", "skipped", F.expr(f"start div {_PASSAGE_WINDOWS}"))
         .agg(F.min("start").alias("start"), (F.sum("n_windows") + window - 1).alias("length"))
     )
 
 
 def _segments(window: int, batches: Iterator[pa.RecordBatch]):
+    """Each document's distinct segments.
+
+    One that recurs within its document is listed once, in a ``strand`` of its own. Its matches are then not joined
+    with their neighbours, so the automata find them wherever the segment stands.
+    """
     # A longer anchor phrase recurs less often by chance, and a shorter one makes fewer segments.
     phrase = max(1, window * 2 // 5)
     for batch in sliced(batches):
@@ -130,15 +135,19 @@ def _segments(window: int, batches: Iterator[pa.RecordBatch]):
         found = Segments.of(phrases, phrase, window, words.offsets[:-1], words.offsets[1:])
         # A segment's first and last window cover all of it.
         both_ends = combine(windows[found.start], windows[found.start + found.n_windows - 1])
-        yield pa.record_batch(
+        digests = combine(both_ends, found.n_windows.astype(np.uint64)).view(np.int64)
+        order = np.lexsort([digests, found.text])
+        firsts, counts = equal_runs(found.text[order], digests[order])
+        segments = pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(found.text),
                 "start": found.start - words.offsets[found.text],
                 "n_windows": found.n_windows,
                 "anchor": phrases[found.anchor].view(np.int64),
-                "digest": combine(both_ends, found.n_windows.astype(np.uint64)).view(np.int64),
+                "digest": digests,
             }
         )
+        yield segments.take(order[firsts]).append_column("strand", np.where(counts > 1, digests[order[firsts]], 0))
 
 
 def _requested_words(shard: pa.Table, doc_ids: pa.ChunkedArray) -> tuple[Words, np.ndarray]:
@@ -153,7 +162,8 @@ def _windows(window: int, shard: pa.Table, segments: pa.Table) -> pa.Table:
     n_windows = segments["n_windows"].to_numpy()
     segment, starts = owners(n_windows), ranges(segments["start"].to_numpy(), n_windows)
     digests = run_hashes(words.hashes(), window)[origins[segment] + starts]
-    return pa.table({"doc_id": segments["doc_id"].take(segment), "start": starts, "digest": digests.view(np.int64)})
+    inherited = {name: segments[name].take(segment) for name in ("doc_id", "strand")}
+    return pa.table(inherited | {"start": starts, "digest": digests.view(np.int64)})
 
 
 def _passage_texts(shard: pa.Table, passages: pa.Table) -> pa.Table:
