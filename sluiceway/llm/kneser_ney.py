@@ -6,7 +6,7 @@ The highest order uses counts, and each lower one the number of distinct words s
 start of a text. Below the unigrams lies the uniform distribution over the vocabulary and one unknown word. Spark
 counts every n-gram without pruning, sharded by context, so each shard is estimated alone and written as one sorted
 hash array. Scoring maps those files into memory and shuffles nothing, unless the model is too large for one machine:
-then the lookups travel to tasks that each map a few shards.
+then the distinct n-grams of each block of texts travel, in packets, to tasks that each map a few shards.
 """
 
 from __future__ import annotations
@@ -24,18 +24,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.functions.sql import literal, quote
-from sluiceway.llm.arrays import equal_runs, offsets_of, owners, ranges, split_by
+from sluiceway.functions.sql import quote
+from sluiceway.llm.arrays import equal_runs, list_array, offsets_of, pack, ranges, split_by, unpack
 from sluiceway.llm.corpus import prepare, text_or_empty
 from sluiceway.llm.hash_arrays import OPEN_FILES, HashArrays, write_hash_array
-from sluiceway.llm.ngram_counts import PACKETS, STATISTICS, buffered, dealt, hash_of, merged, shard_of, tables_of
+from sluiceway.llm.ngram_counts import (
+    PACKETS,
+    STATISTICS,
+    buffered,
+    dealt,
+    distinct,
+    hash_of,
+    merged,
+    shard_of,
+    tables_of,
+)
 from sluiceway.llm.scratch import Scratch, keep
 from sluiceway.llm.text import Words, sliced, slices
 from sluiceway.storage import Storage
 
 _DESCRIPTION = "model.json"
 _BATCH_BYTES = 3 << 20
-_TASKS_PER_SHARD = 64
+
+# Shuffled lookups go to groups of this many neighbouring shards, each of which is served by up to so many tasks.
+_SHARDS_PER_GROUP = 64
+_TASKS_PER_GROUP = 64
 
 # The ids that no word has, and the hash that stands for the end of a text.
 _UNKNOWN, _START, _FIRST_WORD = range(3)
@@ -46,7 +59,10 @@ _VALUE_MASK = np.uint64(0xFFFF)
 _STEPS_PER_DECADE = 4096
 _CONTEXT_SALT, _GRAM_SALT = range(2)
 
-_SCORES = "n_tokens long, n_known long, base_score double, score double"
+_WORD_FIGURES = "n_tokens long, n_known long, base_score double"
+_SCORES = f"{_WORD_FIGURES}, score double"
+_BLOCKS = f"ids binary, texts array<struct<digest binary, {_WORD_FIGURES}>>"
+_LOOKUPS = f"{PACKETS}, n long, block long"
 
 
 @dataclass(frozen=True)
@@ -99,12 +115,14 @@ class LanguageModel:
         @F.arrow_udf(_SCORES)
         def text_scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             reader = _Reader(self, files)
-            return (reader.scores(texts[part]) for texts in batches for part in slices(texts, _BATCH_BYTES))
+            for texts in batches:
+                for part in slices(texts, _BATCH_BYTES):
+                    yield _with_scores(self, *reader.tokens(texts[part]), reader.steps).to_struct_array()
 
         if sum(shards.count for shards in tables) <= max_mapped_files:
             scored = documents.withColumn("score", text_scores(text_or_empty()))
         else:
-            scored = _scored_by_shuffle(self, files, documents)
+            scored = _scored_by_shuffle(self, files, documents, max(1, min(max_mapped_files, _SHARDS_PER_GROUP)))
         scored = scored.withColumns({name: F.col("score")[name] for name in scored.schema["score"].dataType.names})
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -258,39 +276,89 @@ def _entries(hashes: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     return hashes & ~_VALUE_MASK | steps.astype(np.uint16)
 
 
-def _scored_by_shuffle(model: LanguageModel, files: HashArrays, documents: DataFrame) -> DataFrame:
-    """Add the struct ``score`` by sending each distinct text's lookups to their shards and gathering the answers."""
+def _per_text(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, offsets_of(lengths)[:-1])
 
-    def ask(batches: Iterator[pa.RecordBatch]):
+
+def _with_scores(model: LanguageModel, ids: np.ndarray, texts: pa.RecordBatch, steps_of: Callable) -> pa.RecordBatch:
+    """Add the ``score`` of texts with these token ids. ``steps_of`` looks n-grams up, as ``_Reader.steps`` does."""
+    # The last step stands for an entry that is not there: no share, and a context that hands on all its weight.
+    stored = 10 ** (-np.arange(int(_VALUE_MASK)) / _STEPS_PER_DECADE)
+    shares, backoffs = np.append(stored, 0.0), np.append(stored, 1.0)
+    lengths = texts["n_tokens"].to_numpy()
+    grams = _grams(ids, lengths, len(model.orders))
+    probabilities = np.full(len(ids), model.uniform_weight / (model.n_words + 1))
+    for n in range(1, len(grams) + 1):
+        share, backoff = steps_of(grams[-n:])
+        probabilities = shares.take(share) + backoffs.take(backoff) * probabilities
+    return texts.append_column("score", _per_text(np.log10(probabilities), lengths))
+
+
+def _scored_by_shuffle(model: LanguageModel, files: HashArrays, documents: DataFrame, group_shards: int) -> DataFrame:
+    """Add the struct ``score`` by asking groups of shards about blocks of texts.
+
+    A block asks about each of its n-grams once, however frequent, in one packet per group. The answer holds 16 bits
+    for the n-gram and 16 for its context, in the order asked. Blocks are cut from the input as it lies, so copies of
+    one text do not gather in a task.
+    """
+
+    def lookups(grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct n-grams, the first shard of the group that holds each, and each token's number among them."""
+        asked, numbers = distinct(np.stack(grams))
+        shards = shard_of(_context_hashes(asked), model.orders[len(grams) - 1].count)
+        return asked, shards - shards % group_shards, numbers
+
+    def as_blocks(batches: Iterator[pa.RecordBatch]):
         reader = _Reader(model, files)
-        return (lookups for batch in sliced(batches) for lookups in reader.lookups(batch["digest"], batch["text"]))
+        for batch in sliced(batches, _BATCH_BYTES):
+            ids, texts = reader.tokens(batch["text"])
+            texts = texts.add_column(0, "digest", batch["digest"]).to_struct_array()
+            yield pa.record_batch({"ids": [pack(ids[None])], "texts": list_array(texts, np.array([len(texts)]))})
+
+    def opened(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, pa.RecordBatch]:
+        return unpack(blocks["ids"][row].as_py())[0], pa.RecordBatch.from_struct_array(blocks["texts"][row].values)
+
+    def ask(batches: Iterator[pa.RecordBatch]):
+        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+            ids, texts = opened(batch, row)
+            grams = _grams(ids, texts["n_tokens"].to_numpy(), len(model.orders))
+            for n in range(1, len(grams) + 1):
+                asked, groups, _ = lookups(grams[-n:])
+                packets = dealt(asked, groups)
+                sender = pa.repeat(batch["block"][row], len(packets))
+                yield packets.append_column("n", pa.repeat(n, len(packets))).append_column("block", sender)
 
     def answer(batches: Iterator[pa.RecordBatch]):
-        return map(_Reader(model, files).answers, batches)
-
-    rows = documents.select(F.struct("*").alias("row"), text_or_empty()).withColumn("digest", F.unhex(F.md5("text")))
-    token = "digest binary, position long, count long, n long"
-    lookups = rows.select("digest", "text").distinct().mapInArrow(ask, f"{token}, shard long, context long, gram long")
-    # Any task can map any shard, so the lookups of a frequent context are spread over several.
-    routed = lookups.repartition("n", "shard", F.pmod(F.xxhash64("digest", "position"), F.lit(_TASKS_PER_SHARD)))
-    answers = routed.sortWithinPartitions("n", "shard").mapInArrow(answer, f"{token}, share double, backoff double")
-    uniform = literal(model.uniform_weight / (model.n_words + 1))
-    interpolated = f"aggregate(orders, {uniform}, (lower, own) -> own.share + own.backoff * lower)"
-    scores = (
-        answers.groupBy("digest", "position", "count")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "share", "backoff"))).alias("orders"))
-        .groupBy("digest")
-        .agg(
-            F.struct(
-                F.count("*").alias("n_tokens"),
-                F.count_if(F.col("count") > 0).alias("n_known"),
-                F.sum(F.log10((F.col("count") + 1) / (model.n_tokens + model.n_words + 1))).alias("base_score"),
-                F.sum(F.log10(F.expr(interpolated))).alias("score"),
-            ).alias("score")
-        )
-    )
+        reader = _Reader(model, files)
+        for batch in batches:
+            steps = pa.array([pack(reader.steps(unpack(packet.as_py()))) for packet in batch["packet"]], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("packet"), "packet", steps)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        packets = {(each["n"], each["shard"]): each["packet"] for each in answers.to_pylist()}
+
+        def steps_of(grams: list[np.ndarray]) -> np.ndarray:
+            _, groups, numbers = lookups(grams)
+            steps = np.empty((2, len(groups)), np.uint16)
+            for group, places in split_by(groups):
+                steps[:, places] = unpack(packets[len(grams), group])
+            return steps.take(numbers, axis=1)
+
+        return pa.table(_with_scores(model, *opened(block, 0), steps_of))
+
+    rows = documents.select(F.struct("*").alias("row"), text_or_empty())
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    with Scratch(documents.sparkSession, "text-blocks") as scratch:
+        blocks = rows.select("digest", "text").mapInArrow(as_blocks, _BLOCKS)
+        # Once stored, these numbers are stable.
+        blocks = scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
+        task = F.pmod(F.xxhash64("block"), F.lit(_TASKS_PER_GROUP))
+        routed = blocks.mapInArrow(ask, _LOOKUPS).repartition("n", "shard", task).sortWithinPartitions("n", "shard")
+        answered = blocks.groupBy("block").cogroup(routed.mapInArrow(answer, _LOOKUPS).groupBy("block"))
+        scores = answered.applyInArrow(score, f"digest binary, {_SCORES}").dropDuplicates(["digest"])
+        scores = keep(scores.select("digest", F.struct(*scores.columns[1:]).alias("score")), "text-scores")
     others = (f"row.{quote(name)}" for name in documents.columns if name.lower() != "score")
-    return rows.join(keep(scores, "text-scores"), "digest").select(*others, "score")
+    return rows.join(scores, "digest").select(*others, "score")
 
 
 class _Reader:
@@ -299,8 +367,6 @@ class _Reader:
     def __init__(self, model: LanguageModel, files: HashArrays):
         self._model = model
         self._files = files
-        # The last step stands for an entry that is not there.
-        self._probabilities = np.append(10 ** (-np.arange(int(_VALUE_MASK)) / _STEPS_PER_DECADE), 0.0)
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id and the training count of each token. A word's id says where it lies in the vocabulary."""
@@ -316,52 +382,26 @@ class _Reader:
         numbers = tokens.indices.to_numpy()
         return ids.astype(np.min_scalar_type(ids.max())).take(numbers), counts.take(numbers)
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        model = self._model
-        hashes, lengths = _token_hashes(texts)
-        ids, counts = self.words(hashes)
-        grams = _grams(ids, lengths, len(model.orders))
-        probabilities = np.full(len(ids), model.uniform_weight / (model.n_words + 1))
-        for n, shards in enumerate(model.orders, 1):
-            contexts, whole = _context_hashes(grams[-n:]), hash_of(grams[-n:], _GRAM_SALT)
-            for shard, tokens in shards.split(contexts):
-                share, backoff = self._terms(n, shard, contexts[tokens], whole[tokens])
-                probabilities[tokens] = share + backoff * probabilities[tokens]
-        base = (counts + 1) / (model.n_tokens + model.n_words + 1)
-        per_token = ((counts > 0).astype(np.int64), np.log10(base), np.log10(probabilities))
-        sums = [np.add.reduceat(values, offsets_of(lengths)[:-1]) for values in per_token]
-        return pa.StructArray.from_arrays([lengths, *sums], ["n_tokens", "n_known", "base_score", "score"])
-
-    def lookups(self, digests: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        """Per order, the shard and the two hashes under which each token of each text is looked up."""
+    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The ids of all texts' tokens, and those figures of each text that the vocabulary alone decides."""
         hashes, lengths = _token_hashes(texts)
         ids, counts = self.words(hashes)
-        grams = _grams(ids, lengths, len(self._model.orders))
-        tokens = {"digest": digests.take(owners(lengths)), "position": ranges(0 * lengths, lengths), "count": counts}
-        for n, shards in enumerate(self._model.orders, 1):
-            contexts, whole = _context_hashes(grams[-n:]), hash_of(grams[-n:], _GRAM_SALT)
-            place = {"n": np.full(len(ids), n), "shard": shard_of(contexts, shards.count)}
-            yield pa.record_batch(tokens | place | {"context": contexts.view(np.int64), "gram": whole.view(np.int64)})
-
-    def answers(self, lookups: pa.RecordBatch) -> pa.RecordBatch:
-        """The ``share`` and ``backoff`` for lookups that are sorted by order and shard."""
-        asked = ["shard", "context", "gram"]
-        orders, shards, contexts, grams = (lookups[name].to_numpy().view(np.uint64) for name in ("n", *asked))
-        share, backoff = np.zeros(len(lookups)), np.ones(len(lookups))
-        for start, length in zip(*equal_runs(orders, shards)):
-            n, shard, run = int(orders[start]), int(shards[start]), slice(start, start + length)
-            if shard not in self._model.orders[n - 1].empty:
-                share[run], backoff[run] = self._terms(n, shard, contexts[run], grams[run])
-        return lookups.drop_columns(asked).append_column("share", share).append_column("backoff", backoff)
-
-    def _terms(self, n: int, shard: int, contexts: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's share and its context's backoff weight, which is 1 for a context that was never seen."""
-        file = self._model.orders[n - 1].file(shard)
-        backoff = self._look_up(file, contexts) if n > 1 else np.zeros(1)
-        return self._look_up(file, grams), np.where(backoff > 0, backoff, 1)
+        n_known = _per_text((counts > 0).astype(np.int64), lengths)
+        base_score = _per_text(np.log10((counts + 1) / (self._model.n_tokens + self._model.n_words + 1)), lengths)
+        return ids, pa.record_batch({"n_tokens": lengths, "n_known": n_known, "base_score": base_score})
+
+    def steps(self, grams: np.ndarray | list[np.ndarray]) -> np.ndarray:
+        """Two rows of stored steps for n-grams of one order: their shares, and their contexts' backoff weights."""
+        shards = self._model.orders[len(grams) - 1]
+        contexts, whole = _context_hashes(grams), hash_of(grams, _GRAM_SALT)
+        steps = np.full((2, len(whole)), _VALUE_MASK, np.uint16)
+        for shard, wanted in shards.split(contexts):
+            steps[0, wanted] = self._look_up(shards.file(shard), whole[wanted])
+            if len(grams) > 1:
+                steps[1, wanted] = self._look_up(shards.file(shard), contexts[wanted])
+        return steps
 
     def _look_up(self, file: str, hashes: np.ndarray) -> np.ndarray:
-        """The probability stored under each hash, or 0."""
+        """The step stored under each hash, or the last step if there is none."""
         array, wanted = self._files[file], hashes & ~_VALUE_MASK
-        steps = np.minimum(array.keys.take(array.find(wanted)) - wanted, _VALUE_MASK)
-        return self._probabilities.take(steps.view(np.int64))
+        return np.minimum(array.keys.take(array.find(wanted)) - wanted, _VALUE_MASK)

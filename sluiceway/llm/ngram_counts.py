@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sluiceway.llm.arrays import combine, equal_runs, pack, split_by, unpack
+from sluiceway.llm.arrays import combine, equal_runs, owners, pack, split_by, unpack
 
 PACKETS = "shard long, packet binary"
 
@@ -34,17 +34,30 @@ def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return ((hashes & 0xFFFFFFFF) * np.uint64(n_shards) >> 32).view(np.int64)
 
 
-def summed(tables: list[np.ndarray]) -> np.ndarray:
-    """Several tables as one, in order of their ids, with the counts of equal n-grams added up."""
-    table = np.concatenate(tables, axis=1)
-    keys, used_bits = np.zeros(table.shape[1], np.uint64), 0
-    for row in table[:-1]:
+def _grouped(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of n-grams by their rows of word ids, and the starts and lengths of its runs of equal ones."""
+    keys, used_bits = np.zeros(ids.shape[1], np.uint64), 0
+    for row in ids:
         bits = int(row.max(initial=0)).bit_length()
         if used_bits + bits > 64:
             keys, used_bits = np.unique(keys, return_inverse=True)[1].view(np.uint64), len(keys).bit_length()
         keys, used_bits = keys << bits | row, used_bits + bits
     order = np.argsort(keys)
-    starts, _ = equal_runs(keys[order])
+    return order, *equal_runs(keys[order])
+
+
+def distinct(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams among rows of word ids, in order, and for each given n-gram its number among them."""
+    order, starts, lengths = _grouped(ids)
+    numbers = np.empty_like(order)
+    numbers[order] = owners(lengths)
+    return ids.take(order[starts], axis=1), numbers
+
+
+def summed(tables: list[np.ndarray]) -> np.ndarray:
+    """Several tables as one, in order of their ids, with the counts of equal n-grams added up."""
+    table = np.concatenate(tables, axis=1)
+    order, starts, _ = _grouped(table[:-1])
     counts = np.add.reduceat(table[-1][order], starts, dtype=np.uint64)
     table = table.take(order[starts], axis=1)
     table = table.astype(np.promote_types(table.dtype, np.min_scalar_type(counts.max(initial=0))), copy=False)

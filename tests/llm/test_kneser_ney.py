@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.hash_arrays import HashArray, write_hash_array
 from sluiceway.llm.kneser_ney import LanguageModel, discounts, train_language_model
-from sluiceway.llm.ngram_counts import summed
+from sluiceway.llm.ngram_counts import distinct, summed
 from sluiceway.llm.queries import language_model_scores
 from tests.expected import assert_same_rows, rows_of
 from tests.llm.support import ODD_ROWS, ascii_lower, documents, overlapping_corpus, prose, words_of
@@ -75,6 +75,22 @@ def test_a_model_too_large_to_map_gives_the_same_scores(spark, out):
     assert_same_rows(rows_of(model.score(rows, max_mapped_files=0)), rows_of(model.score(rows)))
 
 
+def test_shuffled_lookups_of_many_copies_and_a_long_text_in_groups_of_shards(spark, out, many_partitions):
+    long_text = " ".join(prose(random.Random(2), 30_000, 5000))
+    model = train_language_model(documents(spark, [(0, long_text[::2]), *overlapping_corpus(2)]), out, shard_bytes=6000)
+    copies = [(doc_id, "w1 w2 w1 w3") for doc_id in range(1000, 1300)]
+    rows = documents(spark, [(0, long_text), *copies, *overlapping_corpus(2)]).withColumn("block", F.lit("x"))
+    assert sorted(model.score(rows, max_mapped_files=4).collect()) == sorted(model.score(rows).collect())
+    assert model.score(documents(spark, []), max_mapped_files=4).collect() == []
+
+
+def test_distinct_grams_rebuild_the_given_ones():
+    grams = np.random.default_rng(0).choice(np.array([0, 7, 2**40], np.uint64), (3, 200))
+    found, numbers = distinct(grams)
+    assert found.tolist() == np.unique(grams, axis=1).tolist()
+    assert found[:, numbers].tolist() == grams.tolist()
+
+
 def test_discounts():
     assert discounts(60, 20, 10, 5) == pytest.approx((0.6, 1.1, 1.8))
     assert discounts(5, 0, 0, 0) == discounts(1, 1, 50, 1) == (0.5, 1.0, 1.5)
