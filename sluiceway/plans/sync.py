@@ -63,6 +63,19 @@ class Sync:
         """A destination's rows."""
         return self.targets[name].read()
 
+    def open_rejects(self) -> DataFrame:
+        """The rejects that still need attention. The :attr:`quarantine` itself is a log and forgets nothing.
+
+        A child that waited for its parent is judged again: it is left out if it has been taken since, and
+        otherwise shows what keeps it out now.
+        """
+        rejects = self.quarantine.read()
+        for table in filter(_waits_for_parents, self.tables.values()):
+            orphans = from_rejects(rejects.where(_is_orphan_of(table)))
+            checked = table.checked(orphans, {name: self.read(name) for name in table.parents})
+            rejects = union_all([rejects.where(f"NOT {_is_orphan_of(table)}"), table.rejected(checked)])
+        return rejects
+
     def follow(self, records: DataFrame, after_batch: BatchHandler | None = None, run_by_run: bool = False) -> None:
         """Drain a stream of records into all tables that are no snapshots.
 
@@ -168,9 +181,9 @@ class Sync:
 
     def _with_orphans(self, table: SourceTable, records: DataFrame, label: str) -> DataFrame:
         """Add the child records that were rejected for want of a parent that this batch brings."""
-        if not table.parents or table.prepare or table.mode is Mode.SNAPSHOT or not self.quarantine.exists():
+        if not _waits_for_parents(table) or not self.quarantine.exists():
             return records
-        orphans = self.quarantine.read().where(f"table_name = {literal(table.name)} AND reason = '{UNLISTED_PARENT}'")
+        orphans = self.quarantine.read().where(_is_orphan_of(table))
         waiting = orphans.selectExpr("parent_path AS _scope", "string(NULL) AS _problem", "struct(*) AS _orphan")
         # Only those whose parent has come are parsed again.
         waiting = union_all([waiting, empty_frame(self.spark, table.schema)])
@@ -202,5 +215,13 @@ def folder_name(table_name: str) -> str:
     return safe if safe and safe == table_name else f"{safe}-{_digest([table_name])}"
 
 
+def _waits_for_parents(table: SourceTable) -> bool:
+    return bool(table.parents) and not table.prepare and table.mode is not Mode.SNAPSHOT
+
+
+def _is_orphan_of(table: SourceTable) -> str:
+    return f"(table_name <=> {literal(table.name)} AND reason <=> '{UNLISTED_PARENT}')"
+
+
 def _digest(names: Iterable[str]) -> str:
     return hashlib.sha256("/".join(sorted(names)).encode()).hexdigest()[:12]

@@ -126,6 +126,20 @@ def test_a_child_that_lands_before_its_parent_is_taken_later(landing, out):
     assert reviews() == ([(5, "team/app", 7)], [("unlisted_parent",)])
 
 
+def test_a_child_that_was_taken_later_is_no_open_reject(landing, out):
+    def open_rejects():
+        sync = SERVICES["code"].sync(landing, out, "listed_pulls", "reviews")
+        return tuples(sync.open_rejects(), "parent_path", "reason")
+
+    landing.land_page("code", "reviews", [{"id": 5}], parent_path="team/app/7")
+    landing.land_page("code", "reviews", [{"id": 6}], parent_path="team/app/8")
+    landing.land_page("code", "reviews", None, parent_path="team/app/9", http_status=500)
+    lasting = [("team/app/8", "unlisted_parent"), ("team/app/9", "http_error")]
+    assert open_rejects() == [("team/app/7", "unlisted_parent"), *lasting]
+    landing.land_page("code", "pulls", [{"number": 7}], parent_path="team/app")
+    assert open_rejects() == lasting
+
+
 def test_late_metadata_reaches_its_instance(landing, out):
     uid = {"00080018": {"Value": ["1.2.3"]}}
     landing.land_page("imaging", "studies", [{"0020000d": {"Value": ["1"]}, "00080020": {"Value": ["20250301"]}}])
