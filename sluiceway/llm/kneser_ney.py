@@ -393,12 +393,12 @@ class _Reader:
     def steps(self, grams: np.ndarray | list[np.ndarray]) -> np.ndarray:
         """Two rows of stored steps for n-grams of one order: their shares, and their contexts' backoff weights."""
         shards = self._model.orders[len(grams) - 1]
-        contexts, whole = _context_hashes(grams), hash_of(grams, _GRAM_SALT)
-        steps = np.full((2, len(whole)), _VALUE_MASK, np.uint16)
+        contexts = _context_hashes(grams)
+        share, backoff = steps = np.full((2, len(contexts)), _VALUE_MASK, np.uint16)
         for shard, wanted in shards.split(contexts):
-            steps[0, wanted] = self._look_up(shards.file(shard), whole[wanted])
+            share[wanted] = self._look_up(shards.file(shard), hash_of((row.take(wanted) for row in grams), _GRAM_SALT))
             if len(grams) > 1:
-                steps[1, wanted] = self._look_up(shards.file(shard), contexts[wanted])
+                backoff[wanted] = self._look_up(shards.file(shard), contexts.take(wanted))
         return steps
 
     def _look_up(self, file: str, hashes: np.ndarray) -> np.ndarray:
