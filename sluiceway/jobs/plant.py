@@ -11,7 +11,7 @@ from sluiceway.jobs.support import PERIOD_END, PERIOD_START
 from sluiceway.operators import intervals, timeseries
 from sluiceway.operators.changes import keep_last
 from sluiceway.operators.hierarchy import root_paths
-from sluiceway.operators.reshape import aggregate, consolidate, map_to_rows, union_all
+from sluiceway.operators.reshape import aggregate, consolidate, map_to_rows, tasks_for, union_all
 from sluiceway.packs import historian
 from sluiceway.session import work_folder
 from sluiceway.sources.landing import Landing
@@ -82,7 +82,7 @@ def asset_subtree_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         "explode(path) AS element_webid", "tag_webids"
     )
     per_tag = aggregate(
-        timeseries.settled(landing.read("sensor_readings")),
+        _readings(landing),
         ["tag_webid"],
         {
             "reading_count": "count(*)",
@@ -132,10 +132,15 @@ def sensor_recorded_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up what each of an asset's sensors had last recorded when an event frame began."""
     landing = Landing(spark, data_dir)
     probes = _frame_sensors(landing).selectExpr("frame_webid", "tag_webid", "start_time AS query_time")
-    readings = timeseries.settled(landing.read("sensor_readings")).select("tag_webid", "ts", "value", "good")
+    readings = _readings(landing).select("tag_webid", "ts", "value", "good")
     return timeseries.recorded_at(probes, readings)
 
 
+def _readings(landing: Landing) -> DataFrame:
+    readings = landing.read("sensor_readings")
+    return timeseries.settled(readings, tasks_for(readings))
+
+
 def _frames(landing: Landing, *columns: str) -> DataFrame:
     reads = landing.read("event_frames").select("frame_webid", "ingested_at", *columns)
     return keep_last(reads, ["frame_webid"], ["ingested_at"])

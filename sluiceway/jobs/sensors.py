@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.functions.grid import Grid, seconds_between
 from sluiceway.jobs.support import PERIOD_END, STEPS, utc
 from sluiceway.operators import anomalies, timeseries
+from sluiceway.operators.reshape import tasks_for
 from sluiceway.session import materialize, work_folder
 from sluiceway.sources.landing import MAX_BATCH_BYTES, Landing
 from sluiceway.streaming.sensors import EventWeightedSummary, TimeWeightedSummary
@@ -118,7 +119,8 @@ def sensor_anomaly_detection(spark: SparkSession, data_dir: str, out: str | None
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timeseries.settled(Landing(spark, data_dir).read("sensor_readings"))
+    readings = Landing(spark, data_dir).read("sensor_readings")
+    return timeseries.settled(readings, tasks_for(readings))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def block_of(column: str, data_type: T.DataType) -> str:
     return column
 
 
+def time_block(keys: Sequence[str], time: str, width: timedelta = TIME_BLOCK) -> str:
+    """A row's key and block of time. Rows that are partitioned by it stay in their task for every step within it."""
+    return _block_id(keys, Grid(width).floor(time))
+
+
 def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """A window clause."""
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
@@ -62,6 +67,28 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: str, block: str, colu
     return both.drop("_block", "_opens_block", "_closes_block")
 
 
+def with_neighbours(rows: DataFrame, keys: Sequence[str], order: str, block: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of the key's rows before and after, as ``previous_<name>`` and ``next_<name>``, or nulls.
+
+    ``order`` must be unique within a key. Unlike in :func:`with_next`, no row leaves its block: each block is told
+    what lies beyond its ends. So later steps within a block need no shuffle.
+    """
+    blocked = rows.selectExpr("*", f"{_block_id(keys, block)} AS _block")
+    within_block, across_blocks = over(["_block"], [order]), over(["_block.owner"], ["_block.number"])
+    ends, inner, outer, added = {}, {}, {}, {}
+    for side, shift, pick in (("previous", "lag", "max_by"), ("next", "lead", "min_by")):
+        inner[f"_has_{side}"] = f"{shift}(true, 1, false) {within_block}"
+        for index, name in enumerate(columns):
+            slot = f"{side}{index}"
+            ends[f"_end_{slot}"] = f"{pick}({quote(name)}, {order})"
+            inner[f"_inner_{slot}"] = f"{shift}({quote(name)}) {within_block}"
+            outer[f"_outer_{slot}"] = f"{shift}(_end_{slot}) {across_blocks}"
+            added[f"{side}_{name}"] = f"IF(_has_{side}, _inner_{slot}, _outer_{slot})"
+    beyond = aggregate(blocked, ["_block"], ends).selectExpr("_block", *aliased(outer))
+    linked = blocked.selectExpr("*", *aliased(inner)).join(beyond, "_block", "left")
+    return linked.selectExpr(*map(quote, rows.columns), *aliased(added))
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, name: str, amount: str = "1L"
 ) -> DataFrame:

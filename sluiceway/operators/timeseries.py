@@ -7,14 +7,24 @@ tag's readings ever meet in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sluiceway.functions.grid import Grid, seconds_between
 from sluiceway.functions.sql import aliased, is_finite, literal, micros, struct
-from sluiceway.operators.ordered import SO_FAR, TIME_BLOCK, as_of_join, over, with_next, with_running_total
+from sluiceway.operators.ordered import (
+    SO_FAR,
+    TIME_BLOCK,
+    as_of_join,
+    over,
+    time_block,
+    with_neighbours,
+    with_running_total,
+)
 from sluiceway.operators.reshape import aggregate, explode_range
 
 TAG = "tag_webid"
@@ -34,11 +44,25 @@ EDGE_POINTS = {
     "last_value": "max_by(value, ts)",
 }
 
+_BLOCK = time_block([TAG], "ts")
 
-def settled(readings: DataFrame) -> DataFrame:
-    """One reading per tag and instant: the one with the latest ``ingested_at``, which corrects the others."""
+# The columns of the two segments that meet in a point.
+_ARRIVING = ("previous_ts", "previous_value", "ts", "value")
+_LEAVING = ("ts", "value", "next_ts", "next_value")
+
+
+def settled(readings: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One reading per tag and instant: the one with the latest ``ingested_at``, which corrects the others.
+
+    :param tasks: deal the readings out to so many tasks by tag and hour; see ``reshape.tasks_for``. Their segments
+        and buckets are then computed in the same tasks, without another shuffle of the readings.
+    """
     values = [name for name in readings.columns if name not in (TAG, "ts", "ingested_at")]
-    return aggregate(readings, [TAG, "ts"], {name: f"max_by({name}, ingested_at)" for name in values})
+    latest = {name: f"max_by({name}, ingested_at)" for name in values}
+    if tasks is None:
+        return aggregate(readings, [TAG, "ts"], latest)
+    dealt = readings.repartition(tasks, F.expr(_BLOCK))
+    return aggregate(dealt, [TAG, "ts", f"{_BLOCK} AS _block"], latest).drop("_block")
 
 
 def usable(readings: DataFrame) -> DataFrame:
@@ -48,7 +72,7 @@ def usable(readings: DataFrame) -> DataFrame:
 
 def segments(points: DataFrame, block: timedelta = TIME_BLOCK) -> DataFrame:
     """Each point with the tag's next one as ``next_ts`` and ``next_value``, null at the end."""
-    return with_next(points, [TAG], "ts", Grid(block).floor("ts"), {"next_ts": "ts", "next_value": "value"})
+    return _linked(points, block).drop("previous_ts", "previous_value")
 
 
 def recorded(readings: DataFrame, start: datetime, end: datetime, page_size: int = 1000) -> DataFrame:
@@ -153,9 +177,18 @@ def cut_at_grid(lines: DataFrame, grid: Grid) -> DataFrame:
 
 
 def time_weighted(points: DataFrame, grid: Grid) -> DataFrame:
-    """Per tag and bucket that the curve covers: the seconds covered, the integral in value-seconds and the mean."""
-    sums = {"covered_seconds": "sum(covered_micros) / 1e6", "total": "sum(total)"}
-    buckets = aggregate(cut_at_grid(segments(points), grid), [TAG, "bucket_start"], sums)
+    """Per tag and bucket that the curve covers: the seconds covered, the integral in value-seconds and the mean.
+
+    Only buckets that hold a point are summed up. Any other lies on a single segment and is cut from it afterwards,
+    so a gap takes no memory however long it is.
+    """
+    cut = cut_at_grid(_occupied_buckets(points, grid), grid)
+    buckets = cut.where(f"number = own_number OR number < {grid.floor('next_ts')}").selectExpr(
+        TAG,
+        "bucket_start",
+        "IF(number = own_number, own_micros, covered_micros) / 1e6 AS covered_seconds",
+        "IF(number = own_number, own_total, total) AS total",
+    )
     return buckets.where("covered_seconds > 0").selectExpr("*", "total / covered_seconds AS average")
 
 
@@ -193,16 +226,43 @@ def summary(readings: DataFrame, start: datetime | None = None, end: datetime |
     )
 
 
-def _on_line(instant: str) -> str:
+def _linked(points: DataFrame, block: timedelta = TIME_BLOCK) -> DataFrame:
+    return with_neighbours(points, [TAG], "ts", Grid(block).floor("ts"), ["ts", "value"])
+
+
+def _occupied_buckets(points: DataFrame, grid: Grid) -> DataFrame:
+    """Per bucket with a point: its last segment, and the bucket's ``own_number``, ``own_micros`` and ``own_total``."""
+    start, end = grid.instant("own_number"), grid.instant("own_number + 1")
+    placed = _linked(points).selectExpr("*", f"{grid.floor('ts')} AS own_number")
+    # Each point answers for the curve up to the next one, and a bucket's first point also for the curve before it.
+    pieces = placed.selectExpr(
+        "*",
+        f"IF(previous_ts < {start}, {start}, ts) AS piece_start",
+        f"least(coalesce(next_ts, ts), {end}) AS piece_end",
+    )
+    before, after = _integral("piece_start", "ts", _ARRIVING)["total"], _integral("ts", "piece_end")["total"]
+    figures = {
+        "own_micros": "sum(unix_micros(piece_end) - unix_micros(piece_start))",
+        "own_total": f"sum(IF(piece_start < ts, {before}, 0) + {after})",
+        **{name: f"max({name}) FILTER (WHERE next_ts IS NULL OR next_ts >= {end})" for name in _LEAVING},
+    }
+    # Buckets that never straddle two blocks are summed up in the task that holds their block.
+    nested = all(micros(edge) % micros(grid.step) == 0 for edge in (TIME_BLOCK, grid.origin))
+    block = [f"{_BLOCK} AS _block"] if nested else []
+    return aggregate(pieces, [TAG, "own_number", *block], figures).drop("_block")
+
+
+def _on_line(instant: str, line: Sequence[str] = _LEAVING) -> str:
     """A segment's value at an instant; rounding never takes it outside the values of the two ends."""
-    share = f"(unix_micros({instant}) - unix_micros(ts)) / (unix_micros(next_ts) - unix_micros(ts))"
-    between = f"value + (next_value - value) * ({share})"
-    bounded = f"least(greatest({between}, least(value, next_value)), greatest(value, next_value))"
-    return f"IF(next_ts IS NULL OR ts IS NULL OR {instant} = ts, value, {bounded})"
+    ts, value, next_ts, next_value = line
+    share = f"(unix_micros({instant}) - unix_micros({ts})) / (unix_micros({next_ts}) - unix_micros({ts}))"
+    between = f"{value} + ({next_value} - {value}) * ({share})"
+    bounded = f"least(greatest({between}, least({value}, {next_value})), greatest({value}, {next_value}))"
+    return f"IF({next_ts} IS NULL OR {ts} IS NULL OR {instant} = {ts}, {value}, {bounded})"
 
 
-def _integral(start: str, end: str) -> dict[str, str]:
+def _integral(start: str, end: str, line: Sequence[str] = _LEAVING) -> dict[str, str]:
     return {
         "covered_micros": f"unix_micros({end}) - unix_micros({start})",
-        "total": f"({_on_line(start)} + {_on_line(end)}) / 2 * {seconds_between(start, end)}",
+        "total": f"({_on_line(start, line)} + {_on_line(end, line)}) / 2 * {seconds_between(start, end)}",
     }

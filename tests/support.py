@@ -39,6 +39,37 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows):
+    """Run a DataFrame, and return for each of its shuffles how many rows went to how many partitions."""
+
+    def below(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            yield from below(plan.executedPlan() if kind == "AdaptiveSparkPlanExec" else plan.plan())
+        if kind == "ShuffleExchangeExec":
+            yield plan.metrics().apply("shuffleRecordsWritten").value(), plan.numPartitions()
+        for index in range(plan.children().size()):
+            yield from below(plan.children().apply(index))
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return list(below(execution.executedPlan()))
+
+
+def land_steady_readings(spark, folder, count, seconds_apart):
+    """Land evenly spaced readings of the tag ``t``, from the start of the test period on, with values 0, 1, 2, ..."""
+    ts = f"timestamp_seconds({int(START.timestamp())} + id * {seconds_apart}) AS ts"
+    columns = ["'t' AS tag_webid", ts, "double(id) AS value", "true AS good", "ts AS ingested_at"]
+    spark.range(count).selectExpr(*columns).write.parquet(f"{folder}/sensor_readings.parquet")
+
+
+def with_one_shuffle_partition(spark):
+    """A session whose own setting would put every shuffled row into one task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    return session
+
+
 class GrowingLanding(Landing):
     """A landing zone to which a test adds one file at a time."""
 

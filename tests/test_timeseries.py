@@ -5,8 +5,9 @@ from datetime import timedelta
 import pytest
 
 from sluiceway.functions.grid import Grid
+from sluiceway.jobs.sensors import sensor_minute_averages
 from sluiceway.operators import anomalies, timeseries
-from tests.support import START, at, frame, tuples
+from tests.support import START, at, frame, land_steady_readings, shuffles_of, tuples, with_one_shuffle_partition
 
 POINTS = "tag_webid string, ts timestamp, value double"
 
@@ -50,6 +51,46 @@ def test_lines_are_cut_at_bucket_edges(readings):
     assert tuples(counted, "tag_webid", "total") == [("ramp", 0.0), ("ramp", 120.0), ("single", 5.0)]
 
 
+@pytest.mark.parametrize(
+    "grid",
+    [
+        Grid(timedelta(minutes=1)),
+        Grid(timedelta(minutes=7)),
+        Grid(timedelta(hours=1), at(minutes=20)),
+        Grid(timedelta(hours=5)),
+    ],
+)
+def test_buckets_equal_the_sums_of_their_pieces(spark, grid):
+    rng = random.Random(3)
+    instants = [at(minutes=10 * step, seconds=offset) for step in range(-60, 60) for offset in (-1, 0, 1, 30)]
+    rows = [
+        (tag, ts, rng.uniform(-9, 9), True, START)
+        for tag, count in (("dense", 300), ("sparse", 6), ("single", 1), (None, 40))
+        for ts in rng.sample(instants, count)
+    ]
+    landed = frame(spark, f"{POINTS}, good boolean, ingested_at timestamp", rows * 2)
+    points, plain = timeseries.usable(timeseries.settled(landed, tasks=5)), "OVER (PARTITION BY tag_webid ORDER BY ts)"
+    lines = points.selectExpr("*", f"lead(ts) {plain} AS next_ts", f"lead(value) {plain} AS next_value")
+    assert tuples(timeseries.segments(points)) == tuples(lines)
+    pieces = timeseries.cut_at_grid(lines, grid).where("covered_micros > 0")
+    expected = tuples(pieces.groupBy("tag_webid", "bucket_start").sum("covered_micros", "total"))
+    buckets = tuples(timeseries.time_weighted(points, grid))
+    assert [row[:3] for row in buckets] == [(tag, start, covered / 1e6) for tag, start, covered, _ in expected]
+    assert [row[3] for row in buckets] == pytest.approx([row[3] for row in expected], rel=1e-9)
+
+
+def test_the_minutes_of_a_gap_are_never_shuffled(spark, tmp_path):
+    land_steady_readings(spark, tmp_path, count=11, seconds_apart=86_400)
+    assert max(rows for rows, _ in shuffles_of(sensor_minute_averages(spark, str(tmp_path)))) == 11
+    assert sensor_minute_averages(spark, str(tmp_path)).count() == 10 * 1440
+
+
+def test_minute_averages_bound_the_rows_of_a_task(spark, tmp_path):
+    land_steady_readings(spark, tmp_path, count=300_000, seconds_apart=1)
+    averages = sensor_minute_averages(with_one_shuffle_partition(spark), str(tmp_path))
+    assert max(rows / partitions for rows, partitions in shuffles_of(averages)) <= 250_000
+
+
 def test_a_range_summary_uses_the_points_just_outside_it(readings):
     figures = {row[:3]: row[3] for row in tuples(timeseries.summary(readings, at(hours=1), at(hours=2)))}
     assert len(figures) == 3 * 7
