@@ -124,8 +124,9 @@ def frame_sensor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each sensor of a frame's asset over that batch, alarm or downtime."""
     landing = Landing(spark, data_dir)
     readings = landing.read("sensor_readings")
-    points, cells = timeseries.usable(timeseries.settled(readings)), intervals.cells_for(readings, "tag_webid")
-    return intervals.summarize_within(_frame_sensors(landing), points, "tag_webid", ["frame_webid"], cells)
+    cells, tasks = intervals.cells_for(readings, "tag_webid"), tasks_for(readings)
+    points = timeseries.usable(timeseries.settled(readings, tasks))
+    return intervals.summarize_within(_frame_sensors(landing), points, "tag_webid", ["frame_webid"], cells, tasks)
 
 
 def sensor_recorded_at_time(spark: SparkSession, data_dir: str) -> DataFrame:

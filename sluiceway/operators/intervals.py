@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.grid import Grid, seconds_between
 from sluiceway.functions.sql import ceil_div, floor_div, literal, micros, struct
+from sluiceway.operators.ordered import TIME_BLOCK, time_block
 from sluiceway.operators.reshape import aggregate, explode_range, union_all
 
 # Cell widths for range summaries, each a multiple of the one before.
@@ -19,6 +20,9 @@ _POINTS_PER_CELL = 128
 _NARROWING = 40
 _FAR_FUTURE = micros(datetime.max)
 
+_HOME = ("_key", "_level", "_home")
+_CELL_SUMS = {"points": "count(*)", "lowest": "min(value)", "highest": "max(value)", "total": "sum(value)"}
+
 
 def overlapping(intervals: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The intervals that overlap one range."""
@@ -55,6 +59,7 @@ def summarize_within(
     key: str,
     ids: Sequence[str],
     cells: Sequence[timedelta] = SUMMARY_CELLS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Count, least, greatest and mean ``value`` of the points of ``key`` whose ``ts`` lies in each interval.
 
@@ -64,11 +69,19 @@ def summarize_within(
 
     :param ids: the columns that identify an interval beside ``key``.
     :param cells: the cells' widths; see :func:`cells_for`.
+    :param tasks: how many tasks share the single points and the narrow cells, which are about as many; see
+        ``reshape.tasks_for``. Points that are partitioned by ``ordered.time_block`` are summed up where they lie.
     """
     widths = [1, *map(micros, cells)]
     if any(wide % narrow for narrow, wide in zip(widths, widths[1:])):
         raise ValueError("each cell width must be a multiple of the one before")
-    partials = _cell_sums(points, key, widths).withColumnsRenamed({key: "_key", "level": "_level", "home": "_home"})
+    # A narrow cell lies within one block of time. The wide ones are few, but all intervals of a key may ask for the
+    # same one, so they have a join of their own, which Spark is free to split.
+    first_wide = sum(micros(TIME_BLOCK) % width == 0 for width in widths[:-1])
+    narrow = _narrow_cells(points, key, widths, first_wide)
+    if tasks is not None:
+        narrow = narrow.repartition(tasks, *_HOME)
+    wide = aggregate(_in_cells(points, key, widths, range(first_wide, len(widths))), [*_HOME, "cell"], _CELL_SUMS)
     covered = f"{key} = _key AND level = _level AND home = _home AND cell >= first_cell AND cell < end_cell"
     figures = {
         "reading_count": "coalesce(sum(points), 0)",
@@ -77,7 +90,11 @@ def summarize_within(
         "avg_value": "sum(total) / sum(points)",
     }
     runs = _covering_runs(intervals, [*ids, key], widths)
-    return aggregate(runs.join(partials, F.expr(covered), "left"), [*ids, key], figures)
+    parts = [
+        runs.where(f"level < {first_wide}").join(narrow, F.expr(covered)),
+        runs.where(f"level >= {first_wide}").join(wide, F.expr(covered), "left"),
+    ]
+    return aggregate(union_all(parts), [*ids, key], figures)
 
 
 def _home(cell: str, level: int, widths: Sequence[int]) -> str:
@@ -85,17 +102,26 @@ def _home(cell: str, level: int, widths: Sequence[int]) -> str:
     return floor_div(cell, widths[level + 1] // widths[level]) if level + 1 < len(widths) else "0L"
 
 
-def _cell_sums(points: DataFrame, key: str, widths: Sequence[int]) -> DataFrame:
+def _in_cells(points: DataFrame, key: str, widths: Sequence[int], levels: Sequence[int]) -> DataFrame:
+    """Each point once per level, with its cell there."""
+
     def place(level: int) -> str:
         cell = floor_div("unix_micros(ts)", widths[level])
-        return struct({"level": str(level), "home": _home(cell, level, widths), "cell": cell})
+        return struct({"_level": str(level), "_home": _home(cell, level, widths), "cell": cell})
+
+    places = f"inline(array({', '.join(map(place, levels))}))"
+    return points.selectExpr(f"{key} AS _key", f"{time_block([key], 'ts')} AS _block", places, "value")
+
 
-    singles = points.selectExpr(
-        key, f"inline(array({place(0)}))", "1L AS points", "value AS lowest", "value AS highest", "value AS total"
+def _narrow_cells(points: DataFrame, key: str, widths: Sequence[int], levels: int) -> DataFrame:
+    """The sums of the lowest ``levels`` levels, of which the first is that of the single points."""
+    singles = _in_cells(points, key, widths, [0]).selectExpr(
+        *_HOME, "cell", "1L AS points", "value AS lowest", "value AS highest", "value AS total"
     )
-    spread = points.selectExpr(key, f"inline(array({', '.join(map(place, range(1, len(widths))))}))", "value")
-    sums = {"points": "count(*)", "lowest": "min(value)", "highest": "max(value)", "total": "sum(value)"}
-    return union_all([singles, aggregate(spread, [key, "level", "home", "cell"], sums)])
+    if levels == 1:
+        return singles
+    sums = aggregate(_in_cells(points, key, widths, range(1, levels)), [*_HOME, "cell", "_block"], _CELL_SUMS)
+    return union_all([singles, sums.drop("_block")])
 
 
 def _covering_runs(intervals: DataFrame, keep: Sequence[str], widths: Sequence[int]) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.functions.grid import Grid
+from sluiceway.jobs.plant import frame_sensor_summary
 from sluiceway.operators import audit, relations
 from sluiceway.operators.compare import distinct_rows
 from sluiceway.operators.hierarchy import root_paths
@@ -16,7 +17,17 @@ from sluiceway.operators.polls import exact_statistics
 from sluiceway.operators.relations import KeySet, inherit
 from sluiceway.operators.reshape import explode_range
 from sluiceway.operators.snapshots import diff
-from tests.support import START, at, frame, order, plan_of, tuples
+from tests.support import (
+    START,
+    at,
+    frame,
+    land_steady_readings,
+    order,
+    plan_of,
+    shuffles_of,
+    tuples,
+    with_one_shuffle_partition,
+)
 
 
 @pytest.mark.parametrize(
@@ -100,6 +111,16 @@ def test_a_dense_key_gets_narrower_cells_and_the_same_figures(spark):
     assert tuples(summarize_within(intervals, points, "key", ["low"], cells)) == expected
 
 
+def test_frame_summaries_bound_the_rows_of_a_task(spark, landing):
+    land_steady_readings(spark, landing.folder, count=300_000, seconds_apart=3)
+    landing.land("asset_elements", [{"element_webid": "pump", "tag_webids": ["t", "silent"]}])
+    open_frame = {"frame_webid": "f", "primary_webid": "pump", "start_time": at(seconds=30), "ingested_at": START}
+    landing.land("event_frames", [open_frame])
+    summaries = frame_sensor_summary(with_one_shuffle_partition(spark), landing.folder)
+    assert max(rows / partitions for rows, partitions in shuffles_of(summaries)) <= 250_000
+    assert tuples(summaries) == [("f", "silent", 0, None, None, None), ("f", "t", 299_990, 10, 299_999, 150_004.5)]
+
+
 def test_touching_and_open_intervals_overlap_periods(spark):
     intervals = [
         ("touch", at(hours=1), at(hours=1)),
