@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.sql import quote, quote_path
@@ -26,6 +27,9 @@ FULL, DELTA = "full", "delta"
 _LABEL = re.compile(r"[A-Za-z0-9_.-]*")
 _COMMIT_FOLDER = re.compile(rf"{COMMIT}=(\d{{10}})-({FULL}|{DELTA})-[0-9a-f]{{8}}-({_LABEL.pattern})")
 
+# A page is the least that a read of a range decodes. Parquet's own limit is five times as many rows.
+_SORTED_PAGE_ROWS = 4_000
+
 
 class TableNotWritten(LookupError):
     """A table was read before its first complete write."""
@@ -45,6 +49,7 @@ class Table:
     """A table that is appended to or replaced as a whole.
 
     :param sort_by: the order of each commit. A read of a range of its first column skips the other files and pages.
+        Nulls come first and then the greatest values, so the open and latest rows share the first page at any length.
     :param split_by: a column whose values each get their own folder within a commit.
     """
 
@@ -116,10 +121,12 @@ class Table:
         known = kind == FULL or not earlier or _same_columns(self._schema, rows.schema)
         folders = [MEMBER] if self.split_by else []
         arranged = rows.selectExpr("*", f"string({quote(self.split_by)}) AS {MEMBER}") if folders else rows
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         if self.sort_by:
-            order = [quote_path(column) for column in self.sort_by]
+            order = [F.desc_nulls_first(quote_path(column)) for column in self.sort_by]
             arranged = arranged.repartitionByRange(*order).sortWithinPartitions(*folders, *order)
-        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            options["parquet.page.row.count.limit"] = str(_SORTED_PAGE_ROWS)
+        writer = arranged.write.options(**options)
         writer.partitionBy(*folders).parquet(f"{self.path}/{_next_folder(earlier, kind, label)}")
         self._schema = rows.schema if known else None
 

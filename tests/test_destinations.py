@@ -80,3 +80,14 @@ def test_a_batch_reads_little_more_of_a_history_that_is_ten_times_as_long(spark,
         return sum(scanned)
 
     assert 0 < cost(2_000_000) < 2 * cost(200_000)
+
+
+def test_the_latest_rows_of_a_sorted_commit_cost_one_short_page_at_any_length(spark, tmp_path):
+    def cost(length):
+        table = Table(spark, str(tmp_path / str(length)), sort_by=["until"])
+        table.append(spark.range(length).selectExpr("IF(id < 5, NULL, id) AS until"))
+        latest = table.read().where(f"until IS NULL OR until >= {length - 50}")
+        assert len(latest.collect()) == 55
+        return rows_scanned(latest._jdf.queryExecution().executedPlan())
+
+    assert 0 < cost(100_000) == cost(130_000) <= 4_000
